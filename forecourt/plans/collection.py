@@ -1,0 +1,61 @@
+"""The catalog, the downloads and the folders they land in."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.collection import catalog, landing
+from forecourt.jobs.acquisition import acquire
+from forecourt.jobs.refresh import refresh
+from forecourt.sources import archives
+from forecourt.sources.tables import read_table, read_tables
+from forecourt.workspace import new_folder
+
+
+def catalog_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resource titles of all stored pages, each with its download button."""
+    return catalog.headings(read_table(spark, data_dir, "catalog_pages"))
+
+
+def select_catalog_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title with its slug, and whether it names a wanted fuel and year."""
+    return catalog.select_titles(read_table(spark, data_dir, "catalog_pages"))
+
+
+def assign_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A free file name for every resource that can be downloaded."""
+    return catalog.plan_file_names(*read_tables(spark, data_dir, "catalog_pages", "landing_files"))
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resources added, removed or retitled between visits to a page."""
+    return catalog.changes(read_table(spark, data_dir, "catalog_pages"))
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many resources are listed and how many fetched, for each wanted fuel and year."""
+    return catalog.coverage(*read_tables(spark, data_dir, "catalog_pages", "downloads"))
+
+
+def ready_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished downloads of all folders that have none in progress."""
+    return landing.ready_files(read_table(spark, data_dir, "landing_files"))
+
+
+def latest_ready_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent finished download of each folder that has none in progress."""
+    return landing.latest_ready_file(read_table(spark, data_dir, "landing_files"))
+
+
+def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every archive member, and a flag for each broken archive."""
+    return archives.expand_archives(read_table(spark, data_dir, "downloads"))
+
+
+def acquire_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the CSV files of all wanted titles under free names, and report on every title."""
+    pages, downloads, landing_files = read_tables(spark, data_dir, "catalog_pages", "downloads", "landing_files")
+    return acquire(pages, downloads, output or new_folder(spark, "collection"), landing_files)
+
+
+def full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Collect, load and publish in one go, and summarize the loaded table."""
+    return refresh(*read_tables(spark, data_dir, "catalog_pages", "downloads"), output or new_folder(spark, "refresh"))

@@ -1,0 +1,52 @@
+"""Prices and outlets over time, and comparisons within the same place and period."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.analytics import comparisons, outlets, trends
+from forecourt.analytics.questions import BOTH_DIESELS
+from forecourt.sources.prices import read_dated_prices, read_records
+
+
+def monthly_state_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means and ranks of the states, beside the month and the year before."""
+    return trends.monthly_state_prices(read_dated_prices(spark, data_dir))
+
+
+def weekly_city_moving_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unbroken weekly series for every city and product, smoothed over four weeks."""
+    return trends.weekly_city_moving_mean(read_dated_prices(spark, data_dir))
+
+
+def city_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A straight price trend for every city and product."""
+    return trends.city_price_trends(read_dated_prices(spark, data_dir))
+
+
+def station_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change of every outlet from one visit to the next."""
+    return outlets.station_price_changes(read_dated_prices(spark, data_dir))
+
+
+def station_brand_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each outlet sold under each brand."""
+    return outlets.station_brand_history(read_records(spark, data_dir))
+
+
+def link_station_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlets grouped into stations across changes of owner and address."""
+    return outlets.link_station_identities(read_records(spark, data_dir))
+
+
+def ethanol_gasoline_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price of ethanol relative to gasoline in every city and month."""
+    return comparisons.ethanol_gasoline_ratio(read_dated_prices(spark, data_dir, comparisons.FLEX_FUELS.condition()))
+
+
+def diesel_s10_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What diesel S10 costs more than plain diesel at the same visit, by state and year."""
+    return comparisons.diesel_s10_premium(read_dated_prices(spark, data_dir, BOTH_DIESELS.condition()))
+
+
+def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's prices relative to its rivals in the same city and month."""
+    return comparisons.brand_price_index(read_dated_prices(spark, data_dir))

@@ -1,0 +1,43 @@
+"""Price tables built from raw records, uploads and downloads."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.jobs import corrections, loading
+from forecourt.layout import PRICE_COLUMNS
+from forecourt.sources.csv_files import records_by_position
+from forecourt.sources.prices import read_records
+from forecourt.sources.tables import read_table
+from forecourt.sources.uploads import read_current_files
+from forecourt.workspace import new_folder
+
+
+def clean_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the raw records as the typed price table."""
+    return loading.store_clean_prices(read_records(spark, data_dir), output or new_folder(spark, "prices"))
+
+
+def load_price_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the current uploads into a price table, replacing files of the same name."""
+    return loading.load_files(read_current_files(spark, data_dir), output or new_folder(spark, "prices"))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every line of the current uploads that a load drops, with the reason."""
+    return loading.quarantine_lines(read_current_files(spark, data_dir), output or new_folder(spark, "quarantine"))
+
+
+def read_lines_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the current uploads read by field position, whatever their headers say."""
+    records = records_by_position(read_current_files(spark, data_dir), numbered=True)
+    return records.select("file_name", "line_no", "n_fields", *PRICE_COLUMNS)
+
+
+def load_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the prices of all plain and archived downloads as one table."""
+    return loading.load_downloads(read_table(spark, data_dir, "downloads"), output or new_folder(spark, "prices"))
+
+
+def upsert_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the raw records, delivery by delivery, into a table with one price per outlet, product and day."""
+    table = corrections.backfill(read_records(spark, data_dir), output or new_folder(spark, "daily-prices"))
+    return table.drop("loaded_at")

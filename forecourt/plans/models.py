@@ -1,0 +1,29 @@
+"""Models fitted to the raw records."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.analytics.questions import FUELS, SP_STATIONS
+from forecourt.jobs.estimating import store_estimates
+from forecourt.models import forecasting, station_levels, zones
+from forecourt.sources.prices import read_dated_prices, read_prices, read_records
+from forecourt.workspace import new_folder
+
+
+def period_adjusted_station_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price levels of SP's stations that do not depend on the months in which they were visited."""
+    return station_levels.period_adjusted_station_prices(read_dated_prices(spark, data_dir, SP_STATIONS.condition()))
+
+
+def estimate_missing_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store estimates for unreadable and held-out prices, and their error beside that of a monthly median."""
+    return store_estimates(read_records(spark, data_dir), output or new_folder(spark, "estimates"))
+
+
+def forecast_state_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's mean price of the main fuels in every state, with a test on the last twelve months."""
+    return forecasting.forecast_state_prices(read_dated_prices(spark, data_dir, FUELS.condition()))
+
+
+def cluster_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities grouped into four price zones."""
+    return zones.cluster_cities(read_prices(spark, data_dir, zones.ZONE_FUELS.condition()))

@@ -1,0 +1,43 @@
+"""Quality checks of the raw records and of the delivered files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.analytics import quality
+from forecourt.collection import deliveries
+from forecourt.sources.prices import read_dated_prices, read_records
+from forecourt.sources.tables import read_tables
+
+
+def profile_price_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, padding, variety and skew of each raw field."""
+    return quality.profile_columns(read_records(spark, data_dir))
+
+
+def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of each name, mapped to the usual one."""
+    return quality.spelling_variants(read_records(spark, data_dir))
+
+
+def compare_price_parsers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many prices the dot-only reading loses in each file, and how that moves the mean."""
+    return quality.compare_price_readings(read_records(spark, data_dir))
+
+
+def find_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were saved again under another name, and so count twice."""
+    return quality.repeated_files(read_records(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices that are probably mistyped."""
+    return quality.price_outliers(read_dated_prices(spark, data_dir))
+
+
+def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each upload can be loaded, and how many of its lines are usable."""
+    return deliveries.validate_uploads(*read_tables(spark, data_dir, "uploads", "upload_lines"))
+
+
+def replaced_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each reload of a file added or removed."""
+    return deliveries.reload_changes(*read_tables(spark, data_dir, "uploads", "upload_lines"))

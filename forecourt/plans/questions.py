@@ -1,0 +1,41 @@
+"""The standing questions, asked of the raw records."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.analytics import questions
+from forecourt.sources.prices import read_prices
+
+
+def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, exact median and population deviation of the four main fuels."""
+    return questions.product_stats(read_prices(spark, data_dir, questions.FUELS.condition()))
+
+
+def product_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, approximate median and sample deviation of the four main fuels, with zeros for missing figures."""
+    return questions.product_stats_approx(read_prices(spark, data_dir, questions.FUELS.condition()))
+
+
+def top_stations_sp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three dearest stations of the state SP for gasoline, ethanol and diesel."""
+    return questions.top_stations(read_prices(spark, data_dir, questions.SP_STATIONS.condition()))
+
+
+def top_state_diesel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dearest state for diesel and for diesel S10."""
+    return questions.top_state(read_prices(spark, data_dir, questions.BOTH_DIESELS.condition()))
+
+
+def brand_max_sp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest price that each brand charged in the state SP."""
+    return questions.brand_maxima(read_prices(spark, data_dir, questions.SP_BRANDS.condition()))
+
+
+def city_extremes_diesel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities with the highest and the lowest mean diesel price in the country."""
+    return questions.city_extremes(read_prices(spark, data_dir, questions.PLAIN_DIESEL.condition()))
+
+
+def top_neighborhoods_recife(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three dearest neighborhoods of Recife for diesel and for diesel S10."""
+    return questions.top_neighborhoods(read_prices(spark, data_dir, questions.RECIFE_DIESELS.condition()))

@@ -1,0 +1,41 @@
+"""Rankings for every state, city and product."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.analytics import rankings
+from forecourt.sources.prices import read_prices, read_records
+
+
+def top_stations_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three dearest stations of every state and product, beside the state's mean."""
+    return rankings.top_stations_by_state(read_prices(spark, data_dir))
+
+
+def state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All states ranked from both ends for every product, with amounts ready to print."""
+    return rankings.state_ranking(read_prices(spark, data_dir))
+
+
+def city_extremes_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dearest and the cheapest city of every state and product."""
+    return rankings.city_extremes_by_state(read_prices(spark, data_dir))
+
+
+def top_neighborhoods_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three dearest and the three cheapest neighborhoods of every city and product."""
+    return rankings.top_neighborhoods_by_city(read_prices(spark, data_dir))
+
+
+def brand_peaks_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's highest price in every state, with the product and station behind it."""
+    return rankings.brand_peaks_by_state(read_prices(spark, data_dir))
+
+
+def station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's rank for each product, in the country and in its city."""
+    return rankings.station_ranking(read_prices(spark, data_dir))
+
+
+def compare_ranking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the rules of the two reports name different top stations."""
+    return rankings.compare_ranking_rules(read_records(spark, data_dir))

@@ -1,0 +1,45 @@
+"""The published results and reports."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.jobs import publishing
+from forecourt.sources.csv_files import prices_by_header
+from forecourt.sources.prices import read_prices
+from forecourt.sources.uploads import read_current_files
+from forecourt.workspace import new_folder
+
+
+def diesel_mean_sp(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the mean diesel price in the state SP over the current uploads."""
+    files = read_current_files(spark, data_dir)
+    files.require_any()
+    return publishing.publish_diesel_mean(prices_by_header(files), output or new_folder(spark, "diesel"))
+
+
+def compact_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the compact report of the current uploads, read by position, and return its figures."""
+    return publishing.publish_compact_report(read_current_files(spark, data_dir), output or new_folder(spark, "report"))
+
+
+def detailed_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the detailed report of the current uploads, read by header, and return its figures."""
+    return publishing.publish_detailed_report(read_current_files(spark, data_dir), output or _new_file(spark))
+
+
+def compact_report_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the six answers over the raw records in the compact layout, and return the lines."""
+    return publishing.publish_compact_text(read_prices(spark, data_dir), output or _new_file(spark))
+
+
+def detailed_report_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the six answers over the raw records in the detailed layout, and return the lines."""
+    return publishing.publish_detailed_text(read_prices(spark, data_dir), output or _new_file(spark))
+
+
+def state_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a short report for every state, and return the lines."""
+    return publishing.publish_state_reports(read_prices(spark, data_dir), output or new_folder(spark, "reports"))
+
+
+def _new_file(spark: SparkSession) -> str:
+    return f"{new_folder(spark, 'report')}/report.txt"

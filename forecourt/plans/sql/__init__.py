@@ -1,0 +1,28 @@
+"""The results of the queries stated in DuckDB SQL, over views named after the input tables.
+
+The statements favor plainness over speed and share no logic with the Spark code, so each checks the other.
+"""
+
+from importlib.resources import files
+
+_SHARED = "_shared.sql"
+
+
+def names() -> list[str]:
+    """The queries that have a statement."""
+    entries = (entry.name for entry in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in entries if name.endswith(".sql") and name != _SHARED)
+
+
+def with_shared_tables(select: str) -> str:
+    """Make a select runnable that uses the shared tables, such as ``prices`` or ``headings``."""
+    return f"{_read(_SHARED)}SELECT * FROM (\n{select}\n)"
+
+
+def statement(name: str) -> str:
+    """The complete statement of one query."""
+    return with_shared_tables(_read(f"{name}.sql"))
+
+
+def _read(file_name: str) -> str:
+    return files(__name__).joinpath(file_name).read_text(encoding="utf-8")

@@ -1,0 +1,31 @@
+"""Statistics by area and period."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.analytics import statistics
+from forecourt.sources.prices import read_dated_prices, read_prices, read_records
+
+
+def city_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full price statistics for every city and product."""
+    return statistics.city_product_stats(read_prices(spark, data_dir))
+
+
+def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's figures for the country and for every state, city and neighborhood."""
+    return statistics.price_rollup(read_prices(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price bands of every state and product."""
+    return statistics.approx_price_quantiles(read_prices(spark, data_dir))
+
+
+def approx_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many outlets stand behind each state's figures, by month, by year and overall."""
+    return statistics.approx_station_counts(read_records(spark, data_dir))
+
+
+def clipped_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean and deviation of each product without the prices far from the rest."""
+    return statistics.clipped_monthly_stats(read_dated_prices(spark, data_dir))

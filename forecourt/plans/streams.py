@@ -1,0 +1,60 @@
+"""The streaming jobs, fed by the input tables. A second run with the same ``output`` takes only new part files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.sources.tables import stream_table, table_path
+from forecourt.streaming import downloads, ingest, prices, replacement
+from forecourt.streaming.runner import Run
+from forecourt.workspace import new_folder
+
+
+def stream_product_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each product's mean, exact median and deviation current."""
+    return prices.keep_product_stats(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+
+
+def stream_top_stations_sp(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the list of SP's three dearest stations for each fuel current."""
+    return prices.keep_top_stations(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+
+
+def stream_weekly_state_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep weekly state prices current, revising past weeks for late rows."""
+    return prices.keep_weekly_state_prices(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+
+
+def stream_latest_station_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep every outlet's latest price for each product current."""
+    return prices.keep_latest_station_prices(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+
+
+def stream_distinct_observations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pass each observation on only once."""
+    return prices.keep_distinct_observations(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+
+
+def stream_folder_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the status of every download folder current."""
+    return downloads.keep_folder_status(stream_table(spark, data_dir, "landing_files"), *_target(spark, output))
+
+
+def stream_unpack_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the CSV files of each new download, and log the outcome once."""
+    return downloads.unpack_downloads(stream_table(spark, data_dir, "downloads"), *_target(spark, output))
+
+
+def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append the first upload of each CSV file name to a price table, exactly once."""
+    uploads, lines_table = stream_table(spark, data_dir, "uploads"), table_path(data_dir, "upload_lines")
+    return ingest.ingest_uploads(uploads, lines_table, *_target(spark, output))
+
+
+def stream_means_with_replacement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep state means and maxima right while files are added and replaced."""
+    uploads, lines_table = stream_table(spark, data_dir, "uploads"), table_path(data_dir, "upload_lines")
+    return replacement.keep_state_means(uploads, lines_table, *_target(spark, output))
+
+
+def _target(spark: SparkSession, output: str | None) -> tuple[str, Run]:
+    folder = output or new_folder(spark, "stream")
+    return f"{folder}/result", Run(f"{folder}/checkpoint")
