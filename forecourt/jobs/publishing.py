@@ -1,6 +1,6 @@
 """Publishing the answers as text: the diesel result, the two national reports and the state reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics.questions import mean_price
 from forecourt.functions.parsing import parse_price_dot_only
@@ -8,8 +8,10 @@ from forecourt.locations import Location
 from forecourt.reports import layouts
 from forecourt.reports.figures import DETAILED_RULES, STATE_SECTIONS, figure_table, report_figures
 from forecourt.reports.layouts import LINE_ORDER
+from forecourt.sinks.files import put_csv_files
 from forecourt.sinks.text import join_part_files, write_text_by_key, write_text_file, write_text_folder
 from forecourt.sources.csv_files import CsvFiles, prices_by_header, records_by_position
+from forecourt.sources.folders import CsvFolder
 
 RESULT_FOLDER = "diesel_mean"
 RESULT_FILE = "resultado.txt"
@@ -26,6 +28,12 @@ def publish_diesel_mean(prices: DataFrame, output: str) -> DataFrame:
     return spark.read.csv(f"{output}/{RESULT_FILE}", schema=result.schema, sep="\t")
 
 
+def put_and_publish_diesel_mean(spark: SparkSession, source_folder: str, input_folder: str, output: str) -> DataFrame:
+    """Put new CSV files into the input folder, replacing those of the same name, and publish the mean over all."""
+    put_csv_files(spark, source_folder, input_folder)
+    return publish_diesel_mean(prices_by_header(CsvFolder(spark, input_folder)), output)
+
+
 def publish_compact_report(source: CsvFiles, folder: str, replace: bool = False) -> DataFrame:
     """Write the compact report of files read by position as a folder with one text file, and return its figures.
 

@@ -1,0 +1,3 @@
+SELECT file_name, line_no, state, city, station, neighborhood, product, price, brand
+FROM lines_by_header
+WHERE is_current AND price IS NOT NULL
