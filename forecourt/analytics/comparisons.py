@@ -17,18 +17,19 @@ FLEX_FUELS = Scope((ETHANOL, GASOLINE))
 
 def ethanol_gasoline_ratio(dated_prices: DataFrame) -> DataFrame:
     """The mean price of ethanol over that of gasoline, for every city and month that has both."""
-    ethanol, gasoline = (F.when(F.col("product") == product, F.col("price")) for product in (ETHANOL, GASOLINE))
-    sums = dated_prices.where(FLEX_FUELS.condition()).groupBy("state", "city", month_start()).agg(
-        F.count(ethanol).alias("n_ethanol"),
-        F.count(gasoline).alias("n_gasoline"),
-        F.sum(ethanol).alias("ethanol_total"),
-        F.sum(gasoline).alias("gasoline_total"),
+    ethanol, gasoline = (f"IF(product = '{product}', price, NULL)" for product in (ETHANOL, GASOLINE))
+    return (
+        dated_prices.where(FLEX_FUELS.condition())
+        .groupBy("state", "city", month_start())
+        .agg(
+            F.count(F.expr(ethanol)).alias("n_ethanol"),
+            F.count(F.expr(gasoline)).alias("n_gasoline"),
+            exact.mean_of(ethanol).alias("ethanol_mean"),
+            exact.mean_of(gasoline).alias("gasoline_mean"),
+        )
+        .where("n_ethanol > 0 AND n_gasoline > 0")
+        .withColumn("price_ratio", F.try_divide("ethanol_mean", "gasoline_mean"))
     )
-    means = sums.where("n_ethanol > 0 AND n_gasoline > 0").withColumns(
-        {f"{fuel}_mean": exact.mean(f"{fuel}_total", f"n_{fuel}") for fuel in ("ethanol", "gasoline")}
-    )
-    ratios = means.withColumn("price_ratio", F.try_divide("ethanol_mean", "gasoline_mean"))
-    return ratios.drop("ethanol_total", "gasoline_total")
 
 
 def diesel_s10_premium(dated_prices: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ def diesel_s10_premium(dated_prices: DataFrame) -> DataFrame:
     )
     means = pairs.groupBy(*keys).agg(
         F.count("*").alias("n_pairs"),
-        exact.mean("sum(diesel)", "count(*)").alias("diesel_mean"),
-        exact.mean("sum(s10)", "count(*)").alias("s10_mean"),
+        exact.mean_of("diesel").alias("diesel_mean"),
+        exact.mean_of("s10").alias("s10_mean"),
     )
     medians = describe(price_histogram(pairs, keys), keys)
     return join_on(means, medians.select(*keys, F.col("median").cast("decimal(14,5)").alias("median_premium")), keys)

@@ -65,8 +65,8 @@ def compare_price_readings(records: DataFrame) -> DataFrame:
             F.expr("count_if(standard_price IS NOT NULL AND dot_price IS NULL) AS n_only_standard"),
             F.expr("count_if(standard_price IS NULL AND dot_price IS NOT NULL) AS n_only_dot"),
             F.expr("count_if(standard_price IS NULL AND dot_price IS NULL) AS n_neither"),
-            exact.mean("sum(standard_price)", "count(standard_price)").alias("mean_standard"),
-            exact.mean("sum(dot_price)", "count(dot_price)").alias("mean_dot"),
+            exact.mean_of("standard_price").alias("mean_standard"),
+            exact.mean_of("dot_price").alias("mean_dot"),
         )
     )
 

@@ -1,63 +1,88 @@
 """Statistics from exact sums, so that no result depends on row order or partitioning.
 
 A group is described by its count ``n``, the decimal sum ``total`` of its prices and, for deviations, the sum
-``squares`` of their squared *ticks*. A tick is a ten-thousandth, the last place of a price. The functions take
-column names. Their decimal types hold a trillion prices of the largest size in one group.
+``squares`` of their squared *ticks*. A tick is a ten-thousandth, the last place of a price. The functions take column
+names or SQL expressions. Their types hold a trillion prices of the largest size in one group.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.layout import CENTS_TYPE
+from forecourt.layout import CENTS_TYPE, PRICE_TYPE
 
 TICKS = 10_000
+TOTAL_TYPE = "decimal(24,4)"
 
 
-def _ticks(amount: str) -> str:
-    return f"CAST(({amount}) * {TICKS} AS DECIMAL(25,0))"
+def _total_ticks(total: str) -> str:
+    return f"CAST(({total}) * {TICKS} AS DECIMAL(25,0))"
+
+
+def _quotient(total: str, n: str) -> str:
+    return f"try_divide(CAST({total} AS {TOTAL_TYPE}), CAST({n} AS DECIMAL(13,0)))"
 
 
 def ticks(price: str = "price") -> Column:
     """A single price as a whole number of ticks."""
-    return F.expr(f"CAST({price} * {TICKS} AS BIGINT)")
+    return F.expr(f"CAST(({price}) * {TICKS} AS BIGINT)")
+
+
+def sum_of(price: str = "price", weight: Column | int = 1) -> Column:
+    """An aggregate for the exact sum of prices, each taken ``weight`` times.
+
+    Whole hundreds and the ticks left over are summed apart. Two bigints add up much faster than one wide decimal,
+    and unlike a single bigint they cannot overflow.
+    """
+    hundreds = F.expr(f"CAST(({price}) * {TICKS} AS BIGINT) DIV {100 * TICKS}")
+    left_over = ticks(price) % (100 * TICKS)
+    total = F.sum(hundreds * weight).cast("decimal(19,0)") * 100 + F.sum(left_over * weight) * F.expr("0.0001")
+    return total.cast(TOTAL_TYPE)
 
 
 def count_and_total(price: str = "price") -> list[Column]:
     """The aggregates ``n`` and ``total`` over single prices."""
-    return [F.count(price).alias("n"), F.sum(price).alias("total")]
+    return [F.count(price).alias("n"), sum_of(price).alias("total")]
 
 
 def weighted_moments() -> list[Column]:
     """The aggregates ``n``, ``total`` and ``squares`` over rows in which ``price`` counts ``weight`` times."""
+    weight, wide_ticks = F.col("weight"), ticks().cast("decimal(13,0)")
     return [
-        F.expr("sum(weight) AS n"),
-        F.expr("sum(price * weight) AS total"),
-        F.expr(f"sum({_ticks('price')} * {_ticks('price')} * weight) AS squares"),
+        F.sum(weight).alias("n"),
+        sum_of(weight=weight).alias("total"),
+        F.sum(wide_ticks * wide_ticks * weight).alias("squares"),
     ]
 
 
 def mean(total: str = "total", n: str = "n") -> Column:
     """The mean as a double, null without prices."""
-    return F.expr(f"try_divide(CAST({_ticks(total)} AS DOUBLE), ({n}) * {TICKS}D)")
+    return F.expr(f"try_divide(CAST({_total_ticks(total)} AS DOUBLE), ({n}) * {TICKS}D)")
+
+
+def mean_of(price: str = "price") -> Column:
+    """An aggregate for the ``mean`` of single prices."""
+    return F.try_divide((sum_of(price) * TICKS).cast("decimal(25,0)").cast("double"), F.count(F.expr(price)) * TICKS)
 
 
 def mean_order(total: str = "total", n: str = "n") -> Column:
     """A sort key under which equal means tie and unequal ones never do.
 
-    Two means of up to a trillion prices each differ by at least 1e-24 ticks, and the key keeps 24 places.
+    Two means of up to a trillion prices each differ by at least 1e-28. One decimal division keeps fewer places than
+    that, so what it leaves over is divided again.
     """
-    whole = f"CAST({_ticks(total)} DIV {n} AS DECIMAL(12,0))"
-    return F.expr(f"{whole} + CAST({_ticks(total)} % {n} AS DECIMAL(13,0)) / CAST({n} AS DECIMAL(24,0))")
+    rounded = f"CAST({_quotient(total, n)} AS {PRICE_TYPE})"
+    return F.expr(f"{rounded} + CAST({total} - {rounded} * {n} AS DECIMAL(13,4)) / CAST({n} AS DECIMAL(24,0))")
 
 
 def mean_in_cents(total: str = "total", n: str = "n") -> Column:
     """The exact mean rounded half up to two places, null without prices."""
-    return F.expr(f"try_divide(CAST({total} AS DECIMAL(24,4)), CAST({n} AS DECIMAL(13,0)))").cast(CENTS_TYPE)
+    return F.expr(_quotient(total, n)).cast(CENTS_TYPE)
 
 
 # Squares are taken about the whole part of the mean, which leaves nothing large to cancel in floating point.
-_REST = f"({_ticks('total')} % n)"
-_CENTERED = f"(squares - ({_ticks('total')} DIV n) * ({_ticks('total')} + {_REST}))"
+_TOTAL = _total_ticks("total")
+_REST = f"({_TOTAL} % n)"
+_CENTERED = f"(squares - ({_TOTAL} DIV n) * ({_TOTAL} + {_REST}))"
 
 
 def deviation(sample: bool = False) -> Column:

@@ -1,9 +1,9 @@
 """Exact medians and quartiles of groups of any size.
 
 Spark's own ``median`` holds all distinct values of a group in the memory of one task. Here prices are first counted
-into a histogram, and the histogram is cut into bands of neighboring prices. The band sizes tell which band holds a
-wanted position, and only that band is sorted. A band is the signed square root of the price in ticks, so a group has
-at most two million bands and a band at most two million prices, whatever the data; at pump prices it spans five cents.
+into a histogram, and the histogram is cut into bands that are sorted apart. A band spans a million ticks, so whatever
+the data, it has at most a million rows and a group has at most two million bands. Each band is headed by one added row
+that tells how many of the group's prices lie below it and how many there are in all.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import exact
-from forecourt.operators.joins import join_on
 
 MEDIAN = {"median": Decimal("0.5")}
 QUARTILES = {"lower_quartile": Decimal("0.25"), "upper_quartile": Decimal("0.75")}
 
+_BAND_BITS = 20
+
 
 def price_histogram(prices: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """One row per group and distinct ``price``, with its number of rows as ``weight``."""
@@ -31,46 +32,34 @@ def describe(histogram: DataFrame, keys: Sequence[str], quantiles: Mapping[str,
     is an exact decimal under its name, interpolated at position ``(n - 1) * fraction`` between the observed prices
     ``<name>_below`` and ``<name>_above``. Spark does not compute the columns that the caller leaves out.
     """
-    positions = {}
+    figures = [*exact.weighted_moments(), F.min("price").alias("min_price"), F.max("price").alias("max_price")]
+    interpolations = {}
     for name, fraction in quantiles.items():
-        positions[f"{name}_below"] = f"floor((n - 1) * {fraction})"
-        positions[f"{name}_above"] = f"ceil((n - 1) * {fraction})"
-
-    banded = histogram.withColumn("_band", F.expr(f"floor(signum(price) * sqrt(abs(price) * {exact.TICKS}D))"))
-    wanted = _placed_bands(banded, keys).where(
-        " OR ".join(f"{position} - _before BETWEEN 0 AND _size - 1" for position in positions.values())
-    )
-    in_band = Window.partitionBy(*keys, "_band").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    placed = join_on(banded, wanted, [*keys, "_band"]).withColumn(
-        "_through", F.col("_before") + F.sum("weight").over(in_band)
-    )
-    summary = placed.groupBy(*keys).agg(
-        *[F.expr(f"max({name}) AS {name}") for name in ("n", "total", "squares", "min_price", "max_price")],
-        *[F.expr(f"min(IF(_through > {position}, price, NULL)) AS {name}") for name, position in positions.items()],
-    )
-    return summary.selectExpr(
-        "*",
-        *[
-            f"{name}_below + ({name}_above - {name}_below) * ((n - 1) * {fraction} % 1) AS {name}"
-            for name, fraction in quantiles.items()
-        ],
-    )
+        share, whole = fraction.as_integer_ratio()
+        figures += [
+            F.expr(f"min(price) FILTER (WHERE _through * {whole} > (_n - 1) * {share}) AS {name}_below"),
+            F.expr(f"min(price) FILTER (WHERE (_through - 1) * {whole} >= (_n - 1) * {share}) AS {name}_above"),
+        ]
+        interpolations[name] = F.expr(f"{name}_below + ({name}_above - {name}_below) * ((n - 1) * {fraction} % 1)")
+    return _with_positions(histogram, keys).groupBy(*keys).agg(*figures).withColumns(interpolations)
 
 
-def _placed_bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per band: its ``_size``, the number of prices ``_before`` it, and the figures of its whole group."""
-    bands = banded.groupBy(*keys, "_band").agg(
-        *exact.weighted_moments(), F.min("price").alias("min_price"), F.max("price").alias("max_price")
+def _with_positions(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the size ``_n`` of the group, and how many of its prices are counted ``_through`` each row."""
+    banded = histogram.withColumn("_band", F.shiftright(exact.ticks(), _BAND_BITS))
+    group = Window.partitionBy(*keys)
+    heads = (
+        banded.groupBy(*keys, "_band")
+        .agg(F.sum("weight").alias("size"))
+        .select(
+            *keys,
+            "_band",
+            (F.sum("size").over(group.orderBy("_band")) - F.col("size")).alias("_below"),
+            F.sum("size").over(group).alias("_n"),
+        )
     )
-    group = f"PARTITION BY {', '.join(keys)}"
-    return bands.withColumnRenamed("n", "_size").selectExpr(
-        *keys,
-        "_band",
-        "_size",
-        f"sum(_size) OVER ({group} ORDER BY _band) - _size AS _before",
-        f"sum(_size) OVER ({group}) AS n",
-        f"sum(total) OVER ({group}) AS total",
-        f"sum(squares) OVER ({group}) AS squares",
-        f"min(min_price) OVER ({group}) AS min_price",
-        f"max(max_price) OVER ({group}) AS max_price",
+    # A head has no price, so it sorts first. It has no weight either, so no figure counts it.
+    so_far = Window.partitionBy(*keys, "_band").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    return banded.unionByName(heads, allowMissingColumns=True).withColumns(
+        {"_through": F.sum(F.coalesce("weight", "_below")).over(so_far), "_n": F.max("_n").over(so_far)}
     )

@@ -39,9 +39,3 @@ def literal_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. Spark knows that it is empty, and drops joins and unions with it from a plan."""
     return spark.read.schema(schema).parquet().limit(0)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits, before work that is heavy for each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -40,7 +40,7 @@ def keep_weekly_state_prices(records: DataFrame, table: str, run: Run) -> DataFr
         .groupBy("state", "product", week_start())
         .agg(
             F.count("*").alias("n"),
-            exact.mean("sum(price)", "count(*)").alias("mean_price"),
+            exact.mean_of().alias("mean_price"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
             F.count_if(F.datediff(F.to_date("loaded_at"), "collected_date") > LATE_AFTER_DAYS).alias("n_late"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions import exact
+from forecourt.layout import PRICE_TYPE
 from forecourt.sinks.tables import DEFAULT_BUCKETS, PartitionedTable, by_hash, overwrite_table, read_stored
 from forecourt.sources.csv_files import traced_prices
 from forecourt.sources.uploads import UploadedFiles, arrival, current_uploads, lines_of
@@ -20,9 +21,9 @@ SUMMARY_TABLE = "summary"
 
 _CONTRIBUTIONS_SCHEMA = (
     "file_name string, uploaded_at timestamp_ntz, upload_id bigint, state string, product string,"
-    " n bigint, total decimal(22,4), max_price decimal(12,4)"
+    f" n bigint, total {exact.TOTAL_TYPE}, max_price {PRICE_TYPE}"
 )
-_SUMMARY_SCHEMA = "state string, product string, n bigint, mean_price double, max_price decimal(12,4)"
+_SUMMARY_SCHEMA = f"state string, product string, n bigint, mean_price double, max_price {PRICE_TYPE}"
 
 
 def keep_state_means(
