@@ -8,7 +8,6 @@ from forecourt.analytics.questions import BOTH_DIESELS, Scope
 from forecourt.functions import exact
 from forecourt.functions.calendar import month_start
 from forecourt.layout import DIESEL, DIESEL_S10, ETHANOL, GASOLINE
-from forecourt.operators.joins import join_on
 from forecourt.operators.quantiles import describe, price_histogram
 from forecourt.operators.ranking import price_totals
 
@@ -42,13 +41,14 @@ def diesel_s10_premium(dated_prices: DataFrame) -> DataFrame:
         .where("diesel IS NOT NULL AND s10 IS NOT NULL")
         .selectExpr("state", "year(collected_date) AS survey_year", "diesel", "s10", "s10 - diesel AS price")
     )
-    means = pairs.groupBy(*keys).agg(
-        F.count("*").alias("n_pairs"),
-        exact.mean_of("diesel").alias("diesel_mean"),
-        exact.mean_of("s10").alias("s10_mean"),
+    fuels = ["diesel", "s10"]
+    return describe(price_histogram(pairs, keys, summing=fuels), keys, summing=fuels).select(
+        *keys,
+        F.col("n").alias("n_pairs"),
+        exact.mean("diesel").alias("diesel_mean"),
+        exact.mean("s10").alias("s10_mean"),
+        F.col("median").cast("decimal(14,5)").alias("median_premium"),
     )
-    medians = describe(price_histogram(pairs, keys), keys)
-    return join_on(means, medians.select(*keys, F.col("median").cast("decimal(14,5)").alias("median_premium")), keys)
 
 
 def brand_price_index(dated_prices: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def brand_price_index(dated_prices: DataFrame) -> DataFrame:
     )
     brands = contested.groupBy("brand", "product").agg(
         F.sum("n").alias("n"),
-        exact.mean("sum(total)", "sum(n)").alias("mean_price"),
+        exact.pooled_mean().alias("mean_price"),
         (F.sum(F.col("n") * exact.mean("rival_total", "rival_n")) / F.sum("n")).alias("rival_mean"),
     )
     return brands.withColumn("price_index", F.try_divide("mean_price", "rival_mean"))

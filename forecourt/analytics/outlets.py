@@ -6,6 +6,7 @@ Rows are reduced to one per outlet and day before any window, so the calendar bo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.calendar import month_start
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import join_lookup
 from forecourt.sources.prices import dated, empty_to_null
@@ -29,7 +30,8 @@ def station_price_changes(dated_prices: DataFrame) -> DataFrame:
         dated_prices.dropna(subset=["tax_id", "product"])
         .groupBy("tax_id", "product", "collected_date")
         .agg(standing_price().alias("price"))
-        .withColumns({"previous_date": F.lag("collected_date").over(visits), "previous_price": F.lag("price").over(visits)})
+        .withColumn("previous_date", F.lag("collected_date").over(visits))
+        .withColumn("previous_price", F.lag("price").over(visits))
         .where("price <> previous_price")
         .withColumn("price_change", F.expr("price - previous_price"))
     )
@@ -63,6 +65,30 @@ def station_brand_history(records: DataFrame) -> DataFrame:
     )
 
 
+def outlet_turnover(records: DataFrame) -> DataFrame:
+    """How the set of visited outlets changes in every state from month to month, which moves means as prices do.
+
+    Each outlet of a month is new, continuing from the month before, or returning after a gap. ``n_last_seen`` counts
+    those that never come again.
+    """
+    visits = dated(empty_to_null(records).where("tax_id IS NOT NULL"))
+    outlet = Window.partitionBy("state", "tax_id").orderBy("month_start")
+    return (
+        visits.select("state", "tax_id", month_start())
+        .distinct()
+        .withColumn("months_since", F.months_between("month_start", F.lag("month_start").over(outlet)))
+        .withColumn("next_month", F.lead("month_start").over(outlet))
+        .groupBy("state", "month_start")
+        .agg(
+            F.expr("count(*) AS n_outlets"),
+            F.expr("count_if(months_since IS NULL) AS n_new"),
+            F.expr("count_if(months_since = 1) AS n_continuing"),
+            F.expr("count_if(months_since > 1) AS n_returning"),
+            F.expr("count_if(next_month IS NULL) AS n_last_seen"),
+        )
+    )
+
+
 def link_station_identities(records: DataFrame) -> DataFrame:
     """Group outlets into stations: those that ever shared an address, directly or through a chain of others.
 
@@ -70,7 +96,8 @@ def link_station_identities(records: DataFrame) -> DataFrame:
     """
     has_address = F.expr(" AND ".join(f"{part} <> ''" for part in ADDRESS)) & (F.col("street_number") != NO_NUMBER)
     address = F.when(has_address, F.to_json(F.array(*ADDRESS))).alias("address")
-    sightings = materialize(records.where("tax_id <> ''").select("tax_id", *ADDRESS).distinct().select("tax_id", address))
+    distinct = records.where("tax_id <> ''").select("tax_id", *ADDRESS).distinct()
+    sightings = materialize(distinct.select("tax_id", address))
 
     placed = sightings.where("address IS NOT NULL")
     shared = placed.groupBy("address").agg(F.min("tax_id").alias("other"), F.count("*").alias("n")).where("n > 1")
@@ -78,7 +105,8 @@ def link_station_identities(records: DataFrame) -> DataFrame:
     linked = materialize(connected_components(links).withColumnRenamed("node", "tax_id"))
 
     stations = linked.groupBy("component").agg(F.min("tax_id").alias("station_key"), F.count("*").alias("n_tax_ids"))
-    outlets = sightings.select("tax_id").distinct().join(join_lookup(linked, stations, ["component"]), "tax_id", "left")
+    members = join_lookup(linked, stations, ["component"])
+    outlets = sightings.select("tax_id").distinct().join(members, "tax_id", "left")
     return outlets.selectExpr(
         "tax_id", "coalesce(station_key, tax_id) AS station_key", "coalesce(n_tax_ids, 1) AS n_tax_ids"
     )

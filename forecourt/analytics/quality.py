@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import exact
@@ -55,6 +55,16 @@ def spelling_variants(records: DataFrame) -> DataFrame:
     return join_lookup(spellings, usual, name).select("column_name", "spelling", "slug", "n_rows", "usual_spelling")
 
 
+def with_usual_spellings(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Give every name in ``rows`` the spelling that is usual for it among the raw ``records``."""
+    unusual = materialize(spelling_variants(records).where("spelling <> usual_spelling"))
+    for name in NAME_COLUMNS:
+        own = unusual.where(F.col("column_name") == name).selectExpr(f"spelling AS {name}", "usual_spelling")
+        respelled = join_lookup(rows, own, [name], "left")
+        rows = respelled.withColumn(name, F.coalesce("usual_spelling", name)).drop("usual_spelling")
+    return rows
+
+
 def compare_price_readings(records: DataFrame) -> DataFrame:
     """For every file and product, how many prices each of the two readings accepts, and the mean that each gives."""
     return (
@@ -77,40 +87,74 @@ def repeated_files(records: DataFrame) -> DataFrame:
     A file's fingerprint is its row count and the sums of two independent 64-bit record hashes. Sums ignore order
     but count repeats, and they are added up before the shuffle, so no record leaves the task that reads it.
     """
-    # The hash skips nulls, so their pattern is hashed too.
-    null_pattern = F.expr(" + ".join(f"IF({name} IS NULL, {1 << i}, 0)" for i, name in enumerate(FIELDS)))
-    sums = {
-        f"hash_sum_{seed}": F.sum(F.xxhash64(F.lit(seed), null_pattern, *FIELDS).cast("decimal(28,0)")) for seed in (1, 2)
-    }
-    fingerprint = ["n_rows", *sums]
+    hashes = _record_hashes()
+    fingerprint = ["n_rows", *hashes]
     files = materialize(
         records.groupBy("source_file").agg(
             F.count("*").alias("n_rows"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            *[total.alias(name) for name, total in sums.items()],
+            F.min("loaded_at").alias("loaded_at"),
+            *[F.sum(value.cast("decimal(28,0)")).alias(name) for name, value in hashes.items()],
         )
     )
-    originals = (
-        files.groupBy(*fingerprint)
-        .agg(F.expr("min(struct(first_loaded_at, source_file)).source_file AS first_copy"), F.count("*").alias("n_copies"))
-        .where("n_copies > 1")
-    )
-    return join_lookup(files, originals, fingerprint, "left").selectExpr(
+    return join_lookup(files, _first_of_several_files(files, fingerprint), fingerprint, "left").selectExpr(
         "source_file",
         "n_rows",
-        "coalesce(first_copy, source_file) AS original_file",
-        "coalesce(first_copy <> source_file, false) AS is_repeat",
+        "coalesce(first_file, source_file) AS original_file",
+        "coalesce(first_file <> source_file, false) AS is_repeat",
+    )
+
+
+def overlapping_files(records: DataFrame) -> DataFrame:
+    """Find the files that repeat part of earlier ones, as a half-year file does with its monthly files.
+
+    ``n_shared`` of a file's ``n_rows`` hold a record that ``earlier_file`` brought first. A record is traced only to
+    the first file that brought it, so one that is in very many files gives no pairs of them.
+    """
+    hashes = _record_hashes()
+    holdings = materialize(
+        records.withColumns(hashes)
+        .groupBy(*hashes, "source_file")
+        .agg(F.count("*").alias("n_rows"), F.min("loaded_at").alias("loaded_at"))
     )
+    overlaps = (
+        join_lookup(holdings, _first_of_several_files(holdings, [*hashes]), [*hashes])
+        .where("first_file <> source_file")
+        .groupBy("source_file", F.col("first_file").alias("earlier_file"))
+        .agg(F.sum("n_rows").alias("n_shared"))
+    )
+    sizes = records.groupBy("source_file").agg(F.count("*").alias("n_rows"))
+    return join_lookup(overlaps, sizes, ["source_file"])
+
+
+def _record_hashes() -> dict[str, Column]:
+    """Two 64-bit hashes of a record's raw fields. Spark's hash skips nulls, so their pattern is hashed too."""
+    null_pattern = F.expr(" + ".join(f"IF({name} IS NULL, {1 << i}, 0)" for i, name in enumerate(FIELDS)))
+    return {f"hash_{seed}": F.xxhash64(F.lit(seed), null_pattern, *FIELDS) for seed in (1, 2)}
+
+
+def _first_of_several_files(holdings: DataFrame, content: Sequence[str]) -> DataFrame:
+    """For each ``content`` that several files hold, the ``first_file`` to bring it, by load time and then by name."""
+    holders = holdings.groupBy(*content).agg(
+        F.expr("min(struct(loaded_at, source_file)).source_file AS first_file"), F.expr("count(*) AS n_files")
+    )
+    return holders.where("n_files > 1").drop("n_files")
 
 
 def price_outliers(dated_prices: DataFrame) -> DataFrame:
     """The rows more than three interquartile spreads outside the quartiles of their state, product and month."""
+    columns = ["source_file", "state", "city", "station", "product", "collected_date", "price"]
+    outliers = flag_outliers(dated_prices.select(*columns)).where("is_outlier")
+    return outliers.select(*columns, *[F.col(name).cast("double") for name in QUARTILES])
+
+
+def flag_outliers(dated_prices: DataFrame) -> DataFrame:
+    """Add the two quartiles of each row's state, product and month, and whether the row ``is_outlier``."""
     keys = ["state", "product", "month_start"]
-    rows = dated_prices.select("source_file", "state", "city", "station", "product", "collected_date", "price", month_start())
+    rows = dated_prices.select("*", month_start())
     quartiles = describe(price_histogram(rows, keys), keys, QUARTILES).select(
-        *keys, *[F.col(name).cast("decimal(14,6)").alias(name) for name in QUARTILES]
+        *keys, *[F.col(name).cast("decimal(14,6)") for name in QUARTILES]
     )
     reach = f"{OUTLIER_SPREADS} * (upper_quartile - lower_quartile)"
     fences = quartiles.selectExpr("*", f"lower_quartile - {reach} AS low", f"upper_quartile + {reach} AS high")
-    outliers = join_lookup(rows, fences, keys).where("price < low OR price > high").drop("month_start", "low", "high")
-    return outliers.withColumns({name: F.col(name).cast("double") for name in QUARTILES})
+    fenced = join_lookup(rows, fences, keys)
+    return fenced.selectExpr(*dated_prices.columns, *QUARTILES, "price < low OR price > high AS is_outlier")

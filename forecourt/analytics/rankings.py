@@ -8,7 +8,7 @@ from forecourt.functions import exact
 from forecourt.functions.display import money, or_label
 from forecourt.functions.ordering import by_name, name_fields
 from forecourt.operators.joins import join_on
-from forecourt.operators.ranking import both_ends, dearest, price_totals, top_rows
+from forecourt.operators.ranking import both_ends, dearest, first_rows, price_totals
 from forecourt.operators.sequences import number_rows
 from forecourt.sources.prices import with_both_readings
 
@@ -17,7 +17,7 @@ def top_stations_by_state(prices: DataFrame, k: int = TOP_K) -> DataFrame:
     """The dearest stations of every state and product, beside the mean over all rows of that state and product."""
     market = ["state", "product"]
     stations = price_totals(prices, [*market, "station"])
-    states = stations.groupBy(*market).agg(exact.mean("sum(total)", "sum(n)").alias("state_mean"))
+    states = stations.groupBy(*market).agg(exact.pooled_mean().alias("state_mean"))
     ranked = join_on(dearest(stations, market, "station", k), states, market)
     return ranked.select(*market, "rank", "station", "n", "mean_price", "state_mean")
 
@@ -68,12 +68,13 @@ def top_neighborhoods_by_city(prices: DataFrame, k: int = TOP_K) -> DataFrame:
 def brand_peaks_by_state(prices: DataFrame) -> DataFrame:
     """Each brand's highest price in every state, how often it was seen, and one row that shows it."""
     witness = F.min(F.struct(*name_fields("product", "city", "station"))).alias("witness")
+    # Spark sorts to find the smallest text, and that goes fastest with the most varied key first.
     levels = (
         prices.where("brand IS NOT NULL")
-        .groupBy("state", "brand", F.col("price").alias("max_price"))
+        .groupBy(F.col("price").alias("max_price"), "brand", "state")
         .agg(F.count("*").alias("n_at_max"), witness)
     )
-    peaks = top_rows(levels, ["state", "brand"], [F.desc("max_price")], 1)
+    peaks = first_rows(levels, ["state", "brand"], [F.desc("max_price")])
     return peaks.select("state", "brand", "max_price", "n_at_max", "witness.product", "witness.city", "witness.station")
 
 

@@ -66,7 +66,7 @@ def approx_price_quantiles(prices: DataFrame, accuracy: int = 2_000) -> DataFram
     bands = prices.groupBy("state", "product").agg(
         F.count("*").alias("n"), F.percentile_approx("price", list(PRICE_BANDS.values()), accuracy).alias("bands")
     )
-    return bands.select("state", "product", "n", *[F.col("bands")[i].alias(name) for i, name in enumerate(PRICE_BANDS)])
+    return bands.withColumns({name: F.col("bands")[i] for i, name in enumerate(PRICE_BANDS)}).drop("bands")
 
 
 def approx_station_counts(records: DataFrame, sketch_bits: int = 15) -> DataFrame:
@@ -78,9 +78,8 @@ def approx_station_counts(records: DataFrame, sketch_bits: int = 15) -> DataFram
     months = visits.groupBy("state", month_start()).agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg("tax_id", sketch_bits).alias("sketch")
     )
-    periods = months.selectExpr(
-        "*",
-        "stack(3, 'month', month_start, 'year', trunc(month_start, 'year'), 'all', NULL) AS (period_kind, period_start)",
+    periods = months.withColumn("year_start", F.trunc("month_start", "year")).selectExpr(
+        "*", "stack(3, 'month', month_start, 'year', year_start, 'all', NULL) AS (period_kind, period_start)"
     )
     return periods.groupBy("state", "period_kind", "period_start").agg(
         F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_outlets")

@@ -46,11 +46,11 @@ def weekly_city_moving_mean(dated_prices: DataFrame, weeks: int = 4) -> DataFram
         *CITY_SERIES,
         "date_add(week_start, days_after) AS week_start",
         "IF(days_after = 0, n, 0) AS n",
-        "IF(days_after = 0, total, NULL) AS total",
+        "IF(days_after = 0, double(total), NULL) AS total",
         "last_mean",
     )
     recent = f"OVER ({series} ROWS {weeks - 1} PRECEDING)"
-    moving_mean = exact.mean(f"sum(total) {recent}", f"sum(n) {recent}").alias("moving_mean")
+    moving_mean = F.expr(f"try_divide(sum(total) {recent}, sum(n) {recent}) AS moving_mean")
     return filled.select(*CITY_SERIES, "week_start", "n", moving_mean, "last_mean")
 
 

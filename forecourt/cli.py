@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.collection.catalog import MOTOR_FUELS, Selection
 from forecourt.collection.landing import latest_ready_file
-from forecourt.jobs import acquisition, loading, publishing, refresh
+from forecourt.collection.recovery import recovered_prices
+from forecourt.jobs import acquisition, corrections, loading, publishing, refresh
 from forecourt.plans.registry import QUERIES
 from forecourt.session import build_session
-from forecourt.sinks.tables import DEFAULT_BUCKETS, overwrite_table
+from forecourt.sinks.tables import overwrite_table
+from forecourt.sources.csv_files import raw_records
 from forecourt.sources.folders import CsvFolder, list_landing_files, read_download_folder
-from forecourt.sources.tables import read_tables
+from forecourt.sources.tables import read_tables, table_path
 from forecourt.streaming.ingest import ingest_folder
 from forecourt.streaming.runner import Run
 
+_DATA_HELP = "folder with the input tables"
+_INPUT_HELP = "folder of CSV files"
+_TABLE_HELP = "price table"
+
 log = logging.getLogger("forecourt")
 
 
@@ -54,18 +60,32 @@ def _acquire(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Collect the wanted files, load them, and publish the diesel result and both reports."""
     pages, downloads = read_tables(spark, args.data, "catalog_pages", "downloads")
-    return refresh.refresh(pages, downloads, args.output, Selection(args.keywords, args.years), args.buckets)
+    return refresh.refresh(pages, downloads, args.output, Selection(args.keywords, args.years))
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of CSV files into the price table, replacing files of the same name."""
     files = CsvFolder(spark, args.input)
-    table = loading.load_files(files, args.table, args.buckets)
+    table = loading.load_files(files, args.table)
     if args.quarantine:
         loading.quarantine_lines(files, args.quarantine)
+    if args.recovered:
+        overwrite_table(recovered_prices(files), args.recovered)
     return table
 
 
+def _import(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a folder of CSV files into the raw records of a data folder, which the ready-made queries read."""
+    return loading.import_records(CsvFolder(spark, args.input), table_path(args.data, "price_rows"))
+
+
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a folder of CSV files into a table with one price per outlet, product and day."""
+    files = CsvFolder(spark, args.input)
+    files.require_any()
+    return corrections.merge_delivery(raw_records(files), args.table)
+
+
 def _load_downloads(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build a price table from a folder of CSV files and ZIP archives."""
     return loading.load_downloads(read_download_folder(spark, args.input), args.table)
@@ -96,13 +116,13 @@ def _detailed_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return publishing.publish_detailed_report(CsvFolder(spark, args.input), args.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("forecourt", description="Collect, load and analyse retail fuel prices.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("forecourt", description="Collect, load and analyse retail fuel prices.")
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not set it")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (default: 20)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, **paths: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[SparkSession, Namespace], DataFrame], **paths: str) -> ArgumentParser:
         options = commands.add_parser(
             name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
         )
@@ -111,30 +131,31 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{path}", required=True, metavar="PATH", help=meaning)
         return options
 
-    data, csv_folder, table = "folder with the input tables", "folder of CSV files", "price table"
-
-    query = command("query", _query, data=data)
+    query = command("query", _query, data=_DATA_HELP)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--output", metavar="PATH", help="where the query's files, or else its result, are stored")
     query.epilog = "queries:\n" + "\n".join(f"  {name:32}{function.__doc__}" for name, function in QUERIES.items())
 
-    collect = command("acquire", _acquire, data=data, output="root below which the files are saved")
-    everything = command("refresh", _refresh, data=data, output="root for the files, the table and the reports")
-    for options in (collect, everything):
-        options.add_argument("--keywords", nargs="+", default=MOTOR_FUELS.keywords, help="a title must contain one")
-        options.add_argument("--years", nargs="+", type=int, default=MOTOR_FUELS.years, help="a title must contain one")
+    _add_selection(command("acquire", _acquire, data=_DATA_HELP, output="root below which the files are saved"))
+    _add_selection(command("refresh", _refresh, data=_DATA_HELP, output="root for files, table and reports"))
 
-    load = command("load", _load, input=csv_folder, table=table)
+    load = command("load", _load, input=_INPUT_HELP, table=_TABLE_HELP)
     load.add_argument("--quarantine", metavar="PATH", help="table for the lines that are dropped")
-    for options in (load, everything):
-        options.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of the price table")
+    load.add_argument("--recovered", metavar="PATH", help="table for the prices rescued from refused files")
 
-    ingest = command("ingest", _ingest, input=csv_folder, table=table, checkpoint="folder for the stream's progress")
+    ingest = command("ingest", _ingest, input=_INPUT_HELP, table=_TABLE_HELP, checkpoint="folder for the progress")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep watching at this interval, such as '5 minutes'")
 
-    command("load-downloads", _load_downloads, input="folder of downloads", table=table)
+    command("import", _import, input=_INPUT_HELP, data=_DATA_HELP)
+    command("merge", _merge, input=_INPUT_HELP, table="table of daily prices")
+    command("load-downloads", _load_downloads, input="folder of downloads", table=_TABLE_HELP)
     command("latest-files", _latest_files, input="root of the download folders")
-    command("diesel-mean", _diesel_mean, source="folder of new CSV files", input=csv_folder, output="result folder")
-    command("compact-report", _compact_report, input=csv_folder, output="report folder; must not exist")
-    command("detailed-report", _detailed_report, input=csv_folder, output="report file; is replaced")
+    command("diesel-mean", _diesel_mean, source="folder of new CSV files", input=_INPUT_HELP, output="result folder")
+    command("compact-report", _compact_report, input=_INPUT_HELP, output="report folder; must not exist")
+    command("detailed-report", _detailed_report, input=_INPUT_HELP, output="report file; is replaced")
     return parser
+
+
+def _add_selection(options: ArgumentParser) -> None:
+    options.add_argument("--keywords", nargs="+", default=MOTOR_FUELS.keywords, help="a title must contain one")
+    options.add_argument("--years", nargs="+", type=int, default=MOTOR_FUELS.years, help="a title must contain one")

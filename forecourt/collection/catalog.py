@@ -13,24 +13,30 @@ from forecourt.functions.evaluation import once
 from forecourt.functions.text import slug
 from forecourt.operators.joins import join_lookup
 from forecourt.operators.naming import assign_free_names
+from forecourt.operators.per_file import spread
 from forecourt.operators.sequences import successive_versions
+from forecourt.sources.archives import list_csv_members, newest_downloads
 from forecourt.sources.tables import literal_table
+from forecourt.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The wanted resources: titles that contain a keyword and a year, as plain substrings with exact case and accents."""
+    """The wanted resources: titles that contain a keyword and a year as substrings, with exact case and accents."""
 
     keywords: Sequence[str]
     years: Sequence[int]
 
     def keywords_in(self, title: Column) -> Column:
+        """The array of the keywords that a title contains."""
         return F.filter(F.lit(list(self.keywords)), title.contains)
 
     def years_in(self, title: Column) -> Column:
+        """The array of the years that a title contains."""
         return F.filter(F.lit(list(self.years)), lambda year: title.contains(year.cast("string")))
 
     def matches(self, title: Column) -> Column:
+        """Whether a title is wanted."""
         return (F.size(self.keywords_in(title)) > 0) & (F.size(self.years_in(title)) > 0)
 
 
@@ -43,7 +49,8 @@ def headings(pages: DataFrame, *keep: str) -> DataFrame:
 
     A button belongs to the heading before it, so repeated titles each keep their own.
     """
-    blocks = pages.select("page_id", *keep, F.posexplode(markup.heading_blocks(F.col("html"))).alias("heading_no", "block"))
+    numbered_blocks = F.posexplode(markup.heading_blocks(F.col("html"))).alias("heading_no", "block")
+    blocks = spread(pages, "page_id").select("page_id", *keep, numbered_blocks)
     with_buttons = blocks.where("heading_no > 0").withColumn("button", once(markup.block_button(F.col("block"))))
     heading = F.struct(
         markup.block_title(F.col("block")).alias("title"),
@@ -53,6 +60,12 @@ def headings(pages: DataFrame, *keep: str) -> DataFrame:
     return with_buttons.withColumn("heading", once(heading)).select("page_id", "heading_no", "heading.*", *keep)
 
 
+def latest_visits(pages: DataFrame) -> DataFrame:
+    """The last successful visit to each page, which shows what the portal lists now."""
+    latest = pages.where("html IS NOT NULL").groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("visit"))
+    return join_lookup(pages, latest.select("visit.page_id"), ["page_id"], "left_semi")
+
+
 def select_titles(pages: DataFrame, selection: Selection = MOTOR_FUELS) -> DataFrame:
     """Every heading with whether it is ``selected``, and the ``slug`` that its files would be named after."""
     title = F.col("title")
@@ -96,9 +109,8 @@ def changes(pages: DataFrame) -> DataFrame:
 def coverage(pages: DataFrame, downloads: DataFrame, selection: Selection = MOTOR_FUELS) -> DataFrame:
     """For each keyword and year, the titles on the latest visits, those with a button, and those fetched."""
     cell = ["keyword", "title_year"]
-    latest = pages.where("html IS NOT NULL").groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("visit"))
     links = (
-        headings(join_lookup(pages, latest.select("visit.page_id"), ["page_id"], "left_semi"))
+        headings(latest_visits(pages))
         .withColumn("keyword", F.explode(selection.keywords_in(F.col("title"))))
         .withColumn("title_year", F.explode(selection.years_in(F.col("title"))))
         .groupBy(*cell, "has_download", "download_url")
@@ -117,3 +129,21 @@ def coverage(pages: DataFrame, downloads: DataFrame, selection: Selection = MOTO
     keywords, years = zip(*product(selection.keywords, selection.years))
     cells = literal_table(pages.sparkSession, keyword=keywords, title_year=years)
     return cells.withColumn("title_year", F.col("title_year").cast("int")).join(counts, cell, "left").fillna(0)
+
+
+def pending_downloads(pages: DataFrame, downloads: DataFrame, selection: Selection = MOTOR_FUELS) -> DataFrame:
+    """The wanted resources on the latest visits that give no CSV file yet, which the next collection should fetch.
+
+    The ``reason`` is ``never_fetched``, or what is wrong with the newest download: ``no_download`` if it failed,
+    ``bad_archive`` or ``no_csv``. ``title`` is the smallest of the resource's ``n_titles``.
+    """
+    wanted = headings(latest_visits(pages)).where(selection.matches(F.col("title")) & F.isnotnull("download_url"))
+    resources = wanted.groupBy("download_url").agg(F.min("title").alias("title"), F.count("*").alias("n_titles"))
+    newest = newest_downloads(downloads).withColumnRenamed("url", "download_url")
+    attempts = materialize(resources.join(newest, "download_url", "left"))
+
+    fetched = attempts.where("download_id IS NOT NULL")
+    members = list_csv_members(join_lookup(downloads, fetched.select("download_id"), ["download_id"], "left_semi"))
+    problems = members.where("problem IS NOT NULL").selectExpr("download_id", "problem AS reason")
+    never_fetched = attempts.where("download_id IS NULL").withColumn("reason", F.lit("never_fetched"))
+    return never_fetched.unionByName(fetched.join(problems, "download_id")).drop("download_id")

@@ -36,7 +36,7 @@ def validate_uploads(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(source: CsvFiles) -> DataFrame:
-    """Every line that a load drops, as stored and with the first ``reason`` that applies. Valid headers are not listed."""
+    """Every line that a load drops, as stored and with the first ``reason`` that applies, but for valid headers."""
     price_text = F.col("sale_price")
     reason = (
         F.when(F.col("status") == BAD_HEADER, BAD_HEADER)
@@ -46,7 +46,8 @@ def rejected_lines(source: CsvFiles) -> DataFrame:
         .when(price_text.isNull() | is_blank(price_text), "no_price")
         .otherwise("bad_price")
     )
-    dropped = parse_lines(source.numbered_lines()).where(f"status = '{BAD_HEADER}' OR price IS NULL AND NOT is_first")
+    lines = parse_lines(source.numbered_lines())
+    dropped = lines.where(f"status = '{BAD_HEADER}' OR (price IS NULL AND NOT is_first)")
     return dropped.select("file_name", "line_no", reason.alias("reason"), F.col("stored_text").alias("line_text"))
 
 

@@ -11,7 +11,8 @@ from forecourt.operators.joins import join_lookup
 def taken_names(landing_files: DataFrame) -> DataFrame:
     """The ``folder`` and ``file_name`` of every listed path of the form ``folder/name``."""
     path = F.col("file_path")
-    return landing_files.where(path.contains("/")).select(folder_of(path).alias("folder"), name_of(path).alias("file_name"))
+    in_folders = landing_files.where(path.contains("/"))
+    return in_folders.select(folder_of(path).alias("folder"), name_of(path).alias("file_name"))
 
 
 def ready_files(landing_files: DataFrame) -> DataFrame:
@@ -46,4 +47,5 @@ def folder_status(landing_files: DataFrame) -> DataFrame:
 
 def latest_ready_file(landing_files: DataFrame) -> DataFrame:
     """The most recent finished download of each ready folder."""
-    return folder_status(landing_files).where("status = 'ready'").select("folder", "latest.file_path", "latest.size_bytes")
+    ready = folder_status(landing_files).where("status = 'ready'")
+    return ready.select("folder", "latest.file_path", "latest.size_bytes")

@@ -13,13 +13,11 @@ from forecourt.layout import CENTS_TYPE, PRICE_TYPE
 TICKS = 10_000
 TOTAL_TYPE = "decimal(24,4)"
 
-
-def _total_ticks(total: str) -> str:
-    return f"CAST(({total}) * {TICKS} AS DECIMAL(25,0))"
-
-
-def _quotient(total: str, n: str) -> str:
-    return f"try_divide(CAST({total} AS {TOTAL_TYPE}), CAST({n} AS DECIMAL(13,0)))"
+# Deviations square the distance from the whole part of the mean, so that nothing large is left to cancel in floating
+# point. With total = whole * n + rest, those squares add up to squares - whole * (total + rest).
+_TOTAL = f"CAST(total * {TICKS} AS DECIMAL(25,0))"
+_REST = f"({_TOTAL} % n)"
+_CENTERED_SQUARES = f"(squares - ({_TOTAL} DIV n) * ({_TOTAL} + {_REST}))"
 
 
 def ticks(price: str = "price") -> Column:
@@ -27,67 +25,59 @@ def ticks(price: str = "price") -> Column:
     return F.expr(f"CAST(({price}) * {TICKS} AS BIGINT)")
 
 
-def sum_of(price: str = "price", weight: Column | int = 1) -> Column:
-    """An aggregate for the exact sum of prices, each taken ``weight`` times.
-
-    Whole hundreds and the ticks left over are summed apart. Two bigints add up much faster than one wide decimal,
-    and unlike a single bigint they cannot overflow.
-    """
-    hundreds = F.expr(f"CAST(({price}) * {TICKS} AS BIGINT) DIV {100 * TICKS}")
-    left_over = ticks(price) % (100 * TICKS)
-    total = F.sum(hundreds * weight).cast("decimal(19,0)") * 100 + F.sum(left_over * weight) * F.expr("0.0001")
-    return total.cast(TOTAL_TYPE)
+def sum_of(price: str = "price") -> Column:
+    """An aggregate for the exact sum of single prices."""
+    return F.expr(_sum(price))
 
 
-def count_and_total(price: str = "price") -> list[Column]:
+def count_and_total() -> list[Column]:
     """The aggregates ``n`` and ``total`` over single prices."""
-    return [F.count(price).alias("n"), sum_of(price).alias("total")]
+    return [F.expr("count(price) AS n"), F.expr(f"{_sum('price')} AS total")]
 
 
 def weighted_moments() -> list[Column]:
     """The aggregates ``n``, ``total`` and ``squares`` over rows in which ``price`` counts ``weight`` times."""
-    weight, wide_ticks = F.col("weight"), ticks().cast("decimal(13,0)")
+    wide_ticks = f"CAST(price * {TICKS} AS DECIMAL(13,0))"
     return [
-        F.sum(weight).alias("n"),
-        sum_of(weight=weight).alias("total"),
-        F.sum(wide_ticks * wide_ticks * weight).alias("squares"),
+        F.expr("sum(weight) AS n"),
+        F.expr(f"CAST(sum(price * weight) AS {TOTAL_TYPE}) AS total"),
+        F.expr(f"sum({wide_ticks} * {wide_ticks} * weight) AS squares"),
     ]
 
 
 def mean(total: str = "total", n: str = "n") -> Column:
-    """The mean as a double, null without prices."""
-    return F.expr(f"try_divide(CAST({_total_ticks(total)} AS DOUBLE), ({n}) * {TICKS}D)")
+    """The mean as a double, null without prices. Whole numbers are divided, so it is rounded only once."""
+    return F.expr(f"try_divide(double(CAST(({total}) * {TICKS} AS DECIMAL(25,0))), ({n}) * {TICKS}D)")
 
 
 def mean_of(price: str = "price") -> Column:
     """An aggregate for the ``mean`` of single prices."""
-    return F.try_divide((sum_of(price) * TICKS).cast("decimal(25,0)").cast("double"), F.count(F.expr(price)) * TICKS)
+    return mean(_sum(price), f"count({price})")
+
+
+def pooled_mean() -> Column:
+    """An aggregate for the ``mean`` of all prices behind rows that each have an ``n`` and a ``total``."""
+    return mean("sum(total)", "sum(n)")
 
 
-def mean_order(total: str = "total", n: str = "n") -> Column:
+def mean_order() -> Column:
     """A sort key under which equal means tie and unequal ones never do.
 
     Two means of up to a trillion prices each differ by at least 1e-28. One decimal division keeps fewer places than
     that, so what it leaves over is divided again.
     """
-    rounded = f"CAST({_quotient(total, n)} AS {PRICE_TYPE})"
-    return F.expr(f"{rounded} + CAST({total} - {rounded} * {n} AS DECIMAL(13,4)) / CAST({n} AS DECIMAL(24,0))")
+    rounded = f"CAST({_decimal_mean()} AS {PRICE_TYPE})"
+    return F.expr(f"{rounded} + CAST(total - {rounded} * n AS DECIMAL(13,4)) / CAST(n AS DECIMAL(24,0))")
 
 
-def mean_in_cents(total: str = "total", n: str = "n") -> Column:
+def mean_in_cents() -> Column:
     """The exact mean rounded half up to two places, null without prices."""
-    return F.expr(_quotient(total, n)).cast(CENTS_TYPE)
-
-
-# Squares are taken about the whole part of the mean, which leaves nothing large to cancel in floating point.
-_TOTAL = _total_ticks("total")
-_REST = f"({_TOTAL} % n)"
-_CENTERED = f"(squares - ({_TOTAL} DIV n) * ({_TOTAL} + {_REST}))"
+    return F.expr(f"CAST({_decimal_mean()} AS {CENTS_TYPE})")
 
 
 def deviation(sample: bool = False) -> Column:
     """The standard deviation with divisor ``n``, or with ``n - 1`` for a ``sample`` (null for one price)."""
-    spread = f"CAST({_CENTERED} - abs({_REST}) AS DOUBLE) + abs({_REST}) * CAST(n - abs({_REST}) AS DOUBLE) / n"
+    spread = f"double({_CENTERED_SQUARES} - abs({_REST})) + abs({_REST}) * double(n - abs({_REST})) / n"
     return F.expr(f"sqrt(try_divide({spread}, n - {int(sample)})) / {TICKS}")
 
 
@@ -97,6 +87,16 @@ def deviation_in_cents(sample: bool = False) -> Column:
     Half a cent is a whole number of ticks, so the whole part of the variance decides, and that is computed exactly.
     """
     divisor = f"nullif(n - {int(sample)}, 0)"
-    left_over = f"({_CENTERED} % {divisor})"
-    whole_variance = f"({_CENTERED} - {left_over}) / {divisor} - IF({left_over} * n < {_REST} * {_REST}, 1, 0)"
+    left_over = f"({_CENTERED_SQUARES} % {divisor})"
+    borrowed = f"IF({left_over} * n < {_REST} * {_REST}, 1, 0)"
+    whole_variance = f"({_CENTERED_SQUARES} - {left_over}) / {divisor} - {borrowed}"
     return F.expr(f"CAST(floor(sqrt({whole_variance})) AS DECIMAL(13,0)) / {TICKS}").cast(CENTS_TYPE)
+
+
+def _sum(price: str) -> str:
+    """Spark gives a sum ten more digits than its input, so this cast makes it a ``TOTAL_TYPE``."""
+    return f"sum(CAST({price} AS DECIMAL(14,4)))"
+
+
+def _decimal_mean() -> str:
+    return f"try_divide(CAST(total AS {TOTAL_TYPE}), CAST(n AS DECIMAL(13,0)))"

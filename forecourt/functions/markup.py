@@ -20,11 +20,15 @@ URL_ATTRIBUTE = "data-url"
 
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_TAG = rf"(?:</?[a-z](?:[^>=]++|=\s*+{_QUOTED}?+)*+(?:>|\z)|<[!?][^>]*+>)"
-_HIDDEN = "|".join(
-    [r"<!--.*?(?:-->|\z)", *(rf"<{name}{_NAME_END}.*?(?:</{name}{_NAME_END}[^>]*+>|\z)" for name in ("script", "style"))]
-)
+# An attribute's equals sign and value.
 _VALUE = rf"\s*+=\s*+(?:{_QUOTED}|[^\s>]*+)"
+# A start tag, an end tag or a declaration. A ">" inside a quoted value does not end it.
+_TAG = rf"(?:</?[a-z](?:[^>=]++|=\s*+{_QUOTED}?+)*+(?:>|\z)|<[!?][^>]*+>)"
+# What a browser does not show. Each runs to the end of the page if it is never closed.
+_COMMENT = r"<!--.*?(?:-->|\z)"
+_SCRIPT = rf"<script{_NAME_END}.*?(?:</script{_NAME_END}[^>]*+>|\z)"
+_STYLE = rf"<style{_NAME_END}.*?(?:</style{_NAME_END}[^>]*+>|\z)"
+_HIDDEN = f"{_COMMENT}|{_SCRIPT}|{_STYLE}"
 
 
 def _up_to(stop: str) -> str:

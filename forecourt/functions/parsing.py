@@ -3,40 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import WHITE_SPACE
+from forecourt.functions.text import ASCII_WHITE_SPACE, WHITE_SPACE
 from forecourt.layout import FIELDS, HEADERS, PRICE_TYPE
 
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PLAIN_NUMBER = r"\A *+[0-9]++\.?[0-9]*+ *+\z"
+_ANY_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # Numbers that are zero at four places, but whose exponent the cast would refuse or take minutes to apply.
-_VANISHING = r"\A[+-]?(?:[0.]++[eE].*|[0-9]{0,9000}+(?:\.[0-9]*+)?[eE]-0*+[0-9]{5,})\z"
+_VANISHING_NUMBER = r"\A[+-]?(?:[0.]++[eE].*|[0-9]{0,9000}+(?:\.[0-9]*+)?[eE]-0*+[0-9]{5,})\z"
 _QUOTED_FIELD = r'"((?:[^"]++|"")*+)"(?=;|\z)'
 
 
-def _replace(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
-
-
-def _padded_number(text: Column, padding: str) -> Column:
-    pattern = rf"\A{padding}*+({_NUMBER}){padding}*+\z"
-    number = F.regexp_replace(F.regexp_extract(text, pattern, 1), _VANISHING, "0")
-    return F.when(text.rlike(pattern), number)
-
-
 def parse_price(text: Column) -> Column:
     """Read ``5,49``, ``5.49`` or ``R$ 5,499`` as a decimal, rounded half up to four places.
 
     Signs and exponents are accepted and no range is checked. Grouped thousands, ``NaN`` and digits outside ASCII
-    are unreadable. Nearly all prices are bare digits around one separator, so those skip the general clean-up.
+    are unreadable.
     """
-    dotted = _replace(text, ",", ".")
-    general = _padded_number(_replace(dotted, "R$", ""), WHITE_SPACE)
-    return F.when(text.rlike(r"\A[0-9]++[.,][0-9]++\z"), dotted).otherwise(general).try_cast(PRICE_TYPE)
+    return _to_price(_replace(_replace(text, "R$", ""), ",", "."), WHITE_SPACE)
 
 
 def parse_price_dot_only(text: Column) -> Column:
     """Read a price by the detailed report's rule: every ``R`` and ``$`` is ignored, and a comma is unreadable."""
-    number = _padded_number(_replace(_replace(text, "R", ""), "$", ""), r"\s")
-    return F.when(~text.contains(","), number).try_cast(PRICE_TYPE)
+    return F.when(~text.contains(","), _to_price(_replace(_replace(text, "R", ""), "$", ""), ASCII_WHITE_SPACE))
 
 
 def parse_date(text: Column) -> Column:
@@ -63,3 +51,14 @@ def is_valid_header(line: Column) -> Column:
     any_field = rf"(?>{_QUOTED_FIELD}|[^;]*+)"
     fields = [rf'(?:{HEADERS[name]}|"{HEADERS[name]}")' if name in HEADERS else any_field for name in FIELDS]
     return line.contains(HEADERS["sale_price"]) & line.rlike(rf"\A{';'.join(fields)}(?:;|\z)")
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def _to_price(text: Column, padding: str) -> Column:
+    """Cast a number that may have ``padding`` around it. Nearly all prices are plain, and skip the costly patterns."""
+    padded = rf"\A{padding}*+({_ANY_NUMBER}){padding}*+\z"
+    number = F.regexp_replace(F.regexp_extract(text, padded, 1), _VANISHING_NUMBER, "0")
+    return F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(padded), number).try_cast(PRICE_TYPE)

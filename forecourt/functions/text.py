@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
-BYTE_ORDER_MARK = "﻿"
+ASCII_WHITE_SPACE = r"\s"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def strip(text: Column) -> Column:
@@ -36,11 +37,12 @@ def without_byte_order_mark(text: Column) -> Column:
 
 
 @F.arrow_udf(StringType())
-def _decompose(texts: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(texts, "NFKD")
+def fold(texts: pa.Array) -> pa.Array:
+    """Part accents from their letters (Unicode form NFKD, which Spark lacks), and lower-case the ASCII letters."""
+    return pc.ascii_lower(pc.utf8_normalize(texts, "NFKD"))
 
 
 def slug(text: Column) -> Column:
     """Reduce a text to lower-case ASCII fit for a file name: ``Álcool - 1º Sem`` gives ``alcool_1o_sem``."""
-    kept = F.regexp_replace(_decompose(text), r"[^A-Za-z0-9\s_-]+", "")
-    return F.regexp_replace(F.lower(strip(kept)), r"[\s-]+", "_")
+    kept = F.regexp_replace(fold(text), r"[^a-z0-9\s_-]+", "")
+    return F.regexp_replace(strip(kept), r"[\s-]+", "_")

@@ -18,17 +18,24 @@ from forecourt.operators.joins import join_lookup, join_salted
 from forecourt.operators.naming import assign_free_names
 from forecourt.operators.per_file import map_files
 from forecourt.sinks.files import folder_below, safe_name, save_new_file
-from forecourt.sinks.tables import overwrite_table, read_stored
+from forecourt.sinks.tables import overwrite_table
+from forecourt.sinks.writers import appending
 from forecourt.sources.archives import csv_members, list_csv_members, newest_downloads
+from forecourt.sources.tables import read_stored
 from forecourt.workspace import materialize
 
 NAMES_TABLE = "_collection/names"
 REPORT_TABLE = "_collection/report"
-COPIES_PER_LANE = 64
+# A download that is listed under more titles than this is saved by several tasks.
+TITLES_PER_SALT = 64
 
 _HEADING = ["page_id", "heading_no"]
 _FILE = [*_HEADING, "download_id", "file_no"]
 _NAMES_SCHEMA = "page_id bigint, heading_no int, download_id bigint, file_no int, folder string, file_name string"
+_REPORT_SCHEMA = (
+    "page_id bigint, heading_no int, file_no int, title string, status string, folder string, saved_name string,"
+    " size_bytes bigint"
+)
 
 log = logging.getLogger(__name__)
 
@@ -47,56 +54,58 @@ def acquire(
     unlisted file is in the way, it stays, and the status is ``name_taken``. The rows are also stored below the root.
     """
     root = Location.of(pages.sparkSession, output_root)
-    titles = headings(pages, "folder").where(selection.matches(F.col("title")))
+    wanted = headings(pages, "folder").where(selection.matches(F.col("title")))
     newest = newest_downloads(downloads).withColumnRenamed("url", "download_url")
-    titles = materialize(join_lookup(titles, newest, ["download_url"], "left"))
+    titles = materialize(join_lookup(wanted, newest, ["download_url"], "left"))
 
     needed = join_lookup(downloads, titles.select("download_id").distinct(), ["download_id"], "left_semi")
-    files = join_lookup(titles, list_csv_members(needed).drop("header"), ["download_id"], "left").fillna(0, "file_no")
-    names = _reserve_names(files.where("file_no > 0"), landing_files, (root / NAMES_TABLE).uri)
-
-    outcomes = files.join(_save(names, needed, root), [*_HEADING, "file_no"], "left").selectExpr(
-        *_HEADING,
-        "file_no",
-        "title",
-        "CASE WHEN NOT has_download THEN 'no_button' WHEN download_id IS NULL THEN 'no_download'"
-        " WHEN file_no = 0 THEN problem WHEN saved_name IS NULL THEN 'name_taken' ELSE 'saved' END AS status",
-        "folder",
-        "saved_name",
-        "size_bytes",
-    )
+    members = list_csv_members(needed).drop("member_no", "header")
+    planned = materialize(join_lookup(titles, members, ["download_id"], "left").fillna(0, "file_no"))
+    named = _with_reserved_names(planned.where("file_no > 0"), landing_files, (root / NAMES_TABLE).uri)
+
+    outcomes = _save(named, needed, root).unionByName(_failures(planned), allowMissingColumns=True)
     report = overwrite_table(outcomes, (root / REPORT_TABLE).uri)
     if n_failed := report.where("status <> 'saved'").count():
         log.warning("%d titles or files were not saved; see %s", n_failed, (root / REPORT_TABLE).uri)
     return report
 
 
-def _reserve_names(files: DataFrame, landing_files: DataFrame | None, table: str) -> DataFrame:
-    """Store a name for each of the files that has none yet, and return the names of all of them."""
+def _failures(planned: DataFrame) -> DataFrame:
+    """The titles that give no file, each with the first ``status`` that applies."""
+    status = F.when(~F.col("has_download"), "no_button").otherwise(F.coalesce("problem", F.lit("no_download")))
+    return planned.where("file_no = 0").select(*_HEADING, "file_no", "title", status.alias("status"), "folder")
+
+
+def _with_reserved_names(files: DataFrame, landing_files: DataFrame | None, table: str) -> DataFrame:
+    """Add each file's ``file_name`` from ``table``, after storing one there for each file that has none yet."""
     spark = files.sparkSession
     reserved = read_stored(spark, table, _NAMES_SCHEMA)
     taken = reserved.select("folder", "file_name")
     if landing_files is not None:
         taken = taken.unionByName(taken_names(landing_files))
     requests = files.join(reserved, _FILE, "left_anti").select(*_FILE, "folder", slug(F.col("title")).alias("slug"))
-    assign_free_names(requests, taken, [*_HEADING, "file_no"]).drop("slug").write.mode("append").parquet(table)
-    return read_stored(spark, table, _NAMES_SCHEMA).join(files, _FILE, "left_semi")
+    appending(assign_free_names(requests, taken, [*_HEADING, "file_no"]).drop("slug")).parquet(table)
+    return files.join(read_stored(spark, table, _NAMES_SCHEMA).drop("folder"), _FILE)
 
 
-def _save(names: DataFrame, downloads: DataFrame, root: Location) -> DataFrame:
-    """Write the named files when the result is computed, and give the ``saved_name`` of each that is in place."""
+def _save(files: DataFrame, downloads: DataFrame, root: Location) -> DataFrame:
+    """The report rows of the named files. Tasks write each file as they compute its row."""
 
-    def save(page_id: int, heading_no: int, folder: str, names: list, file_name: str, payload: bytes) -> Iterator[dict]:
-        members = csv_members(file_name, payload)
+    def save(names: list[dict], file_name: str, payload: bytes, **heading: object) -> Iterator[dict]:
+        members = csv_members(file_name, payload, verify=False)
+        folder = folder_below(root, heading["folder"])
         for name in names:
-            target = folder_below(root, folder) / safe_name(name["saved_name"])
-            if save_new_file(target, members[name["file_no"] - 1].open):
-                yield {"page_id": page_id, "heading_no": heading_no, **name}
-
-    # A title's names are as many as the members of one archive. A download listed under many titles is spread out.
-    orders = names.groupBy(*_HEADING, "download_id", "folder").agg(
-        F.collect_list(F.struct("file_no", F.col("file_name").alias("saved_name"))).alias("names")
+            member = members[name["file_no"] - 1]
+            row = {**heading, "file_no": name["file_no"], "size_bytes": member.size}
+            if save_new_file(folder / safe_name(name["file_name"]), member.open):
+                yield {**row, "status": "saved", "saved_name": name["file_name"]}
+            else:
+                yield {**row, "status": "name_taken"}
+
+    # A title's list of names is no longer than the directory of its one archive.
+    titles = files.groupBy(*_HEADING, "title", "folder", "download_id").agg(
+        F.collect_list(F.struct("file_no", "file_name")).alias("names")
     )
     payloads = downloads.select("download_id", "file_name", "payload")
-    work = join_salted(orders, payloads, ["download_id"], rows_per_lane=COPIES_PER_LANE).drop("download_id")
-    return map_files(work, save, "page_id bigint, heading_no int, file_no int, saved_name string")
+    work = join_salted(titles, payloads, ["download_id"], rows_per_salt=TITLES_PER_SALT)
+    return map_files(work.drop("download_id"), save, _REPORT_SCHEMA)

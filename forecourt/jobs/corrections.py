@@ -1,25 +1,26 @@
 """A table with one price per outlet, product and day, kept right as new, late and corrected rows are delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sinks.tables import PartitionedTable, by_month
+from forecourt.sinks.tables import KeyedTable, by_month
 from forecourt.sources.prices import clean, dated
-from forecourt.workspace import materialize
 
 KEY = ("tax_id", "product", "collected_date")
 
 
+def correction_order() -> list[Column]:
+    """Which row of a key stands: the one loaded last, then that of the greatest file name, then the highest price."""
+    return [F.desc("loaded_at"), F.desc("source_file"), F.desc("price")]
+
+
 def merge_delivery(records: DataFrame, table: str) -> DataFrame:
     """Merge one delivery of raw records into ``table``, and return the whole table. Only its months are rewritten.
 
-    A key keeps the row loaded last, then that of the greatest file name, then the highest price. That order is total,
-    so the table does not depend on how rows are split into deliveries, on their order, or on repeats.
+    The table keeps each row's ``loaded_at``, so an older row never displaces a newer one. The result thus does not
+    depend on how rows are split into deliveries, on their order, or on repeats.
     """
-    delivered = materialize(_standing_rows(dated(clean(records)).dropna(subset=["tax_id", "product"])))
-    stored = PartitionedTable(records.sparkSession, table, delivered.schema, by_month("collected_date"))
-    stored.merge(delivered, lambda known: _standing_rows(known.unionByName(delivered)))
-    return stored.read()
+    return _merge(records, table).read()
 
 
 def backfill(records: DataFrame, table: str, n_deliveries: int = 2) -> DataFrame:
@@ -27,12 +28,13 @@ def backfill(records: DataFrame, table: str, n_deliveries: int = 2) -> DataFrame
     loaded_on = F.unix_date(F.to_date("loaded_at"))
     first, last = records.select(F.min(loaded_on), F.max(loaded_on)).fillna(0).first()
     days = (last - first) // n_deliveries + 1
-    deliveries = [records.where(loaded_on.between(start, start + days - 1)) for start in range(first, last + 1, days)]
-    for delivery in deliveries[:-1]:
-        merge_delivery(delivery, table)
-    return merge_delivery(deliveries[-1], table)
+    for start in range(first, last + 1, days):
+        stored = _merge(records.where(loaded_on.between(start, start + days - 1)), table)
+    return stored.read()
 
 
-def _standing_rows(rows: DataFrame) -> DataFrame:
-    standing = rows.groupBy(*KEY).agg(F.max(F.struct("loaded_at", "source_file", "price")).alias("row"))
-    return standing.select(*KEY, "row.price", "row.source_file", "row.loaded_at")
+def _merge(records: DataFrame, table: str) -> KeyedTable:
+    rows = dated(clean(records)).dropna(subset=KEY).select(*KEY, "price", "source_file", "loaded_at")
+    stored = KeyedTable(records.sparkSession, table, rows.schema, KEY, by_month("collected_date"))
+    stored.upsert(rows, correction_order())
+    return stored

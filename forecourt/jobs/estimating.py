@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from forecourt.models.estimation import estimate_prices, holdout_error
+from forecourt.models.estimation import ESTIMATE_COLUMNS, estimate_prices, holdout_error
 from forecourt.sinks.tables import overwrite_table
 
 ESTIMATES_TABLE = "estimates"
@@ -16,6 +16,6 @@ log = logging.getLogger(__name__)
 def store_estimates(records: DataFrame, output: str) -> DataFrame:
     """Store the estimates and their held-out error as two tables below ``output``, and return the estimates."""
     estimates = overwrite_table(estimate_prices(records), f"{output}/{ESTIMATES_TABLE}")
-    error = overwrite_table(holdout_error(records, estimates), f"{output}/{ERROR_TABLE}").first()
+    error = overwrite_table(holdout_error(estimates), f"{output}/{ERROR_TABLE}").first()
     log.info("Mean absolute error over %d held-out prices: model %s, monthly median %s", *error)
-    return estimates.drop("baseline_price")
+    return estimates.select(*ESTIMATE_COLUMNS)

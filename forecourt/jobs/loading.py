@@ -1,6 +1,7 @@
 """Loading price files into stored tables."""
 
 import logging
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from forecourt.collection.deliveries import rejected_lines
 from forecourt.functions.parsing import is_valid_header
 from forecourt.layout import PRICE_COLUMNS
 from forecourt.operators.joins import join_lookup
-from forecourt.sinks.tables import DEFAULT_BUCKETS, PartitionedTable, by_hash, overwrite_table
+from forecourt.sinks.tables import FileTable, overwrite_table
 from forecourt.sources.archives import csv_member_blocks, list_csv_members, newest_downloads
-from forecourt.sources.csv_files import OK, CsvFiles, header_status, traced_prices
+from forecourt.sources.csv_files import OK, CsvFiles, header_status, raw_records, traced_prices
 from forecourt.sources.prices import clean, parse_lines
 from forecourt.sources.text_blocks import explode_blocks
 
+# About this much CSV text goes into one partition of a table, and is rewritten when one of its files is reloaded.
+PACK_BYTES = 4 << 30
 # Questions filter on these, so sorting by them lets Parquet skip most of each file.
 SORT_COLUMNS = ("product", "state")
 # A load's report lies inside its table's folder, under a name that Spark's readers pass over.
@@ -28,19 +31,20 @@ def store_clean_prices(records: DataFrame, table: str) -> DataFrame:
     return overwrite_table(clean(records).select("source_file", *PRICE_COLUMNS), table)
 
 
-def load_files(source: CsvFiles, table: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def load_files(source: CsvFiles, table: str, pack_bytes: int = PACK_BYTES) -> DataFrame:
     """Load files into the price table, and return the whole table.
 
     Each file replaces all earlier rows of its name, even if it brings none; other files keep theirs. Files that are
-    empty or lack a valid header are listed in ``<table>/_refused/files``. ``buckets`` is fixed for the life of a
-    table, and a reloaded file costs the rewrite of one bucket.
+    empty or lack a valid header are listed in ``<table>/_refused/files``.
     """
     source.require_any()
-    files, rows = source.files(), traced_prices(source)
-    stored = PartitionedTable(rows.sparkSession, table, rows.schema, by_hash("file_name", buckets), SORT_COLUMNS)
-    stored.replace(files.select("file_name"), rows)
-    _report_refused(files, table)
-    return stored.read()
+    return _replace_files(source.files(), traced_prices(source), "file_name", table, pack_bytes)
+
+
+def import_records(source: CsvFiles, table: str, pack_bytes: int = PACK_BYTES) -> DataFrame:
+    """Like ``load_files``, but keeps all fields as text. This builds the ``price_rows`` that the analyses read."""
+    source.require_any()
+    return _replace_files(source.files(), raw_records(source), "source_file", table, pack_bytes)
 
 
 def quarantine_lines(source: CsvFiles, table: str) -> DataFrame:
@@ -58,11 +62,20 @@ def load_downloads(downloads: DataFrame, table: str) -> DataFrame:
     prices = parse_lines(explode_blocks(blocks)).where("price IS NOT NULL")
     stored = overwrite_table(prices.select("download_id", "member_no", "line_no", *PRICE_COLUMNS), table)
 
+    # Opening the archives again for the report costs less than keeping their unpacked text.
     status = F.coalesce("problem", header_status(F.col("header"))).alias("status")
     _report_refused(list_csv_members(newest).select("download_id", "member_no", status), table)
     return stored
 
 
+def _replace_files(files: DataFrame, rows: DataFrame, file_column: str, table: str, pack_bytes: int) -> DataFrame:
+    (size_bytes,) = files.select(F.sum("size_bytes")).first()
+    stored = FileTable(rows.sparkSession, table, rows.schema, file_column, SORT_COLUMNS)
+    stored.replace(files.withColumnRenamed("file_name", file_column), rows, ceil(size_bytes / pack_bytes) or 1)
+    _report_refused(files.select("file_name", "status"), table)
+    return stored.read()
+
+
 def _report_refused(files: DataFrame, table: str) -> None:
     path = f"{table}/{REFUSED}"
     if n_refused := overwrite_table(files.where(F.col("status") != OK), path).count():

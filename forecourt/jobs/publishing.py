@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.analytics.questions import mean_price
+from forecourt.analytics.questions import SP_DIESEL, mean_price
 from forecourt.functions.parsing import parse_price_dot_only
 from forecourt.locations import Location
 from forecourt.reports import layouts
@@ -10,6 +10,7 @@ from forecourt.reports.figures import DETAILED_RULES, STATE_SECTIONS, figure_tab
 from forecourt.reports.layouts import LINE_ORDER
 from forecourt.sinks.files import put_csv_files
 from forecourt.sinks.text import join_part_files, write_text_by_key, write_text_file, write_text_folder
+from forecourt.sinks.writers import replacing
 from forecourt.sources.csv_files import CsvFiles, prices_by_header, records_by_position
 from forecourt.sources.folders import CsvFolder
 
@@ -22,16 +23,23 @@ def publish_diesel_mean(prices: DataFrame, output: str) -> DataFrame:
 
     The result folder is replaced and marked ``_SUCCESS`` when complete. Only then are its parts joined into one file.
     """
-    spark, folder, result = prices.sparkSession, f"{output}/{RESULT_FOLDER}", mean_price(prices)
-    result.write.csv(folder, mode="overwrite", sep="\t")
-    join_part_files(spark, folder, f"{output}/{RESULT_FILE}")
-    return spark.read.csv(f"{output}/{RESULT_FILE}", schema=result.schema, sep="\t")
+    spark, folder, file = prices.sparkSession, f"{output}/{RESULT_FOLDER}", f"{output}/{RESULT_FILE}"
+    result = mean_price(prices)
+    replacing(result, folder).csv(folder, sep="\t")
+    join_part_files(spark, folder, file)
+    return spark.read.csv(Location.of(spark, file).literal_glob, schema=result.schema, sep="\t")
+
+
+def publish_diesel_mean_of_files(source: CsvFiles, output: str) -> DataFrame:
+    """``publish_diesel_mean`` straight from price files, of which there must be at least one."""
+    source.require_any()
+    return publish_diesel_mean(prices_by_header(source, mentioning=[*SP_DIESEL.products, SP_DIESEL.state]), output)
 
 
 def put_and_publish_diesel_mean(spark: SparkSession, source_folder: str, input_folder: str, output: str) -> DataFrame:
     """Put new CSV files into the input folder, replacing those of the same name, and publish the mean over all."""
     put_csv_files(spark, source_folder, input_folder)
-    return publish_diesel_mean(prices_by_header(CsvFolder(spark, input_folder)), output)
+    return publish_diesel_mean_of_files(CsvFolder(spark, input_folder), output)
 
 
 def publish_compact_report(source: CsvFiles, folder: str, replace: bool = False) -> DataFrame:

@@ -9,7 +9,6 @@ from forecourt.jobs.acquisition import acquire
 from forecourt.jobs.loading import load_files
 from forecourt.jobs.publishing import publish_compact_report, publish_detailed_report, publish_diesel_mean
 from forecourt.operators.ranking import price_totals
-from forecourt.sinks.tables import DEFAULT_BUCKETS
 from forecourt.sources.folders import CsvFolder
 
 CSV_FOLDER = "csv"
@@ -18,9 +17,7 @@ COMPACT_REPORT = "compact_report"
 DETAILED_REPORT = "detailed_report.txt"
 
 
-def refresh(
-    pages: DataFrame, downloads: DataFrame, root: str, selection: Selection = MOTOR_FUELS, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def refresh(pages: DataFrame, downloads: DataFrame, root: str, selection: Selection = MOTOR_FUELS) -> DataFrame:
     """Save the selected files into one folder, load them, and publish the diesel result and both reports.
 
     All outputs lie below ``root``. Every stage gives the same result when repeated, so a stopped run is simply started
@@ -28,12 +25,12 @@ def refresh(
     """
     acquire(pages.withColumn("folder", F.lit(f"/{CSV_FOLDER}")), downloads, root, selection=selection)
     saved = CsvFolder(pages.sparkSession, f"{root}/{CSV_FOLDER}")
-    prices = load_files(saved, f"{root}/{PRICE_TABLE}", buckets)
+    prices = load_files(saved, f"{root}/{PRICE_TABLE}")
     publish_diesel_mean(prices, root)
     publish_detailed_report(saved, f"{root}/{DETAILED_REPORT}")
     publish_compact_report(saved, f"{root}/{COMPACT_REPORT}", replace=True)
 
     by_file = price_totals(prices, ["state", "product", "file_name"])
     return by_file.groupBy("state", "product").agg(
-        F.count("*").alias("n_files"), F.sum("n").alias("n"), exact.mean("sum(total)", "sum(n)").alias("mean_price")
+        F.count("*").alias("n_files"), F.sum("n").alias("n"), exact.pooled_mean().alias("mean_price")
     )

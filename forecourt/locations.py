@@ -60,18 +60,25 @@ class Location:
         """``uri`` escaped for Spark's readers, which take every path for a glob."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
 
+    def info(self) -> fs.FileInfo:
+        """The kind, size and modification time of what lies here."""
+        return self.storage.get_file_info(self.path)
+
     def exists(self) -> bool:
-        return self.storage.get_file_info(self.path).type != fs.FileType.NotFound
+        """Whether a file or a folder lies here."""
+        return self.info().type != fs.FileType.NotFound
 
-    def entries(self, recursive: bool = False) -> list[fs.FileInfo]:
+    def entries(self) -> list[fs.FileInfo]:
         """List this folder by path. A missing folder is empty."""
-        selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
+        selector = fs.FileSelector(self.path, allow_not_found=True)
         return sorted(self.storage.get_file_info(selector), key=lambda entry: entry.path)
 
     def open(self) -> BinaryIO:
+        """Open this file for reading its bytes as they are stored."""
         return self.storage.open_input_stream(self.path, compression=None)
 
     def read(self) -> bytes:
+        """The bytes of a small file."""
         return b"".join(read_chunks(self.open()))
 
     def write(self, chunks: Iterable[bytes]) -> None:

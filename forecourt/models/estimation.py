@@ -7,7 +7,7 @@ toward city, city toward state, state toward none. An unseen outlet thus gets th
 Every fifth day of the month is held out of training and estimated too, which shows how good the estimates are.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.calendar import month_start
@@ -16,77 +16,112 @@ from forecourt.operators.quantiles import describe, price_histogram
 from forecourt.sources.prices import dated, with_price
 from forecourt.workspace import materialize
 
-PLACE = ("product", "state", "city", "tax_id")
 OBSERVATION = ("state", "city", "tax_id", "product", "collected_date")
-HELD_OUT = "day(collected_date) IN (5, 10, 15, 20, 25, 30)"
+ESTIMATE_COLUMNS = (*OBSERVATION, "n_rows", "estimated_price")
+HOLD_OUT_EVERY = 5
 # A price farther than this from the median counts as this far, so that a mistyped one does little harm.
 MAX_MARKUP = 0.3
 # The surrounding area weighs as much as this many prices of the place itself.
 AREA_WEIGHT = 2
 
+_STATE = ("product", "state")
+_CITY = (*_STATE, "city")
+_OUTLET = (*_CITY, "tax_id")
+# Markups are summed in whole millionths, so that the sums do not depend on the order of the rows.
+_MILLION = 1_000_000
+
 
 def estimate_prices(records: DataFrame) -> DataFrame:
-    """One row per observation that is held out or lacks a price: its ``n_rows`` and ``estimated_price``.
+    """One row per observation that is held out or lacks a price, with the ``ESTIMATE_COLUMNS`` and their score.
 
-    ``baseline_price`` is the training median of its product and month, null if that month has no training price.
+    ``n_scored`` counts its held-out prices whose product and month have a training median. ``model_miss`` and
+    ``baseline_miss`` sum their distances from the estimate and from that median.
     """
-    rows = _usable(records).withColumn("price", F.expr(f"IF({HELD_OUT}, NULL, price)")).select("*", month_start())
-    markup = F.expr(f"greatest(-{MAX_MARKUP}, least({MAX_MARKUP}, CAST(price AS DOUBLE) / level - 1))")
-    known_markup = F.when(F.expr("price IS NOT NULL AND level <> 0"), markup).cast("decimal(7,6)")
-    # Training rows fold into one cell per place, whose date is null. The others keep the date to be estimated.
-    cells = materialize(
-        join_lookup(rows, _monthly_levels(rows), ["product", "month_start"])
-        .groupBy(*PLACE, F.expr("IF(price IS NULL, collected_date, NULL) AS collected_date"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(known_markup).alias("n_markups"),
-            F.sum(known_markup).alias("markups"),
-            F.max("level").alias("level"),
-            F.max("baseline_price").alias("baseline_price"),
-        )
+    cells = materialize(_cells(_split_rows(records)))
+    wanted = join_lookup(cells.where("collected_date IS NOT NULL"), _outlet_markups(cells), _OUTLET)
+    estimated = wanted.withColumns(
+        {
+            "estimate": F.expr("level * (1 + markup)"),
+            "n_scored": F.expr("IF(held_out_price IS NULL OR median IS NULL, 0, n_rows)"),
+        }
+    )
+    return estimated.groupBy(*OBSERVATION).agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("max(estimate) AS estimated_price"),
+        F.expr("sum(n_scored) AS n_scored"),
+        F.expr("sum(n_scored * abs(held_out_price - estimate)) AS model_miss"),
+        F.expr("sum(n_scored * abs(held_out_price - median)) AS baseline_miss"),
     )
-    wanted = join_on(cells.where("collected_date IS NOT NULL"), _place_markups(cells), PLACE)
-    return wanted.selectExpr(*OBSERVATION, "n_rows", "level * (1 + markup) AS estimated_price", "baseline_price")
 
 
-def holdout_error(records: DataFrame, estimates: DataFrame) -> DataFrame:
-    """One row: the mean absolute ``model_error`` and ``baseline_error`` over the ``n`` held-out prices with a baseline."""
-    truth = price_histogram(_usable(records).where(f"{HELD_OUT} AND price IS NOT NULL"), OBSERVATION)
-    return join_on(truth, estimates.where("baseline_price IS NOT NULL"), OBSERVATION).selectExpr(
-        "coalesce(sum(weight), 0) AS n",
-        "sum(weight * abs(price - estimated_price)) / sum(weight) AS model_error",
-        "sum(weight * abs(price - baseline_price)) / sum(weight) AS baseline_error",
+def holdout_error(estimates: DataFrame) -> DataFrame:
+    """One row: the mean absolute ``model_error`` and ``baseline_error`` over the ``n`` scored prices."""
+    return estimates.selectExpr(
+        "coalesce(sum(n_scored), 0) AS n",
+        "try_divide(sum(model_miss), sum(n_scored)) AS model_error",
+        "try_divide(sum(baseline_miss), sum(n_scored)) AS baseline_error",
     )
 
 
-def _usable(records: DataFrame) -> DataFrame:
-    return dated(with_price(records.where("product <> ''"))).select(*OBSERVATION, "price")
+def _split_rows(records: DataFrame) -> DataFrame:
+    """The usable rows. The model learns from ``price`` alone; a held-out row has its own in ``held_out_price``."""
+    is_held_out = F.day("collected_date") % HOLD_OUT_EVERY == 0
+    return dated(with_price(records.where("product <> ''"))).select(
+        *OBSERVATION,
+        month_start(),
+        F.when(~is_held_out, F.col("price")).alias("price"),
+        F.when(is_held_out, F.col("price")).alias("held_out_price"),
+    )
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Fold an outlet's training rows into one cell without a date, and count the rows to be estimated by date."""
+    markup = f"greatest(-{MAX_MARKUP}, least({MAX_MARKUP}, double(price) / level - 1))"
+    millionths = F.expr(f"IF(price IS NOT NULL AND level <> 0, bigint(rint({markup} * {_MILLION})), NULL)")
+    return (
+        join_lookup(rows, _monthly_levels(rows), ["product", "month_start"])
+        .groupBy(*_OUTLET, F.expr("IF(price IS NULL, collected_date, NULL) AS collected_date"), "held_out_price")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(millionths).alias("n_markups"),
+            F.sum(millionths).alias("markups"),
+            F.max("level").alias("level"),
+            F.max("median").alias("median"),
+        )
+    )
 
 
 def _monthly_levels(rows: DataFrame) -> DataFrame:
-    """The price ``level`` of every product and month that occurs.
+    """The training ``median`` and the price ``level`` of every product and month that occurs.
 
-    A month without training prices borrows from the nearest earlier month, else from the nearest later one, else
-    from all products.
+    A month without training prices borrows its level from the nearest earlier month, else from the nearest later one,
+    else from all products.
     """
     keys = ["product", "month_start"]
     histogram = materialize(price_histogram(rows, keys))
-    medians = describe(histogram.where("price IS NOT NULL"), keys).selectExpr(*keys, "double(median) AS baseline_price")
-    overall = histogram.selectExpr("sum(double(price) * weight) / sum(weight) FILTER (WHERE price IS NOT NULL)")
+    medians = describe(histogram.where("price IS NOT NULL"), keys).selectExpr(*keys, "double(median) AS median")
+    overall = histogram.where("price IS NOT NULL").selectExpr("double(sum(price * weight)) / sum(weight)")
     product = Window.partitionBy("product")
-    level = F.coalesce(
-        F.last("baseline_price", ignorenulls=True).over(product.orderBy("month_start")),
-        F.last("baseline_price", ignorenulls=True).over(product.orderBy(F.desc("month_start"))),
+    nearest = F.coalesce(
+        F.last("median", ignorenulls=True).over(product.orderBy("month_start")),
+        F.last("median", ignorenulls=True).over(product.orderBy(F.desc("month_start"))),
     )
-    months = join_on(histogram.select(*keys).distinct(), medians, keys, "left").withColumn("level", level)
+    months = join_on(histogram.select(*keys).distinct(), medians, keys, "left").withColumn("level", nearest)
     return months.withColumn("level", F.coalesce("level", overall.scalar()))
 
 
-def _place_markups(cells: DataFrame) -> DataFrame:
-    markups = cells.select("product", F.lit(0.0).alias("markup")).distinct()
-    for depth in range(2, len(PLACE) + 1):
-        sums = cells.groupBy(*PLACE[:depth]).agg(F.sum("n_markups").alias("n"), F.sum("markups").alias("own"))
-        markups = join_lookup(sums, markups, PLACE[: depth - 1]).selectExpr(
-            *PLACE[:depth], f"(coalesce(own, 0) + {AREA_WEIGHT} * markup) / (n + {AREA_WEIGHT}) AS markup"
-        )
-    return markups
+def _outlet_markups(cells: DataFrame) -> DataFrame:
+    """The ``markup`` of every outlet and product, worked out from the states down."""
+
+    def sums_by(place: tuple[str, ...], finer: DataFrame) -> DataFrame:
+        return finer.groupBy(*place).agg(F.sum("n_markups").alias("n_markups"), F.sum("markups").alias("markups"))
+
+    outlets = materialize(sums_by(_OUTLET, cells))
+    states = sums_by(_STATE, outlets).select(*_STATE, _shrunk_toward(F.lit(0.0)))
+    cities = join_lookup(sums_by(_CITY, outlets), states, _STATE).select(*_CITY, _shrunk_toward(F.col("markup")))
+    return join_lookup(outlets, cities, _CITY).select(*_OUTLET, _shrunk_toward(F.col("markup")))
+
+
+def _shrunk_toward(area_markup: Column) -> Column:
+    own = F.zeroifnull("markups") / _MILLION
+    return ((own + AREA_WEIGHT * area_markup) / (F.col("n_markups") + AREA_WEIGHT)).alias("markup")

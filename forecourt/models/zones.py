@@ -1,14 +1,16 @@
 """Price zones: cities grouped by k-means on what three fuels cost there."""
 
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.analytics.questions import Scope
 from forecourt.layout import DIESEL_S10, ETHANOL, GASOLINE
 from forecourt.operators.quantiles import describe, price_histogram
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize, materialize_counting
 
 AXES = {"gasoline_median": GASOLINE, "ethanol_median": ETHANOL, "s10_median": DIESEL_S10}
 ZONE_FUELS = Scope(tuple(AXES.values()))
@@ -18,18 +20,21 @@ MAX_ITERATIONS = 1000
 Point = tuple[float, ...]
 
 
+class _Fit(NamedTuple):
+    """The outcome of one run of k-means. Better ones sort first."""
+
+    n_empty_zones: int
+    scatter: float
+    centers: list[Point]
+
+
 def cluster_cities(prices: DataFrame, n_zones: int = 4) -> DataFrame:
     """Each city that sells all three fuels, with their median prices and its ``zone_no``, 1 for the cheapest gasoline.
 
     If there are no more distinct points than zones, each point is a zone.
     """
     cities = materialize(_city_medians(prices))
-    centers = sorted(_centers(cities, n_zones))
-    candidates = [
-        F.struct(F.expr(" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, center))), F.lit(no).alias("no"))
-        for no, center in enumerate(centers, start=1)
-    ]
-    return cities.withColumn("zone_no", F.array_min(F.array(*candidates))["no"] if centers else F.lit(1))
+    return cities.withColumn("zone_no", _nearest(sorted(_centers(cities, n_zones))))
 
 
 def _city_medians(prices: DataFrame) -> DataFrame:
@@ -42,19 +47,30 @@ def _city_medians(prices: DataFrame) -> DataFrame:
 
 def _centers(cities: DataFrame, n_zones: int) -> list[Point]:
     """Run k-means to a fixed point. Start anew while a zone is empty or the zones explain under half the scatter."""
-    points = cities.groupBy(*AXES).agg(F.count("*").alias("weight"))
-    some_points = points.select(*AXES).take(n_zones + 1)
-    if len(some_points) <= n_zones:
-        return [tuple(point) for point in some_points]
-
-    scatter = cities.selectExpr(f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in AXES)})").first()[0]
-    features = materialize(points.select(array_to_vector(F.array(*AXES)).alias("features"), "weight"))
-    outcomes = []
+    distinct = cities.groupBy(*AXES).agg(F.count("*").alias("weight"))
+    points, n_points = materialize_counting(distinct.withColumn("features", array_to_vector(F.array(*AXES))))
+    if n_points <= n_zones:
+        return [tuple(point) for point in points.select(*AXES).collect()]
+
+    (total_scatter,) = cities.select(F.count("*") * sum(F.var_pop(axis) for axis in AXES)).first()
+    fits = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=n_zones, seed=seed, initSteps=n_zones, tol=1e-9, maxIter=MAX_ITERATIONS, weightCol="weight").fit(features)
-        sizes = model.summary.clusterSizes
-        centers = [tuple(center.tolist()) for center, size in zip(model.clusterCenters(), sizes) if size]
-        outcomes.append((n_zones - len(centers), model.summary.trainingCost, centers))
-        if len(centers) == n_zones and model.summary.trainingCost <= scatter / 2:
+        fit = _fit(points, n_zones, seed)
+        fits.append(fit)
+        if fit.n_empty_zones == 0 and fit.scatter <= total_scatter / 2:
             break
-    return min(outcomes)[2]
+    return min(fits).centers
+
+
+def _fit(points: DataFrame, n_zones: int, seed: int) -> _Fit:
+    k_means = KMeans(k=n_zones, seed=seed, initSteps=n_zones, tol=1e-9, maxIter=MAX_ITERATIONS, weightCol="weight")
+    model = k_means.fit(points)
+    sizes = model.summary.clusterSizes
+    centers = [tuple(center.tolist()) for center, size in zip(model.clusterCenters(), sizes) if size]
+    return _Fit(n_zones - len(centers), model.summary.trainingCost, centers)
+
+
+def _nearest(centers: list[Point]) -> Column:
+    """The number, from 1, of the center that is nearest to a city's point."""
+    distances = [sum(F.pow(F.col(axis) - at, 2) for axis, at in zip(AXES, center)) for center in centers]
+    return F.array_position(F.array(*distances), F.array_min(F.array(*distances))).cast("int") if centers else F.lit(1)

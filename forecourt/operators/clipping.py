@@ -53,23 +53,30 @@ def clip(histogram: DataFrame, keys: Sequence[str], tail_length: int = TAIL_LENG
         limits = outcome.where("NOT settled").select(*keys, "low", "high")
         kept = materialize(join_lookup(kept, limits, keys).where("ticks BETWEEN low AND high").drop("low", "high"))
 
-    largest = [F.max(name).alias(name) for name in ("n", "n_kept", "mean_price", "stddev_price")]
+    # The first pass of a group has its largest n, and only the last has the figures of what is kept.
+    figures = [F.max(name).alias(name) for name in ("n", "n_kept", "mean_price", "stddev_price")]
     n_rounds = F.sum("n_rounds").cast("int").alias("n_rounds")
-    return reduce(DataFrame.unionByName, passes).groupBy(*keys).agg(*largest, n_rounds)
+    return reduce(DataFrame.unionByName, passes).groupBy(*keys).agg(*figures, n_rounds)
 
 
 def _clip_pass(kept: DataFrame, keys: Sequence[str], tail_length: int) -> DataFrame:
+    """Each group's ``n`` with the fields of ``_PASS_RESULT``: final figures if it is ``settled``, else new limits."""
     moments = kept.groupBy(*keys).agg(*exact.weighted_moments())
     from_both_ends = kept.select(*keys, "ticks", "weight", F.explode(F.lit([1, -1])).alias("side"))
     tails = top_rows(from_both_ends, [*keys, "side"], [F.expr("side * ticks")], tail_length)
-    groups = moments.unionByName(tails, allowMissingColumns=True).groupBy(*keys).agg(
-        *[F.max(name).alias(name) for name in ("n", "total", "squares")],
-        F.expr("sort_array(collect_list(IF(side = 1, struct(ticks, weight), NULL)))").alias("lowest"),
-        F.expr("sort_array(collect_list(IF(side = -1, struct(ticks, weight), NULL)), false)").alias("highest"),
+    groups = (
+        moments.unionByName(tails, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            *[F.max(name).alias(name) for name in ("n", "total", "squares")],
+            F.expr("sort_array(collect_list(struct(ticks, weight)) FILTER (WHERE side = 1)) AS lowest"),
+            F.expr("sort_array(collect_list(struct(ticks, weight)) FILTER (WHERE side = -1), false) AS highest"),
+        )
+    )
+    group = F.expr(
+        "struct(n, total, squares, lowest.ticks AS lowest_ticks, lowest.weight AS lowest_weight,"
+        " highest.ticks AS highest_ticks, highest.weight AS highest_weight)"
     )
-    group = F.struct("n", "total", "squares", *[
-        F.col(f"{tail}.{field}").alias(f"{tail}_{field}") for tail in ("lowest", "highest") for field in ("ticks", "weight")
-    ])
     return groups.withColumn("result", _clip_groups(group)).select(*keys, "n", "result.*")
 
 
@@ -85,6 +92,7 @@ def _clip_tails(group: dict) -> dict:
     highest = deque(zip(group["highest_ticks"], group["highest_weight"]))
     n_rounds = 0
     while True:
+        # A price stays if |n * price - total| <= 3 * sqrt(spread), where spread is n squared times the variance.
         spread = n * squares - total**2
         reach = isqrt(DEVIATIONS**2 * spread)
         low, high = -((reach - total) // n), (total + reach) // n

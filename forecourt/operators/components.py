@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import join_lookup
-from forecourt.workspace import materialize, materialize_measuring
+from forecourt.workspace import materialize, materialize_counting
 
 LINKS_PER_TASK = 100_000
 
@@ -38,11 +38,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint and count the links, each once and with its smaller end first."""
     ordered = links.where("node <> other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-    return materialize_measuring(ordered.distinct(), F.count("*"))
+    return materialize_counting(ordered.distinct())
 
 
 def _move_to_lowest_neighbor(links: DataFrame, seed: int) -> DataFrame:
+    """The ``component`` that each ``node`` moves to. The minimum is taken before the shuffle, so a hub is not hot."""
     lower_end = F.least(
         *[F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in ("node", "other")]
     )
@@ -58,6 +60,7 @@ def _follow(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Resolve the bounded remainder of the links by union-find."""
     parents = {}
 
     def root(node: str) -> str:

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from forecourt.workspace import materialize, materialize_measuring
 
-ROWS_PER_LANE = 250_000
-MAX_LANES = 10_000
+ROWS_PER_SALT = 250_000
+MAX_SALTS = 10_000
 MAX_HOT_KEYS = 100_000
 
+_BYTES_PER_COLUMN = 16
+_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named ``keys``, which appear once in the result. ``how`` is inner, left, semi or anti."""
@@ -21,14 +24,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 class Lookup:
-    """A flat table with few rows per key that may grow with the data. It is computed and measured once."""
+    """A flat table with few rows per key that may grow with the data. It is computed and measured once.
+
+    Adaptive execution also measures a join's sides, but only after it has shuffled both. Measuring the lookup first
+    spares the facts that shuffle whenever the lookup turns out to be small.
+    """
 
     def __init__(self, rows: DataFrame):
-        self.rows, self._size = materialize_measuring(rows, F.sum(_row_bytes(rows)))
+        self.rows, self._size_bytes = materialize_measuring(rows, F.sum(_row_bytes(rows)))
 
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` to this table: by broadcast if it fits the session's threshold, otherwise salted."""
-        if self._size <= _broadcast_threshold(facts.sparkSession):
+        if self._size_bytes <= _broadcast_threshold(facts.sparkSession):
             return join_on(facts, F.broadcast(self.rows), keys, how)
         return join_salted(facts, self.rows, keys, how)
 
@@ -39,35 +46,36 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def join_salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Shuffle join that deals the facts of each hot key into lanes and repeats its lookup rows in every lane.
+    """Shuffle join that spreads the facts of each hot key over several salts, and repeats its lookup rows for each.
 
-    Only the list of the hottest keys is broadcast, as ``MAX_HOT_KEYS`` pairs of numbers at most. A key that is
-    not on it has one lane, and is joined like any other.
+    Only the list of the hottest keys is broadcast, as ``MAX_HOT_KEYS`` pairs of numbers at most. A key that is not on
+    it has a single salt and is joined like any other, so the limits never change the result.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    lanes = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(MAX_LANES)).alias("_lanes")
-    hot_keys = materialize(
-        facts.groupBy(key_hash).agg(lanes).where("_lanes > 1").orderBy(F.desc("_lanes")).limit(MAX_HOT_KEYS)
-    )
+    n_salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_n_salts")
+    hot_keys = facts.groupBy(key_hash).agg(n_salts).where("_n_salts > 1")
+    hottest_keys = materialize(hot_keys.orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS))
 
-    def in_lane(rows: DataFrame, lane: Column) -> DataFrame:
-        counted = rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return counted.fillna(1, "_lanes").select(*rows.columns, lane.alias("_lane"))
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        counted = rows.select("*", key_hash).join(F.broadcast(hottest_keys), "_key_hash", "left")
+        return counted.fillna(1, "_n_salts").select(*rows.columns, salt.alias("_salt"))
 
     # The partition number parts identical rows, and unlike a random salt it is the same when a task is retried.
-    dealt = in_lane(facts, F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), "_lanes"))
-    repeated = in_lane(lookup, F.explode(F.expr("sequence(0L, _lanes - 1)")))
-    return join_on(dealt, repeated.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    spread = with_salt(facts, F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), "_n_salts"))
+    repeated = with_salt(lookup, F.explode(F.expr("sequence(0L, _n_salts - 1)")))
+    return join_on(spread, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(rows: DataFrame) -> Column:
     lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return F.expr(" + ".join([f"{16 * (len(rows.columns) + 1)}L", *lengths]))
+    return F.expr(" + ".join([f"{_BYTES_PER_COLUMN * (len(rows.columns) + 1)}L", *lengths]))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    """The bytes up to which Spark itself would broadcast a side that it has measured."""
+    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting.strip().lower()).groups()
+    return int(number) * _BYTE_UNITS[unit]

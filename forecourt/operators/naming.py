@@ -1,14 +1,17 @@
 """Free file names: in turn, each request takes the first of ``slug.csv``, ``slug_1.csv``, ... that is still free.
 
 The rule reads as a loop over a folder, but nearly all of it is counting: the nth request for a slug gets the nth name
-of that slug that is open to it. Requests and names are therefore numbered in parallel and joined on their numbers.
+of that slug that is open to it. Requests and names are therefore numbered in parallel and joined on their numbers,
+so a slug may be requested any number of times.
 
 Slugs affect each other in one way only. ``x_2.csv`` is both the plain name of the slug ``x_2`` and a numbered name of
-the slug ``x``. Such a name is *contested*, and goes to whichever comes first: the first request for ``x_2``, or the
-request for ``x`` that reaches it. Only these names are settled in sequence, one row for each, as a sorted stream.
+the slug ``x``, which makes ``x_2`` a *rival* of ``x``. The contested name goes to whichever comes first: the first
+request for ``x_2``, or the request for ``x`` that reaches it. Only these contests are settled in sequence, as a sorted
+stream with one row for each rival.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,11 +19,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.paths import CSV
 from forecourt.operators.sequences import number_rows, running_total
-from forecourt.workspace import materialize, materialize_measuring
+from forecourt.workspace import materialize, materialize_counting
 
 _SLUG = ["folder", "slug"]
-_SUFFIX = "_[1-9][0-9]{0,17}"
-_NAMES_PER_BLOCK = 10_000
+_NUMBER_SUFFIX = r"_[1-9][0-9]{0,17}\z"
+_NAMES_PER_RUN = 10_000
 
 
 def assign_free_names(requests: DataFrame, taken: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -28,91 +31,97 @@ def assign_free_names(requests: DataFrame, taken: DataFrame, order: Sequence[str
 
     ``taken`` lists the ``folder`` and ``file_name`` of the files that exist already.
     """
-    requests = materialize(requests.withColumn("_time", F.struct(*order)))
-    slugs = requests.groupBy(*_SLUG).agg(F.count("*").alias("n"), F.min("_time").alias("_time"))
-    rivals, n_rivals = materialize_measuring(_rivals(slugs), F.count("*"))
+    timed = materialize(requests.withColumn("_time", F.struct(*order)))
+    slugs = timed.groupBy(*_SLUG).agg(F.count("*").alias("n_requests"), F.min("_time").alias("_time"))
+    rivals, n_rivals = materialize_counting(_rivals(slugs))
     names = number_rows(_open_names(slugs, rivals, taken), _SLUG, ["number"], "_turn")
 
     # A rival queues among the requests without taking a turn, and so learns how many of them come before it.
-    queue = running_total(
-        requests.unionByName(rivals, allowMissingColumns=True), _SLUG, ["_time"], F.isnull("_rival").cast("int"), "_turn"
-    )
+    waiting = timed.unionByName(rivals, allowMissingColumns=True)
+    queue = running_total(waiting, _SLUG, ["_time"], F.isnull("_rival").cast("int"), "_turn")
     if n_rivals:
         lost = _lost_names(queue.where("_rival IS NOT NULL"), names)
-        names = number_rows(names.join(lost, [*_SLUG, "number"], "left_anti"), _SLUG, ["number"], "_turn")
+        kept = names.drop("_turn").join(lost, [*_SLUG, "number"], "left_anti")
+        names = number_rows(kept, _SLUG, ["number"], "_turn")
 
     file_names = names.select(*_SLUG, "_turn", F.concat("stem", F.lit(CSV)).alias("file_name"))
-    named = queue.where("_rival IS NULL").join(file_names, [*_SLUG, "_turn"])
-    return named.select(*requests.drop("_time").columns, "file_name")
+    return queue.where("_rival IS NULL").join(file_names, [*_SLUG, "_turn"]).select(*requests.columns, "file_name")
 
 
-def _without_suffix(stem: str) -> Column:
+def _without_number(stem: str) -> Column:
     """``x`` for ``x_2``; null if the stem does not end as a numbered name does."""
-    return F.when(F.col(stem).rlike(rf"{_SUFFIX}\z"), F.regexp_replace(stem, rf"{_SUFFIX}\z", ""))
+    return F.when(F.col(stem).rlike(_NUMBER_SUFFIX), F.regexp_replace(stem, _NUMBER_SUFFIX, ""))
 
 
 def _rivals(slugs: DataFrame) -> DataFrame:
-    """Each slug whose plain name is a numbered name of another ``slug``, with the time of its first request."""
-    numbered = slugs.select("folder", _without_suffix("slug").alias("slug"), F.col("slug").alias("_rival"), "_time")
+    """Each ``_rival`` of a requested ``slug``, with the time of the rival's first request."""
+    numbered = slugs.select("folder", _without_number("slug").alias("slug"), F.col("slug").alias("_rival"), "_time")
     return numbered.join(slugs, _SLUG, "left_semi")
 
 
 def _open_names(slugs: DataFrame, rivals: DataFrame, taken: DataFrame) -> DataFrame:
-    """Enough untaken names for each slug to serve all its requests, even if it loses every contested one."""
-    stems = taken.where(F.col("file_name").endswith(CSV)).select(
-        "folder", F.substring("file_name", 1, F.length("file_name") - len(CSV)).alias("stem")
-    )
-    obstacles = stems.select("folder", F.explode(F.array("stem", _without_suffix("stem"))).alias("slug"))
+    """The ``number`` and ``stem`` of enough untaken names to serve each slug, even if it loses every contest."""
+    stem = F.substring("file_name", 1, F.length("file_name") - len(CSV))
+    taken_stems = taken.where(F.col("file_name").endswith(CSV)).select("folder", stem.alias("stem"))
+    blocked_slugs = taken_stems.select("folder", F.explode(F.array("stem", _without_number("stem"))).alias("slug"))
+    obstacles = blocked_slugs.union(rivals.select(*_SLUG))
     needs = (
-        slugs.select(*_SLUG, "n")
-        .unionByName(obstacles.union(rivals.select(*_SLUG)), allowMissingColumns=True)
+        slugs.select(*_SLUG, "n_requests")
+        .unionByName(obstacles, allowMissingColumns=True)
         .groupBy(*_SLUG)
-        .agg(F.expr("sum(n) + count_if(n IS NULL) AS last"))
+        .agg(F.expr("sum(n_requests) + count_if(n_requests IS NULL) AS last"))
         .where("last IS NOT NULL")
     )
-    blocks = needs.selectExpr("*", f"explode(sequence(0, last, {_NAMES_PER_BLOCK})) AS first").repartition(*_SLUG, "first")
-    names = blocks.selectExpr(*_SLUG, f"explode(sequence(first, least(first + {_NAMES_PER_BLOCK - 1}, last))) AS number")
-    names = names.selectExpr("*", "IF(number = 0, slug, concat(slug, '_', number)) AS stem")
-    return names.join(stems, ["folder", "stem"], "left_anti")
+    # The numbers of a much requested slug are generated in runs, by many tasks.
+    runs = needs.selectExpr("*", f"explode(sequence(0, last, {_NAMES_PER_RUN})) AS first").repartition(*_SLUG, "first")
+    numbers = runs.selectExpr(*_SLUG, f"explode(sequence(first, least(first + {_NAMES_PER_RUN - 1}, last))) AS number")
+    names = numbers.withColumn("stem", F.expr("IF(number = 0, slug, concat(slug, '_', number))"))
+    return names.join(taken_stems, ["folder", "stem"], "left_anti")
 
 
 def _lost_names(queued_rivals: DataFrame, names: DataFrame) -> DataFrame:
     """For each contested name, the ``slug`` that does not get it and the ``number`` it has for that slug."""
-    rivals = queued_rivals.selectExpr(*_SLUG, "_rival AS stem", "_turn AS n_earlier")
-    contests = rivals.join(names, [*_SLUG, "stem"]).select(
-        *_SLUG,
-        "stem",
-        "number",
-        F.expr("_turn - n_earlier").alias("lead"),
-        F.rtrim("stem", F.lit("_0123456789")).alias("family"),
-        F.expr("transform(split(stem, '_'), part -> struct(length(part), part))").alias("path"),
+    rivals = queued_rivals.selectExpr(*_SLUG, "_rival AS stem", "_turn AS n_earlier_requests")
+    contests = rivals.join(names, [*_SLUG, "stem"]).selectExpr(
+        *_SLUG, "stem AS rival", "number", "_turn - n_earlier_requests AS shortfall"
     )
-    in_order = contests.repartition("folder", "family").sortWithinPartitions("folder", "path").drop("family", "path")
+    family = F.rtrim("rival", F.lit("_0123456789"))
+    numeric_order = F.expr("transform(split(rival, '_'), part -> struct(length(part), part))")
+    in_order = contests.repartition("folder", family).withColumn("order", numeric_order)
+    in_order = in_order.sortWithinPartitions("folder", "order").drop("order")
     return in_order.mapInArrow(_settle_contests, "folder string, slug string, number bigint")
 
 
+@dataclass
+class _Contender:
+    """A slug, and how many of its names it has lost so far."""
+
+    folder: str
+    slug: str
+    n_lost: int = 0
+
+    def is_ancestor_of(self, folder: str, slug: str) -> bool:
+        return folder == self.folder and slug.startswith(f"{self.slug}_")
+
+
 def _settle_contests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle contests that come in the order ``x_1``, ``x_1_1``, ``x_2``, remembering only the current branch.
+    """Settle contests that come in the order ``x_1``, ``x_1_1``, ``x_2``, remembering only the rival's ancestors.
 
-    ``lead`` is how many names the earlier requests fall short of the contested one. Every name that their slug has
-    lost before moves them on by one.
+    ``shortfall`` is by how many names the requests before the rival fall short of the contested one. Every name that
+    their slug has lost before moves them on by one.
     """
-    branch, n_lost = [], []
+    ancestors: list[_Contender] = []
     for batch in batches:
         losses = []
-        for contest in batch.to_pylist():
-            folder, slug, rival = contest["folder"], contest["slug"], contest["stem"]
-            while branch and not (branch[-1][0] == folder and rival.startswith(branch[-1][1] + "_")):
-                branch.pop()
-                n_lost.pop()
-            if not branch or branch[-1][1] != slug:
-                branch.append((folder, slug))
-                n_lost.append(0)
-
-            rival_wins = n_lost[-1] < contest["lead"]
-            loser, number = (slug, contest["number"]) if rival_wins else (rival, 0)
-            losses.append({"folder": folder, "slug": loser, "number": number})
-            n_lost[-1] += rival_wins
-            branch.append((folder, rival))
-            n_lost.append(int(not rival_wins))
+        for folder, slug, rival, number, shortfall in zip(*batch.to_pydict().values()):
+            while ancestors and not ancestors[-1].is_ancestor_of(folder, rival):
+                ancestors.pop()
+            if not ancestors or ancestors[-1].slug != slug:
+                ancestors.append(_Contender(folder, slug))
+
+            defender, challenger = ancestors[-1], _Contender(folder, rival)
+            loser, lost_number = (defender, number) if defender.n_lost < shortfall else (challenger, 0)
+            loser.n_lost += 1
+            losses.append({"folder": folder, "slug": loser.slug, "number": lost_number})
+            ancestors.append(challenger)
         yield pa.RecordBatch.from_pylist(losses)

@@ -1,16 +1,36 @@
-"""Running a Python step once for each file or archive, in parallel."""
+"""Parallel work on rows that each stand for a whole file, archive or page."""
 
 from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.locations import Location
+
+_STORED_BYTES_PER_TASK = 1 << 20
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 1 << 23
 
 
+def spread(files: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to more cores if their table has too few part files to keep them busy.
+
+    Spark sizes its tasks for ordinary rows, but a megabyte of stored archives or pages is seconds of work. A table
+    with a part file for every core, as any large one has, is left as it is and is not shuffled.
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    parts = [] if files.isStreaming else files.inputFiles()
+    if len(parts) >= cores:
+        return files
+    stored_bytes = sum(Location.of(spark, unquote(part)).info().size for part in parts)
+    n_tasks = min(cores, stored_bytes // _STORED_BYTES_PER_TASK)
+    return files.repartition(n_tasks, key) if n_tasks > len(parts) else files
+
+
 def map_files(files: DataFrame, step: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
     """Call ``step`` with the columns of each row as keywords, and gather the rows it yields. Absent columns are null.
 

@@ -1,18 +1,18 @@
 """Exact medians and quartiles of groups of any size.
 
 Spark's own ``median`` holds all distinct values of a group in the memory of one task. Here prices are first counted
-into a histogram, and the histogram is cut into bands that are sorted apart. A band spans a million ticks, so whatever
-the data, it has at most a million rows and a group has at most two million bands. Each band is headed by one added row
-that tells how many of the group's prices lie below it and how many there are in all.
+into a histogram, and the histogram is cut into price bands that are sorted apart. A band spans a million ticks, so
+whatever the data, it has at most a million rows and a group has at most two million bands.
 """
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import exact
+from forecourt.operators.sequences import totals_across_blocks
 
 MEDIAN = {"median": Decimal("0.5")}
 QUARTILES = {"lower_quartile": Decimal("0.25"), "upper_quartile": Decimal("0.75")}
@@ -20,46 +20,39 @@ QUARTILES = {"lower_quartile": Decimal("0.25"), "upper_quartile": Decimal("0.75"
 _BAND_BITS = 20
 
 
-def price_histogram(prices: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """One row per group and distinct ``price``, with its number of rows as ``weight``."""
-    return prices.groupBy(*keys, "price").agg(F.count("*").alias("weight"))
+def price_histogram(prices: DataFrame, keys: Sequence[str | Column], summing: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct ``price``, with its number of rows as ``weight``.
+
+    The further amounts named in ``summing`` are added up under their own names.
+    """
+    sums = [exact.sum_of(name).alias(name) for name in summing]
+    return prices.groupBy(*keys, "price").agg(F.expr("count(*) AS weight"), *sums)
 
 
-def describe(histogram: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Decimal] = MEDIAN) -> DataFrame:
+def describe(
+    histogram: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, Decimal] = MEDIAN,
+    summing: Sequence[str] = (),
+) -> DataFrame:
     """Summarize each group of a ``price_histogram``.
 
-    The result has the moments ``n``, ``total`` and ``squares``, then ``min_price`` and ``max_price``. Each quantile
-    is an exact decimal under its name, interpolated at position ``(n - 1) * fraction`` between the observed prices
-    ``<name>_below`` and ``<name>_above``. Spark does not compute the columns that the caller leaves out.
+    The result has the moments ``n``, ``total`` and ``squares``, then ``min_price``, ``max_price`` and the sums named
+    in ``summing``. Each quantile is an exact decimal under its name, interpolated at position ``(n - 1) * fraction``
+    between the observed prices ``<name>_below`` and ``<name>_above``. Spark skips the columns that the caller drops.
     """
-    figures = [*exact.weighted_moments(), F.min("price").alias("min_price"), F.max("price").alias("max_price")]
+    banded = histogram.withColumn("block", F.shiftright(exact.ticks(), _BAND_BITS))
+    placed = totals_across_blocks(banded, keys, ["price"], F.col("weight"))
+
+    figures = ["min(price) AS min_price", "max(price) AS max_price", *[f"sum({name}) AS {name}" for name in summing]]
     interpolations = {}
     for name, fraction in quantiles.items():
-        share, whole = fraction.as_integer_ratio()
+        # Both sides of each comparison are multiplied by the denominator, which keeps them whole.
+        numerator, denominator = fraction.as_integer_ratio()
+        position = f"(group_total - 1) * {numerator}"
         figures += [
-            F.expr(f"min(price) FILTER (WHERE _through * {whole} > (_n - 1) * {share}) AS {name}_below"),
-            F.expr(f"min(price) FILTER (WHERE (_through - 1) * {whole} >= (_n - 1) * {share}) AS {name}_above"),
+            f"min(price) FILTER (WHERE running_total * {denominator} > {position}) AS {name}_below",
+            f"min(price) FILTER (WHERE (running_total - 1) * {denominator} >= {position}) AS {name}_above",
         ]
         interpolations[name] = F.expr(f"{name}_below + ({name}_above - {name}_below) * ((n - 1) * {fraction} % 1)")
-    return _with_positions(histogram, keys).groupBy(*keys).agg(*figures).withColumns(interpolations)
-
-
-def _with_positions(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the size ``_n`` of the group, and how many of its prices are counted ``_through`` each row."""
-    banded = histogram.withColumn("_band", F.shiftright(exact.ticks(), _BAND_BITS))
-    group = Window.partitionBy(*keys)
-    heads = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.sum("weight").alias("size"))
-        .select(
-            *keys,
-            "_band",
-            (F.sum("size").over(group.orderBy("_band")) - F.col("size")).alias("_below"),
-            F.sum("size").over(group).alias("_n"),
-        )
-    )
-    # A head has no price, so it sorts first. It has no weight either, so no figure counts it.
-    so_far = Window.partitionBy(*keys, "_band").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    return banded.unionByName(heads, allowMissingColumns=True).withColumns(
-        {"_through": F.sum(F.coalesce("weight", "_below")).over(so_far), "_n": F.max("_n").over(so_far)}
-    )
+    return placed.groupBy(*keys).agg(*exact.weighted_moments(), *map(F.expr, figures)).withColumns(interpolations)

@@ -27,6 +27,11 @@ def top_rows(rows: DataFrame, within: Sequence[str], order: Sequence[Column], k:
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def first_rows(rows: DataFrame, within: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each group."""
+    return top_rows(rows, within, order, 1).drop("rank")
+
+
 def dearest(totals: DataFrame, within: Sequence[str], label: str, k: int, score: Column | None = None) -> DataFrame:
     """The ``k`` rows of ``price_totals`` with the highest mean in each group, with ``rank`` and ``mean_price``.
 

@@ -1,8 +1,8 @@
 """Row numbers, running totals and predecessors in groups too large for one window partition.
 
-The rows are cut into sorted ranges of about equal size, so a hot group spreads over many. Windows run inside the
-ranges, and only what a group carries across a range's edge is exchanged between them. ``order`` must tell all rows
-of a group apart. Spark samples the input to choose the ranges, so pass a materialized one if it is costly.
+The input is counted first. Up to ``MAX_WINDOW_ROWS`` rows take a plain window. More are cut into sorted blocks of
+about equal size, so that a hot group spreads over many tasks. Windows then run inside the blocks, and only what a
+group carries across a block's edge is exchanged between them. ``order`` must tell all rows of a group apart.
 """
 
 from collections.abc import Sequence
@@ -10,51 +10,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import join_on
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize, materialize_counting
+
+MAX_WINDOW_ROWS = 100_000
 
 Order = Sequence[str | Column]
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add ``_range``. The checkpoint pins the sampled edges, which would differ from one evaluation to the next."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of each group from 1, as the bigint column ``name``."""
+    return running_total(rows, keys, order, F.lit(1), name)
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str) -> DataFrame:
     """Add the sum of ``amount`` over each row and those before it in its group, as the column ``name``."""
-    ranged = _in_ranges(rows, keys, order)
-    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a range can have begun earlier, so this has at most one row per range.
-    carried = (
-        ranged.groupBy(*keys, "_range")
-        .agg(F.sum(amount).alias("_amount"))
-        .select(*keys, "_range", F.sum("_amount").over(earlier_ranges).alias("_carried"))
-        .where("_carried IS NOT NULL")
-    )
-    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = join_on(ranged.withColumn(name, F.sum(amount).over(so_far)), F.broadcast(carried), [*keys, "_range"], "left")
-    return summed.withColumn(name, F.expr(f"{name} + coalesce(_carried, 0)")).drop("_range", "_carried")
+    rows, n_rows = materialize_counting(rows)
+    if n_rows <= MAX_WINDOW_ROWS:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumn(name, F.sum(amount).over(so_far))
+    totals = totals_across_blocks(_in_sorted_blocks(rows, keys, order), keys, order, amount)
+    return totals.select(*rows.columns, F.col("running_total").alias(name))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 1, as the bigint column ``name``."""
-    return running_total(rows, keys, order, F.lit(1), name)
+def totals_across_blocks(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column) -> DataFrame:
+    """Add the ``running_total`` and the ``group_total`` of ``amount`` to rows that are cut into blocks.
+
+    The column ``block`` must never decrease along ``order``. Each block is headed by a temporary row that brings in
+    the sum of the earlier blocks and that of the whole group, so no join is needed.
+    """
+    group = Window.partitionBy(*keys)
+    sums = rows.groupBy(*keys, "block").agg(F.coalesce(F.sum(amount), F.lit(0)).alias("block_total"))
+    heads = sums.select(
+        *keys,
+        "block",
+        (F.sum("block_total").over(group.orderBy("block")) - F.col("block_total")).alias("carried"),
+        F.sum("block_total").over(group).alias("group_total"),
+    )
+    head_first = Window.partitionBy(*keys, "block").orderBy(F.isnull("carried"), *order)
+    so_far = head_first.rowsBetween(Window.unboundedPreceding, 0)
+    totals = rows.unionByName(heads, allowMissingColumns=True).withColumns(
+        {
+            "running_total": F.sum(F.coalesce("carried", amount)).over(so_far),
+            "group_total": F.max("group_total").over(so_far),
+        }
+    )
+    return totals.where("carried IS NULL").drop("block", "carried")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
     """Add the never-null ``column`` of the row before, as the column ``name``; null in a group's first row."""
-    in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
-    linked = _in_ranges(rows, keys, order).withColumns(
-        {name: F.lag(column).over(in_range), "_closes": F.lead(column).over(in_range).isNull()}
+    rows, n_rows = materialize_counting(rows)
+    previous_in_group = F.lag(column).over(Window.partitionBy(*keys).orderBy(*order))
+    if n_rows <= MAX_WINDOW_ROWS:
+        return rows.withColumn(name, previous_in_group)
+
+    in_block = Window.partitionBy(*keys, "block").orderBy(*order)
+    linked = _in_sorted_blocks(rows, keys, order).withColumns(
+        {
+            name: F.lag(column).over(in_block),
+            "opens_block": F.lag(column).over(in_block).isNull(),
+            "closes_block": F.lead(column).over(in_block).isNull(),
+        }
     )
-    linked = linked.withColumn("_opens", F.isnull(name))
-    across_edges = (
-        linked.where("_opens OR _closes")
-        .withColumn(name, F.lag(column).over(Window.partitionBy(*keys).orderBy(*order)))
-        .where("_opens")
-    )
-    return linked.where("NOT _opens").unionByName(across_edges).drop("_range", "_opens", "_closes")
+    openers = linked.where("opens_block OR closes_block").withColumn(name, previous_in_group).where("opens_block")
+    return linked.where("NOT opens_block").unionByName(openers).select(*rows.columns, name)
 
 
 def successive_versions(versions: DataFrame, key: str, time: str, version: str) -> DataFrame:
@@ -68,3 +87,8 @@ def successive_versions(versions: DataFrame, key: str, time: str, version: str)
         key, F.col(version).alias("later_id"), "previous_id", F.explode(F.lit([False, True])).alias("is_later")
     )
     return sides.withColumn(version, F.expr("IF(is_later, later_id, previous_id)"))
+
+
+def _in_sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add ``block``. The checkpoint pins the sampled edges, which would differ from one evaluation to the next."""
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))

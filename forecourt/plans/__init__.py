@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and the folder with the input tables, and returns a DataFrame.
 
 A query that stores tables or files takes an optional ``output`` as well. Without one, it writes to a new folder below
-``spark.checkpoint.dir``. Where SQL can state a result, ``sql/<name>.sql`` does, and the tests compare the two.
+``spark.checkpoint.dir``. Where SQL can state a result, ``<name>.sql`` beside the query does, and the tests compare
+the two.
 """

@@ -35,6 +35,11 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.coverage(*read_tables(spark, data_dir, "catalog_pages", "downloads"))
 
 
+def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted resources that the next collection has to fetch, and why."""
+    return catalog.pending_downloads(*read_tables(spark, data_dir, "catalog_pages", "downloads"))
+
+
 def ready_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished downloads of all folders that have none in progress."""
     return landing.ready_files(read_table(spark, data_dir, "landing_files"))

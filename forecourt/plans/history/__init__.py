@@ -1,9 +1,8 @@
-"""Prices and outlets over time, and comparisons within the same place and period."""
+"""Prices and outlets over time."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.analytics import comparisons, outlets, trends
-from forecourt.analytics.questions import BOTH_DIESELS
+from forecourt.analytics import outlets, trends
 from forecourt.sources.prices import read_dated_prices, read_records
 
 
@@ -37,16 +36,6 @@ def link_station_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlets.link_station_identities(read_records(spark, data_dir))
 
 
-def ethanol_gasoline_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price of ethanol relative to gasoline in every city and month."""
-    return comparisons.ethanol_gasoline_ratio(read_dated_prices(spark, data_dir, comparisons.FLEX_FUELS.condition()))
-
-
-def diesel_s10_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What diesel S10 costs more than plain diesel at the same visit, by state and year."""
-    return comparisons.diesel_s10_premium(read_dated_prices(spark, data_dir, BOTH_DIESELS.condition()))
-
-
-def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's prices relative to its rivals in the same city and month."""
-    return comparisons.brand_price_index(read_dated_prices(spark, data_dir))
+def outlet_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new, continuing and returning outlets behind each state's monthly figures."""
+    return outlets.outlet_turnover(read_records(spark, data_dir))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.jobs import corrections, loading
+from forecourt.collection.recovery import recovered_prices
+from forecourt.jobs import corrections, curation, exporting, loading
 from forecourt.layout import PRICE_COLUMNS
 from forecourt.sources.csv_files import records_by_position
 from forecourt.sources.prices import read_records
@@ -21,11 +22,21 @@ def load_price_files(spark: SparkSession, data_dir: str, output: str | None = No
     return loading.load_files(read_current_files(spark, data_dir), output or new_folder(spark, "prices"))
 
 
+def import_raw_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store all fields of the current uploads as raw records, which the analyses read."""
+    return loading.import_records(read_current_files(spark, data_dir), output or new_folder(spark, "records"))
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every line of the current uploads that a load drops, with the reason."""
     return loading.quarantine_lines(read_current_files(spark, data_dir), output or new_folder(spark, "quarantine"))
 
 
+def recover_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices in current uploads that a load refuses for swapped, respelled, tab-separated or missing headers."""
+    return recovered_prices(read_current_files(spark, data_dir))
+
+
 def read_lines_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the current uploads read by field position, whatever their headers say."""
     records = records_by_position(read_current_files(spark, data_dir), numbered=True)
@@ -41,3 +52,13 @@ def upsert_corrections(spark: SparkSession, data_dir: str, output: str | None =
     """Merge the raw records, delivery by delivery, into a table with one price per outlet, product and day."""
     table = corrections.backfill(read_records(spark, data_dir), output or new_folder(spark, "daily-prices"))
     return table.drop("loaded_at")
+
+
+def curate_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the prices with usual spellings, without repeats, with corrections applied and outliers flagged."""
+    return curation.store_curated_prices(read_records(spark, data_dir), output or new_folder(spark, "curated"))
+
+
+def export_price_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the readable prices as tidy CSV files, and return them as read back."""
+    return exporting.export_price_files(read_records(spark, data_dir), output or new_folder(spark, "export"))

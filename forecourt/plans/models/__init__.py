@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.analytics.questions import FUELS, SP_STATIONS
+from forecourt.analytics.questions import BOTH_DIESELS, FUELS, SP_STATIONS
 from forecourt.jobs.estimating import store_estimates
-from forecourt.models import forecasting, station_levels, zones
+from forecourt.models import confidence, forecasting, station_levels, zones
 from forecourt.sources.prices import read_dated_prices, read_prices, read_records
 from forecourt.workspace import new_folder
 
@@ -27,3 +27,8 @@ def forecast_state_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities grouped into four price zones."""
     return zones.cluster_cities(read_prices(spark, data_dir, zones.ZONE_FUELS.condition()))
+
+
+def top_state_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure it is which state has the dearest diesel, given that only some outlets were visited."""
+    return confidence.state_confidence(read_prices(spark, data_dir, BOTH_DIESELS.condition()))

@@ -28,6 +28,11 @@ def find_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_files(read_records(spark, data_dir))
 
 
+def find_overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat part of earlier ones, and how many of their rows therefore count twice."""
+    return quality.overlapping_files(read_records(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that are probably mistyped."""
     return quality.price_outliers(read_dated_prices(spark, data_dir))

@@ -6,6 +6,7 @@ from forecourt.plans import (
     collection,
     history,
     loading,
+    markets,
     models,
     quality,
     questions,
@@ -15,9 +16,12 @@ from forecourt.plans import (
     streams,
 )
 
+_TOPICS = (questions, reports, collection, loading, rankings, statistics, history, markets, quality, models, streams)
+
+# Every public function of a topic is a query.
 QUERIES = {
     name: query
-    for module in (questions, rankings, statistics, history, quality, models, collection, loading, reports, streams)
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    for topic in _TOPICS
+    for name, query in vars(topic).items()
+    if inspect.isfunction(query) and query.__module__ == topic.__name__ and not name.startswith("_")
 }

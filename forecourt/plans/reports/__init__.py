@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs import publishing
-from forecourt.sources.csv_files import prices_by_header
 from forecourt.sources.prices import read_prices
 from forecourt.sources.uploads import read_current_files
 from forecourt.workspace import new_folder
@@ -12,8 +11,7 @@ from forecourt.workspace import new_folder
 def diesel_mean_sp(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the mean diesel price in the state SP over the current uploads."""
     files = read_current_files(spark, data_dir)
-    files.require_any()
-    return publishing.publish_diesel_mean(prices_by_header(files), output or new_folder(spark, "diesel"))
+    return publishing.publish_diesel_mean_of_files(files, output or new_folder(spark, "diesel"))
 
 
 def compact_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

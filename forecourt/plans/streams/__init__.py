@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.tables import stream_table, table_path
-from forecourt.streaming import downloads, ingest, prices, replacement
+from forecourt.streaming import catalog, downloads, ingest, prices, replacement
 from forecourt.streaming.runner import Run
 from forecourt.workspace import new_folder
 
@@ -25,7 +25,8 @@ def stream_weekly_state_prices(spark: SparkSession, data_dir: str, output: str |
 
 def stream_latest_station_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every outlet's latest price for each product current."""
-    return prices.keep_latest_station_prices(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+    table = prices.keep_latest_station_prices(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+    return table.drop("loaded_at")
 
 
 def stream_distinct_observations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,6 +34,11 @@ def stream_distinct_observations(spark: SparkSession, data_dir: str, output: str
     return prices.keep_distinct_observations(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
 
 
+def stream_catalog_resources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a table of all resources that the portal ever listed, with when each was first and last seen."""
+    return catalog.keep_resources(stream_table(spark, data_dir, "catalog_pages"), *_target(spark, output))
+
+
 def stream_folder_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the status of every download folder current."""
     return downloads.keep_folder_status(stream_table(spark, data_dir, "landing_files"), *_target(spark, output))

@@ -6,7 +6,6 @@ checkpointed and every section is answered from it, so the price table is neithe
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from forecourt.analytics.questions import TOP_K, Scope
 from forecourt.functions import exact
 from forecourt.functions.ordering import by_name
 from forecourt.layout import CENTS_TYPE
-from forecourt.operators.joins import join_on
 from forecourt.operators.quantiles import describe
 from forecourt.operators.ranking import dearest
 from forecourt.workspace import materialize
@@ -59,18 +57,17 @@ def report_figures(
     ``amount``, ``median_price`` and ``stddev_price`` are doubles. Their twins ending in ``_cents`` are rounded from
     the exact figures, for printing. An entry that the report shows although it has no data has ``is_missing`` set.
     """
-    summary = materialize(_summarize(prices, sections, by))
-    parts = [_statistics(summary, rules, by), _rankings(summary, rules, by), _brand_maxima(summary, rules, by)]
-    found = materialize(reduce(lambda all_, part: all_.unionByName(part, allowMissingColumns=True), parts))
-    reports = found.select(*by).distinct() if by else prices.sparkSession.range(1).select()
-    missing = join_on(_required_entries(reports, sections), found, [*by, "section_no", "product", "item_no"], "left_anti")
-    return found.withColumn("is_missing", F.lit(False)).unionByName(
-        missing.withColumn("is_missing", F.lit(True)), allowMissingColumns=True
+    summary = _with_placeholders(materialize(_summarize(prices, sections, by)), sections, by)
+    entries = (
+        _statistics(summary, rules, by)
+        .unionByName(_rankings(summary, rules, by), allowMissingColumns=True)
+        .unionByName(_brand_maxima(summary, rules, by), allowMissingColumns=True)
     )
+    return materialize(entries.withColumn("is_missing", F.isnull("amount")))
 
 
 def figure_table(figures: DataFrame) -> DataFrame:
-    """The figures as data. The statistics are always there, as 0 where undefined; other missing entries are left out."""
+    """The figures as data. The statistics are always there, as 0 where undefined; other missing entries are not."""
     amounts = [
         f"IF(section_no = {STATS}, coalesce({name}, 0), {name}) AS {name}"
         for name in ("amount", "median_price", "stddev_price")
@@ -80,6 +77,7 @@ def figure_table(figures: DataFrame) -> DataFrame:
 
 
 def _summarize(prices: DataFrame, sections: Sections, by: Sequence[str]) -> DataFrame:
+    """Sum the prices of each section by its ``label``; for the statistics, count them by ``counted_price``."""
     asking = F.array(*[F.when(scope.condition(), number) for number, scope in sections.items()])
     labels = " ".join(f"WHEN {number} THEN {column}" for number, column in LABELS.items() if number in sections)
     return (
@@ -92,10 +90,18 @@ def _summarize(prices: DataFrame, sections: Sections, by: Sequence[str]) -> Data
             F.expr(f"CASE section_no {labels} END AS label"),
             F.expr(f"IF(section_no = {STATS}, price, NULL) AS counted_price"),
         )
-        .agg(*exact.count_and_total(), F.max("price").alias("max_price"))
+        .agg(*exact.count_and_total(), F.expr("max(price) AS max_price"))
     )
 
 
+def _with_placeholders(summary: DataFrame, sections: Sections, by: Sequence[str]) -> DataFrame:
+    """Add a row without figures for each product that a section lists, so that it is shown even without data."""
+    listed = F.array(*[F.lit(list(sections.get(number, Scope()).products)) for number in range(max(sections) + 1)])
+    reports = summary.select(*by).distinct() if by else summary.sparkSession.range(1, numPartitions=1)
+    lists = reports.select(*by, F.posexplode(listed).alias("section_no", "product"))
+    return summary.unionByName(lists.withColumn("product", F.explode("product")), allowMissingColumns=True)
+
+
 def _statistics(summary: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
     keys = [*by, "section_no", "product"]
     histogram = summary.where(f"section_no = {STATS}").selectExpr(*keys, "counted_price AS price", "n AS weight")
@@ -113,7 +119,10 @@ def _statistics(summary: DataFrame, rules: Rules, by: Sequence[str]) -> DataFram
 
 
 def _rankings(summary: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
-    """All lists in one top-k. Cities enter it twice; with the ``sign`` -1, the cheapest comes first."""
+    """All lists in one top-k. Cities enter it twice; with the ``sign`` -1, the cheapest comes first.
+
+    A placeholder ranks last, and is kept only where it is alone.
+    """
     keys = [*by, "section_no", "product"]
     candidates = summary.where(f"section_no NOT IN ({STATS}, {BRANDS})").select(
         "*",
@@ -121,7 +130,7 @@ def _rankings(summary: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
         F.expr(f"explode(IF(section_no = {CITIES}, array(1, -1), array(1))) AS sign"),
     )
     ranked = dearest(candidates, [*keys, "sign"], "label", TOP_K, F.expr("IF(sign = 1, score, -score)"))
-    return ranked.where(f"rank = 1 OR section_no IN ({STATIONS}, {NEIGHBORHOODS})").select(
+    return ranked.where(f"rank = 1 OR (section_no IN ({STATIONS}, {NEIGHBORHOODS}) AND n IS NOT NULL)").select(
         *keys,
         F.expr("IF(sign = 1, rank, 2) AS item_no"),
         "label",
@@ -137,16 +146,6 @@ def _brand_maxima(summary: DataFrame, rules: Rules, by: Sequence[str]) -> DataFr
         "section_no",
         F.row_number().over(Window.partitionBy(*by, "section_no").orderBy(*by_name("label"))).alias("item_no"),
         "label",
-        F.col("max_price").cast("double").alias("amount"),
-        F.col("max_price").cast(CENTS_TYPE).alias("amount_cents"),
+        F.expr("double(max_price) AS amount"),
+        F.expr(f"CAST(max_price AS {CENTS_TYPE}) AS amount_cents"),
     )
-
-
-def _required_entries(reports: DataFrame, sections: Sections) -> DataFrame:
-    entries = [
-        F.struct(F.lit(number).alias("section_no"), F.lit(product).alias("product"), F.lit(item_no).alias("item_no"))
-        for number, scope in sections.items()
-        for product in scope.products
-        for item_no in ((1, 2) if number == CITIES else (1,))
-    ]
-    return reports.select("*", F.inline(F.array(*entries)))

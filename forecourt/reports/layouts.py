@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.analytics.questions import TOP_K
@@ -106,8 +106,10 @@ def _lines(figures: DataFrame, templates: Mapping[int, Sequence[str]], numbered_
 
 
 def _with_headings(lines: DataFrame, headings: Mapping[int, str], title: str | None = None) -> DataFrame:
+    """Add the title, and a blank line and the heading for each section, numbered so that they sort into place."""
     added = [(0, 0, title)] if title else []
     for number, heading in headings.items():
         added += [(number, -1, ""), (number, 0, heading)]
     section_no, line_no, line_text = zip(*added)
-    return lines.unionByName(literal_table(lines.sparkSession, section_no=section_no, line_no=line_no, line_text=line_text))
+    frame = literal_table(lines.sparkSession, section_no=section_no, line_no=line_no, line_text=line_text)
+    return lines.unionByName(frame)

@@ -4,17 +4,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Settings that Spark reads only as it starts.
+STARTUP_SETTINGS = {
     # Long-running streams checkpoint in every batch; Spark drops those files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The application has a single user, so its streams can share class loaders and Python workers with its jobs.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job of many steps generates more than the 100 classes that Spark keeps, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller has chosen a value.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # This limit is for measured sizes, so it can be far above Spark's limit for estimated ones.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
+    # Many price files are small. At Spark's 4 MB, a task would read at most 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("forecourt").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("forecourt").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

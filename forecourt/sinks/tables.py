@@ -1,37 +1,37 @@
-"""Stored tables. They are plain Parquet folders that any Spark job can read."""
+"""Stored tables. They are plain Parquet folders that any Spark job can read.
 
-import json
-from collections.abc import Callable, Collection, Sequence
+A table is replaced as a whole, changed row by row (``KeyedTable``) or changed file by file (``FileTable``). A change
+rewrites only the partitions that it touches, and gives the same table when it is repeated after a stop.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from forecourt.locations import Location
 from forecourt.operators.joins import Lookup, join_on
-from forecourt.sources.tables import empty_table
+from forecourt.operators.ranking import first_rows
+from forecourt.sinks.partitions import Partitions
+from forecourt.sinks.writers import replacing
+from forecourt.sources.tables import read_stored
+from forecourt.workspace import materialize
 
 DEFAULT_BUCKETS = 16
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read the table at ``path``. One that has not been written yet is empty."""
-    location = Location.of(spark, path)
-    return spark.read.schema(schema).parquet(location.literal_glob) if location.exists() else empty_table(spark, schema)
-
-
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column and the SQL for its never-null int value. The value must follow from a row's key."""
 
-    name: str
+    column: str
     value: str
 
 
@@ -46,101 +46,80 @@ def by_year(date: str) -> Partitioning:
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
-    """Partition into a fixed number of buckets, however many keys there are. The name records that number."""
+    """Partition into a fixed number of buckets, however many keys there are. The column's name records that number."""
     return Partitioning(f"bucket_of_{buckets}", f"CAST(pmod(xxhash64({key}), {buckets}) AS INT)")
 
 
-class PartitionedTable:
-    """The single writer's handle on a table whose changes rewrite only the partitions they touch.
-
-    Spark swaps partitions one after another, so a stop in between could lose some. Their new content is therefore
-    staged first, and their numbers noted. Whoever uses the table next finds the note and repeats the swap.
-    """
+class KeyedTable:
+    """A table with one row for each combination of ``keys``, in which null equals null."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning, sort_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], partitioning: Partitioning
     ):
-        self._spark = spark
-        self._root = Location.of(spark, path)
-        self._staged = self._root / "_staged"
-        self._note = self._root / "_pending.json"
-        self._schema = schema
-        self._name = partitioning.name
-        self._value = F.expr(partitioning.value)
-        self._sort_by = sort_by
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The stored rows; with ``near``, only those of the partitions into which these rows or keys fall."""
-        stored = self._stored_partitions()
-        return self._read(self._partitions_of(near) if stored and near is not None else None)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones."""
-        self._stored_partitions()
-        self._writer(rows).mode("append").parquet(self._root.uri)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions into which ``rows`` fall with ``combine`` of their stored rows.
-
-        An empty table simply takes ``rows``, so ``combine`` must give just those when nothing is stored.
-        """
-        if not self._stored_partitions():
-            self.append(rows)
-        elif touched := self._partitions_of(rows):
-            self._rewrite(touched, combine(self._read(touched)))
+        self._partitions = Partitions(spark, path, schema, partitioning.column)
+        self._keys = keys
+        self._partitioning = partitioning
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows with new ``keys`` and update those with known ones."""
-        self.merge(rows, lambda stored: join_on(stored, rows.select(*keys), keys, "left_anti").unionByName(rows))
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self._partitions.read().drop(self._partitioning.column)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Replace all stored rows of the ``keys`` with ``rows``, in which a key may come any number of times.
+    def upsert(self, rows: DataFrame, precedence: Sequence[Column] = ()) -> None:
+        """Insert the rows with new keys and update those with known ones.
 
-        Only partitions that hold one of the keys are rewritten. To the others the new rows are appended.
+        Of all its rows, stored or delivered, a key keeps the first in the order ``precedence``. A delivered row wins
+        a tie, so without an order it simply replaces the stored one.
         """
-        holding = []
-        if self._stored_partitions():
-            replaced = Lookup(keys)
-            holding = self._partitions_of(replaced.join(self.read(near=replaced.rows), keys.columns, "left_semi"))
-        if holding:
-            others = replaced.join(self._read(holding), keys.columns, "left_anti")
-            self._rewrite(holding, others.unionByName(rows.where(self._value.isin(holding))))
-            rows = rows.where(~self._value.isin(holding))
-        self.append(rows)
-
-    def _stored_partitions(self) -> list[str]:
-        """Finish a swap that was stopped, then list the partition folders."""
-        self._swap_in_staged()
-        folders = [entry.base_name for entry in self._root.entries() if "=" in entry.base_name]
-        if any(not folder.startswith(f"{self._name}=") for folder in folders):
-            raise ValueError(f"{self._root.uri} is not partitioned by {self._name}.")
-        return folders
-
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        """There are no more of these than buckets or calendar months."""
-        return [row[0] for row in rows.select(self._value).distinct().collect()]
-
-    def _read(self, partitions: Collection[int] | None) -> DataFrame:
-        rows = read_stored(self._spark, self._root.uri, StructType([*self._schema, StructField(self._name, IntegerType())]))
-        return (rows if partitions is None else rows.where(F.col(self._name).isin(partitions))).drop(self._name)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        placed = rows.select(*self._schema.names, self._value.alias(self._name)).hint("rebalance", self._name)
-        return placed.sortWithinPartitions(self._name, *self._sort_by).write.partitionBy(self._name)
-
-    def _rewrite(self, partitions: list[int], rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet((self._staged / "rows").uri)
-        self._note.write([json.dumps(partitions).encode()])
-        self._swap_in_staged()
-
-    def _swap_in_staged(self) -> None:
-        pending = json.loads(self._note.read()) if self._note.exists() else []
-        if not pending:
+        delivered = self._placed(first_rows(rows, self._keys, precedence) if precedence else rows)
+        if not self._partitions.stored():
+            self._partitions.append(delivered)
             return
-        staged = self._spark.read.schema(self._schema).parquet((self._staged / "rows").uri)
-        self._writer(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._root.uri)
-        # A dynamic overwrite leaves alone a partition for which it has no rows.
-        for emptied in set(pending) - set(self._partitions_of(staged)):
-            staged.limit(0).write.mode("overwrite").parquet((self._root / f"{self._name}={emptied}").uri)
-        self._note.write([b"[]"])
+        delivered = materialize(delivered.withColumn("_is_stored", F.lit(False)))
+        if touched := self._partitions.touched_by(delivered):
+            candidates = self._partitions.read(touched).withColumn("_is_stored", F.lit(True)).unionByName(delivered)
+            self._partitions.rewrite(touched, first_rows(candidates, self._keys, [*precedence, F.col("_is_stored")]))
+
+    def insert_unseen(self, rows: DataFrame) -> None:
+        """Add one row for each key that the table does not have yet. No stored file is rewritten."""
+        delivered = self._placed(rows.dropDuplicates(list(self._keys)))
+        if self._partitions.stored():
+            delivered = materialize(delivered)
+            seen = self._partitions.read(self._partitions.touched_by(delivered))
+            delivered = join_on(delivered, seen.select(*self._keys), self._keys, "left_anti")
+        self._partitions.append(delivered)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._partitioning.column, F.expr(self._partitioning.value))
+
+
+class FileTable:
+    """A table whose rows come and go together with the file that ``file_column`` names.
+
+    A partition for every file would mean a flood of small ones, and a fixed number of buckets would make a reload
+    dearer as the table grows. Files are therefore kept in *packs*. Each load opens new packs for its new files, and a
+    file stays in its pack. A reload reads one column to find that pack, and rewrites nothing else.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, file_column: str, sort_by: Sequence[str] = ()
+    ):
+        self._packs = Partitions(spark, path, schema, "pack", sort_by)
+        self._file = [file_column]
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self._packs.read().drop("pack")
+
+    def replace(self, files: DataFrame, rows: DataFrame, n_packs: int = 1) -> None:
+        """Replace all stored rows of the ``files`` with ``rows``. Files that are new are spread over ``n_packs``."""
+        stored_packs = self._packs.stored()
+        new_pack = (F.pmod(F.xxhash64(*self._file), n_packs) + max(stored_packs, default=-1) + 1).cast("int")
+        if stored_packs:
+            homes = self._packs.read().select(*self._file, "pack").distinct()
+            reloaded = Lookup(homes.join(files, self._file, "left_semi"))
+            if touched := self._packs.touched_by(reloaded.rows):
+                staying = reloaded.join(self._packs.read(touched), self._file, "left_anti")
+                placed = reloaded.join(rows, self._file, "left").withColumn("pack", F.coalesce("pack", new_pack))
+                self._packs.rewrite(touched, staying.unionByName(placed))
+                return
+        self._packs.append(rows.withColumn("pack", new_pack))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.locations import Location, read_chunks
+from forecourt.sinks.writers import replacing
 from forecourt.workspace import new_folder
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -14,7 +15,8 @@ SUCCESS_MARKER = "_SUCCESS"
 def write_text_folder(lines: DataFrame, order: Sequence[str], folder: str, replace: bool = False) -> None:
     """Write ``line_text`` in ``order`` as a folder with one part file. An existing folder is an error by default."""
     ordered = lines.repartition(1).sortWithinPartitions(*order).select("line_text")
-    ordered.write.mode("overwrite" if replace else "errorifexists").text(folder)
+    writer = replacing(ordered, folder) if replace else ordered.write.mode("errorifexists")
+    writer.text(folder)
 
 
 def write_text_file(lines: DataFrame, order: Sequence[str], path: str) -> None:
@@ -34,10 +36,9 @@ def join_part_files(spark: SparkSession, folder: str, path: str) -> None:
 
 
 def write_text_by_key(lines: DataFrame, key: str, order: Sequence[str], folder: str) -> None:
-    """Write one file of ``line_text`` for each value of ``key``, in ``<key>=<value>``. Replaces all of ``folder``."""
+    """Write one file of ``line_text`` for each value of ``key``, in ``<key>=<value>``. All earlier ones go."""
     named = lines.withColumn(key, _folder_name(F.col(key))).repartition(key).sortWithinPartitions(key, *order)
-    writer = named.select(key, "line_text").write.partitionBy(key)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+    replacing(named.select(key, "line_text"), folder, partition_by=key).text(folder)
 
 
 def _folder_name(value: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.paths import CSV, ZIP
 from forecourt.locations import read_chunks
-from forecourt.operators.per_file import map_files
+from forecourt.operators.per_file import map_files, spread
 from forecourt.sources.text_blocks import explode_blocks, first_line, text_blocks
 
 # What cut, damaged, encrypted or unsupported archives raise.
@@ -46,12 +46,15 @@ class Member:
     open: Callable[[], BinaryIO]
 
 
-def archive_members(payload: bytes | None) -> list[Member] | None:
-    """The files of an archive in listed order, without its folders; None if it is unreadable."""
+def archive_members(payload: bytes | None, verify: bool = True) -> list[Member] | None:
+    """The files of an archive in listed order, without its folders; None if it is unreadable.
+
+    To ``verify`` it, every member is unpacked once and its checksum tested.
+    """
     try:
         archive = zipfile.ZipFile(io.BytesIO(payload or b""))
         entries = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
-        sizes = [sum(map(len, read_chunks(archive.open(entry)))) for entry in entries]
+        sizes = [sum(map(len, read_chunks(archive.open(entry)))) if verify else entry.file_size for entry in entries]
     except _DAMAGE:
         return None
     return [
@@ -60,12 +63,12 @@ def archive_members(payload: bytes | None) -> list[Member] | None:
     ]
 
 
-def csv_members(file_name: str, payload: bytes) -> list[Member] | None:
+def csv_members(file_name: str, payload: bytes, verify: bool = True) -> list[Member] | None:
     """The CSV files that a download gives; None if it is an unreadable archive."""
     if file_name.endswith(CSV):
         return [Member(0, file_name, len(payload), partial(io.BytesIO, payload))]
-    members = archive_members(payload) if file_name.endswith(ZIP) else []
-    return members and [member for member in members if member.name.endswith(CSV)]
+    members = archive_members(payload, verify) if file_name.endswith(ZIP) else []
+    return None if members is None else [member for member in members if member.name.endswith(CSV)]
 
 
 def newest_downloads(downloads: DataFrame) -> DataFrame:
@@ -81,16 +84,20 @@ def list_csv_members(downloads: DataFrame) -> DataFrame:
     """
 
     def list_members(download_id: int, file_name: str, payload: bytes | None) -> Iterator[dict]:
-        members = [] if payload is None else csv_members(file_name, payload)
-        if not members:
-            problem = "no_download" if payload is None else "bad_archive" if members is None else "no_csv"
-            yield {"download_id": download_id, "file_no": 0, "problem": problem}
-        for file_no, member in enumerate(members or [], start=1):
-            place = {"download_id": download_id, "member_no": member.number, "file_no": file_no}
-            yield {**place, "size_bytes": member.size, "header": first_line(member.open())}
+        failure = {"download_id": download_id, "file_no": 0}
+        if payload is None:
+            yield {**failure, "problem": "no_download"}
+        elif (members := csv_members(file_name, payload)) is None:
+            yield {**failure, "problem": "bad_archive"}
+        elif not members:
+            yield {**failure, "problem": "no_csv"}
+        else:
+            for file_no, member in enumerate(members, start=1):
+                place = {"download_id": download_id, "member_no": member.number, "file_no": file_no}
+                yield {**place, "size_bytes": member.size, "header": first_line(member.open())}
 
     return map_files(
-        downloads.select("download_id", "file_name", "payload"),
+        _payloads(downloads),
         list_members,
         "download_id bigint, member_no int, file_no int, size_bytes bigint, header string, problem string",
     )
@@ -105,7 +112,7 @@ def csv_member_blocks(downloads: DataFrame) -> DataFrame:
             yield from ({**file, **block} for block in text_blocks(member.open()))
 
     return map_files(
-        downloads.where("payload IS NOT NULL").select("download_id", "file_name", "payload"),
+        _payloads(downloads.where("payload IS NOT NULL")),
         read_members,
         "download_id bigint, member_no int, header string, first_line_no bigint, block string",
     )
@@ -123,7 +130,7 @@ def expand_archives(downloads: DataFrame) -> DataFrame:
             yield from ({**file, **block} for block in text_blocks(member.open()))
 
     blocks = map_files(
-        downloads.where(F.col("file_name").endswith(ZIP)).select("download_id", "payload"),
+        _payloads(downloads.where(F.col("file_name").endswith(ZIP))).drop("file_name"),
         expand,
         "download_id bigint, member_no int, member_name string, first_line_no bigint, block string",
     )
@@ -135,3 +142,7 @@ def expand_archives(downloads: DataFrame) -> DataFrame:
         "line_text",
         "member_no = 0 AS is_error",
     )
+
+
+def _payloads(downloads: DataFrame) -> DataFrame:
+    return spread(downloads.select("download_id", "file_name", "payload"), "download_id")

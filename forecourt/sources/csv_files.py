@@ -1,13 +1,15 @@
 """A set of price files, wherever they are kept, and the two ways of reading them: by header and by position."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.parsing import is_valid_header, parse_price, split_plain
-from forecourt.layout import PRICE_COLUMNS
-from forecourt.sources.prices import Reading, parse_lines
+from forecourt.functions.text import is_blank
+from forecourt.layout import FIELDS, PRICE_COLUMNS
+from forecourt.sources.prices import Reading, parse_lines, split_lines
 
 OK = "ok"
 EMPTY = "empty"
@@ -23,7 +25,10 @@ class CsvFiles(ABC):
 
     @abstractmethod
     def files(self) -> DataFrame:
-        """One row per file: its ``file_name`` and the ``status`` of its header, ``ok``, ``empty`` or ``bad_header``."""
+        """One row per file: ``file_name``, ``size_bytes``, ``arrived_at`` and the ``status`` of its header.
+
+        The status is ``ok``, ``empty`` or ``bad_header``.
+        """
 
     @abstractmethod
     def lines(self) -> DataFrame:
@@ -48,9 +53,16 @@ def header_status(first_line: Column) -> Column:
     return F.when(first_line.isNull(), EMPTY).when(is_valid_header(first_line), OK).otherwise(BAD_HEADER)
 
 
-def prices_by_header(source: CsvFiles, read_price: Reading = parse_price) -> DataFrame:
-    """The prices in the files with a valid header, quotes honored. A header has no readable price, so it drops out."""
-    return _accepted_prices(source.lines(), read_price).select(*PRICE_COLUMNS)
+def prices_by_header(source: CsvFiles, read_price: Reading = parse_price, mentioning: Sequence[str] = ()) -> DataFrame:
+    """The prices in the files with a valid header, quotes honored. A header has no readable price, so it drops out.
+
+    A caller that goes on to filter for certain names can list them in ``mentioning``. Lines that lack one of them are
+    then passed over before the costly split.
+    """
+    lines = source.lines()
+    for name in mentioning:
+        lines = lines.where(F.col("line_text").contains(name))
+    return _accepted_prices(lines, read_price).select(*PRICE_COLUMNS)
 
 
 def traced_prices(source: CsvFiles) -> DataFrame:
@@ -58,6 +70,16 @@ def traced_prices(source: CsvFiles) -> DataFrame:
     return _accepted_prices(source.numbered_lines(), parse_price).select("file_name", "line_no", *PRICE_COLUMNS)
 
 
+def raw_records(source: CsvFiles) -> DataFrame:
+    """The files with a valid header in the shape of the ``price_rows`` table: all sixteen fields, as text.
+
+    Headers and blank lines are no records. Every other line is one, whether or not its price is readable.
+    """
+    text = F.col("line_text")
+    lines = source.lines().where((F.col("status") == OK) & ~is_valid_header(text) & ~is_blank(text))
+    return split_lines(lines, FIELDS).selectExpr("file_name AS source_file", *FIELDS, "arrived_at AS loaded_at")
+
+
 def records_by_position(source: CsvFiles, numbered: bool = False) -> DataFrame:
     """Every line cut at all semicolons, whatever the headers say. ``price`` is null where it is unreadable.
 

@@ -1,12 +1,16 @@
 """Folders of files on shared storage as tables."""
 
+from collections.abc import Iterator
+from datetime import datetime
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileInfo
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.paths import CSV
+from forecourt.layout import HEADERS
 from forecourt.locations import Location
 from forecourt.operators.joins import Lookup, join_lookup
 from forecourt.operators.per_file import map_files
@@ -36,7 +40,7 @@ def decode_uri(uri: Column) -> Column:
 
 
 def lies_directly_in(folder: Location) -> Column:
-    """Whether a file source's row is from the folder itself, not from a subfolder. Spark tests this once per file."""
+    """Whether a file source's row is from the folder itself, not from a subfolder, whose files Spark then skips."""
     below = F.concat(F.lit(f"{folder.uri_path}/"), decode_uri(F.col("_metadata.file_name")))
     return F.regexp_replace(decode_uri(F.col("_metadata.file_path")), r"\A[^:/]+:(?://[^/]*)?", "") == below
 
@@ -50,44 +54,43 @@ class CsvFolder(CsvFiles):
 
     def __init__(self, spark: SparkSession, folder: str, names: list[str] | None = None):
         self._spark = spark
-        self._folder = location = Location.of(spark, folder)
+        self._folder = Location.of(spark, folder)
         self._is_whole_folder = names is None
-        self._names = csv_names(location) if names is None else names
-        headers = map_files(
-            name_table(spark, self._names),
-            lambda file_name: [{"file_name": file_name, "header": first_line((location / file_name).open())}],
-            "file_name string, header string",
-        )
-        self._files = Lookup(headers.select("file_name", header_status(F.col("header")).alias("status")))
+        self._names = csv_names(self._folder) if names is None else names
+        self._files = Lookup(_inspect_files(spark, self._folder, self._names))
+        self._pinned_scan: DataFrame | None = None
 
     def files(self) -> DataFrame:
         return self._files.rows
 
     def lines(self) -> DataFrame:
-        return self._files.join(self._scan().select("file_name", "line_text"), ["file_name"])
+        scan = self._scan() if self._pinned_scan is None else self._pinned_scan
+        return self._files.join(scan.select("file_name", "line_text"), ["file_name"])
 
     def numbered_lines(self) -> DataFrame:
         # Row ids count up within a split, but how Spark cuts the splits can change between scans, so they are pinned.
-        scanned = materialize(self._scan().withColumn("_id", F.monotonically_increasing_id()))
-        splits = scanned.groupBy("file_name", "_split").agg(F.count("*").alias("n"), F.min("_id").alias("first_id"))
-        shifts = splits.join(self.files(), "file_name").selectExpr(
-            "file_name", "status", "_split", "sum(n) OVER (PARTITION BY file_name ORDER BY _split) - n + 1 - first_id AS shift"
+        if self._pinned_scan is None:
+            self._pinned_scan = materialize(self._scan().withColumn("row_id", F.monotonically_increasing_id()))
+        splits = self._pinned_scan.groupBy("file_name", "split").agg(
+            F.expr("count(*) AS n_lines"), F.expr("min(row_id) AS first_row_id")
         )
-        return join_lookup(scanned, shifts, ["file_name", "_split"]).selectExpr(
-            "file_name",
-            "status",
+        lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n_lines")
+        shifts = splits.select("file_name", "split", (lines_before + 1 - F.col("first_row_id")).alias("shift"))
+        lines = join_lookup(self._pinned_scan, shifts.join(self.files(), "file_name"), ["file_name", "split"])
+        return lines.selectExpr(
+            *self.files().columns,
             "line_text",
-            "_id + shift AS line_no",
-            "_id + shift = 1 AS is_first",
+            "row_id + shift AS line_no",
+            "row_id + shift = 1 AS is_first",
             "line_text AS stored_text",
         )
 
     def opening_line(self) -> str | None:
         file = self.files().where(F.col("status") != EMPTY).orderBy("file_name").first()
-        return file and first_line((self._folder / file.file_name).open())
+        return None if file is None else first_line((self._folder / file.file_name).open())
 
     def _scan(self) -> DataFrame:
-        """All lines as ``file_name``, ``_split`` and ``line_text``. A file's splits sort in file order."""
+        """All lines as ``file_name``, ``split`` and ``line_text``. A file's splits sort in file order."""
         hidden = [name for name in self._names if name.startswith(_HIDDEN_PREFIXES)]
         if len(hidden) == len(self._names):
             return self._scan_in_tasks(hidden)
@@ -97,21 +100,54 @@ class CsvFolder(CsvFiles):
         name = decode_uri(F.col("_metadata.file_name"))
         # Without the recursive lookup, a subfolder called "a=b" would turn the folder into a partitioned table.
         text = self._spark.read.text(self._folder.literal_glob, pathGlobFilter=f"*{CSV}", recursiveFileLookup=True)
-        text = text.where(lies_directly_in(self._folder))
-        return (text if self._is_whole_folder else text.where(name.isin(self._names))).select(
+        if not all(entry.is_file for entry in self._folder.entries()):
+            text = text.where(lies_directly_in(self._folder))
+        if not self._is_whole_folder:
+            text = text.where(name.isin(self._names))
+        return text.select(
             name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_split"),
+            F.col("_metadata.file_block_start").alias("split"),
             F.make_valid_utf8("value").alias("line_text"),
         )
 
     def _scan_in_tasks(self, names: list[str]) -> DataFrame:
         folder = self._folder
-        blocks = map_files(
-            name_table(self._spark, names),
-            lambda file_name: ({"file_name": file_name, **block} for block in text_blocks((folder / file_name).open())),
-            "file_name string, first_line_no bigint, block string",
-        )
-        return explode_blocks(blocks.withColumn("_split", F.col("first_line_no"))).drop("line_no")
+
+        def read_file(file_name: str) -> Iterator[dict]:
+            for block in text_blocks((folder / file_name).open()):
+                yield {"file_name": file_name, "split": block["first_line_no"], **block}
+
+        schema = "file_name string, split bigint, first_line_no bigint, block string"
+        return explode_blocks(map_files(name_table(self._spark, names), read_file, schema)).drop("line_no")
+
+
+def _inspect_files(spark: SparkSession, folder: Location, names: list[str]) -> DataFrame:
+    """The columns of ``CsvFiles.files``. Tasks open the files and read just their first lines."""
+
+    def inspect(file_name: str) -> Iterator[dict]:
+        file = folder / file_name
+        info, header = file.info(), first_line(file.open())
+        yield {"file_name": file_name, "size_bytes": info.size, "arrived_at": _modified_at(info), "header": header}
+
+    schema = "file_name string, size_bytes bigint, arrived_at timestamp_ntz, header string"
+    files = map_files(name_table(spark, names), inspect, schema)
+    return files.withColumn("status", header_status(F.col("header"))).drop("header")
+
+
+def _modified_at(info: FileInfo) -> datetime | None:
+    """The time in UTC, without a zone. Folders of an object store have none."""
+    return None if info.mtime is None else info.mtime.replace(tzinfo=None)
+
+
+def read_uniform_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The named fields, as text, of a folder whose CSV files all have the same header.
+
+    This is Spark's own CSV reader: a single pass that parses only the columns in use. Unlike ``CsvFolder``, it fails
+    the job on a file whose header differs from the others.
+    """
+    reader = spark.read.options(sep=";", header=True, escape='"', enforceSchema=False, pathGlobFilter=f"*{CSV}")
+    files = reader.csv(Location.of(spark, folder).literal_glob)
+    return files.select([F.col(header).alias(name) for name, header in HEADERS.items()])
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +174,7 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
         return [
             {
                 "file_path": f"{file_path}/{entry.base_name}",
-                "modified_at": entry.mtime and entry.mtime.replace(tzinfo=None),
+                "modified_at": _modified_at(entry),
                 "size_bytes": entry.size if entry.is_file else None,
             }
             for entry in folder.entries()

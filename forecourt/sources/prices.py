@@ -4,7 +4,7 @@ Cleaning drops the rows without a readable price and turns empty text into null.
 padding, and repeated rows stay: the data has no key, so each row is an observation.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ Reading = Callable[[Column], Column]
 
 def empty_to_null(records: DataFrame) -> DataFrame:
     """Turn empty text into null in all record fields."""
-    return records.selectExpr(*[f"nullif({name}, '') AS {name}" if name in FIELDS else name for name in records.columns])
+    columns = [f"nullif({name}, '') AS {name}" if name in FIELDS else f"`{name}`" for name in records.columns]
+    return records.selectExpr(*columns)
 
 
 def with_price(records: DataFrame) -> DataFrame:
@@ -49,14 +50,16 @@ def with_both_readings(records: DataFrame) -> DataFrame:
     return standard.withColumn("dot_price", once(parse_price_dot_only(text)))
 
 
+def split_lines(lines: DataFrame, names: Iterable[str], split: Reading = split_quoted) -> DataFrame:
+    """Add ``n_fields`` and the fields called ``names`` to each ``line_text``. Empty and missing fields are null."""
+    fields = [f"nullif(get(_fields, {FIELDS.index(name)}), '') AS {name}" for name in names]
+    with_fields = lines.withColumn("_fields", once(split(F.col("line_text"))))
+    return with_fields.selectExpr(*lines.columns, "size(_fields) AS n_fields", *fields)
+
+
 def parse_lines(lines: DataFrame, split: Reading = split_quoted, read_price: Reading = parse_price) -> DataFrame:
-    """Add ``n_fields``, the named fields and ``price`` to each ``line_text``. What is missing or unreadable is null."""
-    fields = lines.withColumn("_fields", once(split(F.col("line_text")))).selectExpr(
-        *lines.columns,
-        "size(_fields) AS n_fields",
-        *[f"nullif(get(_fields, {FIELDS.index(name)}), '') AS {name}" for name in HEADERS],
-    )
-    return fields.withColumn("price", once(read_price(F.col("sale_price"))))
+    """Split each ``line_text`` into the fields that have a header, and add its ``price``, null if unreadable."""
+    return split_lines(lines, HEADERS, split).withColumn("price", once(read_price(F.col("sale_price"))))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:

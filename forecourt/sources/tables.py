@@ -1,4 +1,4 @@
-"""The input tables. A data folder holds each as ``<name>.parquet``, either one file or a folder of part files."""
+"""Parquet tables. A data folder holds each input table as ``<name>.parquet``, one file or a folder of part files."""
 
 from collections.abc import Sequence
 
@@ -6,36 +6,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt.layout import FIELDS
+from forecourt.locations import Location
+
+_RECORD_FIELDS = ", ".join(f"{name} string" for name in FIELDS)
+
+# The input tables. Their times are in UTC, and are read without a zone so that the session's zone changes nothing.
+SCHEMAS = {
+    "price_rows": f"source_file string, {_RECORD_FIELDS}, loaded_at timestamp_ntz",
+    "uploads": "upload_id bigint, file_name string, uploaded_at timestamp_ntz",
+    "upload_lines": "upload_id bigint, line_no bigint, line_text string",
+    "catalog_pages": "page_id bigint, url string, fetched_at timestamp_ntz, folder string, html string",
+    "downloads": "download_id bigint, url string, file_name string, modified_at timestamp_ntz, payload binary",
+    "landing_files": "file_path string, modified_at timestamp_ntz, size_bytes bigint",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies."""
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several tables."""
+    """Read several input tables."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read one table as a stream that picks up new part files. By default a batch takes all that have arrived."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    """Read an input table as a stream that picks up new part files. By default a batch takes all that have arrived."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not Location.of(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(f"{data_dir} has no table {name}.")
     # A file stream accepts a single file only if its path is a glob.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table that a job stores at ``path``. One that has not been written yet is empty."""
+    location = Location.of(spark, path)
+    if not location.exists():
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(location.literal_glob)
+
+
 def literal_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A table of parameters, such as the products that a question lists."""
     return spark.createDataFrame(pa.table(columns))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows. Spark knows that it is empty, and drops joins and unions with it from a plan."""
-    return spark.read.schema(schema).parquet().limit(0)
+    """A table without rows. The limit tells Spark so, and it drops joins and unions with the table from a plan."""
+    return spark.createDataFrame([], schema).limit(0)

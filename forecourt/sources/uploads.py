@@ -11,9 +11,9 @@ from forecourt.functions.paths import CSV
 from forecourt.functions.text import BYTE_ORDER_MARK, without_byte_order_mark
 from forecourt.operators.joins import Lookup
 from forecourt.sources.csv_files import BAD_HEADER, EMPTY, OK, CsvFiles
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import SCHEMAS, read_table
 
-MAX_LISTED_IDS = 100
+_MAX_LISTED_IDS = 100
 
 
 def arrival() -> Column:
@@ -38,11 +38,13 @@ def _one_per_name(uploads: DataFrame, choice: Column) -> DataFrame:
 
 def lines_of(uploads: DataFrame, lines_table: str) -> DataFrame:
     """Read the table of lines as it is now, skipping the row groups that cannot hold any of these uploads."""
-    lines, upload_id = uploads.sparkSession.read.parquet(lines_table), F.col("upload_id")
-    count, lowest, highest = uploads.select(F.count("*"), F.min(upload_id), F.max(upload_id)).first()
-    if count > MAX_LISTED_IDS:
-        return lines.where(upload_id.between(lowest, highest))
-    return lines.where(upload_id.isin([row.upload_id for row in uploads.select(upload_id).collect()]))
+    lines = uploads.sparkSession.read.schema(SCHEMAS["upload_lines"]).parquet(lines_table)
+    upload_id = F.col("upload_id")
+    ids = [row.upload_id for row in uploads.select(upload_id).take(_MAX_LISTED_IDS + 1)]
+    if len(ids) <= _MAX_LISTED_IDS:
+        return lines.where(upload_id.isin(ids))
+    lowest, highest = uploads.select(F.min(upload_id), F.max(upload_id)).first()
+    return lines.where(upload_id.between(lowest, highest))
 
 
 def header_check() -> Column:
@@ -54,35 +56,37 @@ def header_check() -> Column:
 def readable_text() -> Column:
     """A stored line without the byte order mark of its file, for rows that know the file's ``first_line_no``."""
     text = F.col("line_text")
-    return F.when(F.col("line_no") == F.col("first_line_no"), without_byte_order_mark(text)).otherwise(text)
+    return F.when(F.expr("line_no = first_line_no"), without_byte_order_mark(text)).otherwise(text)
 
 
 class UploadedFiles(CsvFiles):
     """The given uploads, one per file name, as price files. The lines of a long file are read in parallel."""
 
     def __init__(self, uploads: DataFrame, upload_lines: DataFrame):
-        headers = upload_lines.groupBy("upload_id").agg(
-            F.min("line_no").alias("first_line_no"), header_check().alias("status")
+        contents = upload_lines.groupBy("upload_id").agg(
+            F.expr("min(line_no) AS first_line_no"),
+            F.expr("sum(octet_length(line_text) + 1) AS size_bytes"),
+            header_check().alias("status"),
         )
-        checked = uploads.select("upload_id", "file_name").join(headers, "upload_id", "left")
-        self._uploads = Lookup(checked.fillna(EMPTY, "status"))
+        named = uploads.selectExpr("upload_id", "file_name", "uploaded_at AS arrived_at")
+        self._uploads = Lookup(named.join(contents, "upload_id", "left").fillna({"status": EMPTY, "size_bytes": 0}))
         self._upload_lines = upload_lines
 
     def files(self) -> DataFrame:
-        return self._uploads.rows.select("file_name", "status")
+        return self._uploads.rows.drop("upload_id", "first_line_no")
 
     def lines(self) -> DataFrame:
-        return self.numbered_lines().select("file_name", "status", "line_text")
+        return self.numbered_lines().drop("line_no", "is_first", "stored_text")
 
     def numbered_lines(self) -> DataFrame:
-        return self._uploads.join(self._upload_lines, ["upload_id"]).select(
-            "file_name",
-            "status",
-            readable_text().alias("line_text"),
-            "line_no",
-            F.expr("line_no = first_line_no AS is_first"),
-            F.col("line_text").alias("stored_text"),
+        lines = self._uploads.join(self._upload_lines, ["upload_id"]).withColumns(
+            {
+                "is_first": F.expr("line_no = first_line_no"),
+                "stored_text": F.col("line_text"),
+                "line_text": readable_text(),
+            }
         )
+        return lines.drop("upload_id", "first_line_no")
 
     def opening_line(self) -> str | None:
         upload = self._uploads.rows.where(F.col("status") != EMPTY).orderBy("file_name").first()

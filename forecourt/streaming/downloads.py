@@ -10,8 +10,9 @@ from forecourt.functions.paths import CSV, ZIP
 from forecourt.locations import Location
 from forecourt.operators.per_file import map_files
 from forecourt.sinks.files import safe_name, save_new_file
-from forecourt.sinks.tables import DEFAULT_BUCKETS, by_hash, read_stored
+from forecourt.sinks.tables import DEFAULT_BUCKETS, by_hash
 from forecourt.sources.archives import csv_members
+from forecourt.sources.tables import read_stored
 from forecourt.streaming.runner import Run
 from forecourt.streaming.tables import keep_updated
 

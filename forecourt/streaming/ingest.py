@@ -10,21 +10,26 @@ from pyspark.sql import functions as F
 from forecourt.functions.paths import CSV
 from forecourt.layout import TRACED_PRICE_SCHEMA
 from forecourt.locations import Location
-from forecourt.sinks.tables import read_stored
+from forecourt.sinks.writers import replacing
 from forecourt.sources.csv_files import CsvFiles, traced_prices
 from forecourt.sources.folders import CsvFolder, decode_uri, lies_directly_in
+from forecourt.sources.tables import read_stored
 from forecourt.sources.uploads import UploadedFiles, first_uploads, lines_of
 from forecourt.streaming.runner import Run
+from forecourt.workspace import materialize
 
 # Every ingested file with the status of its header, inside the table's folder where Spark's readers pass over it.
 REGISTER = "_ingested/files"
 FILES_PER_BATCH = 10_000
 
 
-def ingest_folder(spark: SparkSession, folder: str, table: str, run: Run, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def ingest_folder(
+    spark: SparkSession, folder: str, table: str, run: Run, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Ingest the CSV files that appear in a folder, and return the table when the run ends.
 
-    A download in progress ends in ``.part`` and is not seen until it is renamed.
+    A download in progress ends in ``.part`` and is not seen until it is renamed. The stream carries only the names of
+    the new files, at most ``files_per_batch`` at a time; their text is then read like that of any folder.
     """
     location = Location.of(spark, folder)
     arrivals = spark.readStream.load(
@@ -42,8 +47,8 @@ def ingest_folder(spark: SparkSession, folder: str, table: str, run: Run, files_
         names = [row.file_name for row in _unseen(batch, table, batch_no).collect()]
         _append(CsvFolder(spark, folder, names), table, batch_no)
 
-    names = arrivals.where(lies_directly_in(location)).select(decode_uri(F.col("_metadata.file_name")).alias("file_name"))
-    run.for_each_batch(names, ingest)
+    file_name = decode_uri(F.col("_metadata.file_name")).alias("file_name")
+    run.for_each_batch(arrivals.where(lies_directly_in(location)).select(file_name), ingest)
     return _read(spark, table)
 
 
@@ -51,7 +56,7 @@ def ingest_uploads(uploads: DataFrame, lines_table: str, table: str, run: Run) -
     """Ingest the first upload of each CSV name from a stream of uploads, and return the table when the run ends."""
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
-        new = _unseen(first_uploads(batch), table, batch_no)
+        new = materialize(_unseen(first_uploads(batch), table, batch_no))
         _append(UploadedFiles(new, lines_of(new, lines_table)), table, batch_no)
 
     run.for_each_batch(uploads, ingest)
@@ -64,8 +69,9 @@ def _unseen(files: DataFrame, table: str, batch_no: int) -> DataFrame:
 
 
 def _append(source: CsvFiles, table: str, batch_no: int) -> None:
-    traced_prices(source).write.mode("overwrite").parquet(f"{table}/batch_no={batch_no}")
-    source.files().write.mode("overwrite").parquet(f"{table}/{REGISTER}/batch_no={batch_no}")
+    rows_folder, files_folder = f"{table}/batch_no={batch_no}", f"{table}/{REGISTER}/batch_no={batch_no}"
+    replacing(traced_prices(source), rows_folder).parquet(rows_folder)
+    replacing(source.files(), files_folder).parquet(files_folder)
 
 
 def _read(spark: SparkSession, table: str) -> DataFrame:

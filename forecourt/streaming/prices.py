@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from forecourt.analytics.questions import SP_STATIONS, TOP_K, Scope, product_stats_of_histogram
 from forecourt.functions import exact
 from forecourt.functions.calendar import week_start
-from forecourt.functions.ordering import latest_first, name_fields
-from forecourt.operators.joins import join_on
+from forecourt.functions.ordering import by_name
 from forecourt.operators.quantiles import price_histogram
 from forecourt.operators.ranking import dearest, price_totals
-from forecourt.sinks.tables import DEFAULT_BUCKETS, PartitionedTable, by_hash, by_month, by_year
+from forecourt.sinks.tables import DEFAULT_BUCKETS, KeyedTable, by_hash, by_month, by_year
 from forecourt.sources.prices import clean, dated, with_date
 from forecourt.streaming.runner import Run
 from forecourt.streaming.tables import keep_derived, keep_updated
@@ -24,7 +23,9 @@ def keep_product_stats(records: DataFrame, table: str, run: Run) -> DataFrame:
     return keep_derived(price_histogram(clean(records), ["product"]), product_stats_of_histogram, table, run)
 
 
-def keep_top_stations(records: DataFrame, table: str, run: Run, scope: Scope = SP_STATIONS, k: int = TOP_K) -> DataFrame:
+def keep_top_stations(
+    records: DataFrame, table: str, run: Run, scope: Scope = SP_STATIONS, k: int = TOP_K
+) -> DataFrame:
     """The dearest stations for each product. The state sums all stations, so one can enter the list at any time."""
 
     def rank(totals: DataFrame) -> DataFrame:
@@ -50,13 +51,18 @@ def keep_weekly_state_prices(records: DataFrame, table: str, run: Run) -> DataFr
 
 
 def keep_latest_station_prices(records: DataFrame, table: str, run: Run, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Every outlet's latest known price for each product. A late row for an earlier date changes nothing."""
+    """Every outlet's latest known price for each product, with the time at which it was ``loaded_at``.
+
+    The stored rows compete with each batch under one total order. A late row for an earlier date thus changes nothing,
+    nor does a repeated batch, and the stream needs no state besides the table.
+    """
     keys = ["tax_id", "product"]
-    precedence = [latest_first("collected_date"), latest_first("loaded_at"), (-F.col("price")).alias("minus_price")]
-    row = F.struct(*precedence, *name_fields("station", "brand"), "collected_date", "price")
-    latest = dated(clean(records)).dropna(subset=keys).groupBy(*keys).agg(F.min(row).alias("row"))
-    rows = latest.select(*keys, "row.collected_date", "row.price", "row.station", "row.brand")
-    return keep_updated(rows, keys, by_hash("tax_id", buckets), table, run)
+    columns = [*keys, "collected_date", "price", "station", "brand", "loaded_at"]
+    precedence = [F.desc("collected_date"), F.desc("loaded_at"), F.desc("price"), *by_name("station", "brand")]
+    rows = dated(clean(records)).dropna(subset=keys).select(*columns)
+    stored = KeyedTable(records.sparkSession, table, rows.schema, keys, by_hash("tax_id", buckets))
+    run.for_each_batch(rows, lambda batch, _batch_no: stored.upsert(batch, precedence))
+    return stored.read()
 
 
 def keep_distinct_observations(records: DataFrame, table: str, run: Run) -> DataFrame:
@@ -66,10 +72,6 @@ def keep_distinct_observations(records: DataFrame, table: str, run: Run) -> Data
     batch is compared with the months it touches. That also makes a repeated batch add nothing.
     """
     observations = with_date(clean(records)).select(*OBSERVATION)
-    stored = PartitionedTable(records.sparkSession, table, observations.schema, by_month("collected_date"))
-
-    def append_unseen(batch: DataFrame, _batch_no: int) -> None:
-        stored.append(join_on(batch.distinct(), stored.read(near=batch), OBSERVATION, "left_anti"))
-
-    run.for_each_batch(observations, append_unseen)
+    stored = KeyedTable(records.sparkSession, table, observations.schema, OBSERVATION, by_month("collected_date"))
+    run.for_each_batch(observations, lambda batch, _batch_no: stored.insert_unseen(batch))
     return stored.read()

@@ -1,23 +1,27 @@
 """State means and maxima that stay right while files are added and replaced.
 
 A maximum cannot be subtracted, so each file's contribution to every state and product is kept. A new upload swaps its
-file's contribution, and the summary is summed from the contributions. No file is read twice.
+file's contribution, and the summary is summed from the contributions. No unchanged file is read again.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions import exact
 from forecourt.layout import PRICE_TYPE
-from forecourt.sinks.tables import DEFAULT_BUCKETS, PartitionedTable, by_hash, overwrite_table, read_stored
+from forecourt.sinks.tables import FileTable, overwrite_table
 from forecourt.sources.csv_files import traced_prices
+from forecourt.sources.tables import read_stored
 from forecourt.sources.uploads import UploadedFiles, arrival, current_uploads, lines_of
 from forecourt.streaming.runner import Run
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize_counting
 
 CONTRIBUTIONS_TABLE = "contributions"
 SUMMARY_TABLE = "summary"
+FILES_PER_PACK = 10_000
 
 _CONTRIBUTIONS_SCHEMA = (
     "file_name string, uploaded_at timestamp_ntz, upload_id bigint, state string, product string,"
@@ -26,27 +30,29 @@ _CONTRIBUTIONS_SCHEMA = (
 _SUMMARY_SCHEMA = f"state string, product string, n bigint, mean_price double, max_price {PRICE_TYPE}"
 
 
-def keep_state_means(
-    uploads: DataFrame, lines_table: str, output: str, run: Run, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def keep_state_means(uploads: DataFrame, lines_table: str, output: str, run: Run) -> DataFrame:
     """Keep ``<output>/summary`` current from a stream of uploads in any order, and return it when the run ends."""
     spark, summary = uploads.sparkSession, f"{output}/{SUMMARY_TABLE}"
-    contributions = PartitionedTable(
-        spark, f"{output}/{CONTRIBUTIONS_TABLE}", StructType.fromDDL(_CONTRIBUTIONS_SCHEMA), by_hash("file_name", buckets)
-    )
+    schema = StructType.fromDDL(_CONTRIBUTIONS_SCHEMA)
+    contributions = FileTable(spark, f"{output}/{CONTRIBUTIONS_TABLE}", schema, "file_name")
 
     def update(batch: DataFrame, _batch_no: int) -> None:
-        known = contributions.read(near=batch).groupBy("file_name").agg(F.max(arrival()).alias("known"))
-        # The known upload itself passes too, so that a batch that was stopped halfway is done again in full.
-        is_outdated = F.coalesce(arrival() < F.col("known"), F.lit(False))
-        newer = materialize(current_uploads(batch).join(known, "file_name", "left").where(~is_outdated).drop("known"))
-        contributions.replace(newer.select("file_name"), _contributions(newer, lines_table))
-        overwrite_table(_summarize(contributions.read()), summary)
+        newer, n_newer = materialize_counting(_not_outdated(current_uploads(batch), contributions.read()))
+        if n_newer:
+            contributions.replace(newer, _contributions(newer, lines_table), ceil(n_newer / FILES_PER_PACK))
+            overwrite_table(_summarize(contributions.read()), summary)
 
     run.for_each_batch(uploads.withColumn("uploaded_at", F.col("uploaded_at").cast("timestamp_ntz")), update)
     return read_stored(spark, summary, _SUMMARY_SCHEMA)
 
 
+def _not_outdated(uploads: DataFrame, contributions: DataFrame) -> DataFrame:
+    """The known upload of a file passes too, so that a batch that was stopped halfway is done again in full."""
+    known = contributions.groupBy("file_name").agg(F.max(arrival()).alias("known"))
+    compared = uploads.join(known, "file_name", "left")
+    return compared.where(F.isnull("known") | (arrival() >= F.col("known"))).drop("known")
+
+
 def _contributions(uploads: DataFrame, lines_table: str) -> DataFrame:
     """An upload that brings no price keeps one row without figures, which still outranks older uploads."""
     sums = (
@@ -61,9 +67,5 @@ def _summarize(contributions: DataFrame) -> DataFrame:
     return (
         contributions.where("n > 0")
         .groupBy("state", "product")
-        .agg(
-            F.sum("n").alias("n"),
-            exact.mean("sum(total)", "sum(n)").alias("mean_price"),
-            F.max("max_price").alias("max_price"),
-        )
+        .agg(F.sum("n").alias("n"), exact.pooled_mean().alias("mean_price"), F.max("max_price").alias("max_price"))
     )

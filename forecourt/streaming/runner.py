@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from forecourt.sinks.tables import read_stored
-
 # State grows with stations and folders, so it is kept on disk unless the session chooses otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,6 +15,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -36,19 +36,9 @@ class Run:
             query = writer.option("checkpointLocation", f"{self.checkpoint}/progress").trigger(**trigger).start()
         query.awaitTermination()
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:
-        """Run a stream, and call ``handle`` with the rows and the number of each batch.
-
-        A batch is stored first. Its stateful plan then runs once however often ``handle`` reads it, and what follows
-        is planned as an ordinary job, adaptively and from true sizes.
-        """
-        spark, folder = stream.sparkSession, f"{self.checkpoint}/batch"
-
-        def store_and_handle(batch: DataFrame, batch_no: int) -> None:
-            batch.write.mode("overwrite").parquet(folder)
-            handle(read_stored(spark, folder, batch.schema), batch_no)
-
-        self.write(spark, stream.writeStream.outputMode(mode).foreachBatch(store_and_handle))
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
+        """Run a stream, and call ``handle`` with the rows and the number of each batch."""
+        self.write(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
 
 @contextmanager

@@ -4,15 +4,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from forecourt.sinks.tables import PartitionedTable, Partitioning, overwrite_table, read_stored
-from forecourt.sources.tables import empty_table
+from forecourt.sinks.tables import KeyedTable, Partitioning, overwrite_table
+from forecourt.sinks.writers import replacing
+from forecourt.sources.tables import empty_table, read_stored
 from forecourt.streaming.runner import Run
 
 
-def keep_updated(aggregate: DataFrame, keys: Sequence[str], partitioning: Partitioning, table: str, run: Run) -> DataFrame:
+def keep_updated(
+    aggregate: DataFrame, keys: Sequence[str], partitioning: Partitioning, table: str, run: Run
+) -> DataFrame:
     """Upsert the groups that each batch changes, and return the table when the run ends."""
-    stored = PartitionedTable(aggregate.sparkSession, table, aggregate.schema, partitioning)
-    run.for_each_batch(aggregate, lambda changed, _: stored.upsert(changed, keys), "update")
+    stored = KeyedTable(aggregate.sparkSession, table, aggregate.schema, keys, partitioning)
+    _after_each_batch(aggregate, stored.upsert, "update", run)
     return stored.read()
 
 
@@ -22,5 +25,20 @@ def keep_derived(aggregate: DataFrame, derive: Callable[[DataFrame], DataFrame],
     This is for medians and ranks, which any group can move.
     """
     spark = aggregate.sparkSession
-    run.for_each_batch(aggregate, lambda groups, _: overwrite_table(derive(groups), table), "complete")
+    _after_each_batch(aggregate, lambda groups: overwrite_table(derive(groups), table), "complete", run)
     return read_stored(spark, table, derive(empty_table(spark, aggregate.schema)).schema)
+
+
+def _after_each_batch(aggregate: DataFrame, handle: Callable[[DataFrame], object], mode: str, run: Run) -> None:
+    """Store the groups that a batch emits, then hand them on as an ordinary table.
+
+    The stateful plan thus runs once however often ``handle`` reads them. What follows is planned adaptively and from
+    true sizes, which Spark does not do inside a stateful stream.
+    """
+    spark, folder = aggregate.sparkSession, f"{run.checkpoint}/batch"
+
+    def store_and_handle(groups: DataFrame, _batch_no: int) -> None:
+        replacing(groups, folder).parquet(folder)
+        handle(read_stored(spark, folder, groups.schema))
+
+    run.for_each_batch(aggregate, store_and_handle, mode)

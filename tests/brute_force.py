@@ -92,7 +92,8 @@ class _Headings(HTMLParser):
         if tag == "h4":
             self.found.append({"title": "", "has_download": False, "download_url": None})
             self.in_heading = True
-        elif tag == "button" and ("id", "btnDownloadUrl") in attrs and self.found and not self.found[-1]["has_download"]:
+        is_download_button = tag == "button" and ("id", "btnDownloadUrl") in attrs
+        if is_download_button and self.found and not self.found[-1]["has_download"]:
             self.found[-1].update(has_download=True, download_url=dict(attrs).get("data-url"))
 
     def handle_endtag(self, tag):
@@ -117,6 +118,13 @@ def headings(data_dir):
     return found
 
 
+def visits_by_url(data_dir):
+    """For each url, the ids of its successful visits from first to last."""
+    pages = [page for page in stored_rows(data_dir, "catalog_pages") if page["html"] is not None]
+    pages.sort(key=lambda page: (page["fetched_at"], page["page_id"]))
+    return grouped(pages, ["url"], "page_id").values()
+
+
 def is_wanted(title):
     return any(keyword in title and str(year) in title for keyword in KEYWORDS for year in YEARS)
 

@@ -9,6 +9,9 @@ from forecourt.session import build_session
 from tests import odd_tables
 from tests.support import settings, write_tables
 
+# On tables this small, the JVM's optimizing compiler costs more time than it saves.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -49,9 +53,14 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
-    """Small tables take the paths of huge ones: nothing is small enough to broadcast, and partitions are not merged."""
-    changes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+def as_on_a_cluster(spark, monkeypatch):
+    """Small tables take the paths of huge ones: no broadcasts, no plain windows and no merging of partitions."""
+    monkeypatch.setattr("forecourt.operators.sequences.MAX_WINDOW_ROWS", 0)
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with settings(spark, changes):
         yield
 

@@ -7,13 +7,15 @@ import random
 import zipfile
 from datetime import date, timedelta
 
+from forecourt.functions.text import BYTE_ORDER_MARK
 from forecourt.layout import FIELDS
 from tests.support import HEADER, NOON, zip_bytes
 
 PRICES = ["5,00", "5.00", "5,01", "5.01", "5.125", "R$ 5,499", "4,2", "6", "5.50", "4.99", "5.75"]
 ODD_PRICES = [None, "", " ", "abc", "NaN", "0", "-1,5", "-0.005", "R5", "$5.5", "1e1", ".99", "6.", "1.234,56", "51,9"]
 ODD_PRICES += ["\xa05.49 ", "5,00005", "999999999", "99999,9999", "５", "5.1\t", "Valor de Venda"]
-DAYS = [(date(2023, 11, 1) + timedelta(days)).strftime("%d/%m/%Y") for days in (0, 1, 4, 9, 30, 34, 61, 62, 150, 366, 430)]
+DAY_OFFSETS = (0, 1, 4, 9, 30, 34, 61, 62, 150, 366, 430)
+DAYS = [(date(2023, 11, 1) + timedelta(days)).strftime("%d/%m/%Y") for days in DAY_OFFSETS]
 ODD_DAYS = [None, "", "31/02/2024", "1/1/2024", "01/01/1899", "2024-01-01", "01/01/2024 ", "29/02/2024", "31/12/2019"]
 NAMES = {
     "state": ["SP", "SP", "SP", "PE", "PE", "sp", "SP ", "a/b", "", None],
@@ -26,7 +28,8 @@ NAMES = {
     "product": ["GASOLINA", "ETANOL", "DIESEL", "DIESEL S10"] * 3 + ["GNV", "Diesel", "", None],
     "brand": ["ALFA", "BETA", "GAMA", "SEM BANDEIRA", "", None],
 }
-TITLES = ["Diesel 2020", "Diesel 2020", "Diesel 2020 1", "Diesel 2020 2", "Diesel 2020-1-1", "Diesel", "diesel 2021", ""]
+TITLES = ["Diesel 2020", "Diesel 2020", "Diesel 2020 1", "Diesel 2020 2", "Diesel 2020-1-1"]
+TITLES += ["Diesel", "diesel 2021", ""]
 TITLES += ["- Diesel_ 2021 -", "&Aacute;lcool&nbsp; <b>01/2025</b>", "A&#x301;lcool 2022", "&lt;b&gt; 1&ordm; ﬁm", "価格"]
 TITLES += ["Combustíveis Automotivos<!-- x --> e Diesel 2022, 2023"]
 BUTTONS = [
@@ -82,8 +85,10 @@ def _price_rows(chance):
 
 def _file_lines(chance):
     quoted_header = ";".join(f'"{name}"' for name in HEADER.split(";"))
-    headers = [HEADER] * 4 + ["﻿" + HEADER, "﻿" + quoted_header, HEADER + ";Turno", HEADER.replace(";", "\t")]
-    lines = [chance.choice([*headers, HEADER.replace("Municipio;Revenda", "Revenda;Municipio")])] * (chance.random() < 0.9)
+    headers = [HEADER] * 4 + [BYTE_ORDER_MARK + HEADER, BYTE_ORDER_MARK + quoted_header]
+    headers += [HEADER + ";Turno", HEADER.replace(";", "\t")]
+    headers.append(HEADER.replace("Municipio;Revenda", "Revenda;Municipio"))
+    lines = [chance.choice(headers)] * (chance.random() < 0.9)
     for _ in range(chance.choice([0, 3, 40, 60])):
         fields = [value or "" for value in map(_record(chance).get, FIELDS)]
         quoted = [f'"{field}"' if ";" in field or chance.random() < 0.1 else field for field in fields]
@@ -93,7 +98,8 @@ def _file_lines(chance):
 
 
 def _uploads(chance):
-    names = [f"{name}.csv" for name in ("a", "a", "b", "B", "c d", "_e", "f/g", "h", "i", "j")] + ["k.CSV", "l.csv.part"]
+    names = [f"{name}.csv" for name in ("a", "a", "b", "B", "c d", "_e", "f/g", "h", "i", "j")]
+    names += ["k.CSV", "l.csv.part"]
     uploads = [(upload_id, chance.choice(names), _time(chance)) for upload_id in chance.sample(range(-5, 60), 36)]
     lines = [(999, 1, HEADER)]
     for upload_id, _, _ in uploads:
@@ -107,14 +113,18 @@ def _uploads(chance):
 def _pages(chance):
     def entry():
         tag = chance.choice(["h4", "H4"])
-        button = chance.choice(BUTTONS[:3] * 2 + BUTTONS).format(chance.choice(URLS).replace("&", chance.choice(["&", "&amp;"])))
-        return f"<{tag}{chance.choice(['', ' class=t'])}>{chance.choice(TITLES)}</{tag}>{chance.choice(FILLERS)}{button}"
+        button = chance.choice(BUTTONS[:3] * 2 + BUTTONS)
+        url = chance.choice(URLS).replace("&", chance.choice(["&", "&amp;"]))
+        heading = f"<{tag}{chance.choice(['', ' class=t'])}>{chance.choice(TITLES)}</{tag}>"
+        return heading + chance.choice(FILLERS) + button.format(url)
 
     def html():
+        if chance.random() >= 0.9:
+            return None
         return chance.choice(FILLERS) + "".join(entry() for _ in range(chance.choice([0, 4, 12])))
 
     return [
-        (page_id, chance.choice("pqr"), _time(chance), chance.choice(FOLDERS), html() if chance.random() < 0.9 else None)
+        (page_id, chance.choice("pqr"), _time(chance), chance.choice(FOLDERS), html())
         for page_id in chance.sample(range(100), 24)
     ]
 
@@ -126,19 +136,22 @@ def _downloads(chance):
         return text.encode(chance.choice(["utf-8", "utf-8", "latin-1"]), "replace")
 
     def archive():
-        return zip_bytes(("d/", b""), ("note.txt", b"hi\n"), ("d/região.csv", csv()), ("e.csv", b""), ("../x.csv", csv()))
+        members = {"d/": b"", "note.txt": b"hi\n", "d/região.csv": csv(), "e.csv": b"", "../x.csv": csv()}
+        return zip_bytes(*members.items())
 
-    damaged = zip_bytes(("ok.csv", csv()), ("bad.txt", b"intact"), compression=zipfile.ZIP_STORED).replace(b"intact", b"broken")
+    uncompressed = zip_bytes(("ok.csv", csv()), ("bad.txt", b"intact"), compression=zipfile.ZIP_STORED)
+    damaged = uncompressed.replace(b"intact", b"broken")
     files = [("a.csv", csv()) for _ in range(9)] + [("a.zip", archive()) for _ in range(5)]
     files += [("a.zip", archive()[:-30]), ("a.zip", damaged), ("a.zip", zip_bytes()), ("a.zip", b""), ("a.zip", None)]
-    files += [("a.zip", zip_bytes(("A.CSV", csv()))), ("a.csv", None), ("a.csv", b""), ("a.txt", None), ("a.ZIP", archive())]
+    files += [("a.zip", zip_bytes(("A.CSV", csv()))), ("a.csv", None), ("a.csv", b"")]
+    files += [("a.txt", None), ("a.ZIP", archive())]
     chance.shuffle(files)
-    return [(number, chance.choice(URLS[1:]), name, _time(chance), payload) for number, (name, payload) in enumerate(files)]
+    return [(no, chance.choice(URLS[1:]), name, _time(chance), payload) for no, (name, payload) in enumerate(files)]
 
 
 def _landing_files(chance):
-    names = ["diesel_2020.csv", "diesel_2020_2.csv", "diesel_2020_03.csv", "diesel_2020_1_1.csv", ".csv", "b.zip", "c.CSV"]
-    names += ["d.part.csv", "e.PART", "f.partial"]
+    names = ["diesel_2020.csv", "diesel_2020_2.csv", "diesel_2020_03.csv", "diesel_2020_1_1.csv", ".csv"]
+    names += ["b.zip", "c.CSV", "d.part.csv", "e.PART", "f.partial"]
     paths = {f"{chance.choice(FOLDERS)}/{chance.choice(names)}" for _ in range(40)}
     paths |= {"diesel.csv", "/busy/a.csv", "/busy/b.csv.part", "/busy/sub/a.zip", "/idle/a.txt"}
     return [(path, _time(chance), chance.randrange(3)) for path in sorted(paths)]

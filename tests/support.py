@@ -30,8 +30,8 @@ NOON = datetime(2026, 1, 1, 12)
 
 def record(sale_price="5,00", **fields):
     """A raw record: by default a diesel price from SP."""
-    usual = {"source_file": "a.csv", "state": "SP", "product": "DIESEL", "collected_on": "01/01/2024", "loaded_at": NOON}
-    return {**usual, "sale_price": sale_price, **fields}
+    usual = {"source_file": "a.csv", "state": "SP", "product": "DIESEL", "collected_on": "01/01/2024"}
+    return {**usual, "sale_price": sale_price, "loaded_at": NOON, **fields}
 
 
 def line(sale_price="5,00", **fields):
@@ -60,7 +60,8 @@ def resource(title, url=None):
 
 def arrow_table(name, rows):
     schema = SCHEMAS[name]
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, name, rows):
@@ -112,14 +113,17 @@ def run_sql(data_dir, statement):
 
 @contextmanager
 def settings(spark, changes):
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def plan_of(rows):

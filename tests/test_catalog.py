@@ -12,12 +12,6 @@ def pick(rows, *columns):
     return [tuple(row[column] for column in columns) for row in rows]
 
 
-def visits_by_url(data_dir):
-    pages = [page for page in stored_rows(data_dir, "catalog_pages") if page["html"] is not None]
-    pages.sort(key=lambda page: (page["fetched_at"], page["page_id"]))
-    return brute_force.grouped(pages, ["url"], "page_id").values()
-
-
 def test_titles_and_buttons(spark, data_dir):
     actual = collection.catalog_titles(spark, data_dir)
     assert_same_rows(actual, pick(brute_force.headings(data_dir), *actual.columns))
@@ -34,7 +28,7 @@ def test_broken_and_huge_pages(spark):
         "<p>x<br>" * 100_000 + resource("<i>a</i>" * 20_000, "u") + "<a " * 50_000: [("a" * 20_000, "u")],
     }
     table = frame(spark, "catalog_pages", [(i, "u", NOON, "", html) for i, html in enumerate(pages)])
-    expected = [(i, no, *heading) for i, found in enumerate(pages.values()) for no, heading in enumerate(found, start=1)]
+    expected = [(i, no, *heading) for i, found in enumerate(pages.values()) for no, heading in enumerate(found, 1)]
     assert_same_rows(headings(table).drop("has_download"), expected)
 
 
@@ -46,10 +40,12 @@ def test_selection_and_slugs(spark, data_dir):
 
 def test_planned_file_names(spark, data_dir):
     taken = {row["file_path"] for row in stored_rows(data_dir, "landing_files")}
-    requests = [{**row, "slug": brute_force.slug(row["title"])} for row in brute_force.headings(data_dir) if row["has_download"]]
-    expected = [
-        (*row, brute_force.take_free_name(*row[2:], taken)) for row in pick(requests, "page_id", "heading_no", "folder", "slug")
+    requests = [
+        (row["page_id"], row["heading_no"], row["folder"], brute_force.slug(row["title"]))
+        for row in brute_force.headings(data_dir)
+        if row["has_download"]
     ]
+    expected = [(*request, brute_force.take_free_name(*request[2:], taken)) for request in requests]
     assert_same_rows(collection.assign_file_names(spark, data_dir), expected)
 
 
@@ -57,7 +53,7 @@ def test_changes_between_visits(spark, data_dir):
     linked = [row for row in brute_force.headings(data_dir) if row["download_url"] is not None]
     titles = {key: found[0] for key, found in brute_force.grouped(linked, ["page_id", "download_url"], "title").items()}
     expected = []
-    for earlier, later in (pair for visits in visits_by_url(data_dir) for pair in pairwise(visits)):
+    for earlier, later in (pair for visits in brute_force.visits_by_url(data_dir) for pair in pairwise(visits)):
         for url in {url for _, url in titles}:
             old, new = titles.get((earlier, url)), titles.get((later, url))
             if old != new:
@@ -67,13 +63,14 @@ def test_changes_between_visits(spark, data_dir):
 
 
 def test_coverage(spark, data_dir):
-    latest = {visits[-1] for visits in visits_by_url(data_dir)}
+    latest = {visits[-1] for visits in brute_force.visits_by_url(data_dir)}
     current = [row for row in brute_force.headings(data_dir) if row["page_id"] in latest]
     fetched = {row["url"] for row in stored_rows(data_dir, "downloads") if row["payload"] is not None}
     expected = []
     for keyword in brute_force.KEYWORDS:
         for year in brute_force.YEARS:
             rows = [row for row in current if keyword in row["title"] and str(year) in row["title"]]
-            with_button, n_fetched = sum(row["has_download"] for row in rows), sum(row["download_url"] in fetched for row in rows)
+            with_button = sum(row["has_download"] for row in rows)
+            n_fetched = sum(row["download_url"] in fetched for row in rows)
             expected.append((keyword, year, len(rows), with_button, n_fetched))
     assert_same_rows(collection.catalog_coverage(spark, data_dir), expected)

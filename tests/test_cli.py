@@ -11,7 +11,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
     ("arguments", "shown"),
     [
-        ("load --input {in_} --table {out}/table --buckets 2 --quarantine {out}/bad", "5.2500"),
+        ("load --input {in_} --table {out}/table --quarantine {out}/bad --recovered {out}/rescued", "5.2500"),
+        ("merge --input {in_} --table {out}/table", "5.2500"),
         ("load-downloads --input {in_} --table {out}/table", "5.2500"),
         ("ingest --input {in_} --table {out}/table --checkpoint {out}/progress", "5.2500"),
         ("latest-files --input {in_}", "/a.csv"),
@@ -21,7 +22,7 @@ pytestmark = pytest.mark.usefixtures("spark")
     ],
 )
 def test_folder_commands(tmp_path, capsys, arguments, shown):
-    folder = write_files(tmp_path / "in", {"a.csv": csv_bytes(line("5.25"), "short")})
+    folder = write_files(tmp_path / "in", {"a.csv": csv_bytes(line("5.25", tax_id="1"), "short")})
     assert main(arguments.format(in_=folder, out=tmp_path / "out").split()) == 0
     assert shown in capsys.readouterr().out
 
@@ -31,8 +32,18 @@ def test_a_query_stores_its_result(spark, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 9
 
 
+def test_imported_files_can_be_queried(tmp_path, capsys):
+    data = str(tmp_path / "data")
+    for price in ("9,99", "5,25"):
+        folder = write_files(tmp_path / "in", {"a.csv": csv_bytes(line(price, brand="ALFA"))})
+        assert main(["--show", "0", "import", "--input", folder, "--data", data]) == 0
+    assert main(["query", "brand_max_sp", "--data", data]) == 0
+    assert "|ALFA |ALFA       |5.2500" in capsys.readouterr().out
+
+
 def test_keywords_and_years_select_the_files(odd_dir, tmp_path):
-    assert main(["acquire", "--data", odd_dir, "--output", str(tmp_path), "--keywords", "diesel", "--years", "2021"]) == 0
+    selection = ["--keywords", "diesel", "--years", "2021"]
+    assert main(["acquire", "--data", odd_dir, "--output", str(tmp_path), *selection]) == 0
     saved = files_below(tmp_path)
     assert saved and all("diesel_2021" in path for path in saved)
 
@@ -45,6 +56,8 @@ def test_keywords_and_years_select_the_files(odd_dir, tmp_path):
         "compact-report --input {empty} --output {empty}",
         "refresh --data {empty} --output {out}",
         "query product_stats --data {out}",
+        "query product_stats --data {empty} --output {empty}",
+        "query stream_product_stats --data {out}",
     ],
 )
 def test_failures_give_status_one(empty_dir, tmp_path, arguments):

@@ -8,7 +8,7 @@ from statistics import mean
 
 import pytest
 
-from forecourt.collection.catalog import Selection
+from forecourt.collection.catalog import Selection, pending_downloads
 from forecourt.jobs import refresh
 from forecourt.jobs.acquisition import acquire
 from forecourt.jobs.loading import REFUSED, load_downloads
@@ -37,7 +37,8 @@ from tests.support import (
 
 def test_text_blocks_of_any_size_give_the_same_lines():
     chance = random.Random(8)
-    pieces = [b"a", b"\n", b"\r", b"\r\n", "é".encode(), b"\xe9", "﻿".encode(), " ".encode(), b"\x0c"]
+    pieces = [b"a", b"\n", b"\r", b"\r\n", "é".encode(), b"\xe9"]
+    pieces += ["\N{BYTE ORDER MARK}".encode(), "\N{LINE SEPARATOR}".encode(), b"\x0c"]
     for _ in range(2000):
         content = b"".join(chance.choices(pieces, k=chance.randrange(12)))
         blocks = text_blocks(io.BytesIO(content), size=chance.randint(1, 6))
@@ -120,9 +121,39 @@ def test_acquired_files(spark, data_dir, tmp_path):
     assert Counter((Path(path).name, content) for path, content in files_below(tmp_path / "root").items()) == saved
 
 
+def test_pending_downloads(spark, data_dir):
+    latest = {visits[-1] for visits in brute_force.visits_by_url(data_dir)}
+    pending = [
+        {**heading, "reason": failure_of(heading, download) if download else "never_fetched"}
+        for heading, download in wanted_downloads(data_dir)
+        if heading["page_id"] in latest and heading["download_url"] is not None and not brute_force.csv_files(download)
+    ]
+    resources = brute_force.grouped(pending, ["download_url", "reason"], "title")
+    expected = [(url, min(titles), len(titles), reason) for (url, reason), titles in resources.items()]
+    assert_same_rows(collection.pending_downloads(spark, data_dir), expected)
+
+
+def test_only_the_newest_download_decides_what_is_pending(spark):
+    html = "".join(resource("Diesel 2020", url) for url in ("new", "mended", "failed", "cut", "notes"))
+    downloads = [
+        (1, "mended", "a.zip", NOON, b"cut"),
+        (2, "mended", "a.csv", NOON, b""),
+        (3, "failed", "a.csv", NOON, csv_bytes()),
+        (4, "failed", "a.csv", NOON, None),
+        (5, "cut", "a.zip", NOON, b"cut"),
+        (6, "notes", "a.zip", NOON, zip_bytes(("a.txt", b""))),
+    ]
+    pages = frame(spark, "catalog_pages", [(1, "page", NOON, "", html)])
+    assert_same_rows(
+        pending_downloads(pages, frame(spark, "downloads", downloads)).select("download_url", "reason"),
+        [("new", "never_fetched"), ("failed", "no_download"), ("cut", "bad_archive"), ("notes", "no_csv")],
+    )
+
+
 @pytest.fixture
 def portal(spark):
-    html = resource("Diesel 2020", "a") + resource("Diesel 2020", "b") + resource("- Álcool 2021", "a") + resource("GLP 2019", "a")
+    listed = [("Diesel 2020", "a"), ("Diesel 2020", "b"), ("- Álcool 2021", "a"), ("GLP 2019", "a")]
+    html = "".join(resource(title, url) for title, url in listed)
     archive = zip_bytes(("x.csv", csv_bytes(line("6.00"))), ("y.csv", csv_bytes(line("8.00"), end="\r\n")))
     downloads = [(1, "a", "a.csv", NOON, csv_bytes(line("5,00"))), (2, "b", "b.zip", NOON, archive)]
     return frame(spark, "catalog_pages", [(1, "page", NOON, "/in", html)]), frame(spark, "downloads", downloads)
@@ -142,7 +173,8 @@ def test_a_restart_saves_only_the_missing_files(spark, portal, tmp_path, monkeyp
 
     report = acquire(*portal, root, list_landing_files(spark, root))
     assert {row.status for row in report.collect()} == {"saved"}
-    assert sorted(files_below(tmp_path)) == ["in/_alcool_2021.csv", *[f"in/diesel_2020{end}.csv" for end in ("", "_1", "_2")]]
+    stems = ["_alcool_2021", "diesel_2020", "diesel_2020_1", "diesel_2020_2"]
+    assert sorted(files_below(tmp_path)) == [f"in/{stem}.csv" for stem in stems]
     assert (tmp_path / "in/diesel_2020.csv").stat().st_mtime_ns == first_file.st_mtime_ns
 
 

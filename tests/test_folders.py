@@ -7,7 +7,7 @@ import pytest
 
 from forecourt.collection.deliveries import rejected_lines
 from forecourt.collection.landing import latest_ready_file
-from forecourt.jobs.loading import REFUSED, load_downloads, load_files
+from forecourt.jobs.loading import PACK_BYTES, REFUSED, load_downloads, load_files
 from forecourt.sources.csv_files import NoCsvFilesError, prices_by_header, records_by_position, traced_prices
 from forecourt.sources.folders import CsvFolder, list_landing_files, read_download_folder
 from tests import brute_force
@@ -40,12 +40,13 @@ def test_lines_of_a_split_file_are_numbered_through(spark, tmp_path, end):
 def test_reading_by_position_ignores_headers_and_quotes(spark, tmp_path):
     files = {
         "0.csv": b"",
-        "a.csv": csv_bytes(line("1"), "first", header="﻿first"),
+        "a.csv": csv_bytes(line("1"), "first", header="\N{BYTE ORDER MARK}first"),
         "b.csv": csv_bytes(line("2", station='"X; Y"'), line("3"), "first"),
     }
     records = records_by_position(CsvFolder(spark, write_files(tmp_path, files)))
     assert_same_rows(
-        records.select("n_fields", "station", "price"), [(16, None, 1), (16, "Revenda", None), (17, '"X', None), (16, None, 3)]
+        records.select("n_fields", "station", "price"),
+        [(16, None, 1), (16, "Revenda", None), (17, '"X', None), (16, None, 3)],
     )
 
 
@@ -53,17 +54,19 @@ def test_every_dropped_line_has_a_reason(spark, tmp_path):
     files = {"a.csv": csv_bytes(line(), "\xa0", "a;b", HEADER, line(" "), line("x")), "b.csv": csv_bytes(header=line())}
     reasons = rejected_lines(CsvFolder(spark, write_files(tmp_path, files))).select("line_no", "reason")
     assert_same_rows(
-        reasons, [(3, "blank"), (4, "short"), (5, "repeated_header"), (6, "no_price"), (7, "bad_price"), (1, "bad_header")]
+        reasons,
+        [(3, "blank"), (4, "short"), (5, "repeated_header"), (6, "no_price"), (7, "bad_price"), (1, "bad_header")],
     )
 
 
-@pytest.mark.parametrize("buckets", [1, 64])
-def test_a_reloaded_file_replaces_its_rows_and_no_others(spark, tmp_path, buckets):
+@pytest.mark.parametrize("pack_bytes", [PACK_BYTES, 10], ids=["one pack", "many packs"])
+def test_a_reloaded_file_replaces_its_rows_and_no_others(spark, tmp_path, pack_bytes):
     def load(folder, files):
-        table = load_files(CsvFolder(spark, write_files(tmp_path / folder, files)), str(tmp_path / "table"), buckets)
-        return table.select("file_name", "price")
+        source = CsvFolder(spark, write_files(tmp_path / folder, files))
+        return load_files(source, str(tmp_path / "table"), pack_bytes).select("file_name", "price")
 
-    load("first", {f"{name}.csv": csv_bytes(line("1"), line("1")) for name in ("kept", "revised", "emptied", "spoiled")})
+    names = ["kept.csv", "revised.csv", "emptied.csv", "spoiled.csv"]
+    load("first", dict.fromkeys(names, csv_bytes(line("1"), line("1"))))
     second = {
         "revised.csv": csv_bytes(line("2")),
         "emptied.csv": b"",
@@ -74,7 +77,8 @@ def test_a_reloaded_file_replaces_its_rows_and_no_others(spark, tmp_path, bucket
     assert_same_rows(load("second", second), expected)
     assert_same_rows(load("second", second), expected)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/table").select("file_name", "price"), expected)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/table/{REFUSED}"), [("emptied.csv", "empty"), ("spoiled.csv", "bad_header")])
+    refused = spark.read.parquet(f"{tmp_path}/table/{REFUSED}")
+    assert_same_rows(refused, [("emptied.csv", "empty"), ("spoiled.csv", "bad_header")])
 
 
 def test_a_load_fails_without_csv_files(spark, tmp_path):

@@ -48,7 +48,9 @@ def check(spark, function, expected):
         ("99999999.99994", "99999999.9999", "99999999.9999"),
         ("0e99", "0", "0"),
         ("1e-999999999", "0", "0"),
-        *[(raw, None, None) for raw in (None, "", "1.234,56", "NaN", "inf", "5d", "1_0", "５", "1e99", "99999999.99995")],
+        (" 5.5 ", "5.5", "5.5"),
+        *[(raw, None, None) for raw in (None, "", "1.234,56", "NaN", "inf", "5d", "1_0", "５")],
+        *[(raw, None, None) for raw in ("5 .5", "1e99", "99999999.99995")],
     ],
 )
 def test_price_readings(spark, raw, standard, dot_only):
@@ -90,7 +92,8 @@ def test_splitting_lines(spark):
 
 def test_headers(spark):
     valid = [HEADER, HEADER + ";more", HEADER.replace("c4", '"x;y"'), HEADER.replace("Bairro", '"Bairro"')]
-    invalid = [HEADER + " ", ";" + HEADER, HEADER.replace("c4;c5", '"x;y"'), HEADER.upper(), HEADER.replace(";", ","), ""]
+    invalid = [HEADER + " ", ";" + HEADER, HEADER.replace("c4;c5", '"x;y"')]
+    invalid += [HEADER.upper(), HEADER.replace(";", ","), ""]
     check(spark, parsing.is_valid_header, {**dict.fromkeys(valid, True), **dict.fromkeys(invalid, False)})
 
 
@@ -130,9 +133,10 @@ def test_money(spark):
 
 def test_mean_order_and_cents_are_exact_in_huge_groups(spark):
     n = 10**12
-    groups = [(5 * n + 1, n), (5 * (n - 1) + 1, n - 1), (5, 1), (15, 3), (-1, 3), (-1, 2), (51250 * n - 1, n), (51250, 1)]
-    groups += [((n - 1) * n - 1, n), (n - 1, 1), (-51250, 1)]
-    table = spark.createDataFrame([(Decimal(ticks).scaleb(-4), n) for ticks, n in groups], "total decimal(38,4), n bigint")
+    groups = [(5 * n + 1, n), (5 * (n - 1) + 1, n - 1), (5, 1), (15, 3), (-1, 3), (-1, 2)]
+    groups += [(51250 * n - 1, n), (51250, 1), ((n - 1) * n - 1, n), (n - 1, 1), (-51250, 1)]
+    totals = [(Decimal(ticks).scaleb(-4), n) for ticks, n in groups]
+    table = spark.createDataFrame(totals, "total decimal(38,4), n bigint")
     keys, cents = zip(*table.select(exact.mean_order(), exact.mean_in_cents()).collect())
 
     means = [Fraction(*group) for group in groups]
@@ -145,9 +149,11 @@ def test_deviations_are_exact_on_half_cents_and_for_large_prices(spark, sample,
     groups = [["5.00", "5.01"], ["5.01", "5.02"], ["4.995", "5", "5.005"], ["5", "5.0099"], ["-3.11", "-2.1", "7"]]
     groups += [["99999999.9999", "99999999.9998", "99999999.9998"], ["-99999999.9999", "99999999.9999"], ["6.1"] * 7]
     groups = [list(map(Decimal, group)) for group in groups]
-    prices = spark.createDataFrame([(i, p) for i, group in enumerate(groups) for p in group], "id int, price decimal(12,4)")
+    rows = [(i, price) for i, group in enumerate(groups) for price in group]
+    prices = spark.createDataFrame(rows, "id int, price decimal(12,4)")
     moments = price_histogram(prices, ["id"]).groupBy("id").agg(*exact.weighted_moments()).orderBy("id")
+    deviations = moments.select(exact.deviation(sample), exact.deviation_in_cents(sample)).collect()
 
-    for group, (value, cents) in zip(groups, moments.select(exact.deviation(sample), exact.deviation_in_cents(sample)).collect()):
+    for group, (value, cents) in zip(groups, deviations, strict=True):
         assert value == pytest.approx(float(deviation(group)), rel=1e-14, abs=0)
         assert cents == deviation(group).quantize(Decimal("0.01"), ROUND_HALF_UP)

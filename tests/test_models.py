@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.layout import MAIN_FUELS
-from forecourt.models.estimation import estimate_prices
+from forecourt.models.confidence import state_confidence
+from forecourt.models.estimation import ESTIMATE_COLUMNS, estimate_prices
 from forecourt.models.forecasting import forecast_state_prices
 from forecourt.models.station_levels import period_adjusted_station_prices
 from forecourt.models.zones import AXES, cluster_cities
@@ -42,7 +43,8 @@ def test_station_levels_solve_the_least_squares_problem(spark, data_dir):
 
 
 def test_station_levels_in_unconnected_months(spark):
-    visits = [("A", 1, "5"), ("A", 2, "7"), ("B", 2, "8"), ("B", 3, "10"), (None, 6, "1"), (None, 7, "2"), ("D", 9, "4")]
+    visits = [("A", 1, "5"), ("A", 2, "7"), ("B", 2, "8"), ("B", 3, "10")]
+    visits += [(None, 6, "1"), (None, 7, "2"), ("D", 9, "4")]
     rows = [record(price, station=station, collected_on=f"01/{month:02}/2024") for station, month, price in visits]
     levels = period_adjusted_station_prices(dated(clean(frame(spark, "price_rows", rows))))
     assert_same_rows(levels.select("station", "adjusted_price"), [("A", 7.0), ("B", 8.0), (None, 1.5), ("D", 4.0)])
@@ -67,7 +69,8 @@ def test_estimates_beat_the_monthly_median_and_report_their_error(spark, larger_
     medians = {key: median(prices) for key, prices in training.items()}
     held_out = [row for row in rows if row["date"].day % 5 == 0 and (row["product"], row["month"]) in medians]
 
-    estimates = {row[:5]: row[6] for row in models.estimate_missing_prices(spark, larger_sample_dir, str(tmp_path)).collect()}
+    stored = models.estimate_missing_prices(spark, larger_sample_dir, str(tmp_path))
+    estimates = {row[:5]: row.estimated_price for row in stored.collect()}
     model_error = mean(abs(float(row["price"]) - estimates[observation(row)]) for row in held_out)
     baseline_error = float(mean(abs(row["price"] - medians[row["product"], row["month"]]) for row in held_out))
 
@@ -78,14 +81,16 @@ def test_estimates_beat_the_monthly_median_and_report_their_error(spark, larger_
 def test_held_out_prices_do_not_influence_estimates(spark, sample_dir):
     records = read_records(spark, sample_dir)
     altered = records.withColumn("sale_price", F.expr("IF(collected_on RLIKE '^.[05]/', '99', sale_price)"))
-    assert rows_of(estimate_prices(altered)) == rows_of(estimate_prices(records))
+    before, after = (rows_of(estimate_prices(rows).select(*ESTIMATE_COLUMNS)) for rows in (records, altered))
+    assert after == before
 
 
 def test_estimates_for_unseen_products_months_and_places(spark):
     def estimates(*rows):
         return [row.estimated_price for row in estimate_prices(frame(spark, "price_rows", rows)).collect()]
 
-    unseen = [record(None, product="GNV"), record(None, collected_on="01/01/2020"), record("7", collected_on="05/06/2024")]
+    unseen = [record(None, product="GNV"), record(None, collected_on="01/01/2020")]
+    unseen += [record("7", collected_on="05/06/2024")]
     assert estimates(record("4"), record(None, state=None), *unseen) == [4.0] * 4
     assert estimates(record("0"), *unseen) == [0.0] * 3
     assert estimates(*unseen) == [None] * 3
@@ -147,3 +152,32 @@ def test_few_distinct_points_each_make_a_zone(spark):
     rows = [record(price, city=city, product=fuel) for city, price in zip("ABC", "656") for fuel in AXES.values()]
     zones = cluster_cities(clean(frame(spark, "price_rows", [*rows, record(city="D", product="ETANOL")])))
     assert_same_rows(zones.select("city", "zone_no"), [("A", 2), ("B", 1), ("C", 2)])
+
+
+def test_confidence_covers_every_state_with_its_observed_mean(spark, data_dir):
+    diesel = [row for row in brute_force.prices(data_dir) if row["product"] in ("DIESEL", "DIESEL S10")]
+    expected = [
+        (*key, len({row["tax_id"] for row in own}), float(mean(row["price"] for row in own)))
+        for key, own in brute_force.grouped(diesel, ["product", "state"], None).items()
+    ]
+    rows = models.top_state_confidence(spark, data_dir).collect()
+
+    assert_same_rows([row[:4] for row in rows], expected)
+    assert all(row.low_mean <= row.high_mean for row in rows)
+    for shares in brute_force.grouped(rows, ["product"], "share_dearest").values():
+        assert sum(shares) == pytest.approx(1)
+
+
+def test_confidence_follows_the_standard_error_of_the_outlets(spark):
+    # Each state has 400 outlets whose prices deviate by 1. Ten visits to an outlet tell no more than one.
+    prices = spark.range(12_000).selectExpr(
+        "'DIESEL' AS product",
+        "array('SP', 'RJ', 'PE')[id DIV 4000] AS state",
+        "string(id DIV 10) AS tax_id",
+        "CAST(IF(id < 8000, 5, 4) + id DIV 10 % 2 * 2 AS DECIMAL(12,4)) AS price",
+    )
+    rows = state_confidence(prices, n_replicates=1000).collect()
+
+    assert {row.state: row.share_dearest for row in rows} == pytest.approx({"SP": 0.5, "RJ": 0.5, "PE": 0}, abs=0.05)
+    for row in rows:
+        assert row.high_mean - row.low_mean == pytest.approx(2 * 1.645 / 400**0.5, rel=0.1)

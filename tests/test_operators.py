@@ -11,10 +11,12 @@ from forecourt.operators.clipping import clip
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import join_lookup, join_on, join_salted
 from forecourt.operators.naming import assign_free_names
+from forecourt.operators.per_file import spread
 from forecourt.operators.quantiles import MEDIAN, QUARTILES, describe, price_histogram
 from forecourt.operators.sequences import number_rows, with_previous
+from forecourt.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import NOON, assert_same_rows, plan_of, settings, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -29,22 +31,34 @@ def test_salted_join_equals_a_plain_one(spark, how):
     keys = ["hot"] * 300 + [None] * 100 + ["unknown"] * 50 + ["rare"]
     facts = spark.createDataFrame([(key, i % 7) for i, key in enumerate(keys)], "key string, value int")
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("rare", 4), ("unused", 5)], "key string, x int")
-    assert_same_rows(join_salted(facts, lookup, ["key"], how, rows_per_lane=10), join_on(facts, lookup, ["key"], how))
+    assert_same_rows(join_salted(facts, lookup, ["key"], how, rows_per_salt=10), join_on(facts, lookup, ["key"], how))
 
 
 def test_salted_join_spreads_identical_rows(spark):
     facts = spark.range(0, 32_000, numPartitions=32).selectExpr("id DIV 1000000 AS key")
-    joined = join_salted(facts, spark.range(3).toDF("key"), ["key"], rows_per_lane=100)
+    joined = join_salted(facts, spark.range(3).toDF("key"), ["key"], rows_per_salt=100)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 32_000 and max(sizes) <= 10_000
 
 
+@pytest.mark.parametrize("limit", ["autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold"])
 @pytest.mark.parametrize(("width", "is_salted"), [(1, False), (2_000, True)])
-def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, width, is_salted):
+def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, limit, width, is_salted):
+    spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     lookup = spark.range(100).selectExpr("id", f"repeat(string(id), {width}) AS text")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
+    with settings(spark, {f"spark.sql.{limit}": "100KB"}):
         joined = join_lookup(spark.range(1000), lookup, ["id"])
-    assert ("_lane" in plan_of(joined)) == is_salted
+    assert ("_salt" in plan_of(joined)) == is_salted
+
+
+@pytest.mark.parametrize(("n_downloads", "n_tasks"), [(3, 1), (40, 2)])
+def test_only_a_large_single_part_file_is_spread(spark, tmp_path, n_downloads, n_tasks):
+    chance = random.Random(1)
+    downloads = [(no, "u", "a.zip", NOON, chance.randbytes(1 << 16)) for no in range(n_downloads)]
+    table = read_table(spark, write_tables(tmp_path / "a b%", downloads=downloads), "downloads")
+    sizes = spread(table, "download_id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == min(n_tasks, spark.sparkContext.defaultParallelism)
+    assert sum(size for _, size in sizes) == n_downloads
 
 
 def test_quantiles_are_exact(spark):
@@ -60,10 +74,11 @@ def test_quantiles_are_exact(spark):
 
     wanted = {**MEDIAN, **QUARTILES}
     summary = describe(histogram_of(spark, groups), ["key"], wanted)
-    assert_same_rows(
-        summary.select("key", "n", "total", "min_price", "max_price", *wanted),
-        [(key, len(p), sum(p), min(p), max(p), *[quantile(p, f) for f in wanted.values()]) for key, p in groups.items()],
-    )
+    expected = [
+        (key, len(prices), sum(prices), min(prices), max(prices), *[quantile(prices, q) for q in wanted.values()])
+        for key, prices in groups.items()
+    ]
+    assert_same_rows(summary.select("key", "n", "total", "min_price", "max_price", *wanted), expected)
 
 
 @pytest.mark.parametrize("tail_length", [1, 4, 1000])
@@ -80,7 +95,9 @@ def test_clipping_does_not_depend_on_the_length_of_the_tails(spark, tail_length)
     assert_same_rows(clip(histogram_of(spark, groups), ["key"], tail_length), expected)
 
 
-def test_numbers_and_predecessors_across_ranges(spark):
+@pytest.mark.parametrize("max_window_rows", [0, 1000], ids=["in blocks", "in one window"])
+def test_numbers_and_predecessors(spark, monkeypatch, max_window_rows):
+    monkeypatch.setattr("forecourt.operators.sequences.MAX_WINDOW_ROWS", max_window_rows)
     chance = random.Random(4)
     rows = [(chance.choice(["hot"] * 8 + ["a", "z", None]), time) for time in range(500)] + [("single", 1)]
     seen, last, expected = Counter(), {}, []
@@ -107,7 +124,8 @@ def test_components_of_chains_stars_and_rings(spark, links_per_task):
 
 
 def name_requests(spark, requests, taken_paths):
-    table = spark.createDataFrame([(i, *request) for i, request in enumerate(requests)], "id int, folder string, slug string")
+    numbered = [(i, *request) for i, request in enumerate(requests)]
+    table = spark.createDataFrame(numbered, "id int, folder string, slug string")
     taken = spark.createDataFrame([path.rsplit("/", 1) for path in taken_paths], "folder string, file_name string")
     return [row.file_name for row in assign_free_names(table, taken, ["id"]).orderBy("id").collect()]
 
@@ -128,12 +146,14 @@ def test_names_equal_those_given_one_at_a_time(spark, n_folders):
 
     def place():
         numbered = [f"_{chance.randrange(1, 1500 // n_folders)}"] * 3
-        stem = chance.choice(["x", "x", "x", ""]) + "".join(chance.choices(suffixes + numbered, k=chance.choice([0, 0, 1, 1, 2, 3])))
+        stem = chance.choice(["x", "x", "x", ""])
+        stem += "".join(chance.choices(suffixes + numbered, k=chance.choice([0, 0, 1, 1, 2, 3])))
         return str(chance.randrange(n_folders)), stem
 
     requests = [place() for _ in range(8000)]
     taken = {"{}/{}.csv".format(*place()) for _ in range(1000)}
-    assert name_requests(spark, requests, taken) == [brute_force.take_free_name(*request, taken) for request in requests]
+    names = name_requests(spark, requests, taken)
+    assert names == [brute_force.take_free_name(*request, taken) for request in requests]
 
 
 def test_names_of_one_slug_requested_very_often(spark):

@@ -25,6 +25,9 @@ SINGLE_SCAN = [
     "diesel_s10_premium",
     "brand_price_index",
     "profile_price_columns",
+    "matched_price_index",
+    "outlet_turnover",
+    "top_state_confidence",
 ]
 ROWS_WITHOUT_INPUT = {
     "product_stats": 4,
@@ -36,7 +39,7 @@ ROWS_WITHOUT_INPUT = {
     "compact_report_text": 13,
     "detailed_report_text": 25,
 }
-NEED_FILES = {"load_price_files", "diesel_mean_sp", "full_refresh"}
+NEED_FILES = {"load_price_files", "import_raw_records", "diesel_mean_sp", "full_refresh"}
 
 
 def final_plan(spark, data_dir, name):
@@ -52,7 +55,9 @@ def test_prices_are_read_and_parsed_once_on_the_jvm(spark, sample_dir, name):
     assert not re.search(r"Python|Arrow|Cartesian|NestedLoop|SinglePartition|Filter [^\n]*RLIKE", plan)
 
 
-@pytest.mark.parametrize(("name", "pushed"), [("top_stations_sp", "state,SP"), ("top_neighborhoods_recife", "city,RECIFE")])
+@pytest.mark.parametrize(
+    ("name", "pushed"), [("top_stations_sp", "state,SP"), ("top_neighborhoods_recife", "city,RECIFE")]
+)
 def test_rankings_filter_in_the_scan_and_trim_before_the_shuffle(spark, sample_dir, name, pushed):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(spark, sample_dir, name)

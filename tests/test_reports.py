@@ -122,7 +122,8 @@ DETAILED_REPORT = """=== ANÁLISE COMPLETA DE PREÇOS DE COMBUSTÍVEIS ===
 def files(spark, tmp_path):
     names = ("state", "city", "station", "neighborhood", "product", "sale_price", "brand")
     lines = [line(**dict(zip(names, values))) for values in OBSERVATIONS]
-    return CsvFolder(spark, write_files(tmp_path / "in", {"a.csv": csv_bytes(*lines[:11]), "b.csv": csv_bytes(*lines[11:])}))
+    contents = {"a.csv": csv_bytes(*lines[:11]), "b.csv": csv_bytes(*lines[11:])}
+    return CsvFolder(spark, write_files(tmp_path / "in", contents))
 
 
 def only_text_in(folder):
@@ -139,7 +140,8 @@ def test_the_compact_report_is_written_once(files, tmp_path):
 
 def test_the_detailed_report_replaces_the_earlier_one(spark, files, tmp_path):
     report = tmp_path / "out/report.txt"
-    publishing.publish_detailed_report(CsvFolder(spark, write_files(tmp_path / "none", {"a.csv": csv_bytes()})), str(report))
+    without_rows = CsvFolder(spark, write_files(tmp_path / "none", {"a.csv": csv_bytes()}))
+    publishing.publish_detailed_report(without_rows, str(report))
     assert "  DIESEL S10: N/A - R$0.00\n" in report.read_text("utf-8")
     assert "  Menor preço: N/A - R$0.00\n" in report.read_text("utf-8")
 
@@ -194,7 +196,8 @@ def stats(rows, product):
 
 
 def ranking(rows, label, k, sign=-1, **wanted):
-    means = [(name, statistics.mean(prices)) for (name,), prices in brute_force.grouped(matching(rows, **wanted), [label]).items()]
+    groups = brute_force.grouped(matching(rows, **wanted), [label])
+    means = [(name, statistics.mean(prices)) for (name,), prices in groups.items()]
     means.sort(key=lambda entry: (sign * entry[1], entry[0] is None, entry[0]))
     return [(name or "N/A", mean) for name, mean in means[:k]]
 
@@ -204,12 +207,17 @@ def winner(rows, label, sign=-1, product="DIESEL"):
     return name, cents(mean)
 
 
+def extreme_cities(rows, template):
+    return [template.format(end, *winner(rows, "city", sign)) for end, sign in (("Maior", -1), ("Menor", 1))]
+
+
 def compact_sections(rows, brand_rows):
-    maxima = sorted(brute_force.grouped(brand_rows, ["brand"]).items(), key=lambda entry: (entry[0] == (None,), entry[0]))
+    brands = brute_force.grouped(brand_rows, ["brand"])
+    maxima = sorted(brands.items(), key=lambda entry: (entry[0] == (None,), entry[0]))
     return {
         1: ["{}: Média={}, Mediana={}, Desvio Padrão={}".format(fuel, *stats(rows, fuel)) for fuel in MAIN_FUELS],
         4: [f"{brand or 'SEM BANDEIRA'}: R${cents(max(prices))}" for (brand,), prices in maxima],
-        5: ["{} preço: {} (R${})".format(end, *winner(rows, "city", sign)) for end, sign in (("Maior", -1), ("Menor", 1))],
+        5: extreme_cities(rows, "{} preço: {} (R${})"),
     }
 
 
@@ -239,8 +247,12 @@ def test_compact_lines(spark, any_dir):
     lines = reports.compact_report_text(spark, any_dir).collect()
     assert_same_rows([row[:3] for row in lines], numbered(sections))
 
-    lists = {no: [[(name, float(mean)) for name, mean in top] for top in tops.values()] for no, tops in top_lists(rows).items()}
-    assert_same_rows([(*row[:2], ast.literal_eval(row.ranking_text)) for row in lines if row.ranking_text], numbered(lists))
+    lists = {
+        section_no: [[(name, float(mean)) for name, mean in top] for top in tops.values()]
+        for section_no, tops in top_lists(rows).items()
+    }
+    rankings = [(*row[:2], ast.literal_eval(row.ranking_text)) for row in lines if row.ranking_text]
+    assert_same_rows(rankings, numbered(lists))
 
 
 def test_detailed_lines(spark, any_dir):
@@ -250,7 +262,7 @@ def test_detailed_lines(spark, any_dir):
         1: [text for fuel in MAIN_FUELS for text in block.format(fuel, *stats(rows, fuel)).split("\n")],
         3: ["  {}: {} - R${}".format(fuel, *winner(rows, "state", product=fuel)) for fuel in MAIN_FUELS[2:]],
         4: ["  " + text for text in compact_sections(rows, matching(rows, state="SP"))[4]],
-        5: ["  {} preço: {} - R${}".format(end, *winner(rows, "city", sign)) for end, sign in (("Maior", -1), ("Menor", 1))],
+        5: extreme_cities(rows, "  {} preço: {} - R${}"),
     }
     for section_no, tops in top_lists(rows).items():
         for fuel, top in tops.items():

@@ -1,16 +1,20 @@
-"""Stored tables: only touched partitions change, and no stop loses rows."""
+"""Stored tables: only touched partitions change, no stop loses or doubles rows, and no foreign file is removed."""
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.jobs.corrections import merge_delivery
 from forecourt.locations import Location
 from forecourt.plans import sql
-from forecourt.sinks.tables import PartitionedTable, Partitioning, by_hash
-from tests.support import assert_same_rows, frame, run_sql, stop, stored_rows
+from forecourt.sinks.tables import FileTable, KeyedTable, Partitioning, by_hash, overwrite_table
+from forecourt.sinks.text import write_text_by_key
+from tests.support import assert_same_rows, frame, run_sql, stop, stored_rows, write_files
 
-BY_TENS = Partitioning("ten", "CAST(key DIV 10 AS INT)")
+BY_TENS = Partitioning("ten", "CAST(coalesce(key, 0) DIV 10 AS INT)")
 
 
 @pytest.fixture
@@ -20,48 +24,105 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, rows, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path), rows().schema, BY_TENS)
-    stored.upsert(rows((1, "old"), (2, "old"), (11, "old")), ["key"])
+    stored = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], BY_TENS)
+    stored.upsert(rows((1, "old"), (2, "old"), (11, "old")))
     return stored
 
 
+def part_files(folder):
+    return set(folder.rglob("part-*"))
+
+
 def test_an_upsert_leaves_other_partitions_alone(table, rows, tmp_path):
-    untouched = set((tmp_path / "ten=1").iterdir())
-    table.upsert(rows((1, "new"), (21, "new")), ["key"])
+    untouched = part_files(tmp_path / "ten=1")
+    table.upsert(rows((1, "new"), (21, "new")))
 
     assert_same_rows(table.read(), [(1, "new"), (2, "old"), (11, "old"), (21, "new")])
-    assert set((tmp_path / "ten=1").iterdir()) == untouched
+    assert part_files(tmp_path / "ten=1") == untouched
+    assert not list(tmp_path.glob("_staged*"))
+
+
+def test_a_key_keeps_the_row_that_takes_precedence(table, rows):
+    table.upsert(rows((1, "a"), (2, "y"), (2, "z"), (None, "a"), (None, "b")), [F.desc("value")])
+    assert_same_rows(table.read(), [(1, "old"), (2, "z"), (11, "old"), (None, "b")])
+
 
+def test_unseen_keys_are_appended_without_a_rewrite(table, rows, tmp_path):
+    before = part_files(tmp_path)
+    for _ in range(2):
+        table.insert_unseen(rows((1, "new"), (3, "new"), (3, "new"), (None, "new")))
 
-def test_new_keys_are_appended_without_a_rewrite(table, rows, tmp_path):
-    before = set((tmp_path / "ten=0").iterdir())
-    table.replace(rows((3, None)).select("key"), rows((3, "new")))
-    assert before < set((tmp_path / "ten=0").iterdir())
+    assert_same_rows(table.read(), [(1, "old"), (2, "old"), (11, "old"), (3, "new"), (None, "new")])
+    assert before < part_files(tmp_path)
 
 
 def test_a_stop_before_the_swap_changes_nothing(table, rows, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Location, "write", stop)
-        table.upsert(rows((1, "new")), ["key"])
+        table.upsert(rows((1, "new")))
     assert_same_rows(table.read(), [(1, "old"), (2, "old"), (11, "old")])
 
 
 def test_a_stop_during_the_swap_is_made_good(spark, table, rows, tmp_path, monkeypatch):
-    def lose_partition_and_stop(*_args):
+    write_note = Location.write
+
+    def lose_partition_and_stop(*note):
+        write_note(*note)
         rows().write.mode("overwrite").parquet(f"{tmp_path}/ten=0")
         stop()
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PartitionedTable, "_writer", lose_partition_and_stop)
-        table.upsert(rows((1, "new")), ["key"])
+        patch.setattr(Location, "write", lose_partition_and_stop)
+        table.upsert(rows((1, "new")))
 
-    reopened = PartitionedTable(spark, str(tmp_path), rows().schema, BY_TENS)
+    reopened = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], BY_TENS)
     assert_same_rows(reopened.read(), [(1, "new"), (2, "old"), (11, "old")])
 
 
+def test_the_finished_tasks_of_a_killed_job_are_not_published(table, rows, tmp_path):
+    # This is where a task leaves its rows until its job commits.
+    left_behind = tmp_path / "_temporary/0/task_202601010000_0001_m_000000/ten=0"
+    left_behind.mkdir(parents=True)
+    pq.write_table(pa.table({"key": pa.array([3], pa.int32()), "value": ["new"]}), left_behind / "part-0.parquet")
+
+    table.insert_unseen(rows((3, "new")))
+    assert_same_rows(table.read(), [(1, "old"), (2, "old"), (11, "old"), (3, "new")])
+
+
 def test_another_partitioning_is_refused(spark, table, rows, tmp_path):
     with pytest.raises(ValueError, match="not partitioned by bucket_of_4"):
-        PartitionedTable(spark, str(tmp_path), rows().schema, by_hash("key", 4)).append(rows((1, "new")))
+        KeyedTable(spark, str(tmp_path), rows().schema, ["key"], by_hash("key", 4)).upsert(rows((1, "new")))
+
+
+def test_a_reload_rewrites_only_the_pack_of_its_file(spark, rows, tmp_path, as_on_a_cluster):
+    def load(*pairs):
+        before = part_files(tmp_path)
+        table.replace(rows(*pairs), rows(*pairs))
+        return {path.parent.name for path in before - part_files(tmp_path)}
+
+    table = FileTable(spark, str(tmp_path), rows().schema, "value")
+    assert load((1, "a.csv"), (2, "a.csv"), (3, "b.csv")) == set()
+    assert load((4, "c.csv")) == set()
+    assert load((5, "a.csv"), (6, "d.csv")) == {"pack=0"}
+    assert load((7, "d.csv")) == {"pack=2"}
+    assert_same_rows(table.read(), [(5, "a.csv"), (3, "b.csv"), (4, "c.csv"), (7, "d.csv")])
+
+
+@pytest.mark.parametrize("name", ["notes.txt", "_diesel_2021.csv", ".profile", "year=2020"])
+def test_a_folder_with_other_content_is_not_replaced(rows, tmp_path, name):
+    folder = write_files(tmp_path, {name: b"keep"})
+    with pytest.raises(FileExistsError):
+        overwrite_table(rows((1, "new")), folder)
+    with pytest.raises(FileExistsError):
+        overwrite_table(rows((1, "new")), f"{folder}/{name}")
+    with pytest.raises(FileExistsError):
+        write_text_by_key(rows((1, "SP")).selectExpr("value", "'new' AS line_text"), "value", ["line_text"], folder)
+    assert (tmp_path / name).read_bytes() == b"keep"
+
+
+def test_an_earlier_table_is_replaced(rows, tmp_path):
+    overwrite_table(rows((1, "old"), (2, "old")), str(tmp_path))
+    assert_same_rows(overwrite_table(rows((3, "new")), str(tmp_path)), [(3, "new")])
 
 
 def test_corrections_do_not_depend_on_the_deliveries(spark, odd_dir, tmp_path):
