@@ -68,7 +68,6 @@ def top_neighborhoods_by_city(prices: DataFrame, k: int = TOP_K) -> DataFrame:
 def brand_peaks_by_state(prices: DataFrame) -> DataFrame:
     """Each brand's highest price in every state, how often it was seen, and one row that shows it."""
     witness = F.min(F.struct(*name_fields("product", "city", "station"))).alias("witness")
-    # Spark sorts to find the smallest text, and that goes fastest with the most varied key first.
     levels = (
         prices.where("brand IS NOT NULL")
         .groupBy(F.col("price").alias("max_price"), "brand", "state")

@@ -18,6 +18,8 @@ from forecourt.sources.text_blocks import explode_blocks
 
 # About this much CSV text goes into one partition of a table, and is rewritten when one of its files is reloaded.
 PACK_BYTES = 4 << 30
+# Files below this mean size are shuffled together, so that each does not become a Parquet file of its own.
+SMALL_FILE_BYTES = 64 << 20
 # Questions filter on these, so sorting by them lets Parquet skip most of each file.
 SORT_COLUMNS = ("product", "state")
 # A load's report lies inside its table's folder, under a name that Spark's readers pass over.
@@ -69,9 +71,11 @@ def load_downloads(downloads: DataFrame, table: str) -> DataFrame:
 
 
 def _replace_files(files: DataFrame, rows: DataFrame, file_column: str, table: str, pack_bytes: int) -> DataFrame:
-    (size_bytes,) = files.select(F.sum("size_bytes")).first()
+    n_files, size_bytes = files.select(F.count("*"), F.sum("size_bytes")).first()
+    n_packs = ceil(size_bytes / pack_bytes) or 1
+    shuffle = n_packs > 1 and size_bytes / n_files < SMALL_FILE_BYTES
     stored = FileTable(rows.sparkSession, table, rows.schema, file_column, SORT_COLUMNS)
-    stored.replace(files.withColumnRenamed("file_name", file_column), rows, ceil(size_bytes / pack_bytes) or 1)
+    stored.replace(files.withColumnRenamed("file_name", file_column), rows, n_packs, shuffle)
     _report_refused(files.select("file_name", "status"), table)
     return stored.read()
 

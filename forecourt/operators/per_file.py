@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.locations import Location
 
-_STORED_BYTES_PER_TASK = 1 << 20
+_STORED_BYTES_PER_TASK = 1 << 19
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 1 << 23
 

@@ -1,4 +1,7 @@
-"""Price tables built from raw records, uploads and downloads."""
+"""Price tables built from raw records, uploads and downloads.
+
+The same jobs run on a folder of files as the commands ``load``, ``import``, ``merge`` and ``load-downloads``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,8 @@
-"""The published results and reports."""
+"""The published results and reports.
+
+Those over the uploads also run on a folder of CSV files, as the commands ``diesel-mean``, ``compact-report`` and
+``detailed-report``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,7 @@
-"""The streaming jobs, fed by the input tables. A second run with the same ``output`` takes only new part files."""
+"""The streaming jobs, fed by the input tables. A second run with the same ``output`` takes only new part files.
+
+The command ``ingest`` is ``stream_ingest_files`` for a watched folder of CSV files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

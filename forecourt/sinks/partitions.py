@@ -19,7 +19,11 @@ from forecourt.sources.tables import empty_table, read_stored
 
 
 class Partitions:
-    """The partitions of one table, numbered by the int column ``column``. Rows that are passed in must have it."""
+    """The partitions of one table, numbered by the int column ``column``. Rows that are passed in must have it.
+
+    A write with ``shuffle`` gives a small partition a single file, and splits a large one over many tasks. Without
+    it, every task writes a file for each partition that it has rows of.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str, sort_by: Sequence[str] = ()):
         self._spark = spark
@@ -44,15 +48,15 @@ class Partitions:
         rows = read_stored(self._spark, self._root.uri, self._schema)
         return rows if numbers is None else rows.where(F.col(self._column).isin(*numbers))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Add rows, and leave the stored ones as they are."""
-        appending(self._arranged(rows)).partitionBy(self._column).parquet(self._root.uri)
+        appending(self._arranged(rows, shuffle)).partitionBy(self._column).parquet(self._root.uri)
 
-    def rewrite(self, numbers: Collection[int], rows: DataFrame) -> None:
+    def rewrite(self, numbers: Collection[int], rows: DataFrame, shuffle: bool = True) -> None:
         """Make ``rows`` the content of their partitions. Those of ``numbers`` that get no row are emptied."""
         name = f"_staged-{uuid.uuid4().hex}"
         staged = self._root / name
-        self._arranged(rows).write.partitionBy(self._column).parquet((staged / "rows").uri)
+        self._arranged(rows, shuffle).write.partitionBy(self._column).parquet((staged / "rows").uri)
         self._note.write([json.dumps({"staged": name, "partitions": sorted(numbers)}).encode()])
         self._finish_swap()
         staged.storage.delete_dir(staged.path)
@@ -62,7 +66,7 @@ class Partitions:
         if not pending:
             return
         staged = self._root / pending["staged"] / "rows"
-        rows = self._sorted(self._spark.read.schema(self._schema).parquet(staged.literal_glob))
+        rows = self._arranged(self._spark.read.schema(self._schema).parquet(staged.literal_glob), shuffle=False)
         writer = rows.write.partitionBy(self._column).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._root.uri)
         # A dynamic overwrite leaves alone a partition for which it has no rows.
@@ -72,14 +76,14 @@ class Partitions:
         self._note.write([b"{}"])
 
     def _listed_in(self, table: Location) -> set[int]:
-        folders = [entry.base_name.split("=", 1) for entry in table.entries() if "=" in entry.base_name]
-        if any(column != self._column for column, _ in folders):
-            raise ValueError(f"{table.uri} is not partitioned by {self._column}.")
-        return {int(number) for _, number in folders}
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition a single file, and splits a large one over many tasks."""
-        return self._sorted(rows.select(*self._schema.names).hint("rebalance", self._column))
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
+        names = [entry.base_name for entry in table.entries() if not entry.base_name.startswith(("_", "."))]
+        prefix = f"{self._column}="
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{table.uri} is in use, and is not partitioned by {self._column}.")
+        return {int(name.removeprefix(prefix)) for name in names}
+
+    def _arranged(self, rows: DataFrame, shuffle: bool) -> DataFrame:
+        rows = rows.select(*self._schema.names)
+        if shuffle:
+            rows = rows.hint("rebalance", self._column)
         return rows.sortWithinPartitions(self._column, *self._sort_by)

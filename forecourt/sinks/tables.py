@@ -110,8 +110,11 @@ class FileTable:
         """The stored rows."""
         return self._packs.read().drop("pack")
 
-    def replace(self, files: DataFrame, rows: DataFrame, n_packs: int = 1) -> None:
-        """Replace all stored rows of the ``files`` with ``rows``. Files that are new are spread over ``n_packs``."""
+    def replace(self, files: DataFrame, rows: DataFrame, n_packs: int = 1, shuffle: bool = True) -> None:
+        """Replace all stored rows of the ``files`` with ``rows``. Files that are new are spread over ``n_packs``.
+
+        ``shuffle`` gathers the rows by pack first. That pays only where a task would otherwise write to many packs.
+        """
         stored_packs = self._packs.stored()
         new_pack = (F.pmod(F.xxhash64(*self._file), n_packs) + max(stored_packs, default=-1) + 1).cast("int")
         if stored_packs:
@@ -120,6 +123,6 @@ class FileTable:
             if touched := self._packs.touched_by(reloaded.rows):
                 staying = reloaded.join(self._packs.read(touched), self._file, "left_anti")
                 placed = reloaded.join(rows, self._file, "left").withColumn("pack", F.coalesce("pack", new_pack))
-                self._packs.rewrite(touched, staying.unionByName(placed))
+                self._packs.rewrite(touched, staying.unionByName(placed), shuffle)
                 return
-        self._packs.append(rows.withColumn("pack", new_pack))
+        self._packs.append(rows.withColumn("pack", new_pack), shuffle)

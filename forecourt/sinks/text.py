@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.locations import Location, read_chunks
-from forecourt.sinks.writers import replacing
+from forecourt.sinks.writers import is_complete, replacing
 from forecourt.workspace import new_folder
 
-SUCCESS_MARKER = "_SUCCESS"
-
 
 def write_text_folder(lines: DataFrame, order: Sequence[str], folder: str, replace: bool = False) -> None:
     """Write ``line_text`` in ``order`` as a folder with one part file. An existing folder is an error by default."""
@@ -22,15 +20,15 @@ def write_text_folder(lines: DataFrame, order: Sequence[str], folder: str, repla
 def write_text_file(lines: DataFrame, order: Sequence[str], path: str) -> None:
     """Write ``line_text`` in ``order`` as one UTF-8 file. An earlier file stays until the new one is complete."""
     parts = new_folder(lines.sparkSession, "text")
-    write_text_folder(lines, order, parts)
+    write_text_folder(lines, order, parts, replace=True)
     join_part_files(lines.sparkSession, parts, path)
 
 
 def join_part_files(spark: SparkSession, folder: str, path: str) -> None:
     """Join the part files of a complete result folder into the one file ``path``."""
     location = Location.of(spark, folder)
-    if not (location / SUCCESS_MARKER).exists():
-        raise FileNotFoundError(f"{folder} is not marked {SUCCESS_MARKER}, so it may be incomplete.")
+    if not is_complete(location):
+        raise FileNotFoundError(f"{folder} is not marked _SUCCESS, so it may be incomplete.")
     parts = [location / entry.base_name for entry in location.entries() if entry.base_name.startswith("part-")]
     Location.of(spark, path).write(chunk for part in parts for chunk in read_chunks(part.open()))
 

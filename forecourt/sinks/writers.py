@@ -9,10 +9,12 @@ from forecourt.locations import Location
 
 # What a Spark job leaves in its output folder: part files, checksums, markers and work folders.
 _WRITTEN_BY_SPARK = r"part-\d+.*|\..*\.crc|_[^.]*|\.spark-staging-.*"
+# A session may be set up otherwise, but the jobs rely on these.
+_REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def replacing(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrameWriter:
-    """A writer that replaces an earlier result in ``folder``.
+    """A writer that replaces an earlier result in ``folder``, and marks the new one once it is complete.
 
     An overwrite would empty whatever folder it is pointed at, so one that holds anything but a result is refused.
     """
@@ -20,10 +22,15 @@ def replacing(rows: DataFrame, folder: str, partition_by: str | None = None) ->
     expected = f"{_WRITTEN_BY_SPARK}|{partition_by}=.*" if partition_by else _WRITTEN_BY_SPARK
     if location.info().is_file or not all(re.fullmatch(expected, entry.base_name) for entry in location.entries()):
         raise FileExistsError(f"{folder} holds something other than an earlier result, so it is not replaced.")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(**_REPLACE_OPTIONS)
     return writer.partitionBy(partition_by) if partition_by else writer
 
 
+def is_complete(folder: Location) -> bool:
+    """Whether the job that wrote a folder has marked it ``_SUCCESS``."""
+    return (folder / "_SUCCESS").exists()
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds ``rows`` to a table, and nothing else.
 

@@ -14,7 +14,7 @@ from forecourt.layout import HEADERS
 from forecourt.locations import Location
 from forecourt.operators.joins import Lookup, join_lookup
 from forecourt.operators.per_file import map_files
-from forecourt.sources.csv_files import EMPTY, CsvFiles, header_status
+from forecourt.sources.csv_files import EMPTY, CsvFiles, NoCsvFilesError, header_status
 from forecourt.sources.tables import literal_table
 from forecourt.sources.text_blocks import explode_blocks, first_line, text_blocks
 from forecourt.workspace import materialize, materialize_measuring
@@ -24,7 +24,9 @@ _HIDDEN_PREFIXES = ("_", ".")
 
 
 def csv_names(folder: Location) -> list[str]:
-    """The names of the CSV files directly in a folder."""
+    """The names of the CSV files directly in a folder. A mistyped path must not pass for an empty folder."""
+    if not folder.exists():
+        raise NoCsvFilesError(f"There is no folder {folder.uri}.")
     return [entry.base_name for entry in folder.entries() if entry.is_file and entry.base_name.endswith(CSV)]
 
 

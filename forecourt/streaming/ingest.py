@@ -1,22 +1,25 @@
 """Appending each new price file to a table exactly once. A file that comes again under its name is ignored.
 
-Every batch writes its rows and its list of files to partitions of its own, and trusts only the lists of earlier
-batches. A batch that Spark repeats therefore overwrites just what it wrote before.
+Every batch writes its rows to a partition of its own, and then registers its files. It counts only once that list is
+complete; until then, the next batch takes its place and overwrites what it wrote. The table thus knows by itself what
+it holds, and neither a repeated batch nor a lost checkpoint can double a file.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.paths import CSV
 from forecourt.layout import TRACED_PRICE_SCHEMA
 from forecourt.locations import Location
-from forecourt.sinks.writers import replacing
+from forecourt.sinks.writers import is_complete, replacing
 from forecourt.sources.csv_files import CsvFiles, traced_prices
 from forecourt.sources.folders import CsvFolder, decode_uri, lies_directly_in
 from forecourt.sources.tables import read_stored
 from forecourt.sources.uploads import UploadedFiles, first_uploads, lines_of
 from forecourt.streaming.runner import Run
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize_counting
 
 # Every ingested file with the status of its header, inside the table's folder where Spark's readers pass over it.
 REGISTER = "_ingested/files"
@@ -42,36 +45,42 @@ def ingest_folder(
         # A copied file may keep an old modification time, and by default a week is too old.
         maxFileAge="36500d",
     )
+    file_name = decode_uri(F.col("_metadata.file_name")).alias("file_name")
+    names = arrivals.where(lies_directly_in(location)).select(file_name)
 
-    def ingest(batch: DataFrame, batch_no: int) -> None:
-        names = [row.file_name for row in _unseen(batch, table, batch_no).collect()]
-        _append(CsvFolder(spark, folder, names), table, batch_no)
+    def open_files(new: DataFrame) -> CsvFiles:
+        return CsvFolder(spark, folder, [row.file_name for row in new.collect()])
 
-    file_name = decode_uri(F.col("_metadata.file_name")).alias("file_name")
-    run.for_each_batch(arrivals.where(lies_directly_in(location)).select(file_name), ingest)
+    run.for_each_batch(names, lambda batch, _batch_no: _append_unseen(batch, open_files, table))
     return _read(spark, table)
 
 
 def ingest_uploads(uploads: DataFrame, lines_table: str, table: str, run: Run) -> DataFrame:
     """Ingest the first upload of each CSV name from a stream of uploads, and return the table when the run ends."""
 
-    def ingest(batch: DataFrame, batch_no: int) -> None:
-        new = materialize(_unseen(first_uploads(batch), table, batch_no))
-        _append(UploadedFiles(new, lines_of(new, lines_table)), table, batch_no)
+    def open_files(new: DataFrame) -> CsvFiles:
+        return UploadedFiles(new, lines_of(new, lines_table))
 
-    run.for_each_batch(uploads, ingest)
+    run.for_each_batch(uploads, lambda batch, _batch_no: _append_unseen(first_uploads(batch), open_files, table))
     return _read(uploads.sparkSession, table)
 
 
-def _unseen(files: DataFrame, table: str, batch_no: int) -> DataFrame:
-    register = read_stored(files.sparkSession, f"{table}/{REGISTER}", "file_name string, batch_no bigint")
-    return files.join(register.where(F.col("batch_no") < batch_no), "file_name", "left_anti")
+def _append_unseen(files: DataFrame, open_files: Callable[[DataFrame], CsvFiles], table: str) -> None:
+    register = Location.of(files.sparkSession, table) / REGISTER
+    batch_no = _next_batch_no(register)
+    registered = read_stored(files.sparkSession, register.uri, "file_name string, batch_no bigint")
+    seen = registered.where(F.col("batch_no") < batch_no)
+    unseen, n_unseen = materialize_counting(files.join(seen, "file_name", "left_anti"))
+    if n_unseen:
+        source = open_files(unseen)
+        rows_folder, files_folder = f"{table}/batch_no={batch_no}", f"{register.uri}/batch_no={batch_no}"
+        replacing(traced_prices(source), rows_folder).parquet(rows_folder)
+        replacing(source.files(), files_folder).parquet(files_folder)
 
 
-def _append(source: CsvFiles, table: str, batch_no: int) -> None:
-    rows_folder, files_folder = f"{table}/batch_no={batch_no}", f"{table}/{REGISTER}/batch_no={batch_no}"
-    replacing(traced_prices(source), rows_folder).parquet(rows_folder)
-    replacing(source.files(), files_folder).parquet(files_folder)
+def _next_batch_no(register: Location) -> int:
+    last = max((int(entry.base_name.removeprefix("batch_no=")) for entry in register.entries()), default=0)
+    return last + 1 if is_complete(register / f"batch_no={last}") else last
 
 
 def _read(spark: SparkSession, table: str) -> DataFrame:

@@ -54,6 +54,8 @@ def test_keywords_and_years_select_the_files(odd_dir, tmp_path):
         "load --input {empty} --table {out}",
         "diesel-mean --source {empty} --input {out}/input --output {out}",
         "compact-report --input {empty} --output {empty}",
+        "compact-report --input {out}/mistyped --output {out}",
+        "detailed-report --input {out}/mistyped --output {out}",
         "refresh --data {empty} --output {out}",
         "query product_stats --data {out}",
         "query product_stats --data {empty} --output {empty}",

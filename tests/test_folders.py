@@ -87,6 +87,13 @@ def test_a_load_fails_without_csv_files(spark, tmp_path):
     assert not (tmp_path / "table").exists()
 
 
+def test_a_load_does_not_write_among_other_files(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": csv_bytes(line())})
+    with pytest.raises(ValueError, match="is in use"):
+        load_files(CsvFolder(spark, folder), folder)
+    assert [path.name for path in tmp_path.iterdir()] == ["a.csv"]
+
+
 def test_a_folder_of_downloads_is_loaded(spark, tmp_path):
     files = {"a.csv": csv_bytes(line("1,5")), "b.zip": zip_bytes(("b.csv", csv_bytes(line("2")))), "c.zip": b"cut"}
     table = load_downloads(read_download_folder(spark, write_files(tmp_path / "in", files)), str(tmp_path / "table"))

@@ -51,7 +51,7 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, limit, width, is_sal
     assert ("_salt" in plan_of(joined)) == is_salted
 
 
-@pytest.mark.parametrize(("n_downloads", "n_tasks"), [(3, 1), (40, 2)])
+@pytest.mark.parametrize(("n_downloads", "n_tasks"), [(3, 1), (20, 2)])
 def test_only_a_large_single_part_file_is_spread(spark, tmp_path, n_downloads, n_tasks):
     chance = random.Random(1)
     downloads = [(no, "u", "a.zip", NOON, chance.randbytes(1 << 16)) for no in range(n_downloads)]
