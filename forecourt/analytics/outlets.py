@@ -39,6 +39,7 @@ def station_price_changes(dated_prices: DataFrame) -> DataFrame:
 
 def station_brand_history(records: DataFrame) -> DataFrame:
     """The periods in which each outlet sold under each brand. A day's brand is the one most of its rows name."""
+    # A null brand gets no votes, so it wins only a day on which no row names a brand.
     days = (
         dated(empty_to_null(records).where("tax_id IS NOT NULL"))
         .groupBy("tax_id", "collected_date", "brand")
@@ -47,6 +48,7 @@ def station_brand_history(records: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(-votes, brand)).brand AS brand"))
     )
     outlet, in_order = "OVER (PARTITION BY tax_id)", "OVER (PARTITION BY tax_id ORDER BY day)"
+    # Only the first day of each period is kept. The next one that is kept tells where and after how many days it ends.
     first_days = days.selectExpr(
         "*",
         f"row_number() {in_order} AS day_no",

@@ -34,11 +34,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    is_own_session = SparkSession.getActiveSession() is None
+    spark = build_session(args.master)
     try:
-        args.run(build_session(args.master), args).show(args.show, truncate=False)
+        args.run(spark, args).show(args.show, truncate=False)
     except (OSError, ValueError, PySparkException) as error:
         log.error("%s failed: %s", args.command, error)
         return 1
+    finally:
+        if is_own_session:
+            spark.stop()
     return 0
 
 

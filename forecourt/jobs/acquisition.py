@@ -107,5 +107,5 @@ def _save(files: DataFrame, downloads: DataFrame, root: Location) -> DataFrame:
         F.collect_list(F.struct("file_no", "file_name")).alias("names")
     )
     payloads = downloads.select("download_id", "file_name", "payload")
-    work = join_salted(titles, payloads, ["download_id"], rows_per_salt=TITLES_PER_SALT)
+    work = join_salted(titles, payloads, ["download_id"], rows_per_salt=TITLES_PER_SALT, merge_small_partitions=False)
     return map_files(work.drop("download_id"), save, _REPORT_SCHEMA)

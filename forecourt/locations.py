@@ -73,6 +73,10 @@ class Location:
         selector = fs.FileSelector(self.path, allow_not_found=True)
         return sorted(self.storage.get_file_info(selector), key=lambda entry: entry.path)
 
+    def make_folder(self) -> None:
+        """Create this folder unless it exists."""
+        self.storage.create_dir(self.path)
+
     def open(self) -> BinaryIO:
         """Open this file for reading its bytes as they are stored."""
         return self.storage.open_input_stream(self.path, compression=None)

@@ -67,7 +67,12 @@ def _monthly_steps(dated_prices: DataFrame) -> DataFrame:
 
 
 def _weights(steps: DataFrame) -> DataFrame:
-    """The regression's two weights for each product, as of the end of each month."""
+    """The regression's two weights for each product, as of the end of each month.
+
+    With two inputs, the normal equations are solved in closed form from five sums of products. In their names, ``m``
+    stands for the market's change, ``o`` for the series' own and ``y`` for the change that followed. A step enters the
+    sums only in the month in which that change became known.
+    """
     terms = {
         "mm": "market * market",
         "mo": "market * own",

@@ -46,6 +46,7 @@ def month_adjusted_levels(prices: DataFrame, group: str, member: str) -> DataFra
 
 
 def _eliminate_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turn members, each with the arrays of its months, into partial sums of the system of months."""
     for batch in batches:
         for group, members in batch.groupby("group"):
             for start in range(0, len(members), _MEMBERS_PER_BLOCK):
@@ -80,6 +81,7 @@ def _month_equations(members: pd.DataFrame) -> pd.DataFrame:
 
 
 def _solve_months(equations: pd.DataFrame) -> pd.DataFrame:
+    """Solve one group's system, which has at most one row for each pair of calendar months, for the month effects."""
     own = equations[equations["month"] == equations["other"]].sort_values("month")
     months, n, excess = (own[name].to_numpy() for name in ("month", "n", "excess"))
     links = np.zeros((len(months), len(months)))

@@ -46,26 +46,37 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def join_salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    merge_small_partitions: bool = True,
 ) -> DataFrame:
     """Shuffle join that spreads the facts of each hot key over several salts, and repeats its lookup rows for each.
 
     Only the list of the hottest keys is broadcast, as ``MAX_HOT_KEYS`` pairs of numbers at most. A key that is not on
     it has a single salt and is joined like any other, so the limits never change the result.
+
+    Turn ``merge_small_partitions`` off where small rows stand for much work, or Spark would join the salts up again.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     n_salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_n_salts")
     hot_keys = facts.groupBy(key_hash).agg(n_salts).where("_n_salts > 1")
     hottest_keys = materialize(hot_keys.orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS))
+    # The hash leads because it sorts fast. The keys go in a struct, in which null equals null.
+    salted_key = ["_key_hash", "_salt", "_key"]
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        counted = rows.select("*", key_hash).join(F.broadcast(hottest_keys), "_key_hash", "left")
-        return counted.fillna(1, "_n_salts").select(*rows.columns, salt.alias("_salt"))
+        counted = rows.select("*", key_hash).join(F.broadcast(hottest_keys), "_key_hash", "left").fillna(1, "_n_salts")
+        salted = counted.select(*rows.columns, "_key_hash", salt.alias("_salt"), F.struct(*keys).alias("_key"))
+        if merge_small_partitions:
+            return salted
+        return salted.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *salted_key)
 
-    # The partition number parts identical rows, and unlike a random salt it is the same when a task is retried.
     spread = with_salt(facts, F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), "_n_salts"))
     repeated = with_salt(lookup, F.explode(F.expr("sequence(0L, _n_salts - 1)")))
-    return join_on(spread, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return spread.join(repeated.drop(*keys).hint("merge"), salted_key, how).drop(*salted_key)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

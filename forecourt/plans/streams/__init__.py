@@ -52,10 +52,17 @@ def stream_unpack_downloads(spark: SparkSession, data_dir: str, output: str | No
     return downloads.unpack_downloads(stream_table(spark, data_dir, "downloads"), *_target(spark, output))
 
 
+def stream_load_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Unpack each new download into a folder, and ingest that folder into a price table."""
+    new_downloads = stream_table(spark, data_dir, "downloads")
+    return downloads.unpack_and_ingest(new_downloads, output or new_folder(spark, "stream"))
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the first upload of each CSV file name to a price table, exactly once."""
-    uploads, lines_table = stream_table(spark, data_dir, "uploads"), table_path(data_dir, "upload_lines")
-    return ingest.ingest_uploads(uploads, lines_table, *_target(spark, output))
+    # Part files need not be in upload order, so a backlog is taken in one batch.
+    uploads = stream_table(spark, data_dir, "uploads", parts_per_batch=None)
+    return ingest.ingest_uploads(uploads, table_path(data_dir, "upload_lines"), *_target(spark, output))
 
 
 def stream_means_with_replacement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -38,9 +38,9 @@ class Partitions:
         self._finish_swap()
         return self._listed_in(self._root)
 
-    def touched_by(self, rows: DataFrame) -> list[int]:
+    def touched_by(self, rows: DataFrame) -> set[int]:
         """The partitions into which ``rows`` fall."""
-        return [number for (number,) in rows.select(self._column).distinct().collect()]
+        return {number for (number,) in rows.select(self._column).distinct().collect()}
 
     def read(self, numbers: Collection[int] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions."""

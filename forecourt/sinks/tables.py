@@ -71,13 +71,20 @@ class KeyedTable:
         a tie, so without an order it simply replaces the stored one.
         """
         delivered = self._placed(first_rows(rows, self._keys, precedence) if precedence else rows)
-        if not self._partitions.stored():
+        stored = self._partitions.stored()
+        if not stored:
             self._partitions.append(delivered)
             return
+
         delivered = materialize(delivered.withColumn("_is_stored", F.lit(False)))
-        if touched := self._partitions.touched_by(delivered):
-            candidates = self._partitions.read(touched).withColumn("_is_stored", F.lit(True)).unionByName(delivered)
-            self._partitions.rewrite(touched, first_rows(candidates, self._keys, [*precedence, F.col("_is_stored")]))
+        touched = self._partitions.touched_by(delivered)
+        partition = F.col(self._partitioning.column)
+        if known := touched & stored:
+            earlier = self._partitions.read(known).withColumn("_is_stored", F.lit(True))
+            candidates = earlier.unionByName(delivered.where(partition.isin(*known)))
+            self._partitions.rewrite(known, first_rows(candidates, self._keys, [*precedence, F.col("_is_stored")]))
+        if new := touched - stored:
+            self._partitions.append(delivered.where(partition.isin(*new)))
 
     def insert_unseen(self, rows: DataFrame) -> None:
         """Add one row for each key that the table does not have yet. No stored file is rewritten."""

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from forecourt.layout import FIELDS
 from forecourt.locations import Location
 
+# A stream works through a backlog in batches of this many part files, so that a stop loses only one batch's work.
+PARTS_PER_BATCH = 10_000
+
 _RECORD_FIELDS = ", ".join(f"{name} string" for name in FIELDS)
 
 # The input tables. Their times are in UTC, and are read without a zone so that the session's zone changes nothing.
@@ -37,13 +40,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream that picks up new part files. By default a batch takes all that have arrived."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, parts_per_batch: int | None = PARTS_PER_BATCH
+) -> DataFrame:
+    """Read an input table as a stream that picks up new part files. With None, a batch takes all that have arrived."""
     if not Location.of(spark, table_path(data_dir, name)).exists():
         raise FileNotFoundError(f"{data_dir} has no table {name}.")
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if parts_per_batch:
+        reader = reader.option("maxFilesPerTrigger", parts_per_batch)
     # A file stream accepts a single file only if its path is a glob.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

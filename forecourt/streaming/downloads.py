@@ -13,11 +13,13 @@ from forecourt.sinks.files import safe_name, save_new_file
 from forecourt.sinks.tables import DEFAULT_BUCKETS, by_hash
 from forecourt.sources.archives import csv_members
 from forecourt.sources.tables import read_stored
+from forecourt.streaming.ingest import ingest_folder
 from forecourt.streaming.runner import Run
 from forecourt.streaming.tables import keep_updated
 
 FILES_FOLDER = "files"
 LOG_TABLE = "log"
+PRICE_TABLE = "prices"
 
 _LOG_SCHEMA = "download_id bigint, status string, n_files int, total_bytes bigint"
 
@@ -37,6 +39,7 @@ def unpack_downloads(downloads: DataFrame, output: str, run: Run) -> DataFrame:
     """
     spark = downloads.sparkSession
     folder, log = Location.of(spark, output) / FILES_FOLDER, f"{output}/{LOG_TABLE}"
+    folder.make_folder()
 
     def unpack(download_id: int, file_name: str, payload: bytes | None) -> Iterator[dict]:
         saved = []
@@ -57,3 +60,13 @@ def unpack_downloads(downloads: DataFrame, output: str, run: Run) -> DataFrame:
     outcomes = map_files(downloads.select("download_id", "file_name", "payload"), unpack, _LOG_SCHEMA)
     run.write(spark, outcomes.writeStream.format("parquet").option("path", log))
     return read_stored(spark, log, _LOG_SCHEMA)
+
+
+def unpack_and_ingest(downloads: DataFrame, output: str) -> DataFrame:
+    """Bring the prices of the downloads that are new since the last run into ``<output>/prices``, and return it.
+
+    Two streams run in turn, linked only by the folder of saved files. Files that others put there are loaded too.
+    """
+    unpack_downloads(downloads, output, Run(f"{output}/checkpoint/unpack"))
+    folder, table = f"{output}/{FILES_FOLDER}", f"{output}/{PRICE_TABLE}"
+    return ingest_folder(downloads.sparkSession, folder, table, Run(f"{output}/checkpoint/ingest"))

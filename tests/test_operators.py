@@ -41,6 +41,15 @@ def test_salted_join_spreads_identical_rows(spark):
     assert sum(sizes) == 32_000 and max(sizes) <= 10_000
 
 
+def test_salted_join_can_keep_all_partitions_however_small_the_rows(spark):
+    facts = spark.range(3000).selectExpr("id", "id DIV 1000000 AS key")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        joined = join_salted(facts, spark.range(3).toDF("key"), ["key"], rows_per_salt=10, merge_small_partitions=False)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(sizes) == 3000 and max(sizes) <= 750
+
+
 @pytest.mark.parametrize("limit", ["autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold"])
 @pytest.mark.parametrize(("width", "is_salted"), [(1, False), (2_000, True)])
 def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, limit, width, is_salted):
