@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
     # Many price files are small. At Spark's 4 MB, a task would read at most 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # A file stream looks up every file of a batch, by default with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
 

@@ -99,18 +99,20 @@ class CsvFolder(CsvFiles):
         return self._scan_natively().unionByName(self._scan_in_tasks(hidden)) if hidden else self._scan_natively()
 
     def _scan_natively(self) -> DataFrame:
-        name = decode_uri(F.col("_metadata.file_name"))
         # Without the recursive lookup, a subfolder called "a=b" would turn the folder into a partitioned table.
         text = self._spark.read.text(self._folder.literal_glob, pathGlobFilter=f"*{CSV}", recursiveFileLookup=True)
         if not all(entry.is_file for entry in self._folder.entries()):
             text = text.where(lies_directly_in(self._folder))
-        if not self._is_whole_folder:
-            text = text.where(name.isin(self._names))
-        return text.select(
-            name.alias("file_name"),
+        lines = text.select(
+            decode_uri(F.col("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.make_valid_utf8("value").alias("line_text"),
         )
+        if self._is_whole_folder:
+            return lines
+        # Spark skips the other files unread. One SQL text spares a call to the JVM per name, and hex needs no escaping.
+        wanted = ", ".join(f"'{name.encode().hex().upper()}'" for name in self._names)
+        return lines.where(f"hex(file_name) IN ({wanted})")
 
     def _scan_in_tasks(self, names: list[str]) -> DataFrame:
         folder = self._folder

@@ -37,6 +37,14 @@ def test_lines_of_a_split_file_are_numbered_through(spark, tmp_path, end):
     assert_same_rows(rows.select("line_no", "price"), [(no, no) for no in range(2, 3000)])
 
 
+def test_files_that_are_not_named_stay_unread(spark, tmp_path):
+    folder = write_files(tmp_path, {"d'água.csv": csv_bytes(line("1")), "other.csv": csv_bytes(line("2"))})
+    prices = prices_by_header(CsvFolder(spark, folder, ["d'água.csv"]))
+    # Spark has listed the other file by now, so an attempt to read it would fail.
+    (tmp_path / "other.csv").unlink()
+    assert_same_rows(prices.select("price"), [(1,)])
+
+
 def test_reading_by_position_ignores_headers_and_quotes(spark, tmp_path):
     files = {
         "0.csv": b"",
