@@ -5,9 +5,11 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -81,16 +83,28 @@ class Location:
         """Open this file for reading its bytes as they are stored."""
         return self.storage.open_input_stream(self.path, compression=None)
 
+    def open_seekable(self) -> pa.NativeFile:
+        """Open this file for reading at any position. A local file is mapped into memory, so reads copy nothing."""
+        if isinstance(self.storage, fs.LocalFileSystem):
+            return pa.memory_map(self.path)
+        return self.storage.open_input_file(self.path)
+
     def read(self) -> bytes:
         """The bytes of a small file."""
         return b"".join(read_chunks(self.open()))
 
-    def write(self, chunks: Iterable[bytes]) -> None:
-        """Create or replace this file. It appears under its name only once it is complete."""
+    @contextmanager
+    def writing(self) -> Iterator[BinaryIO]:
+        """A stream that creates or replaces this file. The file appears under its name only once it is complete."""
         folder = self.path.rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         self.storage.create_dir(folder)
         with self.storage.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        self.storage.move(draft, self.path)
+
+    def write(self, chunks: Iterable[bytes]) -> None:
+        """Create or replace this file with the given bytes."""
+        with self.writing() as stream:
             for chunk in chunks:
                 stream.write(chunk)
-        self.storage.move(draft, self.path)

@@ -33,12 +33,21 @@ class Lookup:
     def __init__(self, rows: DataFrame):
         self.rows, self._size_bytes = materialize_measuring(rows, F.sum(_row_bytes(rows)))
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the measured size is within the session's threshold."""
+        return self._size_bytes <= _broadcast_threshold(self.rows.sparkSession)
+
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``facts`` to this table: by broadcast if it fits the session's threshold, otherwise salted."""
-        if self._size_bytes <= _broadcast_threshold(facts.sparkSession):
-            return join_on(facts, F.broadcast(self.rows), keys, how)
+        """Join ``facts`` to this table: by broadcast if it fits, otherwise salted."""
+        if self.fits_broadcast:
+            return self.join_unsalted(facts, keys, how)
         return join_salted(facts, self.rows, keys, how)
 
+    def join_unsalted(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``facts`` whose keys hardly repeat, which spares the pass that looks for hot ones."""
+        return join_on(facts, F.broadcast(self.rows) if self.fits_broadcast else self.rows, keys, how)
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``Lookup`` that is needed only once."""
