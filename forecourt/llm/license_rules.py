@@ -27,7 +27,9 @@ CUES = (
 
 # The words that put a work under a licence. Without them, a licence's name is only a mention.
 GRANT = "(?:under|(?:governed|covered) by|subject to|^license|license identifier)(?: the terms of)?(?: the| an?)?"
-DENIAL = r"\b(?:not|never|no longer|n t) (?:\w+ ){1,2}(?:under|by)\b"
+# The words that lead from one granted licence to the next, and those that turn a grant into its opposite.
+ALSO = "(?: license| only)? (?:or|and)(?: the)?"
+DENIAL = r"(?:not|never|no longer|(?:is|are|was)n t)(?: \w+){0,2}"
 
 # Sentences from the texts of licences, by identifier.
 CLAUSES = {

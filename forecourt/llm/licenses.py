@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.documents import ids_and_texts
-from forecourt.llm.license_rules import CATEGORIES, CLAUSES, CUES, DENIAL, GRANT, names, rules
+from forecourt.llm.license_rules import ALSO, CATEGORIES, CLAUSES, CUES, DENIAL, GRANT, names, rules
 
-# A sentence ends at a stop, though not that of "v. 2", at a line without words, or with the line of a licence tag.
+# A sentence ends at a stop that marks no abbreviation, at a line without words, or with the line of a licence tag.
 # Other line ends count as spaces, because notices are wrapped and set in comments.
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"[.!?](?<!\s(?:[a-z]|co|corp|inc|ltd)\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 _TAG_LINE = r"(?m)(licen[sc]e(?:-identifier)?:.*+)$"
 # Stands for any run of sentences that are not known, so that no rule matches across it.
 _GAP = "-"
@@ -72,15 +72,16 @@ def _normalized(sentence: Column) -> Column:
 def _identify(sentence: Column) -> Column:
     """The identifiers of the known phrases in one normalised sentence. A long sentence may hold several."""
     named = names()
-    any_phrase = rf"\b(?:{'|'.join(CLAUSES.values())}|{GRANT} (?:{'|'.join(named.values())}))\b"
-    patterns = CLAUSES | {identifier: f"{GRANT} {pattern}" for identifier, pattern in named.items()}
+    opening = rf"(?:(?:{DENIAL} )?{GRANT}|\G{ALSO})"
+    any_phrase = rf"\b(?:{'|'.join(CLAUSES.values())}|{opening} (?:{'|'.join(named.values())}))\b"
+    patterns = {"denial": DENIAL} | CLAUSES | {name: f"{opening} {pattern}" for name, pattern in named.items()}
 
     def identifier_of(phrase: Column) -> Column:
         return F.coalesce(*[F.when(phrase.rlike(rf"^(?:{pattern})\b"), name) for name, pattern in patterns.items()])
 
     # A phrase is taken with the words after it, which some patterns look ahead to.
     phrases = F.regexp_extract_all(sentence, F.lit(f"(?=({any_phrase}.{{0,20}})){any_phrase}"), 1)
-    known = F.when(~sentence.rlike(DENIAL), F.array_join(F.transform(phrases, identifier_of), " "))
+    known = F.array_join(F.transform(phrases, identifier_of), " ")
     return _with(known, lambda identifiers: F.when(identifiers != "", identifiers).otherwise(_GAP))
 
 
