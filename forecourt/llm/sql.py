@@ -57,7 +57,9 @@ passages AS (
     FROM split JOIN (SELECT DISTINCT width FROM items) ON width <= len(words)
     WHERE doc_id IS NOT NULL
 ),
-hits AS (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN sought USING (passage)),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN sought USING (passage)
+),
 found AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS ids FROM hits GROUP BY doc_id
 )

@@ -20,12 +20,14 @@ MEMO_BYTES = 64 << 20
 
 _FRAGMENTS_PER_CALL = 500
 _PUNCTUATION = b",.:;!?"
-# The white space beyond ``WHITE_SPACE`` in any version of Unicode.
-_RARE_SPACES = "\x1c\x1d\x1e\x1f\x85\xa0 ᠎    　" + "".join(
-    map(chr, range(0x2000, 0x200B))
+# The code points beyond ``WHITE_SPACE`` that are white space in some version of Unicode.
+_RARE_SPACES = (
+    *(0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, 0x1680, 0x180E),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 # Has every kind of cut. A tokenizer that encodes it differently in fragments is given whole texts.
-_PROBE = " It's 12.5, of the:  é;\xa0 b!?\n\nNew line.\r\n\tx.y.com, a... (z) 中 ́e \n"
+_PROBE = " It's 12.5, of the:  é;\xa0 b!?\n\nNew line.\r\n\tx.y.com, a... (z) 中 \N{COMBINING ACUTE ACCENT}e \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -96,7 +98,7 @@ def _word_ends(data: bytes) -> np.ndarray:
     is_space = np.array([code in WHITE_SPACE for code in range(256)])
     is_letter = np.array([bytes([code]).isalpha() for code in range(256)])
     ends_in_space = np.tile(is_space, (256, 1))
-    for space in map(str.encode, _RARE_SPACES):
+    for space in (chr(code).encode() for code in _RARE_SPACES):
         ends_in_space[space[-2] if len(space) > 1 else slice(None), space[-1]] = True
 
     may_cut = bytes(code in WHITE_SPACE + _PUNCTUATION for code in range(256))
