@@ -11,9 +11,6 @@ from forecourt.operators.quantiles import describe, price_histogram
 from forecourt.operators.ranking import price_totals
 from forecourt.workspace import materialize
 
-# An outlet's price that more than doubles or halves from one month to the next is taken for mistyped.
-MAX_MONTHLY_RATIO = 2
-
 
 def retail_margins(dated_prices: DataFrame) -> DataFrame:
     """What outlets add to the price they paid, by state, product and year, over the rows that state both prices."""
@@ -35,11 +32,14 @@ def retail_margins(dated_prices: DataFrame) -> DataFrame:
     )
 
 
-def matched_price_index(dated_prices: DataFrame) -> DataFrame:
+def matched_price_index(dated_prices: DataFrame, max_ratio: float | None = None) -> DataFrame:
     """A monthly price index of every state and product, 100 in its first month, that compares outlets with themselves.
 
     Monthly means also move because other outlets are visited. Here ``monthly_change`` is the geometric mean change at
     the ``n_matched`` outlets seen in both this month and the last. It is null without any, and the index then holds.
+
+    To guard against mistyped prices, ``max_ratio`` leaves out an outlet whose price rose or fell by more than that
+    factor. Such outlets are then counted in the further column ``n_excluded``, and not in ``n_matched``.
     """
     series = ["state", "product"]
     outlet = Window.partitionBy(*series, "tax_id").orderBy("month_start")
@@ -49,9 +49,13 @@ def matched_price_index(dated_prices: DataFrame) -> DataFrame:
         "ratio", F.when(follows_last_month, F.col("mean_price") / F.lag("mean_price").over(outlet))
     )
 
-    log_ratio = F.when(F.col("ratio").between(1 / MAX_MONTHLY_RATIO, MAX_MONTHLY_RATIO), F.ln("ratio"))
+    is_plausible = F.lit(True) if max_ratio is None else F.col("ratio").between(1 / max_ratio, max_ratio)
+    log_ratio = F.when(is_plausible, F.ln("ratio"))
     links = ratios.groupBy(*series, "month_start").agg(
-        F.count("*").alias("n_outlets"), F.count(log_ratio).alias("n_matched"), F.avg(log_ratio).alias("log_change")
+        F.count("*").alias("n_outlets"),
+        F.count(log_ratio).alias("n_matched"),
+        *([] if max_ratio is None else [F.count_if(~is_plausible).alias("n_excluded")]),
+        F.avg(log_ratio).alias("log_change"),
     )
     chained = F.sum(F.zeroifnull("log_change")).over(Window.partitionBy(*series).orderBy("month_start"))
     index = {"monthly_change": F.expm1("log_change"), "price_index": 100 * F.exp(chained)}

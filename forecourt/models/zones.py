@@ -1,5 +1,6 @@
 """Price zones: cities grouped by k-means on what three fuels cost there."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -19,11 +20,12 @@ MAX_ITERATIONS = 1000
 
 Point = tuple[float, ...]
 
+log = logging.getLogger(__name__)
+
 
 class _Fit(NamedTuple):
-    """The outcome of one run of k-means. Better ones sort first."""
+    """A fixed point of k-means in which no zone is empty. Better ones sort first."""
 
-    n_empty_zones: int
     scatter: float
     centers: list[Point]
 
@@ -31,7 +33,8 @@ class _Fit(NamedTuple):
 def cluster_cities(prices: DataFrame, n_zones: int = 4) -> DataFrame:
     """Each city that sells all three fuels, with their median prices and its ``zone_no``, 1 for the cheapest gasoline.
 
-    If there are no more distinct points than zones, each point is a zone.
+    If there are no more distinct points than zones, each point is a zone. A split that has not settled, or that has an
+    empty zone, is never returned: if no start gives a finished one, the job fails.
     """
     cities = materialize(_city_medians(prices))
     return cities.withColumn("zone_no", _nearest(sorted(_centers(cities, n_zones))))
@@ -46,7 +49,7 @@ def _city_medians(prices: DataFrame) -> DataFrame:
 
 
 def _centers(cities: DataFrame, n_zones: int) -> list[Point]:
-    """Run k-means to a fixed point. Start anew while a zone is empty or the zones explain under half the scatter."""
+    """Run k-means to a fixed point. Start anew until a finished fit explains at least half of the scatter."""
     distinct = cities.groupBy(*AXES).agg(F.count("*").alias("weight"))
     points, n_points = materialize_counting(distinct.withColumn("features", array_to_vector(F.array(*AXES))))
     if n_points <= n_zones:
@@ -55,19 +58,23 @@ def _centers(cities: DataFrame, n_zones: int) -> list[Point]:
     (total_scatter,) = cities.select(F.count("*") * sum(F.var_pop(axis) for axis in AXES)).first()
     fits = []
     for seed in range(MAX_STARTS):
-        fit = _fit(points, n_zones, seed)
-        fits.append(fit)
-        if fit.n_empty_zones == 0 and fit.scatter <= total_scatter / 2:
-            break
+        if fit := _fit(points, n_zones, seed):
+            if fit.scatter <= total_scatter / 2:
+                return fit.centers
+            fits.append(fit)
+    if not fits:
+        raise ValueError(f"None of {MAX_STARTS} runs of k-means settled on {n_zones} zones in {MAX_ITERATIONS} steps.")
+    log.warning("The best of %d splits into %d zones explains under half of the scatter", len(fits), n_zones)
     return min(fits).centers
 
 
-def _fit(points: DataFrame, n_zones: int, seed: int) -> _Fit:
+def _fit(points: DataFrame, n_zones: int, seed: int) -> _Fit | None:
     k_means = KMeans(k=n_zones, seed=seed, initSteps=n_zones, tol=1e-9, maxIter=MAX_ITERATIONS, weightCol="weight")
     model = k_means.fit(points)
     sizes = model.summary.clusterSizes
     centers = [tuple(center.tolist()) for center, size in zip(model.clusterCenters(), sizes) if size]
-    return _Fit(n_zones - len(centers), model.summary.trainingCost, centers)
+    is_finished = len(centers) == n_zones and model.summary.numIter < MAX_ITERATIONS
+    return _Fit(model.summary.trainingCost, centers) if is_finished else None
 
 
 def _nearest(centers: list[Point]) -> Column:

@@ -18,7 +18,6 @@ links AS (
         AND month_ago.product IS NOT DISTINCT FROM this.product
         AND month_ago.tax_id = this.tax_id
         AND month_ago.month_start = this.month_start - INTERVAL 1 MONTH
-        AND this.mean_price / month_ago.mean_price BETWEEN 0.5 AND 2
     GROUP BY ALL
 )
 SELECT

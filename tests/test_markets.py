@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from forecourt.analytics.markets import matched_price_index, retail_margins, uniform_pricing_spells
 from forecourt.analytics.outlets import outlet_turnover
 from forecourt.plans import markets, sql
@@ -23,18 +25,20 @@ def test_margins_cover_only_rows_with_both_prices(spark):
     assert_same_rows(margins, [("SP", "DIESEL", 2024, 3, 1, 5.0, 1.25 / 3, 0.5)])
 
 
-def test_the_index_ignores_newcomers_gaps_and_mistyped_prices(spark):
+def test_the_index_ignores_newcomers_gaps_and_on_request_mistyped_prices(spark):
     records = [
         *monthly("steady", {1: "5.00", 2: "5.50", 3: "6.60", 5: "1.00"}),
         *monthly("newcomer", {2: "9.00", 3: "10.80"}),
         *monthly("mistyped", {1: "5.00", 2: "55.0", 3: "0"}),
         *monthly(None, {1: "1", 2: "2"}),
     ]
-    index = matched_price_index(dated_prices(spark, records))
+    trimmed = matched_price_index(dated_prices(spark, records), max_ratio=2).withColumn("month", F.month("month_start"))
     assert_same_rows(
-        index.selectExpr("month(month_start)", "n_outlets", "n_matched", "monthly_change", "price_index"),
-        [(1, 2, 0, None, 100.0), (2, 3, 1, 0.1, 110.0), (3, 2, 2, 0.2, 132.0), (5, 1, 0, None, 132.0)],
+        trimmed.select("month", "n_outlets", "n_matched", "n_excluded", "monthly_change", "price_index"),
+        [(1, 2, 0, 0, None, 100.0), (2, 3, 1, 1, 0.1, 110.0), (3, 2, 2, 0, 0.2, 132.0), (5, 1, 0, 0, None, 132.0)],
     )
+    whole = matched_price_index(dated_prices(spark, records)).where("month(month_start) = 2")
+    assert_same_rows(whole.select("n_matched", "price_index"), [(2, 100 * (1.1 * 11) ** 0.5)])
 
 
 def test_a_spell_ends_with_a_varied_or_thin_week(spark):

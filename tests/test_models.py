@@ -154,6 +154,13 @@ def test_few_distinct_points_each_make_a_zone(spark):
     assert_same_rows(zones.select("city", "zone_no"), [("A", 2), ("B", 1), ("C", 2)])
 
 
+def test_zones_that_have_not_settled_are_not_returned(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("forecourt.models.zones.MAX_STARTS", 2)
+    monkeypatch.setattr("forecourt.models.zones.MAX_ITERATIONS", 1)
+    with pytest.raises(ValueError, match="settled"):
+        models.cluster_cities(spark, sample_dir)
+
+
 def test_confidence_covers_every_state_with_its_observed_mean(spark, data_dir):
     diesel = [row for row in brute_force.prices(data_dir) if row["product"] in ("DIESEL", "DIESEL S10")]
     expected = [
