@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.collection.catalog import MOTOR_FUELS, Selection
 from forecourt.collection.landing import latest_ready_file
 from forecourt.collection.recovery import recovered_prices
-from forecourt.jobs import acquisition, corrections, loading, publishing, refresh
+from forecourt.jobs import acquisition, corrections, loading, publishing, refresh, sync
 from forecourt.plans.registry import QUERIES
 from forecourt.session import build_session
 from forecourt.sinks.tables import overwrite_table
@@ -68,6 +68,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh.refresh(pages, downloads, args.output, Selection(args.keywords, args.years))
 
 
+def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the new downloads of the wanted resources, and keep only each one's newest files in the price table."""
+    pages, downloads = read_tables(spark, args.data, "catalog_pages", "downloads")
+    return sync.sync_prices(pages, downloads, args.folder, args.table, Selection(args.keywords, args.years))
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of CSV files into the price table, replacing files of the same name."""
     files = CsvFolder(spark, args.input)
@@ -143,6 +149,7 @@ def _parser() -> ArgumentParser:
 
     _add_selection(command("acquire", _acquire, data=_DATA_HELP, output="root below which the files are saved"))
     _add_selection(command("refresh", _refresh, data=_DATA_HELP, output="root for files, table and reports"))
+    _add_selection(command("sync", _sync, data=_DATA_HELP, folder="folder for the saved files", table=_TABLE_HELP))
 
     load = command("load", _load, input=_INPUT_HELP, table=_TABLE_HELP)
     load.add_argument("--quarantine", metavar="PATH", help="table for the lines that are dropped")

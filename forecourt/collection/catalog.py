@@ -15,7 +15,7 @@ from forecourt.operators.joins import join_lookup
 from forecourt.operators.naming import assign_free_names
 from forecourt.operators.per_file import spread
 from forecourt.operators.sequences import successive_versions
-from forecourt.sources.archives import list_csv_members, newest_downloads
+from forecourt.sources.archives import list_csv_members, newest_downloads, pick_downloads
 from forecourt.sources.tables import literal_table
 from forecourt.workspace import materialize
 
@@ -143,7 +143,7 @@ def pending_downloads(pages: DataFrame, downloads: DataFrame, selection: Selecti
     attempts = materialize(resources.join(newest, "download_url", "left"))
 
     fetched = attempts.where("download_id IS NOT NULL")
-    members = list_csv_members(join_lookup(downloads, fetched.select("download_id"), ["download_id"], "left_semi"))
+    members = list_csv_members(pick_downloads(downloads, fetched))
     problems = members.where("problem IS NOT NULL").selectExpr("download_id", "problem AS reason")
     never_fetched = attempts.where("download_id IS NULL").withColumn("reason", F.lit("never_fetched"))
     return never_fetched.unionByName(fetched.join(problems, "download_id")).drop("download_id")

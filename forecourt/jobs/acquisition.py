@@ -1,11 +1,6 @@
-"""Collecting the price files that the catalog lists, each under a free name made from its title.
-
-Names are stored before any file is written. A restart therefore finds the same names again, whatever the folders hold
-by then, and saves only the files that are still missing.
-"""
+"""Collecting the price files that the catalog lists, each under a free name made from its title."""
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,29 +8,17 @@ from pyspark.sql import functions as F
 from forecourt.collection.catalog import MOTOR_FUELS, Selection, headings
 from forecourt.collection.landing import taken_names
 from forecourt.functions.text import slug
+from forecourt.jobs.saving import save_under_free_names
 from forecourt.locations import Location
-from forecourt.operators.joins import join_lookup, join_salted
-from forecourt.operators.naming import assign_free_names
-from forecourt.operators.per_file import map_files
-from forecourt.sinks.files import folder_below, safe_name, save_new_file
+from forecourt.operators.joins import join_lookup
 from forecourt.sinks.tables import overwrite_table
-from forecourt.sinks.writers import appending
-from forecourt.sources.archives import csv_members, list_csv_members, newest_downloads
-from forecourt.sources.tables import read_stored
-from forecourt.workspace import materialize
+from forecourt.sources.archives import list_csv_members, newest_downloads, pick_downloads
+from forecourt.workspace import materialize, materialize_measuring
 
 NAMES_TABLE = "_collection/names"
 REPORT_TABLE = "_collection/report"
-# A download that is listed under more titles than this is saved by several tasks.
-TITLES_PER_SALT = 64
 
-_HEADING = ["page_id", "heading_no"]
-_FILE = [*_HEADING, "download_id", "file_no"]
-_NAMES_SCHEMA = "page_id bigint, heading_no int, download_id bigint, file_no int, folder string, file_name string"
-_REPORT_SCHEMA = (
-    "page_id bigint, heading_no int, file_no int, title string, status string, folder string, saved_name string,"
-    " size_bytes bigint"
-)
+_FILE = ["page_id", "heading_no", "download_id", "file_no"]
 
 log = logging.getLogger(__name__)
 
@@ -49,63 +32,36 @@ def acquire(
 ) -> DataFrame:
     """Save the CSV files of every selected title below ``output_root``, in the folder of the title's page.
 
-    Returns one row per file, with ``status`` ``saved``. A title that gives none has one row with ``file_no`` 0 and the
-    status ``no_button``, ``no_download``, ``bad_archive`` or ``no_csv``. Names in ``landing_files`` are avoided; if an
-    unlisted file is in the way, it stays, and the status is ``name_taken``. The rows are also stored below the root.
+    Returns one row per file, with the ``status`` ``saved``, its ``saved_name`` and its real ``path`` below the root. A
+    title that gives none has one row with ``file_no`` 0 and the status ``no_button``, ``no_download``, ``bad_archive``
+    or ``no_csv``. Names in the real folder and in ``landing_files`` are avoided, and a restart saves no file twice. The
+    rows are also stored below the root.
     """
     root = Location.of(pages.sparkSession, output_root)
     wanted = headings(pages, "folder").where(selection.matches(F.col("title")))
     newest = newest_downloads(downloads).withColumnRenamed("url", "download_url")
-    titles = materialize(join_lookup(wanted, newest, ["download_url"], "left"))
-
-    needed = join_lookup(downloads, titles.select("download_id").distinct(), ["download_id"], "left_semi")
-    members = list_csv_members(needed).drop("member_no", "header")
-    planned = materialize(join_lookup(titles, members, ["download_id"], "left").fillna(0, "file_no"))
-    named = _with_reserved_names(planned.where("file_no > 0"), landing_files, (root / NAMES_TABLE).uri)
-
-    outcomes = _save(named, needed, root).unionByName(_failures(planned), allowMissingColumns=True)
-    report = overwrite_table(outcomes, (root / REPORT_TABLE).uri)
-    if n_failed := report.where("status <> 'saved'").count():
-        log.warning("%d titles or files were not saved; see %s", n_failed, (root / REPORT_TABLE).uri)
-    return report
-
-
-def _failures(planned: DataFrame) -> DataFrame:
-    """The titles that give no file, each with the first ``status`` that applies."""
-    status = F.when(~F.col("has_download"), "no_button").otherwise(F.coalesce("problem", F.lit("no_download")))
-    return planned.where("file_no = 0").select(*_HEADING, "file_no", "title", status.alias("status"), "folder")
-
+    titles = materialize(join_lookup(wanted, newest, ["download_url"], "left").withColumn("slug", slug(F.col("title"))))
 
-def _with_reserved_names(files: DataFrame, landing_files: DataFrame | None, table: str) -> DataFrame:
-    """Add each file's ``file_name`` from ``table``, after storing one there for each file that has none yet."""
-    spark = files.sparkSession
-    reserved = read_stored(spark, table, _NAMES_SCHEMA)
-    taken = reserved.select("folder", "file_name")
-    if landing_files is not None:
-        taken = taken.unionByName(taken_names(landing_files))
-    requests = files.join(reserved, _FILE, "left_anti").select(*_FILE, "folder", slug(F.col("title")).alias("slug"))
-    appending(assign_free_names(requests, taken, [*_HEADING, "file_no"]).drop("slug")).parquet(table)
-    return files.join(read_stored(spark, table, _NAMES_SCHEMA).drop("folder"), _FILE)
-
-
-def _save(files: DataFrame, downloads: DataFrame, root: Location) -> DataFrame:
-    """The report rows of the named files. Tasks write each file as they compute its row."""
-
-    def save(names: list[dict], file_name: str, payload: bytes, **heading: object) -> Iterator[dict]:
-        members = csv_members(file_name, payload, verify=False)
-        folder = folder_below(root, heading["folder"])
-        for name in names:
-            member = members[name["file_no"] - 1]
-            row = {**heading, "file_no": name["file_no"], "size_bytes": member.size}
-            if save_new_file(folder / safe_name(name["file_name"]), member.open):
-                yield {**row, "status": "saved", "saved_name": name["file_name"]}
-            else:
-                yield {**row, "status": "name_taken"}
-
-    # A title's list of names is no longer than the directory of its one archive.
-    titles = files.groupBy(*_HEADING, "title", "folder", "download_id").agg(
-        F.collect_list(F.struct("file_no", "file_name")).alias("names")
+    members = list_csv_members(pick_downloads(downloads, titles)).drop("member_no", "header")
+    planned, n_failed = materialize_measuring(
+        join_lookup(titles, members, ["download_id"], "left").fillna(0, "file_no"), F.expr("count_if(file_no = 0)")
+    )
+    listed = None if landing_files is None else taken_names(landing_files)
+    files = planned.where("file_no > 0")
+    saved = save_under_free_names(files, _FILE, downloads, root, (root / NAMES_TABLE).uri, listed)
+
+    report = planned.join(saved, _FILE, "left").selectExpr(
+        "page_id",
+        "heading_no",
+        "file_no",
+        "title",
+        "CASE WHEN file_no > 0 THEN 'saved' WHEN NOT has_download THEN 'no_button'"
+        " ELSE coalesce(problem, 'no_download') END AS status",
+        "folder",
+        "file_name AS saved_name",
+        "size_bytes",
+        "path",
     )
-    payloads = downloads.select("download_id", "file_name", "payload")
-    work = join_salted(titles, payloads, ["download_id"], rows_per_salt=TITLES_PER_SALT, merge_small_partitions=False)
-    return map_files(work.drop("download_id"), save, _REPORT_SCHEMA)
+    if n_failed:
+        log.warning("%d titles gave no file; see %s", n_failed, (root / REPORT_TABLE).uri)
+    return overwrite_table(report, (root / REPORT_TABLE).uri)

@@ -1,13 +1,19 @@
 """A table with one price per outlet, product and day, kept right as new, late and corrected rows are delivered."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.sequences import number_rows
 from forecourt.sinks.tables import KeyedTable, by_month
 from forecourt.sources.prices import clean, dated
+from forecourt.workspace import materialize_counting
 
 KEY = ("tax_id", "product", "collected_date")
 
+_ARRIVAL = ("loaded_at", "source_file")
+
 
 def correction_order() -> list[Column]:
     """Which row of a key stands: the one loaded last, then that of the greatest file name, then the highest price."""
@@ -20,21 +26,39 @@ def merge_delivery(records: DataFrame, table: str) -> DataFrame:
     The table keeps each row's ``loaded_at``, so an older row never displaces a newer one. The result thus does not
     depend on how rows are split into deliveries, on their order, or on repeats.
     """
-    return _merge(records, table).read()
+    stored = _open(records, table)
+    stored.upsert(_daily_prices(records), correction_order())
+    return stored.read()
 
 
 def backfill(records: DataFrame, table: str, n_deliveries: int = 2) -> DataFrame:
-    """Merge a long history as ``n_deliveries`` equal spans of load time, so that no single merge carries it all."""
-    loaded_on = F.unix_date(F.to_date("loaded_at"))
-    first, last = records.select(F.min(loaded_on), F.max(loaded_on)).fillna(0).first()
-    days = (last - first) // n_deliveries + 1
-    for start in range(first, last + 1, days):
-        stored = _merge(records.where(loaded_on.between(start, start + days - 1)), table)
+    """Merge a long history in ``n_deliveries`` parts, so that no single merge carries it all."""
+    stored = _open(records, table)
+    for delivery in deliveries(records, n_deliveries):
+        stored.upsert(_daily_prices(delivery), correction_order())
     return stored.read()
 
 
-def _merge(records: DataFrame, table: str) -> KeyedTable:
-    rows = dated(clean(records)).dropna(subset=KEY).select(*KEY, "price", "source_file", "loaded_at")
-    stored = KeyedTable(records.sparkSession, table, rows.schema, KEY, by_month("collected_date"))
-    stored.upsert(rows, correction_order())
-    return stored
+def deliveries(records: DataFrame, n_deliveries: int) -> Iterator[DataFrame]:
+    """Split records into runs of equally many files, by load time and then by name. The times filter the scan."""
+    files, n_files = materialize_counting(number_rows(records.select(*_ARRIVAL).distinct(), [], _ARRIVAL, "place"))
+    arrival = F.struct(*_ARRIVAL)
+    runs = files.groupBy(F.expr(f"(place - 1) * {n_deliveries} DIV {n_files or 1} AS delivery_no")).agg(
+        F.min(arrival).alias("first"), F.max(arrival).alias("last")
+    )
+    bounds = runs.selectExpr(
+        "delivery_no", "string(first.loaded_at)", "first.source_file", "string(last.loaded_at)", "last.source_file"
+    )
+    time_type = records.schema["loaded_at"].dataType
+    for _, first_time, first_file, last_time, last_file in sorted(bounds.collect()):
+        since, until = F.lit(first_time).cast(time_type), F.lit(last_time).cast(time_type)
+        in_run = arrival.between(F.struct(since, F.lit(first_file)), F.struct(until, F.lit(last_file)))
+        yield records.where(F.col("loaded_at").between(since, until) & in_run)
+
+
+def _daily_prices(records: DataFrame) -> DataFrame:
+    return dated(clean(records)).dropna(subset=KEY).select(*KEY, "price", "source_file", "loaded_at")
+
+
+def _open(records: DataFrame, table: str) -> KeyedTable:
+    return KeyedTable(records.sparkSession, table, _daily_prices(records).schema, KEY, by_month("collected_date"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from forecourt.layout import FIELDS, HEADERS, PRICE_COLUMNS
-from forecourt.sinks.writers import replacing
+from forecourt.sinks.writers import replace_result
 from forecourt.sources.folders import read_uniform_csv
 from forecourt.sources.prices import clean
 
@@ -18,7 +18,6 @@ def export_price_files(records: DataFrame, folder: str) -> DataFrame:
     tidy = prices.withColumn("sale_price", prices["price"].cast("string")).selectExpr(
         *[rf"replace(replace({name}, '\r', ' '), '\n', ' ') AS `{HEADERS.get(name, name)}`" for name in FIELDS]
     )
-    replacing(tidy, folder).csv(
-        folder, sep=";", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    replace_result(tidy, folder, lambda writer, path: writer.csv(path, sep=";", header=True, escape='"', **untrimmed))
     return clean(read_uniform_csv(records.sparkSession, folder)).select(*PRICE_COLUMNS)

@@ -3,18 +3,18 @@
 import logging
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.collection.deliveries import rejected_lines
-from forecourt.functions.parsing import is_valid_header
 from forecourt.layout import PRICE_COLUMNS
-from forecourt.operators.joins import join_lookup
 from forecourt.sinks.tables import FileTable, overwrite_table
-from forecourt.sources.archives import csv_member_blocks, list_csv_members, newest_downloads
+from forecourt.sources.archives import csv_member_blocks, list_csv_members, newest_downloads, pick_downloads
 from forecourt.sources.csv_files import OK, CsvFiles, header_status, raw_records, traced_prices
 from forecourt.sources.prices import clean, parse_lines
+from forecourt.sources.tables import read_stored
 from forecourt.sources.text_blocks import explode_blocks
+from forecourt.workspace import materialize
 
 # About this much CSV text goes into one partition of a table, and is rewritten when one of its files is reloaded.
 PACK_BYTES = 4 << 30
@@ -33,20 +33,25 @@ def store_clean_prices(records: DataFrame, table: str) -> DataFrame:
     return overwrite_table(clean(records).select("source_file", *PRICE_COLUMNS), table)
 
 
-def load_files(source: CsvFiles, table: str, pack_bytes: int = PACK_BYTES) -> DataFrame:
+def load_files(source: CsvFiles, table: str, pack_bytes: int = PACK_BYTES, keep_others: bool = True) -> DataFrame:
     """Load files into the price table, and return the whole table.
 
-    Each file replaces all earlier rows of its name, even if it brings none; other files keep theirs. Files that are
-    empty or lack a valid header are listed in ``<table>/_refused/files``.
+    Each file replaces all earlier rows of its name, even if it brings none. Other files keep theirs, or lose them if
+    ``keep_others`` is off. Files that are empty or lack a valid header are listed in ``<table>/_refused/files``.
     """
     source.require_any()
-    return _replace_files(source.files(), traced_prices(source), "file_name", table, pack_bytes)
+    others = None if keep_others else read_stored(source.spark, table, "file_name string").distinct()
+    stored = replace_files(source, traced_prices(source), "file_name", table, pack_bytes, others)
+    report_refused_files(source, f"{table}/{REFUSED}")
+    return stored
 
 
 def import_records(source: CsvFiles, table: str, pack_bytes: int = PACK_BYTES) -> DataFrame:
     """Like ``load_files``, but keeps all fields as text. This builds the ``price_rows`` that the analyses read."""
     source.require_any()
-    return _replace_files(source.files(), raw_records(source), "source_file", table, pack_bytes)
+    stored = replace_files(source, raw_records(source), "source_file", table, pack_bytes)
+    report_refused_files(source, f"{table}/{REFUSED}")
+    return stored
 
 
 def quarantine_lines(source: CsvFiles, table: str) -> DataFrame:
@@ -59,28 +64,45 @@ def load_downloads(downloads: DataFrame, table: str) -> DataFrame:
 
     Failed downloads, unreadable archives and refused files are listed in ``<table>/_refused/files``.
     """
-    newest = join_lookup(downloads, newest_downloads(downloads).select("download_id"), ["download_id"], "left_semi")
-    blocks = csv_member_blocks(newest).where(is_valid_header(F.col("header"))).drop("header")
+    newest = materialize(newest_downloads(downloads))
+    status = F.coalesce("problem", header_status(F.col("header")))
+    members = materialize(list_csv_members(pick_downloads(downloads, newest)).withColumn("status", status))
+
+    blocks = csv_member_blocks(downloads, members.where(F.col("status") == OK))
     prices = parse_lines(explode_blocks(blocks)).where("price IS NOT NULL")
     stored = overwrite_table(prices.select("download_id", "member_no", "line_no", *PRICE_COLUMNS), table)
-
-    # Opening the archives again for the report costs less than keeping their unpacked text.
-    status = F.coalesce("problem", header_status(F.col("header"))).alias("status")
-    _report_refused(list_csv_members(newest).select("download_id", "member_no", status), table)
+    listed = members.join(newest, "download_id").select("download_id", "member_no", "status", "url")
+    report_refused(listed, f"{table}/{REFUSED}")
     return stored
 
 
-def _replace_files(files: DataFrame, rows: DataFrame, file_column: str, table: str, pack_bytes: int) -> DataFrame:
-    n_files, size_bytes = files.select(F.count("*"), F.sum("size_bytes")).first()
+def replace_files(
+    source: CsvFiles,
+    rows: DataFrame,
+    file_column: str,
+    table: str,
+    pack_bytes: int = PACK_BYTES,
+    also_withdrawn: DataFrame | None = None,
+) -> DataFrame:
+    """Put ``rows`` in place of those of the source's files and of each ``file_name`` in ``also_withdrawn``."""
+    n_files, size_bytes = source.files().select(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
     n_packs = ceil(size_bytes / pack_bytes) or 1
     shuffle = n_packs > 1 and size_bytes / n_files < SMALL_FILE_BYTES
-    stored = FileTable(rows.sparkSession, table, rows.schema, file_column, SORT_COLUMNS)
-    stored.replace(files.withColumnRenamed("file_name", file_column), rows, n_packs, shuffle)
-    _report_refused(files.select("file_name", "status"), table)
+    names = source.files().select("file_name")
+    names = names if also_withdrawn is None else names.union(also_withdrawn.select("file_name"))
+    stored = FileTable(source.spark, table, rows.schema, file_column, SORT_COLUMNS)
+    stored.replace(names.toDF(file_column), rows, n_packs, shuffle)
     return stored.read()
 
 
-def _report_refused(files: DataFrame, table: str) -> None:
-    path = f"{table}/{REFUSED}"
-    if n_refused := overwrite_table(files.where(F.col("status") != OK), path).count():
+def report_refused_files(source: CsvFiles, path: str) -> None:
+    """Store and announce the ``file_name`` and ``status`` of the files that are empty or lack a valid header."""
+    report_refused(source.files().select("file_name", "status"), path)
+
+
+def report_refused(files: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` with the rows whose ``status`` is not ``ok``, and warn if there are any."""
+    refused = Observation()
+    overwrite_table(files.where(F.col("status") != OK).observe(refused, F.count("*").alias("n")), path)
+    if n_refused := refused.get["n"]:
         log.warning("%d files brought no rows; they are listed in %s", n_refused, path)

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics.questions import SP_DIESEL, mean_price
 from forecourt.functions.parsing import parse_price_dot_only
+from forecourt.jobs.loading import REFUSED, report_refused_files
 from forecourt.locations import Location
 from forecourt.reports import layouts
 from forecourt.reports.figures import DETAILED_RULES, STATE_SECTIONS, figure_table, report_figures
 from forecourt.reports.layouts import LINE_ORDER
 from forecourt.sinks.files import put_csv_files
 from forecourt.sinks.text import join_part_files, write_text_by_key, write_text_file, write_text_folder
-from forecourt.sinks.writers import replacing
+from forecourt.sinks.writers import replace_result
 from forecourt.sources.csv_files import CsvFiles, prices_by_header, records_by_position
 from forecourt.sources.folders import CsvFolder
 
 RESULT_FOLDER = "diesel_mean"
 RESULT_FILE = "resultado.txt"
+REFUSED_ENDING = ".refused"
 
 
 def publish_diesel_mean(prices: DataFrame, output: str) -> DataFrame:
@@ -25,14 +27,18 @@ def publish_diesel_mean(prices: DataFrame, output: str) -> DataFrame:
     """
     spark, folder, file = prices.sparkSession, f"{output}/{RESULT_FOLDER}", f"{output}/{RESULT_FILE}"
     result = mean_price(prices)
-    replacing(result, folder).csv(folder, sep="\t")
+    replace_result(result, folder, lambda writer, path: writer.csv(path, sep="\t"))
     join_part_files(spark, folder, file)
     return spark.read.csv(Location.of(spark, file).literal_glob, schema=result.schema, sep="\t")
 
 
 def publish_diesel_mean_of_files(source: CsvFiles, output: str) -> DataFrame:
-    """``publish_diesel_mean`` straight from price files, of which there must be at least one."""
+    """``publish_diesel_mean`` straight from price files, of which there must be at least one.
+
+    Files that are empty or lack a valid header are listed in ``<output>/_refused/files``.
+    """
     source.require_any()
+    report_refused_files(source, f"{output}/{REFUSED}")
     return publish_diesel_mean(prices_by_header(source, mentioning=[*SP_DIESEL.products, SP_DIESEL.state]), output)
 
 
@@ -47,7 +53,7 @@ def publish_compact_report(source: CsvFiles, folder: str, replace: bool = False)
 
     Unless ``replace`` is set, an existing folder is an error and stays untouched.
     """
-    if not replace and Location.of(source.files().sparkSession, folder).exists():
+    if not replace and Location.of(source.spark, folder).exists():
         raise FileExistsError(f"{folder} exists already.")
     figures = report_figures(records_by_position(source).where("price IS NOT NULL"))
     write_text_folder(layouts.compact_document(layouts.compact_lines(figures)), LINE_ORDER, folder, replace)
@@ -57,8 +63,10 @@ def publish_compact_report(source: CsvFiles, folder: str, replace: bool = False)
 def publish_detailed_report(source: CsvFiles, path: str) -> DataFrame:
     """Write the detailed report of files read by header, replacing the file ``path``, and return its figures.
 
-    This report has rules of its own. Above all, it drops every price written with a decimal comma.
+    This report has rules of its own. Above all, it drops every price written with a decimal comma. Files that are
+    empty or lack a valid header are listed in the table ``<path>.refused``.
     """
+    report_refused_files(source, path + REFUSED_ENDING)
     figures = report_figures(prices_by_header(source, parse_price_dot_only), DETAILED_RULES)
     write_text_file(layouts.detailed_document(layouts.detailed_lines(figures)), LINE_ORDER, path)
     return figure_table(figures)

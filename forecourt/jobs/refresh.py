@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.collection.catalog import MOTOR_FUELS, Selection
 from forecourt.functions import exact
+from forecourt.functions.paths import name_of
 from forecourt.jobs.acquisition import acquire
 from forecourt.jobs.loading import load_files
 from forecourt.jobs.publishing import publish_compact_report, publish_detailed_report, publish_diesel_mean
@@ -20,12 +21,15 @@ DETAILED_REPORT = "detailed_report.txt"
 def refresh(pages: DataFrame, downloads: DataFrame, root: str, selection: Selection = MOTOR_FUELS) -> DataFrame:
     """Save the selected files into one folder, load them, and publish the diesel result and both reports.
 
-    All outputs lie below ``root``. Every stage gives the same result when repeated, so a stopped run is simply started
-    again. Returns the loaded table's ``n_files``, ``n`` and ``mean_price`` for each state and product.
+    All outputs lie below ``root``, and cover only this collection: files that an earlier one saved stay in the folder,
+    but count no more once they are superseded or unwanted. Every stage gives the same result when repeated, so a
+    stopped run is simply started again. Returns the loaded table's ``n_files``, ``n`` and ``mean_price`` for each state
+    and product.
     """
-    acquire(pages.withColumn("folder", F.lit(f"/{CSV_FOLDER}")), downloads, root, selection=selection)
-    saved = CsvFolder(pages.sparkSession, f"{root}/{CSV_FOLDER}")
-    prices = load_files(saved, f"{root}/{PRICE_TABLE}")
+    report = acquire(pages.withColumn("folder", F.lit(f"/{CSV_FOLDER}")), downloads, root, selection=selection)
+    names = report.where("path IS NOT NULL").select(name_of(F.col("path")).alias("file_name"))
+    saved = CsvFolder(pages.sparkSession, f"{root}/{CSV_FOLDER}", names)
+    prices = load_files(saved, f"{root}/{PRICE_TABLE}", keep_others=False)
     publish_diesel_mean(prices, root)
     publish_detailed_report(saved, f"{root}/{DETAILED_REPORT}")
     publish_compact_report(saved, f"{root}/{COMPACT_REPORT}", replace=True)

@@ -1,7 +1,6 @@
 """Access to single files on shared storage, for what Spark's readers and writers cannot name themselves."""
 
 import os
-import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -52,10 +51,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(f"{self.uri}/{name}", self.storage, f"{self.path}/{name}")
 
+    def beside(self, name: str) -> "Location":
+        """What has this name in the same parent folder."""
+        return Location(self.uri.rpartition("/")[0], self.storage, self.path.rpartition("/")[0]) / name
+
     @property
-    def uri_path(self) -> str:
-        """``uri`` without scheme and authority."""
-        return posixpath.normpath(_URI.fullmatch(self.uri)["path"] or "/").rstrip("/")
+    def name(self) -> str:
+        """What follows the last slash."""
+        return self.path.rpartition("/")[2]
 
     @property
     def literal_glob(self) -> str:
@@ -75,6 +78,15 @@ class Location:
         selector = fs.FileSelector(self.path, allow_not_found=True)
         return sorted(self.storage.get_file_info(selector), key=lambda entry: entry.path)
 
+    def scan(self) -> Iterator[fs.FileInfo]:
+        """List this folder in any order. A local one is streamed, but Arrow lists a remote one in one piece."""
+        if not isinstance(self.storage, fs.LocalFileSystem) or not self.exists():
+            yield from self.entries()
+            return
+        with os.scandir(self.path or "/") as found:
+            entries = (self.storage.get_file_info(entry.path) for entry in found)
+            yield from (entry for entry in entries if entry.type != fs.FileType.NotFound)
+
     def make_folder(self) -> None:
         """Create this folder unless it exists."""
         self.storage.create_dir(self.path)
@@ -84,11 +96,13 @@ class Location:
         return self.storage.open_input_stream(self.path, compression=None)
 
     def open_seekable(self) -> pa.NativeFile:
-        """Open this file for reading at any position. A local file is mapped into memory, so reads copy nothing."""
-        if isinstance(self.storage, fs.LocalFileSystem):
-            return pa.memory_map(self.path)
+        """Open this file for reading at any position."""
         return self.storage.open_input_file(self.path)
 
+    def open_mapped(self) -> pa.NativeFile:
+        """Like ``open_seekable``, but a local file is mapped into memory, so that reads copy nothing."""
+        return pa.memory_map(self.path) if isinstance(self.storage, fs.LocalFileSystem) else self.open_seekable()
+
     def read(self) -> bytes:
         """The bytes of a small file."""
         return b"".join(read_chunks(self.open()))

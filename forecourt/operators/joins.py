@@ -1,19 +1,18 @@
 """Equi-joins in which null matches null, with protection against hot keys."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.workspace import materialize, materialize_measuring
+from forecourt.workspace import bytes_setting, materialize, materialize_observing
 
 ROWS_PER_SALT = 250_000
 MAX_SALTS = 10_000
 MAX_HOT_KEYS = 100_000
 
 _BYTES_PER_COLUMN = 16
-_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+_ADAPTIVE_THRESHOLD = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,19 +23,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 class Lookup:
-    """A flat table with few rows per key that may grow with the data. It is computed and measured once.
+    """A table with few rows per key that may grow with the data. It is computed and measured once.
 
     Adaptive execution also measures a join's sides, but only after it has shuffled both. Measuring the lookup first
-    spares the facts that shuffle whenever the lookup turns out to be small.
+    spares the facts that shuffle whenever the lookup turns out to be small. Further ``measures`` are taken in the same
+    pass, and are found in ``measured``.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows, self._size_bytes = materialize_measuring(rows, F.sum(_row_bytes(rows)))
+    def __init__(self, rows: DataFrame, **measures: Column):
+        self.rows, self.measured = materialize_observing(rows, size_bytes=F.sum(_row_bytes(rows)), **measures)
 
     @property
     def fits_broadcast(self) -> bool:
         """Whether the measured size is within the session's threshold."""
-        return self._size_bytes <= _broadcast_threshold(self.rows.sparkSession)
+        return self.measured["size_bytes"] <= _broadcast_threshold(self.rows.sparkSession)
 
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` to this table: by broadcast if it fits, otherwise salted."""
@@ -55,19 +55,12 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def join_salted(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-    merge_small_partitions: bool = True,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
     """Shuffle join that spreads the facts of each hot key over several salts, and repeats its lookup rows for each.
 
     Only the list of the hottest keys is broadcast, as ``MAX_HOT_KEYS`` pairs of numbers at most. A key that is not on
     it has a single salt and is joined like any other, so the limits never change the result.
-
-    Turn ``merge_small_partitions`` off where small rows stand for much work, or Spark would join the salts up again.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     n_salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_n_salts")
@@ -78,10 +71,7 @@ def join_salted(
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         counted = rows.select("*", key_hash).join(F.broadcast(hottest_keys), "_key_hash", "left").fillna(1, "_n_salts")
-        salted = counted.select(*rows.columns, "_key_hash", salt.alias("_salt"), F.struct(*keys).alias("_key"))
-        if merge_small_partitions:
-            return salted
-        return salted.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *salted_key)
+        return counted.select(*rows.columns, "_key_hash", salt.alias("_salt"), F.struct(*keys).alias("_key"))
 
     spread = with_salt(facts, F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), "_n_salts"))
     repeated = with_salt(lookup, F.explode(F.expr("sequence(0L, _n_salts - 1)")))
@@ -89,13 +79,14 @@ def join_salted(
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    """A nested value counts as much as its JSON text."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    texts += [f"to_json({name})" for name, kind in rows.dtypes if kind.endswith(">")]
+    lengths = [f"coalesce(octet_length({text}), 0)" for text in texts]
     return F.expr(" + ".join([f"{_BYTES_PER_COLUMN * (len(rows.columns) + 1)}L", *lengths]))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
     """The bytes up to which Spark itself would broadcast a side that it has measured."""
-    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
-    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting.strip().lower()).groups()
-    return int(number) * _BYTE_UNITS[unit]
+    has_own = spark.conf.get(_ADAPTIVE_THRESHOLD, None) is not None
+    return bytes_setting(spark, _ADAPTIVE_THRESHOLD if has_own else "spark.sql.autoBroadcastJoinThreshold")

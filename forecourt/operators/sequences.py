@@ -5,7 +5,7 @@ about equal size, so that a hot group spreads over many tasks. Windows then run
 group carries across a block's edge is exchanged between them. ``order`` must tell all rows of a group apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,17 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return running_total(rows, keys, order, F.lit(1), name)
 
 
+def in_slices(rows: DataFrame, order: Order, size: int) -> Iterator[DataFrame]:
+    """All rows, in ``order``, as checkpointed tables of at most ``size`` rows. No rows give no table."""
+    rows, n_rows = materialize_counting(rows)
+    if n_rows > size:
+        numbered = materialize(number_rows(rows, [], order, "_place"))
+        for start in range(0, n_rows, size):
+            yield materialize(numbered.where(F.col("_place").between(start + 1, start + size)).drop("_place"))
+    elif n_rows:
+        yield rows
+
+
 def running_total(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str) -> DataFrame:
     """Add the sum of ``amount`` over each row and those before it in its group, as the column ``name``."""
     rows, n_rows = materialize_counting(rows)

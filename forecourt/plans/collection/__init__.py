@@ -1,10 +1,12 @@
 """The catalog, the downloads and the folders they land in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.collection import catalog, landing
 from forecourt.jobs.acquisition import acquire
 from forecourt.jobs.refresh import refresh
+from forecourt.jobs.sync import sync_prices
 from forecourt.sources import archives
 from forecourt.sources.tables import read_table, read_tables
 from forecourt.workspace import new_folder
@@ -58,9 +60,18 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def acquire_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the CSV files of all wanted titles under free names, and report on every title."""
     pages, downloads, landing_files = read_tables(spark, data_dir, "catalog_pages", "downloads", "landing_files")
-    return acquire(pages, downloads, output or new_folder(spark, "collection"), landing_files)
+    return acquire(pages, downloads, output or new_folder(spark, "collection"), landing_files).drop("path")
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collect, load and publish in one go, and summarize the loaded table."""
     return refresh(*read_tables(spark, data_dir, "catalog_pages", "downloads"), output or new_folder(spark, "refresh"))
+
+
+def sync_portal_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring a folder and a price table in step with the portal: first with the older downloads, then with all."""
+    pages, downloads = read_tables(spark, data_dir, "catalog_pages", "downloads")
+    root = output or new_folder(spark, "sync")
+    (middle_id,) = downloads.select(F.percentile_approx("download_id", 0.5)).first()
+    sync_prices(pages, downloads.where(F.col("download_id") <= F.lit(middle_id)), f"{root}/csv", f"{root}/prices")
+    return sync_prices(pages, downloads, f"{root}/csv", f"{root}/prices")

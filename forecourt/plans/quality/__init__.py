@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.analytics import quality
+from forecourt.analytics import filling, quality
 from forecourt.collection import deliveries
 from forecourt.sources.prices import read_dated_prices, read_records
 from forecourt.sources.tables import read_tables
@@ -18,6 +18,11 @@ def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.spelling_variants(read_records(spark, data_dir))
 
 
+def fill_missing_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable prices, with missing place and station names taken from their outlet's nearest visit."""
+    return filling.fill_missing_names(read_records(spark, data_dir))
+
+
 def compare_price_parsers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many prices the dot-only reading loses in each file, and how that moves the mean."""
     return quality.compare_price_readings(read_records(spark, data_dir))

@@ -7,7 +7,9 @@ Those over the uploads also run on a folder of CSV files, as the commands ``dies
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs import publishing
+from forecourt.reports import history
 from forecourt.sources.prices import read_prices
+from forecourt.sources.tables import read_tables
 from forecourt.sources.uploads import read_current_files
 from forecourt.workspace import new_folder
 
@@ -43,5 +45,10 @@ def state_reports(spark: SparkSession, data_dir: str, output: str | None = None)
     return publishing.publish_state_reports(read_prices(spark, data_dir), output or new_folder(spark, "reports"))
 
 
+def answer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all seven questions as they stood after each day's uploads."""
+    return history.answer_history(*read_tables(spark, data_dir, "uploads", "upload_lines"))
+
+
 def _new_file(spark: SparkSession) -> str:
     return f"{new_folder(spark, 'report')}/report.txt"

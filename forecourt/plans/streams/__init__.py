@@ -7,34 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.tables import stream_table, table_path
 from forecourt.streaming import catalog, downloads, ingest, prices, replacement
+from forecourt.streaming.records import follow_records
 from forecourt.streaming.runner import Run
 from forecourt.workspace import new_folder
 
 
 def stream_product_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each product's mean, exact median and deviation current."""
-    return prices.keep_product_stats(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+    return follow_records(spark, data_dir, prices.keep_product_stats, *_target(spark, output))
 
 
 def stream_top_stations_sp(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the list of SP's three dearest stations for each fuel current."""
-    return prices.keep_top_stations(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+    return follow_records(spark, data_dir, prices.keep_top_stations, *_target(spark, output))
 
 
 def stream_weekly_state_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep weekly state prices current, revising past weeks for late rows."""
-    return prices.keep_weekly_state_prices(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+    return follow_records(spark, data_dir, prices.keep_weekly_state_prices, *_target(spark, output))
 
 
 def stream_latest_station_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every outlet's latest price for each product current."""
-    table = prices.keep_latest_station_prices(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+    table = follow_records(spark, data_dir, prices.keep_latest_station_prices, *_target(spark, output))
     return table.drop("loaded_at")
 
 
 def stream_distinct_observations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass each observation on only once."""
-    return prices.keep_distinct_observations(stream_table(spark, data_dir, "price_rows"), *_target(spark, output))
+    return follow_records(spark, data_dir, prices.keep_distinct_observations, *_target(spark, output))
 
 
 def stream_catalog_resources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def stream_load_downloads(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the first upload of each CSV file name to a price table, exactly once."""
-    # Part files need not be in upload order, so a backlog is taken in one batch.
+    # Part files need not be in upload order, so the whole list of a backlog is sorted before it is cut into batches.
     uploads = stream_table(spark, data_dir, "uploads", parts_per_batch=None)
     return ingest.ingest_uploads(uploads, table_path(data_dir, "upload_lines"), *_target(spark, output))
 

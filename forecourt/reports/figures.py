@@ -19,8 +19,15 @@ from forecourt.operators.quantiles import describe
 from forecourt.operators.ranking import dearest
 from forecourt.workspace import materialize
 
-STATS, STATIONS, STATES, BRANDS, CITIES, NEIGHBORHOODS = range(1, 7)
-LABELS = {STATIONS: "station", STATES: "state", BRANDS: "brand", CITIES: "city", NEIGHBORHOODS: "neighborhood"}
+DIESEL_MEAN, STATS, STATIONS, STATES, BRANDS, CITIES, NEIGHBORHOODS = range(7)
+LABELS = {
+    DIESEL_MEAN: "state",
+    STATIONS: "station",
+    STATES: "state",
+    BRANDS: "brand",
+    CITIES: "city",
+    NEIGHBORHOODS: "neighborhood",
+}
 
 Sections = Mapping[int, Scope]
 
@@ -57,7 +64,17 @@ def report_figures(
     ``amount``, ``median_price`` and ``stddev_price`` are doubles. Their twins ending in ``_cents`` are rounded from
     the exact figures, for printing. An entry that the report shows although it has no data has ``is_missing`` set.
     """
-    summary = _with_placeholders(materialize(_summarize(prices, sections, by)), sections, by)
+    summary = materialize(summarize(prices, sections, by))
+    reports = summary.select(*by).distinct() if by else summary.sparkSession.range(1, numPartitions=1).select()
+    return figures_of_summary(summary, reports, rules, sections)
+
+
+def figures_of_summary(
+    summary: DataFrame, reports: DataFrame, rules: Rules = EXACT_RULES, sections: Sections = NATIONAL_SECTIONS
+) -> DataFrame:
+    """``report_figures`` from prices that are summarized already. ``reports`` has a row with the keys of each."""
+    by = reports.columns
+    summary = _with_placeholders(summary, reports, sections)
     entries = (
         _statistics(summary, rules, by)
         .unionByName(_rankings(summary, rules, by), allowMissingColumns=True)
@@ -66,17 +83,17 @@ def report_figures(
     return materialize(entries.withColumn("is_missing", F.isnull("amount")))
 
 
-def figure_table(figures: DataFrame) -> DataFrame:
+def figure_table(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The figures as data. The statistics are always there, as 0 where undefined; other missing entries are not."""
     amounts = [
         f"IF(section_no = {STATS}, coalesce({name}, 0), {name}) AS {name}"
         for name in ("amount", "median_price", "stddev_price")
     ]
     shown = figures.where(f"section_no = {STATS} OR NOT is_missing")
-    return shown.selectExpr("section_no", "product", "item_no", "label", *amounts)
+    return shown.selectExpr(*by, "section_no", "product", "item_no", "label", *amounts)
 
 
-def _summarize(prices: DataFrame, sections: Sections, by: Sequence[str]) -> DataFrame:
+def summarize(prices: DataFrame, sections: Sections, by: Sequence[str]) -> DataFrame:
     """Sum the prices of each section by its ``label``; for the statistics, count them by ``counted_price``."""
     asking = F.array(*[F.when(scope.condition(), number) for number, scope in sections.items()])
     labels = " ".join(f"WHEN {number} THEN {column}" for number, column in LABELS.items() if number in sections)
@@ -94,11 +111,10 @@ def _summarize(prices: DataFrame, sections: Sections, by: Sequence[str]) -> Data
     )
 
 
-def _with_placeholders(summary: DataFrame, sections: Sections, by: Sequence[str]) -> DataFrame:
+def _with_placeholders(summary: DataFrame, reports: DataFrame, sections: Sections) -> DataFrame:
     """Add a row without figures for each product that a section lists, so that it is shown even without data."""
     listed = F.array(*[F.lit(list(sections.get(number, Scope()).products)) for number in range(max(sections) + 1)])
-    reports = summary.select(*by).distinct() if by else summary.sparkSession.range(1, numPartitions=1)
-    lists = reports.select(*by, F.posexplode(listed).alias("section_no", "product"))
+    lists = reports.select(*reports.columns, F.posexplode(listed).alias("section_no", "product"))
     return summary.unionByName(lists.withColumn("product", F.explode("product")), allowMissingColumns=True)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from forecourt.locations import Location, read_chunks
 from forecourt.operators.per_file import map_files
 from forecourt.sources.csv_files import NoCsvFilesError
-from forecourt.sources.folders import csv_names, name_table
+from forecourt.sources.folders import csv_names, over_all_cores
 
 _MAX_NAME_BYTES = 255
 _ESCAPES = str.maketrans({"%": "%25", "/": "%2F", ":": "%3A", "\0": "%00"})
@@ -58,12 +58,12 @@ def _digest(stream: BinaryIO) -> bytes:
 def put_csv_files(spark: SparkSession, source_folder: str, input_folder: str) -> int:
     """Copy the CSV files of one folder into another in parallel, replacing those of the same name. Returns how many."""
     source, target = Location.of(spark, source_folder), Location.of(spark, input_folder)
-    names = csv_names(source)
-    if not names:
-        raise NoCsvFilesError(f"{source_folder} holds no CSV file.")
 
     def put(file_name: str) -> list[dict]:
         (target / file_name).write(read_chunks((source / file_name).open()))
         return [{"file_name": file_name}]
 
-    return map_files(name_table(spark, names), put, "file_name string").count()
+    n_files = map_files(over_all_cores(csv_names(spark, source)), put, "file_name string").count()
+    if not n_files:
+        raise NoCsvFilesError(f"{source_folder} holds no CSV file.")
+    return n_files

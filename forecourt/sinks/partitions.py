@@ -1,21 +1,38 @@
 """Changing some partitions of a Parquet table without risking their rows.
 
 Spark's dynamic overwrite swaps partitions one after another, so a stop in between could lose the very rows that the
-new content was computed from. That content is therefore staged first, and a note says where. Whoever uses the table
-next finds the note and repeats the swap. A table must have only one writer at a time.
+new content was computed from. That content is therefore staged first. The old partitions are then cleared and the
+staged files renamed into them, while a note says which of the two steps is under way. Whoever uses the table next finds
+the note and finishes the swap. A table must have only one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from forecourt.locations import Location
-from forecourt.sinks.writers import appending, replacing
-from forecourt.sources.tables import empty_table, read_stored
+from forecourt.sinks.writers import STORAGE_THREADS, appending, clear_result, move_files, replacing
+from forecourt.sources.tables import read_stored
+
+_NOTE = "_note"
+_STAGED = "_staged"
+
+
+def revision_of(table: Location) -> int:
+    """How often stored rows of a table have been rewritten. It stays the same while rows are only added."""
+    note = _read_note(table)
+    if "step" in note:
+        raise ValueError(f"A change to {table.uri} is unfinished. Wait for it, or run its job again.")
+    return note["revision"]
+
+
+def _read_note(table: Location) -> dict:
+    return json.loads((table / _NOTE).read()) if (table / _NOTE).exists() else {"revision": 0}
 
 
 class Partitions:
@@ -28,7 +45,6 @@ class Partitions:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str, sort_by: Sequence[str] = ()):
         self._spark = spark
         self._root = Location.of(spark, path)
-        self._note = self._root / "_pending.json"
         self._schema = StructType([*schema, StructField(column, IntegerType())])
         self._column = column
         self._sort_by = sort_by
@@ -53,27 +69,29 @@ class Partitions:
         appending(self._arranged(rows, shuffle)).partitionBy(self._column).parquet(self._root.uri)
 
     def rewrite(self, numbers: Collection[int], rows: DataFrame, shuffle: bool = True) -> None:
-        """Make ``rows`` the content of their partitions. Those of ``numbers`` that get no row are emptied."""
-        name = f"_staged-{uuid.uuid4().hex}"
-        staged = self._root / name
-        self._arranged(rows, shuffle).write.partitionBy(self._column).parquet((staged / "rows").uri)
-        self._note.write([json.dumps({"staged": name, "partitions": sorted(numbers)}).encode()])
+        """Replace the partitions ``numbers`` with ``rows``, which may also add to other partitions."""
+        self._finish_swap()
+        staged = self._root / _STAGED
+        replacing(self._arranged(rows, shuffle), staged.uri, self._column).parquet(staged.uri)
+        self._write_note(revision=revision_of(self._root) + 1, step="clear", partitions=sorted(numbers))
         self._finish_swap()
         staged.storage.delete_dir(staged.path)
 
     def _finish_swap(self) -> None:
-        pending = self._note.exists() and json.loads(self._note.read())
-        if not pending:
-            return
-        staged = self._root / pending["staged"] / "rows"
-        rows = self._arranged(self._spark.read.schema(self._schema).parquet(staged.literal_glob), shuffle=False)
-        writer = rows.write.partitionBy(self._column).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._root.uri)
-        # A dynamic overwrite leaves alone a partition for which it has no rows.
-        for number in set(pending["partitions"]) - self._listed_in(staged):
-            emptied = (self._root / f"{self._column}={number}").uri
-            replacing(empty_table(self._spark, self._schema).drop(self._column), emptied).parquet(emptied)
-        self._note.write([b"{}"])
+        note = _read_note(self._root)
+        if note.get("step") == "clear":
+            outdated = [self._root / f"{self._column}={number}" for number in note["partitions"]]
+            with ThreadPoolExecutor(STORAGE_THREADS) as threads:
+                list(threads.map(partial(clear_result, self._spark), outdated))
+            self._write_note(revision=note["revision"], step="move")
+        if "step" in note:
+            for number in self._listed_in(self._root / _STAGED):
+                name = f"{self._column}={number}"
+                move_files(self._root / _STAGED / name, self._root / name)
+            self._write_note(revision=note["revision"])
+
+    def _write_note(self, **note: object) -> None:
+        (self._root / _NOTE).write([json.dumps(note).encode()])
 
     def _listed_in(self, table: Location) -> set[int]:
         names = [entry.base_name for entry in table.entries() if not entry.base_name.startswith(("_", "."))]

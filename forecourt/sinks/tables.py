@@ -1,29 +1,29 @@
-"""Stored tables. They are plain Parquet folders that any Spark job can read.
+"""Stored tables. They are Parquet folders that any Spark job can read.
 
-A table is replaced as a whole, changed row by row (``KeyedTable``) or changed file by file (``FileTable``). A change
-rewrites only the partitions that it touches, and gives the same table when it is repeated after a stop.
+A table is replaced as a whole, changed row by row (``KeyedTable``, ``LayeredTable``) or changed file by file
+(``FileTable``). A change writes only what it touches, and gives the same table when it is repeated after a stop.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.joins import Lookup, join_on
 from forecourt.operators.ranking import first_rows
 from forecourt.sinks.partitions import Partitions
-from forecourt.sinks.writers import replacing
+from forecourt.sinks.writers import replace_result
 from forecourt.sources.tables import read_stored
 from forecourt.workspace import materialize
 
-DEFAULT_BUCKETS = 16
+MAX_LAYERS = 32
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows``, and return it as stored."""
-    replacing(rows, path).parquet(path)
+    """Replace the table at ``path`` with ``rows``, and return it as stored. If that fails, the earlier table stays."""
+    replace_result(rows, path, DataFrameWriter.parquet)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
@@ -45,13 +45,11 @@ def by_year(date: str) -> Partitioning:
     return Partitioning("year", f"coalesce(year({date}), 0)")
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """Partition into a fixed number of buckets, however many keys there are. The column's name records that number."""
-    return Partitioning(f"bucket_of_{buckets}", f"CAST(pmod(xxhash64({key}), {buckets}) AS INT)")
-
-
 class KeyedTable:
-    """A table with one row for each combination of ``keys``, in which null equals null."""
+    """A table with one row for each combination of ``keys``, in which null equals null.
+
+    A change rewrites its partitions, so this suits changes that cluster in a few of them, as recent dates do.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], partitioning: Partitioning
@@ -77,14 +75,11 @@ class KeyedTable:
             return
 
         delivered = materialize(delivered.withColumn("_is_stored", F.lit(False)))
-        touched = self._partitions.touched_by(delivered)
-        partition = F.col(self._partitioning.column)
-        if known := touched & stored:
-            earlier = self._partitions.read(known).withColumn("_is_stored", F.lit(True))
-            candidates = earlier.unionByName(delivered.where(partition.isin(*known)))
+        if known := self._partitions.touched_by(delivered) & stored:
+            candidates = self._partitions.read(known).withColumn("_is_stored", F.lit(True)).unionByName(delivered)
             self._partitions.rewrite(known, first_rows(candidates, self._keys, [*precedence, F.col("_is_stored")]))
-        if new := touched - stored:
-            self._partitions.append(delivered.where(partition.isin(*new)))
+        else:
+            self._partitions.append(delivered)
 
     def insert_unseen(self, rows: DataFrame) -> None:
         """Add one row for each key that the table does not have yet. No stored file is rewritten."""
@@ -99,12 +94,53 @@ class KeyedTable:
         return rows.withColumn(self._partitioning.column, F.expr(self._partitioning.value))
 
 
+class LayeredTable:
+    """A table with one current row for each combination of ``keys``, for changes that are scattered over all keys.
+
+    Each change is appended as a ``layer`` of its own, and ``read`` picks every key's row. Layers are merged into the
+    lowest once they hold more rows than it does, so over time a change costs in proportion to its own size. Of all its
+    rows, a key keeps the first in the order ``precedence``, and the latest wins a tie.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], precedence: Sequence[Column] = ()
+    ):
+        self._layers = Partitions(spark, path, schema, "layer")
+        self._keys = keys
+        self._order = [*precedence, F.desc("layer")]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._layers.read()).drop("layer")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert the rows with new keys and update those with known ones."""
+        sizes = dict(self._layers.read().groupBy("layer").count().collect()) if self._layers.stored() else {}
+        delivered = rows.withColumn("layer", F.lit(max(sizes, default=-1) + 1))
+        if merged := self._due_for_merging(sizes):
+            current = self._current(self._layers.read(merged).unionByName(delivered))
+            self._layers.rewrite(merged, current.withColumn("layer", F.lit(merged[0])), shuffle=False)
+        else:
+            self._layers.append(self._current(delivered), shuffle=False)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self._keys, self._order)
+
+    @staticmethod
+    def _due_for_merging(sizes: dict[int, int]) -> list[int]:
+        """All layers if the upper ones outweigh the lowest, or only the upper ones if they are many but small."""
+        layers = sorted(sizes)
+        if layers and sum(sizes.values()) > 2 * sizes[layers[0]]:
+            return layers
+        return layers[1:] if len(layers) >= MAX_LAYERS else []
+
+
 class FileTable:
     """A table whose rows come and go together with the file that ``file_column`` names.
 
     A partition for every file would mean a flood of small ones, and a fixed number of buckets would make a reload
     dearer as the table grows. Files are therefore kept in *packs*. Each load opens new packs for its new files, and a
-    file stays in its pack. A reload reads one column to find that pack, and rewrites nothing else.
+    file stays in its pack. A reload reads one column to find that pack, and rewrites it only if the file's rows differ.
     """
 
     def __init__(
@@ -124,12 +160,31 @@ class FileTable:
         """
         stored_packs = self._packs.stored()
         new_pack = (F.pmod(F.xxhash64(*self._file), n_packs) + max(stored_packs, default=-1) + 1).cast("int")
-        if stored_packs:
-            homes = self._packs.read().select(*self._file, "pack").distinct()
-            reloaded = Lookup(homes.join(files, self._file, "left_semi"))
-            if touched := self._packs.touched_by(reloaded.rows):
-                staying = reloaded.join(self._packs.read(touched), self._file, "left_anti")
-                placed = reloaded.join(rows, self._file, "left").withColumn("pack", F.coalesce("pack", new_pack))
-                self._packs.rewrite(touched, staying.unionByName(placed), shuffle)
-                return
-        self._packs.append(rows.withColumn("pack", new_pack), shuffle)
+        known = self._compare(files, rows) if stored_packs else None
+        if known is None:
+            self._packs.append(rows.withColumn("pack", new_pack), shuffle)
+            return
+
+        arriving = known.join(rows, self._file, "left").where("is_changed IS NOT FALSE")
+        placed = arriving.withColumn("pack", F.coalesce("pack", new_pack)).drop("is_changed")
+        changed = Lookup(known.rows.where("is_changed"))
+        if touched := self._packs.touched_by(changed.rows):
+            staying = changed.join(self._packs.read(touched), self._file, "left_anti")
+            self._packs.rewrite(touched, staying.unionByName(placed), shuffle)
+        else:
+            self._packs.append(placed, shuffle)
+
+    def _compare(self, files: DataFrame, rows: DataFrame) -> Lookup | None:
+        """The ``pack`` of each of the files that the table has, and whether it ``is_changed``; None if it has none."""
+        homes = self._packs.read().select(*self._file, "pack").distinct()
+        reloaded = materialize(homes.join(files, self._file, "left_semi"))
+        if not (packs := self._packs.touched_by(reloaded)):
+            return None
+        before = self._digests(self._packs.read(packs).select(*rows.columns), "before")
+        compared = reloaded.join(before, self._file).join(self._digests(rows, "after"), self._file, "left")
+        return Lookup(compared.selectExpr(*reloaded.columns, "before IS DISTINCT FROM after AS is_changed"))
+
+    def _digests(self, rows: DataFrame, name: str) -> DataFrame:
+        """Each file's row count and sum of row hashes. Spark's hash skips nulls, so their places are hashed too."""
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+        return rows.groupBy(*self._file).agg(F.array(F.count("*"), F.sum(row_hash)).alias(name))

@@ -19,9 +19,10 @@ def write_text_folder(lines: DataFrame, order: Sequence[str], folder: str, repla
 
 def write_text_file(lines: DataFrame, order: Sequence[str], path: str) -> None:
     """Write ``line_text`` in ``order`` as one UTF-8 file. An earlier file stays until the new one is complete."""
-    parts = new_folder(lines.sparkSession, "text")
-    write_text_folder(lines, order, parts, replace=True)
-    join_part_files(lines.sparkSession, parts, path)
+    parts = Location.of(lines.sparkSession, new_folder(lines.sparkSession, "text"))
+    write_text_folder(lines, order, parts.uri, replace=True)
+    join_part_files(lines.sparkSession, parts.uri, path)
+    parts.storage.delete_dir(parts.path)
 
 
 def join_part_files(spark: SparkSession, folder: str, path: str) -> None:

@@ -1,34 +1,86 @@
-"""Spark's two save modes, made safe for jobs that are given a wrong path or are started again after a crash."""
+"""Spark's two save modes, made safe for jobs that are given a wrong path, fail, or are started again after a crash.
+
+The library itself removes only the staging folders that it has just made. An earlier result is replaced by Spark's
+overwrite mode, and only if its folder holds nothing but what Spark jobs write.
+"""
 
 import re
 import secrets
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from forecourt.locations import Location
 
+SUCCESS = "_SUCCESS"
+# Renames and other steps that mostly wait for the storage run this many at a time.
+STORAGE_THREADS = 8
+
 # What a Spark job leaves in its output folder: part files, checksums, markers and work folders.
 _WRITTEN_BY_SPARK = r"part-\d+.*|\..*\.crc|_[^.]*|\.spark-staging-.*"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # A session may be set up otherwise, but the jobs rely on these.
-_REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_REPLACE_OPTIONS = {"partitionOverwriteMode": "static", _MARK_SUCCESS: "true"}
 
 
 def replacing(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrameWriter:
-    """A writer that replaces an earlier result in ``folder``, and marks the new one once it is complete.
+    """A writer that empties ``folder``, writes ``rows`` there, and marks them once they are complete.
 
     An overwrite would empty whatever folder it is pointed at, so one that holds anything but a result is refused.
     """
-    location = Location.of(rows.sparkSession, folder)
-    expected = f"{_WRITTEN_BY_SPARK}|{partition_by}=.*" if partition_by else _WRITTEN_BY_SPARK
-    if location.info().is_file or not all(re.fullmatch(expected, entry.base_name) for entry in location.entries()):
-        raise FileExistsError(f"{folder} holds something other than an earlier result, so it is not replaced.")
+    _require_only_a_result(Location.of(rows.sparkSession, folder), partition_by)
     writer = rows.write.mode("overwrite").options(**_REPLACE_OPTIONS)
     return writer.partitionBy(partition_by) if partition_by else writer
 
 
+def replace_result(rows: DataFrame, folder: str, save: Callable[[DataFrameWriter, str], None]) -> None:
+    """Have ``save`` write ``rows`` to ``folder``. An earlier result stays as it is until the new one is complete.
+
+    The new result waits in a folder beside the earlier one, and its files are then renamed, not written again.
+    """
+    target = Location.of(rows.sparkSession, folder)
+    _require_only_a_result(target)
+    if not target.entries():
+        save(replacing(rows, target.uri), target.uri)
+        return
+
+    staged = target.beside(f"_{target.name}.staged")
+    writer = replacing(rows, staged.uri)
+    try:
+        save(writer, staged.uri)
+    except Exception:
+        if staged.exists():
+            staged.storage.delete_dir(staged.path)
+        raise
+    clear_result(rows.sparkSession, target)
+    move_files(staged, target)
+    staged.storage.delete_dir(staged.path)
+
+
+def clear_result(spark: SparkSession, folder: Location) -> None:
+    """Overwrite an earlier result, partitioned or not, with no rows. That leaves an empty and unmarked folder."""
+    _require_only_a_result(folder, partition_by=r"\w+")
+    writer = spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part").mode("overwrite")
+    writer.options(**{**_REPLACE_OPTIONS, _MARK_SUCCESS: "false"}).parquet(folder.uri)
+
+
+def move_files(staged: Location, target: Location) -> None:
+    """Rename the files that a job has staged into ``target``. The marker goes last."""
+
+    def move(name: str) -> None:
+        staged.storage.move((staged / name).path, (target / name).path)
+
+    target.make_folder()
+    with ThreadPoolExecutor(STORAGE_THREADS) as threads:
+        list(threads.map(move, [entry.base_name for entry in staged.entries() if entry.base_name != SUCCESS]))
+    if is_complete(staged):
+        move(SUCCESS)
+
+
 def is_complete(folder: Location) -> bool:
     """Whether the job that wrote a folder has marked it ``_SUCCESS``."""
-    return (folder / "_SUCCESS").exists()
+    return (folder / SUCCESS).exists()
 
 
 def appending(rows: DataFrame) -> DataFrameWriter:
@@ -38,3 +90,9 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     that was killed before it could clean up. A number of its own keeps this job from adding their rows as well.
     """
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
+def _require_only_a_result(folder: Location, partition_by: str | None = None) -> None:
+    expected = f"{_WRITTEN_BY_SPARK}|{partition_by}=.*" if partition_by else _WRITTEN_BY_SPARK
+    if folder.info().is_file or not all(re.fullmatch(expected, entry.base_name) for entry in folder.entries()):
+        raise FileExistsError(f"{folder.uri} holds something other than an earlier result, so it is not replaced.")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.paths import CSV, ZIP
 from forecourt.locations import read_chunks
+from forecourt.operators.joins import Lookup
 from forecourt.operators.per_file import map_files, spread
 from forecourt.sources.text_blocks import explode_blocks, first_line, text_blocks
 
@@ -76,6 +77,11 @@ def newest_downloads(downloads: DataFrame) -> DataFrame:
     return downloads.groupBy("url").agg(F.max("download_id").alias("download_id"))
 
 
+def pick_downloads(downloads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The downloads whose ``download_id`` is in ``wanted``. No payload is shuffled if the ids fit a broadcast."""
+    return Lookup(wanted.select("download_id").distinct()).join_unsalted(downloads, ["download_id"], "left_semi")
+
+
 def list_csv_members(downloads: DataFrame) -> DataFrame:
     """One row per CSV file of each download: ``member_no``, ``file_no`` from 1, ``size_bytes`` and ``header``.
 
@@ -103,18 +109,21 @@ def list_csv_members(downloads: DataFrame) -> DataFrame:
     )
 
 
-def csv_member_blocks(downloads: DataFrame) -> DataFrame:
-    """The text of every CSV file of the downloads, for ``explode_blocks``. Each block shows its file's ``header``."""
+def csv_member_blocks(downloads: DataFrame, members: DataFrame) -> DataFrame:
+    """The text of some files that ``list_csv_members`` has found and verified, for ``explode_blocks``."""
 
-    def read_members(download_id: int, file_name: str, payload: bytes) -> Iterator[dict]:
-        for member in csv_members(file_name, payload) or []:
-            file = {"download_id": download_id, "member_no": member.number, "header": first_line(member.open())}
-            yield from ({**file, **block} for block in text_blocks(member.open()))
+    def read_members(download_id: int, file_name: str, payload: bytes, file_nos: list[int]) -> Iterator[dict]:
+        files = csv_members(file_name, payload, verify=False)
+        for member in (files[file_no - 1] for file_no in file_nos):
+            place = {"download_id": download_id, "member_no": member.number}
+            yield from ({**place, **block} for block in text_blocks(member.open()))
 
+    # A download's list is no longer than the directory of its one archive.
+    wanted = Lookup(members.groupBy("download_id").agg(F.collect_list("file_no").alias("file_nos")))
     return map_files(
-        _payloads(downloads.where("payload IS NOT NULL")),
+        wanted.join_unsalted(_payloads(downloads), ["download_id"]),
         read_members,
-        "download_id bigint, member_no int, header string, first_line_no bigint, block string",
+        "download_id bigint, member_no int, first_line_no bigint, block string",
     )
 
 

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.parsing import is_valid_header, parse_price, split_plain
@@ -23,19 +23,24 @@ class NoCsvFilesError(FileNotFoundError):
 class CsvFiles(ABC):
     """Price files with distinct names. The jobs take this, so they run alike on a folder and on the upload tables."""
 
+    spark: SparkSession
+
     @abstractmethod
     def files(self) -> DataFrame:
         """One row per file: ``file_name``, ``size_bytes``, ``arrived_at`` and the ``status`` of its header.
 
-        The status is ``ok``, ``empty`` or ``bad_header``.
+        The status is ``ok``, ``empty`` or ``bad_header``. The size serves to plan work, and may be an estimate.
         """
 
     @abstractmethod
-    def lines(self) -> DataFrame:
-        """One row per line: the columns of ``files``, and ``line_text`` without the file's byte order mark."""
+    def lines(self, checked: bool = True) -> DataFrame:
+        """One row per line: the columns of ``files``, and ``line_text`` without the file's byte order mark.
+
+        Unless the headers are to be ``checked``, ``status`` may be left out.
+        """
 
     @abstractmethod
-    def numbered_lines(self) -> DataFrame:
+    def numbered_lines(self, checked: bool = True) -> DataFrame:
         """``lines`` with their ``line_no``, ``is_first`` and ``stored_text``. These may cost an extra pass."""
 
     @abstractmethod
@@ -62,12 +67,12 @@ def prices_by_header(source: CsvFiles, read_price: Reading = parse_price, mentio
     lines = source.lines()
     for name in mentioning:
         lines = lines.where(F.col("line_text").contains(name))
-    return _accepted_prices(lines, read_price).select(*PRICE_COLUMNS)
+    return accepted_prices(lines, read_price).select(*PRICE_COLUMNS)
 
 
 def traced_prices(source: CsvFiles) -> DataFrame:
     """``prices_by_header`` with the ``file_name`` and ``line_no`` that each row came from."""
-    return _accepted_prices(source.numbered_lines(), parse_price).select("file_name", "line_no", *PRICE_COLUMNS)
+    return accepted_prices(source.numbered_lines()).select("file_name", "line_no", *PRICE_COLUMNS)
 
 
 def raw_records(source: CsvFiles) -> DataFrame:
@@ -85,9 +90,10 @@ def records_by_position(source: CsvFiles, numbered: bool = False) -> DataFrame:
 
     The very first line is taken for the header, and all lines equal to it are dropped.
     """
-    lines = source.numbered_lines() if numbered else source.lines()
+    lines = source.numbered_lines(checked=False) if numbered else source.lines(checked=False)
     return parse_lines(lines.where(F.col("line_text") != F.lit(source.opening_line())), split=split_plain)
 
 
-def _accepted_prices(lines: DataFrame, read_price: Reading) -> DataFrame:
+def accepted_prices(lines: DataFrame, read_price: Reading = parse_price) -> DataFrame:
+    """The lines that are in a file with a valid header and have a readable price, with their fields."""
     return parse_lines(lines.where(F.col("status") == OK), read_price=read_price).where("price IS NOT NULL")

@@ -1,131 +1,124 @@
-"""Folders of files on shared storage as tables."""
+"""Folders of files on shared storage as tables.
+
+Spark's file sources skip empty files and names that start with ``_`` or ``.``, and fail on a colon. A title like
+"- Diesel 2021" is saved as ``_diesel_2021.csv``, though. So tasks list and open the files themselves, and a listing is
+a table like any other, which never passes through the driver.
+"""
 
 from collections.abc import Iterator
 from datetime import datetime
-from functools import reduce
+from functools import cached_property, reduce
+from math import ceil
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.paths import CSV
+from forecourt.functions.evaluation import once
+from forecourt.functions.parsing import split_quoted
+from forecourt.functions.paths import CSV, ZIP, name_of
 from forecourt.layout import HEADERS
 from forecourt.locations import Location
-from forecourt.operators.joins import Lookup, join_lookup
 from forecourt.operators.per_file import map_files
 from forecourt.sources.csv_files import EMPTY, CsvFiles, NoCsvFilesError, header_status
 from forecourt.sources.tables import literal_table
-from forecourt.sources.text_blocks import explode_blocks, first_line, text_blocks
-from forecourt.workspace import materialize, materialize_measuring
+from forecourt.sources.text_blocks import explode_blocks, first_line, lines_starting_in, text_blocks
+from forecourt.workspace import bytes_setting, materialize, materialize_measuring
 
-# Spark's file sources skip such names, but a title like "- Diesel 2021" is saved as "_diesel_2021.csv".
-_HIDDEN_PREFIXES = ("_", ".")
+# Opening a file counts as reading this many bytes, and less work than the second figure is not worth a task.
+_OPEN_COST_BYTES = 32 << 10
+_MIN_TASK_BYTES = 4 << 20
+_NAME_THAT_SPARK_CANNOT_READ = r"\A[_.]|:"
+_FILE_SCHEMA = "file_name string, size_bytes bigint, arrived_at timestamp_ntz"
 
 
-def csv_names(folder: Location) -> list[str]:
-    """The names of the CSV files directly in a folder. A mistyped path must not pass for an empty folder."""
+def csv_names(spark: SparkSession, folder: Location) -> DataFrame:
+    """The ``file_name`` of each CSV file directly in a folder. A mistyped path must not pass for an empty folder."""
     if not folder.exists():
         raise NoCsvFilesError(f"There is no folder {folder.uri}.")
-    return [entry.base_name for entry in folder.entries() if entry.is_file and entry.base_name.endswith(CSV)]
-
-
-def name_table(spark: SparkSession, names: list[str]) -> DataFrame:
-    """File names as the column ``file_name``, spread over the cores."""
-    table = literal_table(spark, file_name=pa.array(names, pa.string()))
-    return table.repartition(min(len(names), spark.sparkContext.defaultParallelism) or 1)
 
+    def list_names(**_row: object) -> Iterator[dict]:
+        return ({"file_name": file.base_name} for file in folder.scan() if file.is_file and file.path.endswith(CSV))
 
-def decode_uri(uri: Column) -> Column:
-    """Undo the percent-encoding of a path in Spark's ``_metadata`` column."""
-    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    return map_files(spark.range(1, numPartitions=1), list_names, "file_name string")
 
 
-def lies_directly_in(folder: Location) -> Column:
-    """Whether a file source's row is from the folder itself, not from a subfolder, whose files Spark then skips."""
-    below = F.concat(F.lit(f"{folder.uri_path}/"), decode_uri(F.col("_metadata.file_name")))
-    return F.regexp_replace(decode_uri(F.col("_metadata.file_path")), r"\A[^:/]+:(?://[^/]*)?", "") == below
+def over_all_cores(names: DataFrame) -> DataFrame:
+    """Deal out the column ``file_name``. Spark would give so few bytes to a single task."""
+    return names.select("file_name").repartition(names.sparkSession.sparkContext.defaultParallelism, "file_name")
 
 
 class CsvFolder(CsvFiles):
-    """The CSV files directly in a folder, or just those ``names``. Long files are split and read in parallel.
+    """The CSV files directly in a folder, or just those whose ``file_name`` is in ``names``. No other is opened.
 
-    Headers are checked file by file on their first lines alone. Spark's CSV reader would either apply one file's
-    header to all or fail the whole job on the first file that differs.
+    Files are cut into fixed byte ranges that are read in parallel. Headers are checked file by file on their first
+    lines alone. Spark's CSV reader would either apply one file's header to all or fail on the first that differs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, names: list[str] | None = None):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, names: DataFrame | None = None):
+        self.spark = spark
         self._folder = Location.of(spark, folder)
-        self._is_whole_folder = names is None
-        self._names = csv_names(self._folder) if names is None else names
-        self._files = Lookup(_inspect_files(spark, self._folder, self._names))
-        self._pinned_scan: DataFrame | None = None
+        names = csv_names(spark, self._folder) if names is None else names
+        self._files, work_bytes = materialize_measuring(_inspect_files(self._folder, names), _work_bytes())
+        self._range_bytes, self._n_tasks = _share_out(spark, work_bytes)
 
     def files(self) -> DataFrame:
-        return self._files.rows
-
-    def lines(self) -> DataFrame:
-        scan = self._scan() if self._pinned_scan is None else self._pinned_scan
-        return self._files.join(scan.select("file_name", "line_text"), ["file_name"])
-
-    def numbered_lines(self) -> DataFrame:
-        # Row ids count up within a split, but how Spark cuts the splits can change between scans, so they are pinned.
-        if self._pinned_scan is None:
-            self._pinned_scan = materialize(self._scan().withColumn("row_id", F.monotonically_increasing_id()))
-        splits = self._pinned_scan.groupBy("file_name", "split").agg(
-            F.expr("count(*) AS n_lines"), F.expr("min(row_id) AS first_row_id")
-        )
-        lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n_lines")
-        shifts = splits.select("file_name", "split", (lines_before + 1 - F.col("first_row_id")).alias("shift"))
-        lines = join_lookup(self._pinned_scan, shifts.join(self.files(), "file_name"), ["file_name", "split"])
-        return lines.selectExpr(
-            *self.files().columns,
-            "line_text",
-            "row_id + shift AS line_no",
-            "row_id + shift = 1 AS is_first",
-            "line_text AS stored_text",
-        )
+        return self._files
+
+    def lines(self, checked: bool = True) -> DataFrame:
+        return self._read(self._ranges().withColumn("lines_before", F.col("start"))).drop("line_no")
+
+    def numbered_lines(self, checked: bool = True) -> DataFrame:
+        return self._read(self._numbered_ranges).selectExpr("*", "line_no = 1 AS is_first", "line_text AS stored_text")
 
     def opening_line(self) -> str | None:
         file = self.files().where(F.col("status") != EMPTY).orderBy("file_name").first()
         return None if file is None else first_line((self._folder / file.file_name).open())
 
-    def _scan(self) -> DataFrame:
-        """All lines as ``file_name``, ``split`` and ``line_text``. A file's splits sort in file order."""
-        hidden = [name for name in self._names if name.startswith(_HIDDEN_PREFIXES)]
-        if len(hidden) == len(self._names):
-            return self._scan_in_tasks(hidden)
-        return self._scan_natively().unionByName(self._scan_in_tasks(hidden)) if hidden else self._scan_natively()
-
-    def _scan_natively(self) -> DataFrame:
-        # Without the recursive lookup, a subfolder called "a=b" would turn the folder into a partitioned table.
-        text = self._spark.read.text(self._folder.literal_glob, pathGlobFilter=f"*{CSV}", recursiveFileLookup=True)
-        if not all(entry.is_file for entry in self._folder.entries()):
-            text = text.where(lies_directly_in(self._folder))
-        lines = text.select(
-            decode_uri(F.col("_metadata.file_name")).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.make_valid_utf8("value").alias("line_text"),
-        )
-        if self._is_whole_folder:
-            return lines
-        # Spark skips the other files unread. One SQL text spares a call to the JVM per name, and hex needs no escaping.
-        wanted = ", ".join(f"'{name.encode().hex().upper()}'" for name in self._names)
-        return lines.where(f"hex(file_name) IN ({wanted})")
-
-    def _scan_in_tasks(self, names: list[str]) -> DataFrame:
+    def _ranges(self) -> DataFrame:
+        """The columns of ``files`` for each range of bytes from ``start`` to ``end``."""
+        starts = F.expr(f"explode(sequence(0L, size_bytes - 1, {self._range_bytes}L))")
+        ranges = self._files.where("size_bytes > 0").withColumn("start", starts)
+        return ranges.withColumn("end", F.expr(f"least(start + {self._range_bytes}L, size_bytes)"))
+
+    @cached_property
+    def _numbered_ranges(self) -> DataFrame:
+        """The ranges with the number of ``lines_before`` each. A file's last range need not be counted for that."""
+        folder = self._folder
+
+        def count_lines(file_name: str, size_bytes: int, start: int, end: int) -> Iterator[dict]:
+            blocks = _blocks_of_range(folder / file_name, size_bytes, start, end, lines_before=0)
+            n_lines = sum(block["block"].count("\n") + 1 for block in blocks)
+            yield {"file_name": file_name, "start": end, "n_lines": n_lines}
+
+        followed = self._ranges().where("end < size_bytes").select("file_name", "size_bytes", "start", "end")
+        schema = "file_name string, start bigint, n_lines bigint"
+        counts = map_files(followed.repartition(self._n_tasks), count_lines, schema)
+        so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("start"))
+        before = materialize(counts.select("file_name", "start", so_far.alias("lines_before")))
+        return self._ranges().join(before, ["file_name", "start"], "left").fillna(0, "lines_before")
+
+    def _read(self, ranges: DataFrame) -> DataFrame:
+        """The lines of these ranges, numbered on from ``lines_before``, which must be 0 only at a file's start."""
         folder = self._folder
 
-        def read_file(file_name: str) -> Iterator[dict]:
-            for block in text_blocks((folder / file_name).open()):
-                yield {"file_name": file_name, "split": block["first_line_no"], **block}
+        def read_range(start: int, end: int, lines_before: int, **file: object) -> Iterator[dict]:
+            blocks = _blocks_of_range(folder / file["file_name"], file["size_bytes"], start, end, lines_before)
+            return ({**file, **block} for block in blocks)
 
-        schema = "file_name string, split bigint, first_line_no bigint, block string"
-        return explode_blocks(map_files(name_table(self._spark, names), read_file, schema)).drop("line_no")
+        schema = f"{_FILE_SCHEMA}, status string, first_line_no bigint, block string"
+        return explode_blocks(map_files(ranges.repartition(self._n_tasks), read_range, schema))
 
 
-def _inspect_files(spark: SparkSession, folder: Location, names: list[str]) -> DataFrame:
+def _blocks_of_range(file: Location, size_bytes: int, start: int, end: int, lines_before: int) -> Iterator[dict]:
+    with file.open_seekable() as source:
+        if source.size() != size_bytes:
+            raise OSError(f"{file.uri} changed while it was being read.")
+        yield from text_blocks(lines_starting_in(source, start, end), line_no=lines_before + 1)
+
+
+def _inspect_files(folder: Location, names: DataFrame) -> DataFrame:
     """The columns of ``CsvFiles.files``. Tasks open the files and read just their first lines."""
 
     def inspect(file_name: str) -> Iterator[dict]:
@@ -133,36 +126,70 @@ def _inspect_files(spark: SparkSession, folder: Location, names: list[str]) -> D
         info, header = file.info(), first_line(file.open())
         yield {"file_name": file_name, "size_bytes": info.size, "arrived_at": _modified_at(info), "header": header}
 
-    schema = "file_name string, size_bytes bigint, arrived_at timestamp_ntz, header string"
-    files = map_files(name_table(spark, names), inspect, schema)
+    files = map_files(over_all_cores(names), inspect, f"{_FILE_SCHEMA}, header string")
     return files.withColumn("status", header_status(F.col("header"))).drop("header")
 
 
+def _work_bytes() -> Column:
+    return F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)
+
+
+def _share_out(spark: SparkSession, work_bytes: int) -> tuple[int, int]:
+    """The bytes for one task and the number of tasks, chosen as Spark does for its own scans."""
+    per_core = max(ceil(work_bytes / spark.sparkContext.defaultParallelism), _MIN_TASK_BYTES)
+    per_task = min(per_core, bytes_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    return per_task, ceil(work_bytes / per_task) or 1
+
+
 def _modified_at(info: FileInfo) -> datetime | None:
     """The time in UTC, without a zone. Folders of an object store have none."""
     return None if info.mtime is None else info.mtime.replace(tzinfo=None)
 
 
 def read_uniform_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The named fields, as text, of a folder whose CSV files all have the same header.
+    """The fields, found by their headers and as text, of a folder whose CSV files all have the same header.
 
-    This is Spark's own CSV reader: a single pass that parses only the columns in use. Unlike ``CsvFolder``, it fails
-    the job on a file whose header differs from the others.
+    Unlike ``CsvFolder``, this takes the columns in any order, and fails the job on a file whose header differs from the
+    others. It is Spark's own CSV reader, unless that would miss one of the files.
     """
-    reader = spark.read.options(sep=";", header=True, escape='"', enforceSchema=False, pathGlobFilter=f"*{CSV}")
-    files = reader.csv(Location.of(spark, folder).literal_glob)
-    return files.select([F.col(header).alias(name) for name, header in HEADERS.items()])
+    location = Location.of(spark, folder)
+    if csv_names(spark, location).where(F.col("file_name").rlike(_NAME_THAT_SPARK_CANNOT_READ)).isEmpty():
+        reader = spark.read.options(sep=";", header=True, escape='"', enforceSchema=False, pathGlobFilter=f"*{CSV}")
+        files = reader.csv(location.literal_glob)
+        return files.select([F.col(header).alias(name) for name, header in HEADERS.items()])
+
+    lines = CsvFolder(spark, folder).numbered_lines().withColumn("fields", once(split_quoted(F.col("line_text"))))
+    headers = [row.fields for row in lines.where("is_first").select("fields").distinct().take(2)] or [HEADERS.values()]
+    if len(headers) > 1 or not set(HEADERS.values()) <= set(headers[0]):
+        raise ValueError(f"The files in {folder} do not share one header with all known fields.")
+    places = {name: list(headers[0]).index(header) for name, header in HEADERS.items()}
+    records = lines.where("NOT is_first AND trim(line_text) <> ''")
+    return records.selectExpr(*[f"nullif(get(fields, {place}), '') AS {name}" for name, place in places.items()])
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files below a folder in the shape of the ``downloads`` table, each with its path as ``url``."""
-    files = spark.read.load(Location.of(spark, folder).literal_glob, format="binaryFile", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("download_id"),
-        F.col("path").alias("url"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("payload"),
+    """All files below a folder in the shape of the ``downloads`` table, each with its path as ``url``.
+
+    A file is read only by a job that uses its ``payload``, which is left empty unless it is a CSV file or an archive.
+    """
+    location = Location.of(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(f"There is no folder {location.uri}.")
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        payloads = ((location / path[1:]).read() if path.endswith((CSV, ZIP)) else b"" for path in paths.to_pylist())
+        return pa.array(payloads, pa.binary())
+
+    listing = list_landing_files(spark, folder)
+    _, n_tasks = _share_out(spark, listing.select(_work_bytes()).first()[0] or 0)
+    url = F.concat(F.lit(location.uri), "file_path")
+    return materialize(listing.repartition(n_tasks)).select(
+        F.xxhash64(url).alias("download_id"),
+        url.alias("url"),
+        name_of(F.col("file_path")).alias("file_name"),
+        "modified_at",
+        content("file_path").alias("payload"),
     )
 
 
@@ -173,16 +200,13 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """
     location = Location.of(spark, root)
 
-    def list_folder(file_path: str) -> list[dict]:
-        folder = location / file_path[1:] if file_path else location
-        return [
-            {
+    def list_folder(file_path: str) -> Iterator[dict]:
+        for entry in (location / file_path[1:] if file_path else location).scan():
+            yield {
                 "file_path": f"{file_path}/{entry.base_name}",
                 "modified_at": _modified_at(entry),
                 "size_bytes": entry.size if entry.is_file else None,
             }
-            for entry in folder.entries()
-        ]
 
     schema = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
     is_folder = F.isnull("size_bytes")

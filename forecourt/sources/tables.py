@@ -46,7 +46,8 @@ def stream_table(
     """Read an input table as a stream that picks up new part files. With None, a batch takes all that have arrived."""
     if not Location.of(spark, table_path(data_dir, name)).exists():
         raise FileNotFoundError(f"{data_dir} has no table {name}.")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # An imported table keeps its part files in subfolders, whose names are no column of the table.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if parts_per_batch:
         reader = reader.option("maxFilesPerTrigger", parts_per_batch)
     # A file stream accepts a single file only if its path is a glob.

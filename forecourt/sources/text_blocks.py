@@ -1,9 +1,11 @@
 """Text that Spark cannot read by itself is handed over in blocks of whole lines, and cut into lines on the JVM."""
 
 import io
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from forecourt.functions.text import BYTE_ORDER_MARK
 
 BLOCK_CHARACTERS = 1 << 20
 
+_LINE_END = re.compile(rb"\r\n?|\n")
+_PEEK_BYTES = 1 << 16
+
 
 def _reader(stream: BinaryIO) -> io.TextIOWrapper:
     return io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline=None)
@@ -23,12 +28,30 @@ def first_line(stream: BinaryIO) -> str | None:
     return line.removeprefix(BYTE_ORDER_MARK).removesuffix("\n") if line else None
 
 
-def text_blocks(stream: BinaryIO, size: int = BLOCK_CHARACTERS) -> Iterator[dict]:
+def lines_starting_in(file: pa.NativeFile, start: int, end: int) -> BinaryIO:
+    """The whole lines that start in a range of bytes, as a stream. Each line belongs to exactly one range."""
+    first, last = _next_line_start(file, start), _next_line_start(file, end)
+    return file.get_stream(first, last - first)
+
+
+def _next_line_start(file: pa.NativeFile, position: int) -> int:
+    """Where the first line starts that does not start before ``position``; the file's size if there is none."""
+    if position == 0:
+        return 0
+    for offset in range(position - 1, file.size(), _PEEK_BYTES):
+        # One more byte shows whether a CR at the edge is followed by LF.
+        line_end = _LINE_END.search(file.read_at(_PEEK_BYTES + 1, offset))
+        if line_end and line_end.start() < _PEEK_BYTES:
+            return offset + line_end.end()
+    return file.size()
+
+
+def text_blocks(stream: BinaryIO, size: int = BLOCK_CHARACTERS, line_no: int = 1) -> Iterator[dict]:
     """Yield the lines of a UTF-8 stream as rows of ``first_line_no`` and ``block``, the lines joined by LF.
 
-    LF, CRLF and CR end a line, bad bytes become U+FFFD, and the leading byte order mark is dropped.
+    Lines are numbered from ``line_no``. LF, CRLF and CR end a line, bad bytes become U+FFFD, and line 1 loses its byte
+    order mark.
     """
-    line_no = 1
     with _reader(stream) as reader:
         while text := reader.read(size) + reader.readline():
             block = (text.removeprefix(BYTE_ORDER_MARK) if line_no == 1 else text).removesuffix("\n")

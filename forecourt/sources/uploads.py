@@ -3,6 +3,8 @@
 An upload replaces earlier ones of its name. Lines of unknown uploads are ignored.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +12,18 @@ from forecourt.functions.parsing import is_valid_header
 from forecourt.functions.paths import CSV
 from forecourt.functions.text import BYTE_ORDER_MARK, without_byte_order_mark
 from forecourt.operators.joins import Lookup
-from forecourt.sources.csv_files import BAD_HEADER, EMPTY, OK, CsvFiles
+from forecourt.sources.csv_files import BAD_HEADER, OK, CsvFiles, header_status
 from forecourt.sources.tables import SCHEMAS, read_table
 
-_MAX_LISTED_IDS = 100
+ARRIVAL = ("uploaded_at", "upload_id")
+
+# A file's size is estimated from its number of lines, so that no text is read for it.
+_USUAL_LINE_BYTES = 160
 
 
 def arrival() -> Column:
     """The order in which uploads count as having arrived."""
-    return F.struct("uploaded_at", "upload_id")
+    return F.struct(*ARRIVAL)
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
@@ -36,17 +41,6 @@ def _one_per_name(uploads: DataFrame, choice: Column) -> DataFrame:
     return chosen.select("file_name", "upload.*")
 
 
-def lines_of(uploads: DataFrame, lines_table: str) -> DataFrame:
-    """Read the table of lines as it is now, skipping the row groups that cannot hold any of these uploads."""
-    lines = uploads.sparkSession.read.schema(SCHEMAS["upload_lines"]).parquet(lines_table)
-    upload_id = F.col("upload_id")
-    ids = [row.upload_id for row in uploads.select(upload_id).take(_MAX_LISTED_IDS + 1)]
-    if len(ids) <= _MAX_LISTED_IDS:
-        return lines.where(upload_id.isin(ids))
-    lowest, highest = uploads.select(F.min(upload_id), F.max(upload_id)).first()
-    return lines.where(upload_id.between(lowest, highest))
-
-
 def header_check() -> Column:
     """An aggregate over the lines of one upload: ``ok`` if the first of them is a valid header, else ``bad_header``."""
     header_line_no = F.when(is_valid_header(without_byte_order_mark(F.col("line_text"))), F.col("line_no"))
@@ -60,26 +54,29 @@ def readable_text() -> Column:
 
 
 class UploadedFiles(CsvFiles):
-    """The given uploads, one per file name, as price files. The lines of a long file are read in parallel."""
+    """The given uploads as price files, with any further columns they have. A long file is read in parallel.
+
+    Finding each file's first line reads no text. Headers are checked only when asked for, and on first lines alone.
+    """
 
     def __init__(self, uploads: DataFrame, upload_lines: DataFrame):
-        contents = upload_lines.groupBy("upload_id").agg(
-            F.expr("min(line_no) AS first_line_no"),
-            F.expr("sum(octet_length(line_text) + 1) AS size_bytes"),
-            header_check().alias("status"),
+        extents = upload_lines.groupBy("upload_id").agg(
+            F.expr("min(line_no) AS first_line_no"), F.expr(f"count(*) * {_USUAL_LINE_BYTES} AS size_bytes")
         )
-        named = uploads.selectExpr("upload_id", "file_name", "uploaded_at AS arrived_at")
-        self._uploads = Lookup(named.join(contents, "upload_id", "left").fillna({"status": EMPTY, "size_bytes": 0}))
+        named = uploads.withColumnRenamed("uploaded_at", "arrived_at").join(extents, "upload_id", "left")
+        self.spark = uploads.sparkSession
+        self._uploads = Lookup(named.fillna(0, "size_bytes"), latest_start=F.max("first_line_no"))
         self._upload_lines = upload_lines
 
     def files(self) -> DataFrame:
-        return self._uploads.rows.drop("upload_id", "first_line_no")
+        return self._checked_uploads.rows.drop("upload_id", "first_line_no")
 
-    def lines(self) -> DataFrame:
-        return self.numbered_lines().drop("line_no", "is_first", "stored_text")
+    def lines(self, checked: bool = True) -> DataFrame:
+        return self.numbered_lines(checked).drop("line_no", "is_first", "stored_text")
 
-    def numbered_lines(self) -> DataFrame:
-        lines = self._uploads.join(self._upload_lines, ["upload_id"]).withColumns(
+    def numbered_lines(self, checked: bool = True) -> DataFrame:
+        uploads = self._checked_uploads if checked else self._uploads
+        lines = uploads.join(self._upload_lines, ["upload_id"]).withColumns(
             {
                 "is_first": F.expr("line_no = first_line_no"),
                 "stored_text": F.col("line_text"),
@@ -89,12 +86,31 @@ class UploadedFiles(CsvFiles):
         return lines.drop("upload_id", "first_line_no")
 
     def opening_line(self) -> str | None:
-        upload = self._uploads.rows.where(F.col("status") != EMPTY).orderBy("file_name").first()
+        upload = self._uploads.rows.where("first_line_no IS NOT NULL").orderBy("file_name").first()
         if upload is None:
             return None
         wanted = (F.col("upload_id") == upload.upload_id) & (F.col("line_no") == upload.first_line_no)
         return self._upload_lines.where(wanted).first().line_text.removeprefix(BYTE_ORDER_MARK)
 
+    @cached_property
+    def _checked_uploads(self) -> Lookup:
+        """The uploads with their ``status``. The bound on ``line_no`` lets the scan skip the rest of long files."""
+        early_lines = self._upload_lines.where(F.col("line_no") <= self._uploads.measured["latest_start"])
+        first_lines = self._uploads.join_unsalted(
+            early_lines.withColumnRenamed("line_no", "first_line_no"), ["upload_id", "first_line_no"]
+        )
+        opened = first_lines.unionByName(self._uploads.rows.where("first_line_no IS NULL"), allowMissingColumns=True)
+        status = header_status(without_byte_order_mark(F.col("line_text")))
+        return Lookup(opened.withColumn("status", status).drop("line_text"))
+
+
+def open_uploads(lines_table: str, uploads: DataFrame) -> UploadedFiles:
+    """A bounded batch of uploads, over the table of lines as it is now. Their ids filter that table in the scan."""
+    lines = uploads.sparkSession.read.schema(SCHEMAS["upload_lines"]).parquet(lines_table)
+    # One SQL text spares a call to the JVM for each id.
+    ids = ", ".join(f"{upload_id}L" for (upload_id,) in uploads.select("upload_id").collect())
+    return UploadedFiles(uploads, lines.where(f"upload_id IN ({ids or 'NULL'})"))
+
 
 def read_current_files(spark: SparkSession, data_dir: str) -> UploadedFiles:
     """The files that the input folder holds after all uploads of a data folder."""

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.collection.catalog import headings
-from forecourt.sinks.tables import DEFAULT_BUCKETS, by_hash
+from forecourt.sinks.tables import LayeredTable
 from forecourt.streaming.runner import Run
 from forecourt.streaming.tables import keep_updated
 
 
-def keep_resources(pages: DataFrame, table: str, run: Run, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def keep_resources(pages: DataFrame, table: str, run: Run) -> DataFrame:
     """Keep one row for every ``download_url`` that was ever listed, and return the table when the run ends.
 
     A row tells when the resource was first and last seen, under how many headings in all, and the ``title`` of its
@@ -22,4 +22,4 @@ def keep_resources(pages: DataFrame, table: str, run: Run, buckets: int = DEFAUL
         F.expr("max(fetched_at) AS last_seen_at"),
         F.expr("count(*) AS n_listings"),
     )
-    return keep_updated(resources, ["download_url"], by_hash("download_url", buckets), table, run)
+    return keep_updated(resources, LayeredTable(pages.sparkSession, table, resources.schema, ["download_url"]), run)

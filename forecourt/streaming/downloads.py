@@ -10,7 +10,7 @@ from forecourt.functions.paths import CSV, ZIP
 from forecourt.locations import Location
 from forecourt.operators.per_file import map_files
 from forecourt.sinks.files import safe_name, save_new_file
-from forecourt.sinks.tables import DEFAULT_BUCKETS, by_hash
+from forecourt.sinks.tables import LayeredTable
 from forecourt.sources.archives import csv_members
 from forecourt.sources.tables import read_stored
 from forecourt.streaming.ingest import ingest_folder
@@ -24,10 +24,10 @@ PRICE_TABLE = "prices"
 _LOG_SCHEMA = "download_id bigint, status string, n_files int, total_bytes bigint"
 
 
-def keep_folder_status(landing_files: DataFrame, table: str, run: Run, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def keep_folder_status(landing_files: DataFrame, table: str, run: Run) -> DataFrame:
     """Whether each folder is busy, ready or idle, and which file to hand on next, from a stream of files appearing."""
     status = folder_status(landing_files).withColumn("latest_path", F.col("latest.file_path")).drop("latest")
-    return keep_updated(status, ["folder"], by_hash("folder", buckets), table, run)
+    return keep_updated(status, LayeredTable(status.sparkSession, table, status.schema, ["folder"]), run)
 
 
 def unpack_downloads(downloads: DataFrame, output: str, run: Run) -> DataFrame:

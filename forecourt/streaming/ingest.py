@@ -1,78 +1,72 @@
 """Appending each new price file to a table exactly once. A file that comes again under its name is ignored.
 
-Every batch writes its rows to a partition of its own, and then registers its files. It counts only once that list is
-complete; until then, the next batch takes its place and overwrites what it wrote. The table thus knows by itself what
-it holds, and neither a repeated batch nor a lost checkpoint can double a file.
+New files are taken in batches of bounded size. Every batch writes its rows to a partition of its own, and then
+registers its files. It counts only once that list is complete; until then, the next batch takes its place and
+overwrites what it wrote. The table thus knows by itself what it holds, and neither a repeated batch nor a lost
+checkpoint can double a file.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.paths import CSV
 from forecourt.layout import TRACED_PRICE_SCHEMA
 from forecourt.locations import Location
+from forecourt.operators.sequences import in_slices
 from forecourt.sinks.writers import is_complete, replacing
 from forecourt.sources.csv_files import CsvFiles, traced_prices
-from forecourt.sources.folders import CsvFolder, decode_uri, lies_directly_in
+from forecourt.sources.folders import CsvFolder, csv_names
 from forecourt.sources.tables import read_stored
-from forecourt.sources.uploads import UploadedFiles, first_uploads, lines_of
-from forecourt.streaming.runner import Run
-from forecourt.workspace import materialize_counting
+from forecourt.sources.uploads import ARRIVAL, first_uploads, open_uploads
+from forecourt.streaming.runner import FILES_PER_BATCH, Run
 
 # Every ingested file with the status of its header, inside the table's folder where Spark's readers pass over it.
 REGISTER = "_ingested/files"
-FILES_PER_BATCH = 10_000
 
 
 def ingest_folder(
     spark: SparkSession, folder: str, table: str, run: Run, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Ingest the CSV files that appear in a folder, and return the table when the run ends.
+    """Ingest the CSV files that appear in a folder, whatever their names, and return the table when the run ends.
 
-    A download in progress ends in ``.part`` and is not seen until it is renamed. The stream carries only the names of
-    the new files, at most ``files_per_batch`` at a time; their text is then read like that of any folder.
+    A download in progress ends in ``.part`` and is not seen until it is renamed. Spark's file stream would miss some
+    names, so the stream only sets the pace: at each trigger, a listing of the folder is compared with the register.
     """
-    location = Location.of(spark, folder)
-    arrivals = spark.readStream.load(
-        location.literal_glob,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        pathGlobFilter=f"*{CSV}",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        # A copied file may keep an old modification time, and by default a week is too old.
-        maxFileAge="36500d",
-    )
-    file_name = decode_uri(F.col("_metadata.file_name")).alias("file_name")
-    names = arrivals.where(lies_directly_in(location)).select(file_name)
-
-    def open_files(new: DataFrame) -> CsvFiles:
-        return CsvFolder(spark, folder, [row.file_name for row in new.collect()])
-
-    run.for_each_batch(names, lambda batch, _batch_no: _append_unseen(batch, open_files, table))
+    listing = csv_names(spark, Location.of(spark, folder))
+
+    def take_new_files(_tick: DataFrame, _tick_no: int) -> None:
+        _append_unseen(listing, ["file_name"], partial(CsvFolder, spark, folder), table, files_per_batch)
+
+    run.for_each_batch(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), take_new_files)
     return _read(spark, table)
 
 
-def ingest_uploads(uploads: DataFrame, lines_table: str, table: str, run: Run) -> DataFrame:
-    """Ingest the first upload of each CSV name from a stream of uploads, and return the table when the run ends."""
+def ingest_uploads(
+    uploads: DataFrame, lines_table: str, table: str, run: Run, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Ingest the first upload of each CSV name from a stream of uploads, and return the table when the run ends.
+
+    Whatever the stream brings at once is put in upload order, and its text is then read a batch at a time.
+    """
 
-    def open_files(new: DataFrame) -> CsvFiles:
-        return UploadedFiles(new, lines_of(new, lines_table))
+    def take_new_files(arrived: DataFrame, _batch_no: int) -> None:
+        _append_unseen(first_uploads(arrived), ARRIVAL, partial(open_uploads, lines_table), table, files_per_batch)
 
-    run.for_each_batch(uploads, lambda batch, _batch_no: _append_unseen(first_uploads(batch), open_files, table))
+    run.for_each_batch(uploads, take_new_files)
     return _read(uploads.sparkSession, table)
 
 
-def _append_unseen(files: DataFrame, open_files: Callable[[DataFrame], CsvFiles], table: str) -> None:
+def _append_unseen(
+    files: DataFrame, order: Sequence[str], open_files: Callable[[DataFrame], CsvFiles], table: str, batch_size: int
+) -> None:
     register = Location.of(files.sparkSession, table) / REGISTER
-    batch_no = _next_batch_no(register)
+    first_no = _next_batch_no(register)
     registered = read_stored(files.sparkSession, register.uri, "file_name string, batch_no bigint")
-    seen = registered.where(F.col("batch_no") < batch_no)
-    unseen, n_unseen = materialize_counting(files.join(seen, "file_name", "left_anti"))
-    if n_unseen:
-        source = open_files(unseen)
+    unseen = files.join(registered.where(F.col("batch_no") < first_no), "file_name", "left_anti")
+    for batch_no, batch in enumerate(in_slices(unseen, order, batch_size), first_no):
+        source = open_files(batch)
         rows_folder, files_folder = f"{table}/batch_no={batch_no}", f"{register.uri}/batch_no={batch_no}"
         replacing(traced_prices(source), rows_folder).parquet(rows_folder)
         replacing(source.files(), files_folder).parquet(files_folder)

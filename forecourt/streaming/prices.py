@@ -9,7 +9,7 @@ from forecourt.functions.calendar import week_start
 from forecourt.functions.ordering import by_name
 from forecourt.operators.quantiles import price_histogram
 from forecourt.operators.ranking import dearest, price_totals
-from forecourt.sinks.tables import DEFAULT_BUCKETS, KeyedTable, by_hash, by_month, by_year
+from forecourt.sinks.tables import KeyedTable, LayeredTable, by_month, by_year
 from forecourt.sources.prices import clean, dated, with_date
 from forecourt.streaming.runner import Run
 from forecourt.streaming.tables import keep_derived, keep_updated
@@ -47,10 +47,11 @@ def keep_weekly_state_prices(records: DataFrame, table: str, run: Run) -> DataFr
             F.count_if(F.datediff(F.to_date("loaded_at"), "collected_date") > LATE_AFTER_DAYS).alias("n_late"),
         )
     )
-    return keep_updated(sums, ["state", "product", "week_start"], by_year("week_start"), table, run)
+    keys = ["state", "product", "week_start"]
+    return keep_updated(sums, KeyedTable(sums.sparkSession, table, sums.schema, keys, by_year("week_start")), run)
 
 
-def keep_latest_station_prices(records: DataFrame, table: str, run: Run, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def keep_latest_station_prices(records: DataFrame, table: str, run: Run) -> DataFrame:
     """Every outlet's latest known price for each product, with the time at which it was ``loaded_at``.
 
     The stored rows compete with each batch under one total order. A late row for an earlier date thus changes nothing,
@@ -60,8 +61,8 @@ def keep_latest_station_prices(records: DataFrame, table: str, run: Run, buckets
     columns = [*keys, "collected_date", "price", "station", "brand", "loaded_at"]
     precedence = [F.desc("collected_date"), F.desc("loaded_at"), F.desc("price"), *by_name("station", "brand")]
     rows = dated(clean(records)).dropna(subset=keys).select(*columns)
-    stored = KeyedTable(records.sparkSession, table, rows.schema, keys, by_hash("tax_id", buckets))
-    run.for_each_batch(rows, lambda batch, _batch_no: stored.upsert(batch, precedence))
+    stored = LayeredTable(records.sparkSession, table, rows.schema, keys, precedence)
+    run.for_each_batch(rows, lambda batch, _batch_no: stored.upsert(batch))
     return stored.read()
 
 

@@ -4,24 +4,22 @@ A maximum cannot be subtracted, so each file's contribution to every state and p
 file's contribution, and the summary is summed from the contributions. No unchanged file is read again.
 """
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions import exact
 from forecourt.layout import PRICE_TYPE
+from forecourt.operators.sequences import in_slices
 from forecourt.sinks.tables import FileTable, overwrite_table
 from forecourt.sources.csv_files import traced_prices
 from forecourt.sources.tables import read_stored
-from forecourt.sources.uploads import UploadedFiles, arrival, current_uploads, lines_of
-from forecourt.streaming.runner import Run
-from forecourt.workspace import materialize_counting
+from forecourt.sources.uploads import arrival, current_uploads, open_uploads
+from forecourt.streaming.runner import FILES_PER_BATCH, Run
+from forecourt.workspace import materialize
 
 CONTRIBUTIONS_TABLE = "contributions"
 SUMMARY_TABLE = "summary"
-FILES_PER_PACK = 10_000
 
 _CONTRIBUTIONS_SCHEMA = (
     "file_name string, uploaded_at timestamp_ntz, upload_id bigint, state string, product string,"
@@ -37,10 +35,10 @@ def keep_state_means(uploads: DataFrame, lines_table: str, output: str, run: Run
     contributions = FileTable(spark, f"{output}/{CONTRIBUTIONS_TABLE}", schema, "file_name")
 
     def update(batch: DataFrame, _batch_no: int) -> None:
-        newer, n_newer = materialize_counting(_not_outdated(current_uploads(batch), contributions.read()))
-        if n_newer:
-            contributions.replace(newer, _contributions(newer, lines_table), ceil(n_newer / FILES_PER_PACK))
-            overwrite_table(_summarize(contributions.read()), summary)
+        newer = _not_outdated(current_uploads(batch), contributions.read())
+        for files in in_slices(newer, ["upload_id"], FILES_PER_BATCH):
+            contributions.replace(files, materialize(_contributions(files, lines_table)))
+        overwrite_table(_summarize(contributions.read()), summary)
 
     run.for_each_batch(uploads.withColumn("uploaded_at", F.col("uploaded_at").cast("timestamp_ntz")), update)
     return read_stored(spark, summary, _SUMMARY_SCHEMA)
@@ -56,7 +54,7 @@ def _not_outdated(uploads: DataFrame, contributions: DataFrame) -> DataFrame:
 def _contributions(uploads: DataFrame, lines_table: str) -> DataFrame:
     """An upload that brings no price keeps one row without figures, which still outranks older uploads."""
     sums = (
-        traced_prices(UploadedFiles(uploads, lines_of(uploads, lines_table)))
+        traced_prices(open_uploads(lines_table, uploads))
         .groupBy("file_name", "state", "product")
         .agg(*exact.count_and_total(), F.max("price").alias("max_price"))
     )

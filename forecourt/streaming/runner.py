@@ -15,6 +15,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A backlog of price files is read this many at a time, so that a stop loses only one batch's work.
+FILES_PER_BATCH = 10_000
+
 BatchHandler = Callable[[DataFrame, int], object]
 
 
@@ -23,11 +26,12 @@ class Run:
     """Where a stream keeps its progress, and for how long it runs.
 
     Without ``every``, the stream takes what has arrived and ends, and the next run with the same ``checkpoint`` goes
-    on from there. With an interval such as ``"5 minutes"``, it keeps running.
+    on from there. With an interval such as ``"5 minutes"``, it keeps running. ``before_batch`` may stop it by raising.
     """
 
     checkpoint: str
     every: str | None = None
+    before_batch: Callable[[], None] | None = None
 
     def write(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         """Run a stream to its end. An error in it is raised here."""
@@ -38,7 +42,13 @@ class Run:
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Run a stream, and call ``handle`` with the rows and the number of each batch."""
-        self.write(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
+
+        def check_and_handle(batch: DataFrame, batch_no: int) -> None:
+            if self.before_batch:
+                self.before_batch()
+            handle(batch, batch_no)
+
+        self.write(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(check_and_handle))
 
 
 @contextmanager

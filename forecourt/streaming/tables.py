@@ -1,20 +1,17 @@
 """The two ways in which a streaming aggregate becomes a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from forecourt.sinks.tables import KeyedTable, Partitioning, overwrite_table
+from forecourt.sinks.tables import KeyedTable, LayeredTable, overwrite_table
 from forecourt.sinks.writers import replacing
 from forecourt.sources.tables import empty_table, read_stored
 from forecourt.streaming.runner import Run
 
 
-def keep_updated(
-    aggregate: DataFrame, keys: Sequence[str], partitioning: Partitioning, table: str, run: Run
-) -> DataFrame:
+def keep_updated(aggregate: DataFrame, stored: KeyedTable | LayeredTable, run: Run) -> DataFrame:
     """Upsert the groups that each batch changes, and return the table when the run ends."""
-    stored = KeyedTable(aggregate.sparkSession, table, aggregate.schema, keys, partitioning)
     _after_each_batch(aggregate, stored.upsert, "update", run)
     return stored.read()
 

@@ -1,26 +1,36 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder below ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder that lasts as long as the
+    program does.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="forecourt-"))
+        context.setCheckpointDir(folder or _temporary_folder().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="forecourt-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return a path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -32,13 +42,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observing(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize ``rows`` and evaluate numeric aggregates over them in the same pass. Without rows, each is 0."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
+    return stored, {name: value or 0 for name, value in observation.get.items()}
+
+
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and evaluate one count or sum over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+    stored, measured = materialize_observing(rows, measure=measure)
+    return stored, measured["measure"]
 
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
     return materialize_measuring(rows, F.count("*"))
+
+
+def bytes_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``128m``, in bytes."""
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * _BYTE_UNITS[unit]

@@ -2,8 +2,9 @@
 
 import io
 import math
+import os
 import zipfile
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -95,6 +96,19 @@ def files_below(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*.csv")}
 
 
+def stored_bytes(folder):
+    """The size of all files below a folder. Spark may clean some up meanwhile."""
+    total = 0
+    for parent, _, names in os.walk(folder):
+        with suppress(FileNotFoundError):
+            total += sum(Path(parent, name).stat().st_size for name in names)
+    return total
+
+
+def part_files(folder):
+    return set(folder.rglob("part-*"))
+
+
 def stop(*_args, **_kwargs):
     """Stands in for a step at which a job is cut off."""
     raise ConnectionError("stopped")

@@ -41,9 +41,10 @@ def test_imported_files_can_be_queried(tmp_path, capsys):
     assert "|ALFA |ALFA       |5.2500" in capsys.readouterr().out
 
 
-def test_keywords_and_years_select_the_files(odd_dir, tmp_path):
+@pytest.mark.parametrize("command", ["acquire --output {out}", "sync --folder {out}/csv --table {out}/table"])
+def test_keywords_and_years_select_the_files(odd_dir, tmp_path, command):
     selection = ["--keywords", "diesel", "--years", "2021"]
-    assert main(["acquire", "--data", odd_dir, "--output", str(tmp_path), *selection]) == 0
+    assert main([*command.format(out=tmp_path).split(), "--data", odd_dir, *selection]) == 0
     saved = files_below(tmp_path)
     assert saved and all("diesel_2021" in path for path in saved)
 

@@ -7,17 +7,20 @@ from pathlib import Path
 from statistics import mean
 
 import pytest
+from pyspark import TaskContext
 
 from forecourt.collection.catalog import Selection, pending_downloads
 from forecourt.jobs import refresh
-from forecourt.jobs.acquisition import acquire
-from forecourt.jobs.loading import REFUSED, load_downloads
+from forecourt.jobs.acquisition import REPORT_TABLE, acquire
+from forecourt.jobs.loading import REFUSED, load_downloads, load_files
 from forecourt.plans import collection, loading
 from forecourt.sinks.files import safe_name, save_new_file
 from forecourt.sources.archives import archive_members
 from forecourt.sources.csv_files import NoCsvFilesError
-from forecourt.sources.folders import list_landing_files
+from forecourt.sources.folders import CsvFolder, list_landing_files
 from forecourt.sources.text_blocks import text_blocks
+from forecourt.streaming.ingest import ingest_folder
+from forecourt.streaming.runner import Run
 from tests import brute_force
 from tests.support import (
     NOON,
@@ -85,7 +88,7 @@ def test_refused_downloads_are_reported(spark, tmp_path):
     assert load_downloads(frame(spark, "downloads", downloads), str(tmp_path / "t")).count() == 1
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/t/{REFUSED}"),
-        [(1, 2, "bad_header"), (1, 3, "empty"), (2, None, "bad_archive"), (3, None, "no_download")],
+        [(1, 2, "bad_header", "a"), (1, 3, "empty", "a"), (2, None, "bad_archive", "b"), (3, None, "no_download", "c")],
     )
 
 
@@ -167,7 +170,7 @@ def test_a_restart_saves_only_the_missing_files(spark, portal, tmp_path, monkeyp
 
     root = str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr("forecourt.jobs.acquisition.save_new_file", stop_at_second_name)
+        patch.setattr("forecourt.jobs.saving.save_new_file", stop_at_second_name)
         acquire(*portal, root)
     first_file = (tmp_path / "in/diesel_2020.csv").stat()
 
@@ -178,12 +181,57 @@ def test_a_restart_saves_only_the_missing_files(spark, portal, tmp_path, monkeyp
     assert (tmp_path / "in/diesel_2020.csv").stat().st_mtime_ns == first_file.st_mtime_ns
 
 
-def test_an_unlisted_file_is_never_overwritten(portal, tmp_path):
+def test_an_unlisted_file_stays_and_leads_to_the_next_free_name(portal, tmp_path):
     write_files(tmp_path / "in", {"glp_2019.csv": b"someone else's"})
     report = acquire(*portal, str(tmp_path), selection=Selection(["GLP", "Álcool"], [2019, 2021]))
 
-    assert_same_rows(report.select("title", "status"), [("GLP 2019", "name_taken"), ("- Álcool 2021", "saved")])
+    assert {row.saved_name: row.status for row in report.collect()} == {
+        "_alcool_2021.csv": "saved",
+        "glp_2019_1.csv": "saved",
+    }
     assert (tmp_path / "in/glp_2019.csv").read_bytes() == b"someone else's"
+    assert (tmp_path / "in/glp_2019_1.csv").read_bytes() == csv_bytes(line("5,00"))
+
+
+def test_a_name_that_is_taken_after_it_was_reserved_is_given_up(portal, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("forecourt.jobs.saving._save", stop)
+        acquire(*portal, str(tmp_path), selection=Selection(["GLP"], [2019]))
+    write_files(tmp_path / "in", {"glp_2019.csv": b"someone else's"})
+
+    for _ in range(2):
+        report = acquire(*portal, str(tmp_path), selection=Selection(["GLP"], [2019]))
+        assert rows_of(report.select("status", "saved_name")) == [("saved", "glp_2019_1.csv")]
+    assert files_below(tmp_path / "in") == {"glp_2019.csv": b"someone else's", "glp_2019_1.csv": csv_bytes(line())}
+
+
+def test_the_stored_report_has_the_real_path_of_every_file(spark, portal, tmp_path):
+    visits = [(1, "page", NOON, "relative/..", resource("Diesel 2020", "a") + resource("Diesel 2020 " * 30, "a"))]
+    acquire(frame(spark, "catalog_pages", visits), portal[1], str(tmp_path))
+    paths = [row.path for row in spark.read.parquet(f"{tmp_path}/{REPORT_TABLE}").collect()]
+    assert len(paths) == 2 and sorted(paths) == sorted(files_below(tmp_path))
+
+
+def test_downloads_are_saved_where_they_are_read_but_a_hot_one_is_shared_out(spark, tmp_path, monkeypatch):
+    def note_task(target, _source):
+        target.write([str(TaskContext.get().partitionId()).encode()])
+        return True
+
+    monkeypatch.setattr("forecourt.jobs.saving.save_new_file", note_task)
+    html = "".join(resource(f"Diesel 2020 {url}", url) for url in ["a", "b", "c", *["hot"] * 640])
+    downloads = frame(spark, "downloads", [(no, url, "x.csv", NOON, b"") for no, url in enumerate([*"abc", "hot"])])
+    acquire(frame(spark, "catalog_pages", [(1, "page", NOON, "/in", html)]), downloads.coalesce(1), str(tmp_path))
+
+    tasks = files_below(tmp_path / "in")
+    assert {task for name, task in tasks.items() if "hot" not in name} == {b"0"}
+    assert len(tasks) == 643 and max(Counter(tasks.values()).values()) <= 400
+
+
+def test_ingest_and_load_read_all_that_acquire_saved(spark, portal, tmp_path):
+    acquire(*portal, str(tmp_path))
+    loaded = load_files(CsvFolder(spark, f"{tmp_path}/in"), f"{tmp_path}/loaded")
+    assert loaded.count() == 4
+    assert_same_rows(ingest_folder(spark, f"{tmp_path}/in", f"{tmp_path}/ingested", Run(f"{tmp_path}/state")), loaded)
 
 
 def test_safe_names_are_distinct_and_can_be_created(tmp_path):
@@ -222,6 +270,20 @@ def test_a_stopped_refresh_is_simply_run_again(portal, tmp_path, monkeypatch):
     assert "\nDIESEL: SP (R$6.00)\n" in next((tmp_path / "compact_report").glob("part-*")).read_text("utf-8")
 
 
+def test_a_second_refresh_counts_only_the_newest_download(spark, tmp_path):
+    pages = frame(spark, "catalog_pages", [(1, "page", NOON, "", resource("Diesel 2020", "a"))])
+    downloads = [(1, "a", "a.csv", NOON, csv_bytes(line("5"))), (2, "a", "a.csv", NOON, csv_bytes(line("7")))]
+    refresh.refresh(pages, frame(spark, "downloads", downloads[:1]), str(tmp_path))
+    summary = refresh.refresh(pages, frame(spark, "downloads", downloads), str(tmp_path))
+
+    assert rows_of(summary) == [("SP", "DIESEL", 1, 1, 7.0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/prices").select("price")) == [(7,)]
+    assert (tmp_path / "resultado.txt").read_text() == "1\t7.0\n"
+    assert "  DIESEL: SP - R$7.00\n" in (tmp_path / "detailed_report.txt").read_text("utf-8")
+    assert "\nDIESEL: SP (R$7.00)\n" in next((tmp_path / "compact_report").glob("part-*")).read_text("utf-8")
+    assert len(files_below(tmp_path / "csv")) == 2
+
+
 def test_refresh_fails_without_files(portal, tmp_path):
     with pytest.raises(NoCsvFilesError):
         refresh.refresh(*portal, str(tmp_path), Selection(["Querosene"], [2020]))

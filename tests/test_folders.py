@@ -1,22 +1,39 @@
 """Reading folders of price files, and loading them into the price table."""
 
 import os
+import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from forecourt.collection.deliveries import rejected_lines
 from forecourt.collection.landing import latest_ready_file
 from forecourt.jobs.loading import PACK_BYTES, REFUSED, load_downloads, load_files
+from forecourt.jobs.publishing import REFUSED_ENDING, publish_detailed_report, publish_diesel_mean_of_files
 from forecourt.sources.csv_files import NoCsvFilesError, prices_by_header, records_by_position, traced_prices
-from forecourt.sources.folders import CsvFolder, list_landing_files, read_download_folder
+from forecourt.sources.folders import CsvFolder, list_landing_files, read_download_folder, read_uniform_csv
+from forecourt.sources.tables import literal_table
+from forecourt.sources.text_blocks import lines_starting_in
 from tests import brute_force
-from tests.support import HEADER, assert_same_rows, csv_bytes, line, settings, stored_rows, write_files, zip_bytes
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    csv_bytes,
+    line,
+    settings,
+    stored_bytes,
+    stored_rows,
+    write_files,
+    zip_bytes,
+)
 
 
 def test_any_file_name_and_any_bytes_are_read(spark, odd_dir, as_on_a_cluster, tmp_path):
     contents = [content for row in stored_rows(odd_dir, "downloads") for _, content in brute_force.csv_files(row)]
-    names = ["_{}.csv", ".{}.csv", "cópia {}+50%.csv", "[{}]{{a,b}}*.csv", "k={}#?.csv"]
+    names = ["_{}.csv", ".{}.csv", "cópia {}+50%.csv", "[{}]{{a,b}}*.csv", "k={}#?.csv", "{} 10:30.csv"]
     files = {names[i % len(names)].format(i): content for i, content in enumerate(contents)}
     folder = tmp_path / "in [1] 5%"
     write_files(folder, {**files, **dict.fromkeys(["a.CSV", "a.csv.part"], csv_bytes(line()))})
@@ -28,23 +45,55 @@ def test_any_file_name_and_any_bytes_are_read(spark, odd_dir, as_on_a_cluster, t
     assert_same_rows(prices_by_header(source), [row[2:] for row in expected])
 
 
-@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
-def test_lines_of_a_split_file_are_numbered_through(spark, tmp_path, end):
-    folder = write_files(tmp_path, {"long.csv": csv_bytes(*[line(str(no)) for no in range(2, 3000)], end=end)})
+@pytest.mark.parametrize(("name", "end"), [("long.csv", "\n"), ("_long.csv", "\r\n"), (".csv", "\r")])
+def test_lines_of_a_split_file_are_numbered_through(spark, tmp_path, name, end):
+    content = csv_bytes(*[line(str(no)) for no in range(2, 3000)], end=end)
+    checkpointed = stored_bytes(spark.conf.get("spark.checkpoint.dir"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7001"}):
-        rows = traced_prices(CsvFolder(spark, folder))
-    assert rows.rdd.getNumPartitions() > 10
+        rows = traced_prices(CsvFolder(spark, write_files(tmp_path, {name: content})))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 10
     assert_same_rows(rows.select("line_no", "price"), [(no, no) for no in range(2, 3000)])
+    assert stored_bytes(spark.conf.get("spark.checkpoint.dir")) - checkpointed < len(content) / 4
+
+
+def test_byte_ranges_of_any_size_give_each_line_once(monkeypatch):
+    monkeypatch.setattr("forecourt.sources.text_blocks._PEEK_BYTES", 2)
+    chance = random.Random(11)
+    for _ in range(2000):
+        content, size = bytes(chance.choices(b"ab\r\n", k=chance.randint(1, 14))), chance.randint(1, 5)
+        starts = range(0, len(content), size)
+        ranges = [lines_starting_in(pa.BufferReader(content), start, start + size).read() for start in starts]
+        assert [line for part in ranges for line in part.splitlines(True)] == content.splitlines(True)
 
 
 def test_files_that_are_not_named_stay_unread(spark, tmp_path):
     folder = write_files(tmp_path, {"d'água.csv": csv_bytes(line("1")), "other.csv": csv_bytes(line("2"))})
-    prices = prices_by_header(CsvFolder(spark, folder, ["d'água.csv"]))
-    # Spark has listed the other file by now, so an attempt to read it would fail.
+    prices = prices_by_header(CsvFolder(spark, folder, literal_table(spark, file_name=["d'água.csv"])))
+    # Had the other file been listed by now, an attempt to read it would fail.
     (tmp_path / "other.csv").unlink()
     assert_same_rows(prices.select("price"), [(1,)])
 
 
+def test_a_file_that_changes_under_a_job_fails_it(spark, tmp_path):
+    prices = prices_by_header(CsvFolder(spark, write_files(tmp_path, {"a.csv": csv_bytes(line("1"))})))
+    write_files(tmp_path, {"a.csv": csv_bytes(line("1"), line("2"))})
+    with pytest.raises(PythonException, match="changed while"):
+        prices.collect()
+
+
+@pytest.mark.parametrize("names", [["a.csv", "b.csv"], ["a.csv", "_a.csv", ".csv", "b 10:30.csv"]])
+def test_uniform_files_are_read_by_header_name_whatever_they_are_called(spark, tmp_path, names):
+    def backwards(text):
+        return ";".join(reversed(text.split(";")))
+
+    files = {name: csv_bytes(backwards(line("1", station=name)), "", header=backwards(HEADER)) for name in names}
+    records = read_uniform_csv(spark, write_files(tmp_path, files))
+    assert_same_rows(records, [("SP", None, name, None, "DIESEL", "1", None) for name in names])
+
+    with pytest.raises(Exception, match="header"):
+        read_uniform_csv(spark, write_files(tmp_path, {"other.csv": csv_bytes(line())})).collect()
+
+
 def test_reading_by_position_ignores_headers_and_quotes(spark, tmp_path):
     files = {
         "0.csv": b"",
@@ -89,6 +138,15 @@ def test_a_reloaded_file_replaces_its_rows_and_no_others(spark, tmp_path, pack_b
     assert_same_rows(refused, [("emptied.csv", "empty"), ("spoiled.csv", "bad_header")])
 
 
+def test_results_by_header_report_the_files_that_they_leave_out(spark, tmp_path, caplog):
+    source = CsvFolder(spark, write_files(tmp_path / "in", {"a.csv": csv_bytes(line(), header="other;columns")}))
+    publish_diesel_mean_of_files(source, f"{tmp_path}/diesel")
+    publish_detailed_report(source, f"{tmp_path}/report.txt")
+    for path in (f"{tmp_path}/diesel/{REFUSED}", f"{tmp_path}/report.txt{REFUSED_ENDING}"):
+        assert_same_rows(spark.read.parquet(path), [("a.csv", "bad_header")])
+        assert path in caplog.text
+
+
 def test_a_load_fails_without_csv_files(spark, tmp_path):
     with pytest.raises(NoCsvFilesError):
         load_files(CsvFolder(spark, write_files(tmp_path, {"a.txt": b"x"})), str(tmp_path / "table"))
@@ -103,9 +161,16 @@ def test_a_load_does_not_write_among_other_files(spark, tmp_path):
 
 
 def test_a_folder_of_downloads_is_loaded(spark, tmp_path):
-    files = {"a.csv": csv_bytes(line("1,5")), "b.zip": zip_bytes(("b.csv", csv_bytes(line("2")))), "c.zip": b"cut"}
+    files = {
+        **dict.fromkeys(["a.csv", "_a.csv", ".csv", "b 10:30.csv"], csv_bytes(line("1,5"))),
+        **dict.fromkeys(["b.zip", "_x.zip"], zip_bytes(("b.csv", csv_bytes(line("2"))))),
+        "c.zip": b"cut",
+        "empty.zip": b"",
+    }
     table = load_downloads(read_download_folder(spark, write_files(tmp_path / "in", files)), str(tmp_path / "table"))
-    assert_same_rows(table.select("member_no", "price"), [(0, Decimal("1.5")), (1, 2)])
+    assert_same_rows(table.select("member_no", "price"), [(0, Decimal("1.5"))] * 4 + [(1, 2)] * 2)
+    refused = spark.read.parquet(f"{tmp_path}/table/{REFUSED}").select(F.substring_index("url", "/", -1), "status")
+    assert_same_rows(refused, [("c.zip", "bad_archive"), ("empty.zip", "bad_archive")])
 
 
 def test_download_folders_are_listed(spark, tmp_path):

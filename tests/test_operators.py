@@ -13,7 +13,7 @@ from forecourt.operators.joins import join_lookup, join_on, join_salted
 from forecourt.operators.naming import assign_free_names
 from forecourt.operators.per_file import spread
 from forecourt.operators.quantiles import MEDIAN, QUARTILES, describe, price_histogram
-from forecourt.operators.sequences import number_rows, with_previous
+from forecourt.operators.sequences import in_slices, number_rows, with_previous
 from forecourt.sources.tables import read_table
 from tests import brute_force
 from tests.support import NOON, assert_same_rows, plan_of, settings, write_tables
@@ -41,13 +41,11 @@ def test_salted_join_spreads_identical_rows(spark):
     assert sum(sizes) == 32_000 and max(sizes) <= 10_000
 
 
-def test_salted_join_can_keep_all_partitions_however_small_the_rows(spark):
-    facts = spark.range(3000).selectExpr("id", "id DIV 1000000 AS key")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
-        joined = join_salted(facts, spark.range(3).toDF("key"), ["key"], rows_per_salt=10, merge_small_partitions=False)
-        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert sum(sizes) == 3000 and max(sizes) <= 750
+@pytest.mark.parametrize(("n_rows", "sizes"), [(0, []), (4, [4]), (9, [4, 4, 1])])
+def test_slices_are_bounded_and_in_order(spark, n_rows, sizes):
+    rows = spark.range(n_rows).repartition(3)
+    slices = [sorted(row.id for row in part.collect()) for part in in_slices(rows, ["id"], 4)]
+    assert list(map(len, slices)) == sizes and sum(slices, []) == list(range(n_rows))
 
 
 @pytest.mark.parametrize("limit", ["autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold"])

@@ -4,14 +4,17 @@ from collections import Counter
 from decimal import Decimal
 from statistics import quantiles
 
+from forecourt.analytics.filling import fill_missing_names
+from forecourt.analytics.quality import with_usual_spellings
 from forecourt.collection.recovery import recovered_prices
 from forecourt.jobs.exporting import export_price_files
 from forecourt.layout import NAME_COLUMNS
 from forecourt.plans import loading
 from forecourt.sources.csv_files import prices_by_header
 from forecourt.sources.folders import CsvFolder
+from forecourt.sources.prices import clean, read_records
 from tests import brute_force
-from tests.support import HEADER, assert_same_rows, csv_bytes, frame, line, record, write_files
+from tests.support import HEADER, assert_same_rows, csv_bytes, frame, line, plan_of, record, write_files
 
 
 def test_files_in_other_layouts_are_rescued(spark, tmp_path, as_on_a_cluster):
@@ -76,6 +79,39 @@ def test_curated_prices(spark, data_dir):
     assert_same_rows(loading.curate_prices(spark, data_dir), expected)
 
 
+def test_respelling_joins_the_rows_once_even_without_broadcasts(spark, odd_dir, as_on_a_cluster):
+    records = read_records(spark, odd_dir)
+    plan = plan_of(with_usual_spellings(clean(records), records))
+    assert plan.count("FileScan") == plan.count("SortMergeJoin") == 1
+
+
+def test_missing_names_come_from_the_nearest_visit(spark):
+    def visit(day, price=None, **names):
+        return record(price, collected_on=f"{day:02}/01/2024", **{"tax_id": "1", **names})
+
+    records = [
+        visit(1, city="FAR", station="FAR"),
+        visit(8, city="EARLIER Z"),
+        visit(8, city="EARLIER A", neighborhood=""),
+        visit(12, city="LATER", neighborhood=" ", brand="ALFA"),
+        visit(10, "1", city=""),
+        visit(11, "2", station="OWN"),
+        visit(99, "3"),
+        visit(8, "4", tax_id=None),
+        visit(8, tax_id=None, city="NO OUTLET"),
+    ]
+    filled = fill_missing_names(frame(spark, "price_rows", records))
+    assert_same_rows(
+        filled.select("price", "city", "station", "neighborhood", "brand", "n_filled"),
+        [
+            (1, "EARLIER A", "OWN", " ", None, 3),
+            (2, "LATER", "OWN", " ", None, 2),
+            (3, None, None, None, None, 0),
+            (4, None, None, None, None, 0),
+        ],
+    )
+
+
 def test_exported_files_read_back_unchanged(spark, tmp_path):
     stations = ["X; Y", 'the "best"', '"', " padded ", "back\\slash\\", "#1", "SÃO 😀", None]
     records = [record("R$ 5,5", station=station) for station in [*stations, "two\nlines"]] + [record("x")]

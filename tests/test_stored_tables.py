@@ -7,12 +7,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.jobs.corrections import merge_delivery
+from forecourt.jobs.corrections import deliveries, merge_delivery
 from forecourt.locations import Location
-from forecourt.plans import sql
-from forecourt.sinks.tables import FileTable, KeyedTable, Partitioning, by_hash, overwrite_table
+from forecourt.plans import loading, sql
+from forecourt.sinks import partitions
+from forecourt.sinks.tables import FileTable, KeyedTable, LayeredTable, Partitioning, overwrite_table
 from forecourt.sinks.text import write_text_by_key
-from tests.support import assert_same_rows, frame, run_sql, stop, stored_rows, write_files
+from forecourt.sources.prices import read_records
+from tests.support import (
+    assert_same_rows,
+    frame,
+    part_files,
+    plan_of,
+    record,
+    run_sql,
+    settings,
+    stop,
+    stored_bytes,
+    stored_rows,
+    write_files,
+    write_tables,
+)
 
 BY_TENS = Partitioning("ten", "CAST(coalesce(key, 0) DIV 10 AS INT)")
 
@@ -29,10 +44,6 @@ def table(spark, rows, tmp_path):
     return stored
 
 
-def part_files(folder):
-    return set(folder.rglob("part-*"))
-
-
 def test_an_upsert_leaves_other_partitions_alone(table, rows, tmp_path):
     untouched = part_files(tmp_path / "ten=1")
     table.upsert(rows((1, "new"), (21, "new")))
@@ -79,6 +90,48 @@ def test_a_stop_during_the_swap_is_made_good(spark, table, rows, tmp_path, monke
     assert_same_rows(reopened.read(), [(1, "new"), (2, "old"), (11, "old")])
 
 
+def test_staged_files_are_renamed_into_place_even_after_a_stop_halfway(table, rows, tmp_path, monkeypatch):
+    move_files = partitions.move_files
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(partitions, "move_files", lambda *folders: stop(move_files(*folders)))
+        table.upsert(rows((1, "new"), (11, "new")))
+    written = {path.stat().st_ino for path in part_files(tmp_path)}
+
+    assert_same_rows(table.read(), [(1, "new"), (2, "old"), (11, "new")])
+    assert {path.stat().st_ino for path in tmp_path.glob("ten=*/part-*")} == written
+    table.upsert(rows((2, "new")))
+    assert not list(tmp_path.glob("_staged*"))
+
+
+def test_scattered_changes_leave_the_stored_bytes_alone(spark, tmp_path):
+    def version(value, step):
+        return spark.range(0, 20_000, step).selectExpr("id AS key", f"concat('{value}', md5(string(id))) AS value")
+
+    table = LayeredTable(spark, str(tmp_path), version("old", 1).schema, ["key"])
+    table.upsert(version("old", 1))
+    files, size = part_files(tmp_path), stored_bytes(tmp_path)
+    table.upsert(version("new", 200))
+
+    assert files < part_files(tmp_path) and stored_bytes(tmp_path) < 1.02 * size
+    assert_same_rows(table.read().groupBy(F.left("value", F.lit(3))).count(), [("new", 100), ("old", 19_900)])
+
+
+def test_layers_are_merged_when_they_are_many_or_heavy(spark, rows, tmp_path, monkeypatch):
+    def upsert(*pairs):
+        table.upsert(rows(*pairs))
+        expected.update(pairs)
+        assert dict(table.read().collect()) == expected
+        return sorted({int(path.parent.name.removeprefix("layer=")) for path in part_files(tmp_path)})
+
+    monkeypatch.setattr("forecourt.sinks.tables.MAX_LAYERS", 3)
+    table, expected = LayeredTable(spark, str(tmp_path), rows().schema, ["key"]), {}
+    assert upsert(*[(key, "z") for key in (None, 1, 2, 3)]) == [0]
+    lowest = part_files(tmp_path)
+    assert [upsert((None, value)) for value in "cba"] == [[0, 1], [0, 1, 2], [0, 1]]
+    assert upsert(*[(key, "y") for key in range(3, 9)]) == [0, 1, 2] and lowest < part_files(tmp_path)
+    assert upsert((1, "x")) == [0]
+
+
 def test_the_finished_tasks_of_a_killed_job_are_not_published(table, rows, tmp_path):
     # This is where a task leaves its rows until its job commits.
     left_behind = tmp_path / "_temporary/0/task_202601010000_0001_m_000000/ten=0"
@@ -90,8 +143,8 @@ def test_the_finished_tasks_of_a_killed_job_are_not_published(table, rows, tmp_p
 
 
 def test_another_partitioning_is_refused(spark, table, rows, tmp_path):
-    with pytest.raises(ValueError, match="not partitioned by bucket_of_4"):
-        KeyedTable(spark, str(tmp_path), rows().schema, ["key"], by_hash("key", 4)).upsert(rows((1, "new")))
+    with pytest.raises(ValueError, match="not partitioned by parity"):
+        KeyedTable(spark, str(tmp_path), rows().schema, ["key"], Partitioning("parity", "key % 2")).upsert(rows())
 
 
 def test_a_reload_rewrites_only_the_pack_of_its_file(spark, rows, tmp_path, as_on_a_cluster):
@@ -105,6 +158,7 @@ def test_a_reload_rewrites_only_the_pack_of_its_file(spark, rows, tmp_path, as_o
     assert load((4, "c.csv")) == set()
     assert load((5, "a.csv"), (6, "d.csv")) == {"pack=0"}
     assert load((7, "d.csv")) == {"pack=2"}
+    assert load((5, "a.csv"), (7, "d.csv")) == set()
     assert_same_rows(table.read(), [(5, "a.csv"), (3, "b.csv"), (4, "c.csv"), (7, "d.csv")])
 
 
@@ -125,6 +179,26 @@ def test_an_earlier_table_is_replaced(rows, tmp_path):
     assert_same_rows(overwrite_table(rows((3, "new")), str(tmp_path)), [(3, "new")])
 
 
+def test_a_failed_rerun_leaves_the_earlier_table(spark, tmp_path):
+    data_dir, table = write_tables(tmp_path / "in", price_rows=[record("5")]), tmp_path / "out/table"
+    loading.clean_prices(spark, data_dir, str(table))
+    # A deliberately corrupted part file.
+    write_files(tmp_path / "in/price_rows.parquet", {"part-9.parquet": b"no Parquet file"})
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        loading.clean_prices(spark, data_dir, str(table))
+    assert_same_rows(spark.read.parquet(str(table)).select("price"), [(5,)])
+    assert list(table.parent.iterdir()) == [table] and (table / "_SUCCESS").exists()
+
+
+def test_files_of_one_moment_make_several_deliveries_that_filter_the_scan(spark, tmp_path):
+    data_dir = write_tables(tmp_path, price_rows=[record(source_file=f"{number}.csv") for number in range(9)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        parts = list(deliveries(read_records(spark, data_dir), 3))
+        assert all("GreaterThanOrEqual(loaded_at" in plan_of(part).partition("PushedFilters")[2] for part in parts)
+    assert ["".join(sorted(row.source_file[0] for row in part.collect())) for part in parts] == ["012", "345", "678"]
+
+
 def test_corrections_do_not_depend_on_the_deliveries(spark, odd_dir, tmp_path):
     records = stored_rows(odd_dir, "price_rows")
     random.Random(9).shuffle(records)
