@@ -84,7 +84,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with (location / entry["file_name"]).open_seekable() as source:
+            with (location / entry["file_name"]).open_mapped() as source:
                 yield from TokenFile(source).documents(entry["first_token"])
 
     manifest = spark.read.parquet((location / MANIFEST).literal_glob)
