@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.sieve import sift
 from forecourt.operators.joins import Lookup
 
 # Decisions find their documents by id and text hash, because an id alone may be null or repeat.
@@ -31,7 +32,8 @@ def in_fold(n_folds: int, fold: int) -> Column:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``ROW_KEY`` is not in ``unwanted``."""
-    return Lookup(unwanted.select(*ROW_KEY).distinct()).join_unsalted(_keyed(docs), ROW_KEY, "anti").select("row.*")
+    _, others = _part(docs, Lookup(unwanted.select(*ROW_KEY).distinct()))
+    return others.select("row.*")
 
 
 def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -42,15 +44,23 @@ def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     by_key = decisions.groupBy(*ROW_KEY).agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept"))
     affected = Lookup(by_key.where("NOT all_kept").drop("all_kept"))
-    kept = affected.join_unsalted(_keyed(docs), ROW_KEY, "anti")
+    _, kept = _part(docs, affected)
     repeated = affected.rows.where("one_kept")
     if not repeated.isEmpty():
-        copies = Lookup(repeated).join_unsalted(_keyed(docs), ROW_KEY, "semi")
+        copies, _ = _part(docs, Lookup(repeated))
         chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
         kept = kept.union(copies.groupBy(*ROW_KEY).agg(chosen))
     return kept.select("row.*")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``ROW_KEY`` beside the whole row as a struct, where none of its column names can clash with ours."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_key(), F.struct("*").alias("row"))
+def _part(docs: DataFrame, listed: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``ROW_KEY`` is listed, and the others. Each is a struct ``row``, whose names cannot clash.
+
+    If the list is too large to broadcast, only the documents that pass a sieve of it are shuffled.
+    """
+    keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_key(), F.struct("*").alias("row"))
+    doubtful, clear = keyed, keyed.limit(0)
+    if not listed.fits_broadcast:
+        sifted = sift(keyed, listed.rows.select(*ROW_KEY))
+        doubtful, clear = sifted.where("passes").drop("passes"), sifted.where("NOT passes").drop("passes")
+    return listed.join_unsalted(doubtful, ROW_KEY, "semi"), clear.union(listed.join_unsalted(doubtful, ROW_KEY, "anti"))

@@ -1,6 +1,7 @@
 """Exact duplicates by progressive refinement: by length, then by a hash of the prefix, then by a hash of everything.
 
-Each step looks only at the groups that the step before left with more than one member. No text is shuffled.
+Each step looks only at the groups that the step before left with more than one member. No text is shuffled: the
+surviving groups reach the texts through a sieve, and a text that passes it by chance costs one needless full hash.
 """
 
 from collections.abc import Mapping
@@ -9,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.documents import ids_and_texts, only_kept, text_key
+from forecourt.llm.sieve import SIEVE_WORDS, sift
 from forecourt.operators.joins import join_lookup
 from forecourt.workspace import materialize
 
 PREFIX_BYTES = 256
-# The surviving groups reach the texts as a bit set of at most this many 64-bit words.
-SIEVE_WORDS = 1 << 22
 
 
 def find_exact_duplicates(
@@ -35,15 +35,15 @@ def find_exact_duplicates(
     )
     outlines = materialize(texts.select("length", "prefix"))
     same_length = join_lookup(outlines, _shared(outlines, "length"), ["length"], "semi")
-    sifted = _sift(texts, _shared(same_length, "length", "prefix"), sieve_words)
+    sifted = sift(texts, _shared(same_length, "length", "prefix"), sieve_words)
     hashed = sifted.withColumns(
         {
-            "digest": F.when(F.col("survives"), F.unhex(F.sha2("text", 256))),
-            "text_key": F.when(F.col("survives"), text_key()),
+            "digest": F.when(F.col("passes"), F.unhex(F.sha2("text", 256))),
+            "text_key": F.when(F.col("passes"), text_key()),
             "row_no": F.monotonically_increasing_id(),
         }
     )
-    rows = materialize(hashed.drop("text", "length", "prefix", "survives"))
+    rows = materialize(hashed.drop("text", "length", "prefix", "passes"))
 
     survivors = rows.where("digest IS NOT NULL")
     groups = survivors.groupBy("digest").agg(F.max(F.struct("doc_id", "row_no")).alias("last"), F.count("*").alias("n"))
@@ -62,16 +62,3 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:
     """The keys that more than one row has."""
     return rows.groupBy(*keys).count().where("count > 1").select(*keys)
-
-
-def _sift(rows: DataFrame, groups: DataFrame, sieve_words: int) -> DataFrame:
-    """Add ``survives``, which is true for every row of one of the ``groups``, and by chance for a few more.
-
-    The groups grow with the corpus, so only a bit set of their hashes is broadcast. A row that passes by chance costs
-    one needless full hash, which then tells it from the others.
-    """
-    slot = F.pmod(F.xxhash64(*groups.columns), F.lit(sieve_words * 64))
-    word, bit = F.shiftright(slot, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
-    sieve = groups.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    marked = rows.select("*", word).join(F.broadcast(materialize(sieve)), "word", "left")
-    return marked.select(*rows.columns, (F.col("bits").bitwiseAND(bit) != 0).alias("survives"))
