@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import bounded_batches, lists_of, offsets_of, ranges, share, slices_of
+from forecourt.llm.batches import bounded_batches, lists_of, offsets_of, share, slices_of
 from forecourt.llm.documents import ROW_KEY, ids_and_texts, text_key
 from forecourt.llm.tokenizing import Encoder
 
@@ -142,8 +142,9 @@ def _sequences(
 
     bounds = offsets_of(np.where(np.bitwise_count(loads) == 1, loads, capacity))
     packed = np.full(bounds[-1], pad_id, "<u4")
-    targets = ranges(np.repeat(bounds[:-1], n_pieces) + offsets, lengths)
-    packed[targets] = ids[ranges(doc_offsets[documents] + starts, lengths)]
+    sources, targets = doc_offsets[documents] + starts, np.repeat(bounds[:-1], n_pieces) + offsets
+    for source, target, length in zip(sources, targets, lengths):
+        packed[target : target + length] = ids[source : source + length]
     fields = [doc_ids.take(documents), starts, lengths, np.diff(doc_offsets)[documents], offsets]
     pieces = lists_of(pa.StructArray.from_arrays(fields, _PIECE_FIELDS), offsets_of(n_pieces))
     return pa.record_batch({"n_tokens": loads, "ids": slices_of(packed, 4 * bounds), "pieces": pieces})

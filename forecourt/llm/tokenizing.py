@@ -82,6 +82,8 @@ class Encoder:
         calls = [unknown[start : start + _FRAGMENTS_PER_CALL] for start in range(0, len(new), _FRAGMENTS_PER_CALL)]
         self._known_ids = pa.concat_arrays([self._known_ids, *map(self._tokenize, calls)])
         self._known = pa.concat_arrays([self._known, unknown])
+        # Arrow would hold on to the memory of every outgrown copy of the memo.
+        pa.default_memory_pool().release_unused()
         return self._known_ids.take(places)
 
     def _tokenize(self, fragments: pa.BinaryArray) -> pa.ListArray:
