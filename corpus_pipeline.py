@@ -5,6 +5,8 @@ documents that stay, unchanged and with all their columns. Null and empty texts
 no language. Ids may be null or repeat, repeated rows are copies like any others, and no documents give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm.decontamination import drop_contaminated
@@ -12,7 +14,7 @@ from forecourt.llm.exact_dedup import drop_exact_duplicates
 from forecourt.llm.language_id import LanguageClassifier, drop_unidentified
 from forecourt.llm.queries import packing_list, read_text_table
 from forecourt.llm.simhash import drop_near_duplicates
-from forecourt.sources.tables import read_stored
+from forecourt.session import build_session
 from forecourt.workspace import new_folder
 
 
@@ -59,7 +61,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder = output or new_folder(spark, "corpus")
     docs = read_text_table(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = read_stored(spark, f"{folder}/{name}", result.schema)
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
