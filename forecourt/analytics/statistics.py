@@ -9,6 +9,7 @@ from forecourt.operators.clipping import clip
 from forecourt.operators.joins import join_on
 from forecourt.operators.quantiles import describe, price_histogram
 from forecourt.sources.prices import dated, empty_to_null
+from forecourt.workspace import materialize
 
 PRICE_BANDS = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 AREAS = ("state", "city", "neighborhood")
@@ -32,19 +33,15 @@ def city_product_stats(prices: DataFrame) -> DataFrame:
 def price_rollup(prices: DataFrame) -> DataFrame:
     """Each product's figures for the country and for every state, city and neighborhood.
 
-    Rows are counted once, by neighborhood, and only those counts are repeated for the wider areas.
+    One scan counts each neighborhood's rows by price and by outlet, and only those counts are repeated for the wider
+    areas.
     """
     keys = ["product", "area_level", *AREAS]
-    histogram = (
-        _at_every_level(price_histogram(prices, ["product", *AREAS]))
-        .groupBy(*keys, "price")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    outlets = (
-        _at_every_level(prices.select("product", *AREAS, "tax_id").distinct())
-        .groupBy(*keys)
-        .agg(F.count_distinct("tax_id").alias("n_outlets"))
-    )
+    place = ["product", *AREAS]
+    by_price_or_outlet = prices.groupingSets([[*place, "price"], [*place, "tax_id"]], *place, "price", "tax_id")
+    counts = _at_every_level(materialize(by_price_or_outlet.agg(F.count("*").alias("weight"))))
+    histogram = counts.where("price IS NOT NULL").groupBy(*keys, "price").agg(F.sum("weight").alias("weight"))
+    outlets = counts.where("price IS NULL").groupBy(*keys).agg(F.count_distinct("tax_id").alias("n_outlets"))
     return join_on(describe(histogram, keys), outlets, keys).select(
         *keys,
         "n",

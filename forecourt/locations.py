@@ -55,11 +55,6 @@ class Location:
         """What has this name in the same parent folder."""
         return Location(self.uri.rpartition("/")[0], self.storage, self.path.rpartition("/")[0]) / name
 
-    @property
-    def name(self) -> str:
-        """What follows the last slash."""
-        return self.path.rpartition("/")[2]
-
     @property
     def literal_glob(self) -> str:
         """``uri`` escaped for Spark's readers, which take every path for a glob."""

@@ -45,10 +45,9 @@ def replace_result(rows: DataFrame, folder: str, save: Callable[[DataFrameWriter
         save(replacing(rows, target.uri), target.uri)
         return
 
-    staged = target.beside(f"_{target.name}.staged")
-    writer = replacing(rows, staged.uri)
+    staged = target.beside(f"_staged-{secrets.token_hex(16)}")
     try:
-        save(writer, staged.uri)
+        save(replacing(rows, staged.uri), staged.uri)
     except Exception:
         if staged.exists():
             staged.storage.delete_dir(staged.path)

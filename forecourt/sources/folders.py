@@ -2,7 +2,7 @@
 
 Spark's file sources skip empty files and names that start with ``_`` or ``.``, and fail on a colon. A title like
 "- Diesel 2021" is saved as ``_diesel_2021.csv``, though. So tasks list and open the files themselves, and a listing is
-a table like any other, which never passes through the driver.
+a table like any other, which is never collected.
 """
 
 from collections.abc import Iterator

@@ -28,10 +28,11 @@ def keep_top_stations(
 ) -> DataFrame:
     """The dearest stations for each product. The state sums all stations, so one can enter the list at any time."""
 
-    def rank(totals: DataFrame) -> DataFrame:
-        return dearest(totals, ["product"], "station", k).select("product", "rank", "station", "n", "mean_price")
+    def rank(groups: DataFrame) -> DataFrame:
+        return dearest(groups, ["product"], "station", k).select("product", "rank", "station", "n", "mean_price")
 
-    return keep_derived(price_totals(clean(records.where(scope.condition())), ["product", "station"]), rank, table, run)
+    totals = price_totals(clean(records.where(scope.condition())), ["product", "station"])
+    return keep_derived(totals, rank, table, run, reads_groups_once=True)
 
 
 def keep_weekly_state_prices(records: DataFrame, table: str, run: Run) -> DataFrame:

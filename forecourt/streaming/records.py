@@ -32,7 +32,8 @@ def follow_records(
             raise ValueError(f"A file in {records.uri} was replaced. Start the stream again to rebuild its table.")
 
     if revision:
+        has_run_before = Location.of(spark, run.checkpoint).exists()
         run = replace(run, checkpoint=f"{run.checkpoint}/revision-{revision}")
-        if not Location.of(spark, run.checkpoint).exists():
+        if has_run_before and not Location.of(spark, run.checkpoint).exists():
             clear_result(spark, Location.of(spark, table))
     return keep(stream_table(spark, data_dir, "price_rows"), table, replace(run, before_batch=require_same_revision))

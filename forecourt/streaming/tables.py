@@ -16,13 +16,23 @@ def keep_updated(aggregate: DataFrame, stored: KeyedTable | LayeredTable, run: R
     return stored.read()
 
 
-def keep_derived(aggregate: DataFrame, derive: Callable[[DataFrame], DataFrame], table: str, run: Run) -> DataFrame:
+def keep_derived(
+    aggregate: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    table: str,
+    run: Run,
+    reads_groups_once: bool = False,
+) -> DataFrame:
     """Replace a small table with ``derive`` of all groups after each batch, and return it when the run ends.
 
-    This is for medians and ranks, which any group can move.
+    This is for medians and ranks, which any group can move. If ``derive`` reads the groups only once, it takes them
+    straight from the stream's state, and they are not written out.
     """
     spark = aggregate.sparkSession
-    _after_each_batch(aggregate, lambda groups: overwrite_table(derive(groups), table), "complete", run)
+    if reads_groups_once:
+        run.for_each_batch(aggregate, lambda groups, _batch_no: overwrite_table(derive(groups), table), "complete")
+    else:
+        _after_each_batch(aggregate, lambda groups: overwrite_table(derive(groups), table), "complete", run)
     return read_stored(spark, table, derive(empty_table(spark, aggregate.schema)).schema)
 
 
