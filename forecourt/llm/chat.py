@@ -129,25 +129,27 @@ def _one_row_per_message(messages: DataFrame) -> DataFrame:
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The ``score`` and ``depth`` of the path to each message, and for each k the messages' 2^k-th ``ancestor``.
 
-    Unless only cycles are left, every step brings some message to its root. A message that has arrived is joined to
-    itself, so that the many null ancestors don't meet in one task.
+    A message that has reached its root takes no further step. Unless only cycles are left, every step brings some
+    message there.
     """
     reach = messages.selectExpr(*_MESSAGE, "parent_id AS ancestor", "score", "1L AS depth")
-    reach, n_climbing = materialize_measuring(reach, F.count("ancestor"))
-    jumps, n_before = [], None
-    while n_climbing not in (0, n_before):
-        jumps.append(reach.where("ancestor IS NOT NULL").select(*_MESSAGE, "ancestor"))
-        lower = reach.withColumn("via", F.coalesce("ancestor", "message_id"))
-        upper = reach.selectExpr("conv_id", "message_id AS via", "struct(ancestor, score, depth) AS above")
-        doubled = join_on(lower, upper, ["conv_id", "via"], "left").selectExpr(
+    rooted, jumps, n_before = reach.limit(0), [], None
+    while True:
+        reach, n_climbing = materialize_measuring(reach, F.count("ancestor"))
+        rooted, climbing = rooted.union(reach.where("ancestor IS NULL")), reach.where("ancestor IS NOT NULL")
+        if n_climbing in (0, n_before):
+            return rooted, jumps
+        jumps.append(climbing.select(*_MESSAGE, "ancestor"))
+        upper = rooted.union(climbing).selectExpr(
+            "conv_id", "message_id AS ancestor", "struct(ancestor, score, depth) AS above"
+        )
+        reach = join_on(climbing, upper, ["conv_id", "ancestor"], "left").selectExpr(
             *_MESSAGE,
             "above.ancestor AS ancestor",
-            "score + IF(ancestor IS NULL OR above IS NULL, 0, above.score) AS score",
-            "depth + IF(ancestor IS NULL OR above IS NULL, 0, above.depth) AS depth",
+            "score + coalesce(above.score, 0) AS score",
+            "depth + coalesce(above.depth, 0) AS depth",
         )
         n_before = n_climbing
-        reach, n_climbing = materialize_measuring(doubled, F.count("ancestor"))
-    return reach.where("ancestor IS NULL"), jumps
 
 
 def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
