@@ -67,15 +67,20 @@ class BlockCounts:
 
 
 class Blocks:
-    """Documents in blocks of about ``block_bytes`` of ``text``.
+    """Documents in blocks of about ``block_bytes`` of ``text``, each stored as ``prepare`` returns it.
 
     The blocks are checkpointed, so a task that is run again after a lost executor sees the same block as before.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BATCH_BYTES):
+    def __init__(
+        self,
+        docs: DataFrame,
+        block_bytes: int = BATCH_BYTES,
+        prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda block: block,
+    ):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded_batches(batches, block_bytes):
-                yield pa.record_batch({"payload": [_compress(batch)]})
+                yield pa.record_batch({"payload": [_compress(prepare(batch))]})
 
         blocks = docs.mapInArrow(pack, "payload binary").withColumn("block", F.monotonically_increasing_id())
         self._rows, n_blocks = materialize_counting(blocks)

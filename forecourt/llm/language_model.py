@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.batches import BATCH_BYTES, lists_of
 from forecourt.llm.counting import BlockCounts, Blocks, Counts, materialize_and_free_shuffle
 from forecourt.llm.documents import ids_and_texts
-from forecourt.llm.words import Words, rolling_hashes
+from forecourt.llm.words import HASH_BASES, Words
 
 MAX_ORDER = 5
 EM_ITERATIONS = 100
@@ -54,7 +54,8 @@ class InterpolatedModel:
     def __init__(self, docs: DataFrame, held_out: Column, order: int = 3, block_bytes: int = BATCH_BYTES):
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
-        self._blocks = Blocks(ids_and_texts(docs, held_out.eqNullSafe(True).alias("held_out")), block_bytes)
+        texts = ids_and_texts(docs, held_out.eqNullSafe(True).alias("held_out"))
+        self._blocks = Blocks(texts, block_bytes, prepare=_split_into_words)
         # The longest n-grams make the largest shuffle, so they go first, while the least else is stored.
         self._counts = [self._blocks.count(partial(_training_ngrams, n)) for n in range(order, 0, -1)][::-1]
         self._corpus = _Corpus(*self._counts[0].totals())
@@ -77,22 +78,31 @@ class _Corpus:
     n_types: int
 
 
+def _split_into_words(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace ``text`` with its ``words``, so that none of the passes over the block has to split it again."""
+    words = Words.of(block["text"], lower=True)
+    return block.drop_columns("text").append_column("words", lists_of(words.values.dictionary_encode(), words.offsets))
+
+
 class _Tokens:
-    """The tokens of a block of texts. Zeros before each text stand for the context that its first tokens lack."""
+    """The tokens of a block of texts."""
 
-    def __init__(self, block: pa.RecordBatch, order: int):
-        words = Words.of(block["text"], lower=True)
+    def __init__(self, block: pa.RecordBatch):
+        words = Words(block["words"].values, block["words"].offsets.to_numpy())
         self.offsets = words.offsets + np.arange(len(block) + 1)
         self.text = np.repeat(np.arange(len(block)), np.diff(self.offsets))
         self.in_training = ~block["held_out"].to_numpy(zero_copy_only=False)[self.text]
-        self._places = np.arange(len(self.text)) + (self.text + 1) * (order - 1)
-        self._hashes = np.zeros((2, self._places[-1] + 1), np.uint64)
-        for padded, hashes in zip(self._hashes, words.hashes()):
-            padded[self._places] = np.insert(hashes, words.offsets[1:], _END_HASH)
+        self._hashes = np.stack([np.insert(hashes, words.offsets[1:], _END_HASH) for hashes in words.hashes()])
 
     def ngrams(self, n: int) -> np.ndarray:
-        """The key of the n-gram that ends at each token."""
-        return rolling_hashes(self._hashes, self._places - (n - 1), n)
+        """The key of the n-gram that ends at each token. Zero stands for the context before a text's start."""
+        keys = self._hashes
+        for _ in range(n - 1):
+            keys = np.roll(keys, 1, axis=1)
+            keys[:, self.offsets[:-1]] = 0
+            keys *= np.array(HASH_BASES, np.uint64)[:, None]
+            keys += self._hashes
+        return keys
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Add up a value of each token."""
@@ -100,7 +110,7 @@ class _Tokens:
 
 
 def _training_ngrams(n: int, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    tokens = _Tokens(block, n)
+    tokens = _Tokens(block)
     return tokens.ngrams(n), tokens.in_training
 
 
@@ -130,7 +140,7 @@ def _deleted_events(corpus: _Corpus, block: pa.RecordBatch, answers: list[BlockC
     Tokens share a cell if they share a bucket and each of their estimates lies in the same octave. That bounds the
     number of cells, however many tokens there are.
     """
-    tokens = _Tokens(block, len(answers))
+    tokens = _Tokens(block)
     counts = []
     for n, answer in enumerate(answers, 1):
         ngrams = tokens.ngrams(n)
@@ -183,7 +193,7 @@ def _maximize_expectation(cells: pa.Table) -> pa.Table:
 
 
 def _score(corpus: _Corpus, weights: np.ndarray, block: pa.RecordBatch, answers: list[BlockCounts]) -> pa.Table:
-    tokens = _Tokens(block, len(answers))
+    tokens = _Tokens(block)
     counts = [answer.of(tokens.ngrams(n)) for n, answer in enumerate(answers, 1)]
     buckets, estimates = _estimates(tokens, counts, np.full(len(tokens.text), corpus.n_tokens), corpus.n_types)
     mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))

@@ -15,7 +15,7 @@ ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isal
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 # The bases of two independent rolling hashes. They are odd, and so have inverses modulo 2^64.
-_BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+HASH_BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def rolling_hashes(token_hashes: np.ndarray, starts: np.ndarray, length: int) ->
     """
     size = token_hashes.shape[1]
     hashes = np.empty((2, len(starts)), np.uint64)
-    for row, base in enumerate(_BASES):
+    for row, base in enumerate(HASH_BASES):
         sums = np.append(np.uint64(0), np.cumsum(token_hashes[row] * _powers(base, size)))
         hashes[row] = (sums[starts + length] - sums[starts]) * _powers(pow(base, -1, 1 << 64), size)[starts]
     return hashes
