@@ -6,16 +6,19 @@ into compressed blocks, and the counts are fetched in two shuffles that carry ne
 1. Every block sends each of its distinct keys once, with its own count, to the shard that owns the key.
 2. Every shard adds up, and answers each block with bare totals in the order in which it was asked.
 
-A block and a shard both have a bounded size, and a key reaches its shard at most once from each block, so frequent
-keys and large groups of copies load no task much more than another.
+A key reaches a shard at most once from each block, so frequent keys and large groups of copies load no task much more
+than another. Where the shards are too many for a block to ask each, requests pass through relays. A relay merges what
+it is asked, asks on as a block would, and passes the totals back. Every block, relay and shard thus has a bounded
+number of keys and of partners, whatever the size of the corpus.
 
-A key is a pair of independent 64-bit hashes. One picks the shard and the other stands for the key in it. As shards
-multiply with the corpus, the chance that a key is taken for another stays below 10^-12 at every size.
+A key is a pair of independent 64-bit hashes. One picks the first node to ask, and the other stands for the key from
+there on. Even among 10^13 keys, the chance for each of being taken for another is below 10^-9.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -28,9 +31,13 @@ from forecourt.llm.batches import BATCH_BYTES, bounded_batches, lists_of, offset
 from forecourt.workspace import materialize, materialize_counting
 
 BLOCKS_PER_SHARD = 2
+# Asking more nodes than this would leave too few keys in each request. It is reached at about 130 GB of text.
+MAX_FAN_OUT = 1 << 14
 
-_REQUESTS = "shard bigint, block bigint, keys array<bigint>, counts binary, large_counts array<bigint>"
-_ANSWERS = "shard bigint, block bigint, counts binary, large_counts array<bigint>, n_keys bigint, total bigint"
+_COUNTS = "counts binary, large_counts array<bigint>"
+_REQUESTS = f"asked bigint, asker bigint, keys array<bigint>, {_COUNTS}"
+_ANSWERS = f"asked bigint, asker bigint, {_COUNTS}, n_keys bigint, total bigint"
+_ROUTING_FACTOR = 0x9FB21C651E98DF25
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Most counts are small and travel as one byte. This byte says that the count is the next of the large ones.
 _LARGE = 255
@@ -41,7 +48,7 @@ KeysOfBlock = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Counts:
-    """The shards' answers to all blocks."""
+    """The answers to all blocks."""
 
     answers: DataFrame
 
@@ -53,16 +60,16 @@ class Counts:
 
 @dataclass(frozen=True)
 class BlockCounts:
-    """The shards' answers to one block."""
+    """The answers to one block or relay."""
 
-    counts: np.ndarray
-    n_shards: int
+    answers: pa.Table
+    fan_out: int
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        """The corpus-wide count at each position. ``keys`` must be the very keys that the block had counted."""
-        key_of_position, _, shards = _distinct_keys(keys, self.n_shards)
-        by_key = np.empty_like(self.counts)
-        by_key[np.argsort(shards, kind="stable")] = self.counts
+        """The corpus-wide count at each position. ``keys`` must be the very keys that were asked about."""
+        key_of_position, _, choices = _distinct_keys(keys, self.fan_out)
+        by_key = np.empty(len(choices), np.int64)
+        by_key[np.argsort(choices, kind="stable")] = _unpack_counts(self.answers.sort_by("asked"))
         return by_key[key_of_position]
 
 
@@ -84,73 +91,110 @@ class Blocks:
 
         blocks = docs.mapInArrow(pack, "payload binary").withColumn("block", F.monotonically_increasing_id())
         self._rows, n_blocks = materialize_counting(blocks)
-        self._n_shards = n_blocks // BLOCKS_PER_SHARD + 1
+        n_shards, self._n_hops = n_blocks // BLOCKS_PER_SHARD + 1, 1
+        while MAX_FAN_OUT**self._n_hops < n_shards:
+            self._n_hops += 1
+        self._fan_out = ceil(n_shards ** (1 / self._n_hops))
 
     def count(self, keys_of: KeysOfBlock) -> Counts:
         """Count the keys of all blocks. A position that does not count still learns how often its key occurs."""
-        n_shards = self._n_shards
+        first_hop = _Hop(0, self._fan_out)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
-                    yield _requests(block, *keys_of(_decompress(payload)), n_shards)
+                for block, node, payload in zip(batch["block"], batch["node"], batch["payload"]):
+                    yield first_hop.requests(block.as_py(), node.as_py(), *keys_of(_decompress(payload)))
 
-        answers = self._rows.mapInArrow(ask, _REQUESTS).groupBy("shard").applyInArrow(_answers, _ANSWERS)
-        return Counts(materialize_and_free_shuffle(answers))
+        placed = self._rows.withColumn("node", F.pmod(F.xxhash64("block"), F.lit(self._fan_out**self._n_hops)))
+        return Counts(materialize_and_free_shuffle(self._answer(placed.mapInArrow(ask, _REQUESTS), hops_made=1)))
 
     def map(
         self, step: Callable[[pa.RecordBatch, list[BlockCounts]], pa.Table], counts: Sequence[Counts], schema: str
     ) -> DataFrame:
         """Apply ``step`` to each block of documents together with its part of each of the ``counts``."""
-        n_shards, n_kinds = self._n_shards, len(counts)
+        fan_out, n_kinds = self._fan_out, len(counts)
 
         def apply(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-            in_order = answers.sort_by("shard")
-            parts = [_unpack_counts(in_order.filter(pc.equal(in_order["kind"], kind))) for kind in range(n_kinds)]
-            return step(_decompress(blocks["payload"][0]), [BlockCounts(part, n_shards) for part in parts])
+            parts = [BlockCounts(answers.filter(pc.equal(answers["kind"], kind)), fan_out) for kind in range(n_kinds)]
+            return step(_decompress(blocks["payload"][0]), parts)
 
         kinds = [each.answers.drop("n_keys", "total").withColumn("kind", F.lit(n)) for n, each in enumerate(counts)]
-        by_block = reduce(DataFrame.unionByName, kinds).groupBy("block")
+        by_block = reduce(DataFrame.unionByName, kinds).groupBy("asker")
         return self._rows.groupBy("block").cogroup(by_block).applyInArrow(apply, schema)
 
+    def _answer(self, requests: DataFrame, hops_made: int) -> DataFrame:
+        """Have the shards answer requests that have arrived there, and the relays pass on those that have not."""
+        by_node = requests.groupBy("asked")
+        if hops_made == self._n_hops:
+            return by_node.applyInArrow(_add_up, _ANSWERS)
+        hop = _Hop(hops_made, self._fan_out)
 
-def _distinct_keys(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number the keys by first appearance. Returns the number at each position, and each key's hash and shard."""
+        def pass_on(received: pa.Table) -> pa.Table:
+            received, node = received.sort_by("asker"), received["asked"][0].as_py()
+            return pa.table(hop.requests(node, node, hop.keys_in(received), _unpack_counts(received)))
+
+        def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+            received = received.sort_by("asker")
+            totals = BlockCounts(answers, hop.fan_out).of(hop.keys_in(received))
+            return _answers(received, totals, pc.sum(answers["n_keys"]).as_py(), pc.sum(answers["total"]).as_py())
+
+        answered = self._answer(by_node.applyInArrow(pass_on, _REQUESTS), hops_made + 1)
+        return by_node.cogroup(answered.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One step of the way. Nodes are numbered in base ``fan_out``, and at each hop the key chooses one more digit."""
+
+    number: int
+    fan_out: int
+
+    def requests(self, asker: int, node: int, keys: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+        """One request to each node that differs from ``node`` in this hop's digit alone, if any key goes there."""
+        key_of_position, hashes, choices = _distinct_keys(keys, self.fan_out)
+        counts = np.bincount(key_of_position, weights).astype(np.int64)
+        order = np.argsort(choices, kind="stable")
+        digits, n_keys = np.unique(choices[order], return_counts=True)
+        offsets, place_value = offsets_of(n_keys), self.fan_out**self.number
+        return pa.record_batch(
+            {
+                "asked": node + (digits.astype(np.int64) - node // place_value % self.fan_out) * place_value,
+                "asker": np.full(len(digits), asker),
+                "keys": lists_of(hashes[order], offsets),
+                **_pack_counts(counts[order], offsets),
+            }
+        )
+
+    def keys_in(self, requests: pa.Table) -> np.ndarray:
+        """The keys that a relay was asked about, with a second hash that is new at every hop."""
+        hashes = pc.list_flatten(requests["keys"]).to_numpy().view(np.uint64)
+        return np.stack([hashes, hashes * np.uint64(pow(_ROUTING_FACTOR, self.number, 1 << 64))])
+
+
+def _distinct_keys(keys: np.ndarray, fan_out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the keys by first appearance. Returns the number at each position, and each key's hash and choice."""
     key_of_position, hashes = pd.factorize(keys[0].view(np.int64))
-    shards = np.empty(len(hashes), np.min_scalar_type(n_shards))
-    shards[key_of_position] = (keys[1] >> 32) % n_shards
-    return key_of_position, hashes, shards
-
-
-def _requests(block: int, keys: np.ndarray, counted: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    key_of_position, hashes, shards = _distinct_keys(keys, n_shards)
-    counts = np.bincount(key_of_position[counted], minlength=len(hashes))
-    order = np.argsort(shards, kind="stable")
-    asked, n_keys = np.unique(shards[order], return_counts=True)
-    offsets = offsets_of(n_keys)
-    return pa.record_batch(
-        {
-            "shard": asked.astype(np.int64),
-            "block": np.full(len(asked), block),
-            "keys": lists_of(hashes[order], offsets),
-            **_pack_counts(counts[order], offsets),
-        }
-    )
+    choices = np.empty(len(hashes), np.min_scalar_type(fan_out))
+    choices[key_of_position] = (keys[1] >> 32) % fan_out
+    return key_of_position, hashes, choices
+
+
+def _add_up(requests: pa.Table) -> pa.Table:
+    key_of_entry, _ = pd.factorize(pc.list_flatten(requests["keys"]).to_numpy())
+    totals = np.bincount(key_of_entry, _unpack_counts(requests)).astype(np.int64)
+    return _answers(requests, totals[key_of_entry], np.count_nonzero(totals), totals.sum())
 
 
-def _answers(requests: pa.Table) -> pa.Table:
-    """Answer the requests to one shard. The first answer also carries the shard's totals."""
-    key_of_entry, hashes = pd.factorize(pc.list_flatten(requests["keys"]).to_numpy())
-    totals = np.zeros(len(hashes), np.int64)
-    np.add.at(totals, key_of_entry, _unpack_counts(requests))
+def _answers(requests: pa.Table, totals: np.ndarray, n_keys: int, total: int) -> pa.Table:
+    """Cut the totals of all entries into an answer to each request. The first also carries the two sums."""
     is_first = np.arange(len(requests)) == 0
     return pa.table(
         {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            **_pack_counts(totals[key_of_entry], offsets_of(pc.list_value_length(requests["keys"]).to_numpy())),
-            "n_keys": is_first * np.count_nonzero(totals),
-            "total": is_first * totals.sum(),
+            "asked": requests["asked"],
+            "asker": requests["asker"],
+            **_pack_counts(totals, offsets_of(pc.list_value_length(requests["keys"]).to_numpy())),
+            "n_keys": is_first * n_keys,
+            "total": is_first * total,
         }
     )
 

@@ -4,11 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm.batches import bounded_batches
-from forecourt.llm.counting import Blocks
+from forecourt.llm.counting import MAX_FAN_OUT, Blocks
 from forecourt.llm.documents import ids_and_texts
 from forecourt.llm.words import Words, rolling_hashes
 from tests.llm.support import documents, odd_documents, runs_of, words_of
@@ -53,7 +54,8 @@ def test_both_rolling_hashes_are_equal_exactly_for_equal_windows():
         assert len(set(zip(windows, hashes))) == len(set(windows)) == len(set(hashes))
 
 
-def test_every_position_learns_its_count_and_a_hot_key_is_sent_once_a_block(spark):
+@pytest.mark.parametrize("max_fan_out", [MAX_FAN_OUT, 4, 2], ids=["direct", "one relay", "several relays"])
+def test_every_position_learns_its_count_and_a_hot_key_is_sent_once_a_block(spark, monkeypatch, max_fan_out):
     def word_keys(block):
         words = Words.of(block["text"])
         return words.hashes(), np.ones(len(words.values), bool)
@@ -62,6 +64,7 @@ def test_every_position_learns_its_count_and_a_hot_key_is_sent_once_a_block(spar
         words = Words.of(block["text"])
         return pa.table({"word": words.values.cast(pa.string()), "n": counts[0].of(words.hashes())})
 
+    monkeypatch.setattr("forecourt.llm.counting.MAX_FAN_OUT", max_fan_out)
     rows = odd_documents() + [(number, "hot " * 2000) for number in range(10)]
     expected = Counter(word for _, text in rows for word in words_of(text))
     blocks = Blocks(ids_and_texts(documents(spark, rows)), block_bytes=8000)
@@ -70,3 +73,4 @@ def test_every_position_learns_its_count_and_a_hot_key_is_sent_once_a_block(spar
     assert set(blocks.map(list_counts, [counts], "word string, n bigint").distinct().collect()) == set(expected.items())
     assert counts.totals() == (expected.total(), len(expected))
     assert counts.answers.selectExpr("sum(length(counts))").first()[0] < expected["hot"]
+    assert counts.answers.groupBy("asker").count().groupBy().max("count").first()[0] <= max_fan_out
