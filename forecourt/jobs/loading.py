@@ -85,7 +85,7 @@ def replace_files(
     also_withdrawn: DataFrame | None = None,
 ) -> DataFrame:
     """Put ``rows`` in place of those of the source's files and of each ``file_name`` in ``also_withdrawn``."""
-    n_files, size_bytes = source.files().select(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+    n_files, size_bytes = source.totals()["n_files"], source.totals()["file_bytes"]
     n_packs = ceil(size_bytes / pack_bytes) or 1
     shuffle = n_packs > 1 and size_bytes / n_files < SMALL_FILE_BYTES
     names = source.files().select("file_name")

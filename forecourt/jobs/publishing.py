@@ -12,7 +12,7 @@ from forecourt.reports.layouts import LINE_ORDER
 from forecourt.sinks.files import put_csv_files
 from forecourt.sinks.text import join_part_files, write_text_by_key, write_text_file, write_text_folder
 from forecourt.sinks.writers import replace_result
-from forecourt.sources.csv_files import OK, CsvFiles, prices_by_header, records_by_position
+from forecourt.sources.csv_files import CsvFiles, prices_by_header, records_by_position
 from forecourt.sources.folders import CsvFolder
 
 RESULT_FOLDER = "diesel_mean"
@@ -67,7 +67,7 @@ def publish_detailed_report(source: CsvFiles, path: str) -> DataFrame:
     empty or lack a valid header are listed in the table ``<path>.refused``, which is made only once there are any.
     """
     refused = Location.of(source.spark, path + REFUSED_ENDING)
-    if refused.exists() or not source.files().where(f"status <> '{OK}'").isEmpty():
+    if source.totals()["n_refused"] or refused.exists():
         report_refused_files(source, refused.uri)
     figures = report_figures(prices_by_header(source, parse_price_dot_only), DETAILED_RULES)
     write_text_file(layouts.detailed_document(layouts.detailed_lines(figures)), LINE_ORDER, path)

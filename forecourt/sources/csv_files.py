@@ -1,7 +1,7 @@
 """A set of price files, wherever they are kept, and the two ways of reading them: by header and by position."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ class CsvFiles(ABC):
         The status is ``ok``, ``empty`` or ``bad_header``. The size serves to plan work, and may be an estimate.
         """
 
+    @abstractmethod
+    def totals(self) -> Mapping[str, int]:
+        """The ``file_totals`` of ``files``, which were taken when those were inspected."""
+
     @abstractmethod
     def lines(self, checked: bool = True) -> DataFrame:
         """One row per line: the columns of ``files``, and ``line_text`` without the file's byte order mark.
@@ -49,10 +53,15 @@ class CsvFiles(ABC):
 
     def require_any(self) -> None:
         """Raise unless there is at least one file, be it empty or refused."""
-        if self.files().isEmpty():
+        if not self.totals()["n_files"]:
             raise NoCsvFilesError("The input holds no CSV file.")
 
 
+def file_totals() -> dict[str, Column]:
+    """Aggregates over ``CsvFiles.files``: ``n_files``, the ``n_refused`` among them, and their ``file_bytes``."""
+    return {"n_files": F.count("*"), "n_refused": F.count_if(F.col("status") != OK), "file_bytes": F.sum("size_bytes")}
+
+
 def header_status(first_line: Column) -> Column:
     """The status of a file with this first line, which is null for an empty file."""
     return F.when(first_line.isNull(), EMPTY).when(is_valid_header(first_line), OK).otherwise(BAD_HEADER)

@@ -5,14 +5,14 @@ Spark's file sources skip empty files and names that start with ``_`` or ``.``,
 a table like any other, which is never collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import cached_property, reduce
 from math import ceil
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.evaluation import once
@@ -21,10 +21,10 @@ from forecourt.functions.paths import CSV, ZIP, name_of
 from forecourt.layout import HEADERS
 from forecourt.locations import Location
 from forecourt.operators.per_file import map_files
-from forecourt.sources.csv_files import EMPTY, CsvFiles, NoCsvFilesError, header_status
+from forecourt.sources.csv_files import EMPTY, CsvFiles, NoCsvFilesError, file_totals, header_status
 from forecourt.sources.tables import literal_table
 from forecourt.sources.text_blocks import explode_blocks, first_line, lines_starting_in, text_blocks
-from forecourt.workspace import bytes_setting, materialize, materialize_measuring
+from forecourt.workspace import bytes_setting, materialize, materialize_measuring, materialize_observing
 
 # Opening a file counts as reading this many bytes, and less work than the second figure is not worth a task.
 _OPEN_COST_BYTES = 32 << 10
@@ -60,12 +60,16 @@ class CsvFolder(CsvFiles):
         self.spark = spark
         self._folder = Location.of(spark, folder)
         names = csv_names(spark, self._folder) if names is None else names
-        self._files, work_bytes = materialize_measuring(_inspect_files(self._folder, names), _work_bytes())
-        self._range_bytes, self._n_tasks = _share_out(spark, work_bytes)
+        files = _inspect_files(self._folder, names)
+        self._files, self._totals = materialize_observing(files, largest_bytes=F.max("size_bytes"), **file_totals())
+        self._range_bytes, self._n_tasks = _share_out(spark, self._totals["n_files"], self._totals["file_bytes"])
 
     def files(self) -> DataFrame:
         return self._files
 
+    def totals(self) -> Mapping[str, int]:
+        return self._totals
+
     def lines(self, checked: bool = True) -> DataFrame:
         return self._read(self._ranges().withColumn("lines_before", F.col("start"))).drop("line_no")
 
@@ -85,6 +89,8 @@ class CsvFolder(CsvFiles):
     @cached_property
     def _numbered_ranges(self) -> DataFrame:
         """The ranges with the number of ``lines_before`` each. A file's last range need not be counted for that."""
+        if self._totals["largest_bytes"] <= self._range_bytes:
+            return self._ranges().withColumn("lines_before", F.lit(0))
         folder = self._folder
 
         def count_lines(file_name: str, size_bytes: int, start: int, end: int) -> Iterator[dict]:
@@ -130,12 +136,9 @@ def _inspect_files(folder: Location, names: DataFrame) -> DataFrame:
     return files.withColumn("status", header_status(F.col("header"))).drop("header")
 
 
-def _work_bytes() -> Column:
-    return F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)
-
-
-def _share_out(spark: SparkSession, work_bytes: int) -> tuple[int, int]:
+def _share_out(spark: SparkSession, n_files: int, file_bytes: int) -> tuple[int, int]:
     """The bytes for one task and the number of tasks, chosen as Spark does for its own scans."""
+    work_bytes = file_bytes + n_files * _OPEN_COST_BYTES
     per_core = max(ceil(work_bytes / spark.sparkContext.defaultParallelism), _MIN_TASK_BYTES)
     per_task = min(per_core, bytes_setting(spark, "spark.sql.files.maxPartitionBytes"))
     return per_task, ceil(work_bytes / per_task) or 1
@@ -182,7 +185,7 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
         return pa.array(payloads, pa.binary())
 
     listing = list_landing_files(spark, folder)
-    _, n_tasks = _share_out(spark, listing.select(_work_bytes()).first()[0] or 0)
+    _, n_tasks = _share_out(spark, *listing.select(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first())
     url = F.concat(F.lit(location.uri), "file_path")
     return materialize(listing.repartition(n_tasks)).select(
         F.xxhash64(url).alias("download_id"),

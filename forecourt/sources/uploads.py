@@ -3,6 +3,7 @@
 An upload replaces earlier ones of its name. Lines of unknown uploads are ignored.
 """
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from forecourt.functions.parsing import is_valid_header
 from forecourt.functions.paths import CSV
 from forecourt.functions.text import BYTE_ORDER_MARK, without_byte_order_mark
 from forecourt.operators.joins import Lookup
-from forecourt.sources.csv_files import BAD_HEADER, OK, CsvFiles, header_status
+from forecourt.sources.csv_files import BAD_HEADER, OK, CsvFiles, file_totals, header_status
 from forecourt.sources.tables import SCHEMAS, read_table
 
 ARRIVAL = ("uploaded_at", "upload_id")
@@ -71,6 +72,9 @@ class UploadedFiles(CsvFiles):
     def files(self) -> DataFrame:
         return self._checked_uploads.rows.drop("upload_id", "first_line_no")
 
+    def totals(self) -> Mapping[str, int]:
+        return self._checked_uploads.measured
+
     def lines(self, checked: bool = True) -> DataFrame:
         return self.numbered_lines(checked).drop("line_no", "is_first", "stored_text")
 
@@ -101,7 +105,7 @@ class UploadedFiles(CsvFiles):
         )
         opened = first_lines.unionByName(self._uploads.rows.where("first_line_no IS NULL"), allowMissingColumns=True)
         status = header_status(without_byte_order_mark(F.col("line_text")))
-        return Lookup(opened.withColumn("status", status).drop("line_text"))
+        return Lookup(opened.withColumn("status", status).drop("line_text"), **file_totals())
 
 
 def open_uploads(lines_table: str, uploads: DataFrame) -> UploadedFiles:
