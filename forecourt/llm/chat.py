@@ -2,7 +2,8 @@
 
 A message has a ``conv_id`` that names its tree, a ``message_id``, the ``parent_id`` of the message it answers, a
 ``role``, a ``text`` and a ``score``. Self-joins double each message's reach towards its root, so trees of depth d take
-log2(d) steps. The steps carry ids only, and texts are joined just once, to the chosen paths.
+log2(d) steps. The steps carry ids only, and texts are joined just once, to the chosen paths. A message with very
+many replies makes a skewed join, which adaptive execution splits, and a tree's leaves are trimmed before they meet.
 """
 
 import re

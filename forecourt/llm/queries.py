@@ -85,14 +85,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 ids, and return where each piece went."""
-    return packing_list(read_text_table(spark, data_dir), tokenizer_dir)
+    return packing_list(read_text_table(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def packing_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the word-level BPE ids of these documents, and list every piece with its place and checksum."""
+    """Pack the word-level BPE ids of these documents, and list every piece with its place, checksum and ids."""
     encoder = Encoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1)
     pieces = pieces_of(pack_documents(docs, encoder, capacity=2048)).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.support import WORD_BPE, as_sorted, documents, ids_of
 
@@ -39,9 +41,13 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
         assert kept.dtypes == columns
         assert as_sorted(kept.select(*NAMES)) == as_sorted(clean + sum(planted.values(), []))
 
-    lengths = [(doc_id, len(ids_of(WORD_BPE, text, 1))) for doc_id, text, _ in clean]
-    assert as_sorted(pieces.where("start = 0").select("doc_id", "doc_tokens")) == as_sorted(lengths)
-    assert pieces.groupBy().sum("length").first()[0] == sum(length for _, length in lengths)
+    encoded = [(doc_id, ids_of(WORD_BPE, text, 1)) for doc_id, text, _ in clean]
+    packed = [
+        (piece.doc_id, piece.doc_tokens, *pair)
+        for piece in pieces.collect()
+        for pair in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
+    ]
+    assert as_sorted(packed) == as_sorted([(doc, len(ids), *pair) for doc, ids in encoded for pair in enumerate(ids)])
 
 
 def test_no_documents(spark, tmp_path):
