@@ -39,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 ids, and return a row for each piece."""
+    """Pack the documents into sequences of 2,048 ids, and return each piece with its place and its ids."""
     return packing_list(docs)
 
 
