@@ -29,6 +29,8 @@ from forecourt.workspace import bytes_setting, materialize, materialize_measurin
 # Opening a file counts as reading this many bytes, and less work than the second figure is not worth a task.
 _OPEN_COST_BYTES = 32 << 10
 _MIN_TASK_BYTES = 4 << 20
+# Ranges are dealt out by number, not by size. With several for each task, the loads even out.
+_RANGES_PER_TASK = 8
 _NAME_THAT_SPARK_CANNOT_READ = r"\A[_.]|:"
 _FILE_SCHEMA = "file_name string, size_bytes bigint, arrived_at timestamp_ntz"
 
@@ -62,7 +64,8 @@ class CsvFolder(CsvFiles):
         names = csv_names(spark, self._folder) if names is None else names
         files = _inspect_files(self._folder, names)
         self._files, self._totals = materialize_observing(files, largest_bytes=F.max("size_bytes"), **file_totals())
-        self._range_bytes, self._n_tasks = _share_out(spark, self._totals["n_files"], self._totals["file_bytes"])
+        task_bytes, self._n_tasks = _share_out(spark, self._totals["n_files"], self._totals["file_bytes"])
+        self._range_bytes = ceil(task_bytes / _RANGES_PER_TASK)
 
     def files(self) -> DataFrame:
         return self._files
