@@ -5,6 +5,7 @@ Each task packs its own documents, a few thousand at a time, so nothing is shuff
 
 import heapq
 from collections.abc import Iterator
+from math import ceil
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -78,8 +79,9 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 def fill_windows(lengths: list[int], capacity: int = CAPACITY, max_padding: float = MAX_PADDING) -> list[Window]:
     """Share out documents of these lengths among windows, with few cuts.
 
-    At first only documents longer than a window are cut. Windows with more than ``max_padding`` of their room left
-    are then packed again, each with its longest piece halved, until together they waste less than one window.
+    Only documents longer than a window are cut before the differencing. Lengths that fit together badly, as those of
+    many copies may, leave windows with more than ``max_padding`` of their room unused. The emptiest of those are then
+    cut up to fill the others, until together they waste less than one window.
     """
     pieces = [
         Piece(document, start, min(capacity, length - start))
@@ -87,14 +89,10 @@ def fill_windows(lengths: list[int], capacity: int = CAPACITY, max_padding: floa
         for start in range(0, length, capacity)
     ]
     closed = [Window(capacity, (piece,)) for piece in pieces if piece.length == capacity]
-    pieces = [piece for piece in pieces if piece.length < capacity]
-    while True:
-        loose = []
-        for window in _fitting_windows(pieces, capacity):
-            (loose if capacity - window.load > max_padding * capacity else closed).append(window)
-        if sum(capacity - window.load for window in loose) < capacity:
-            return closed + loose
-        pieces = [piece for window in loose for piece in _halve_longest(window.pieces)]
+    loose = []
+    for window in _fitting_windows([piece for piece in pieces if piece.length < capacity], capacity):
+        (loose if capacity - window.load > max_padding * capacity else closed).append(window)
+    return closed + list(_top_up(loose, capacity))
 
 
 def difference(pieces: list[Piece], n_windows: int) -> list[Window]:
@@ -118,17 +116,32 @@ def difference(pieces: list[Piece], n_windows: int) -> list[Window]:
 
 
 def _fitting_windows(pieces: list[Piece], capacity: int) -> Iterator[Window]:
-    """Start with the fewest windows that could do. Those that overflow are differenced again, into more windows."""
+    """Start with the fewest windows that could do. Those that overflow are differenced again, into more windows.
+
+    While nearly all of them overflow, the number of windows rises ever faster.
+    """
+    n_extra = 0
     while pieces:
-        windows = difference(pieces, -(-sum(piece.length for piece in pieces) // capacity))
+        windows = difference(pieces, ceil(sum(piece.length for piece in pieces) / capacity) + n_extra)
         yield from (window for window in windows if window.load <= capacity)
-        pieces = [piece for window in windows if window.load > capacity for piece in window.pieces]
-
-
-def _halve_longest(pieces: tuple[Piece, ...]) -> list[Piece]:
-    *others, (document, start, length) = sorted(pieces, key=attrgetter("length"))
-    halves = [Piece(document, start, length // 2), Piece(document, start + length // 2, length - length // 2)]
-    return others + [half for half in halves if half.length]
+        overfull = [window for window in windows if window.load > capacity]
+        n_extra = 2 * n_extra + 1 if len(overfull) > 0.8 * len(windows) else 0
+        pieces = [piece for window in overfull for piece in window.pieces]
+
+
+def _top_up(loose: list[Window], capacity: int) -> Iterator[Window]:
+    """Keep as few of the windows as can hold all pieces, and fill those from the others with at most one cut each."""
+    fullest_first = sorted(loose, reverse=True)
+    n_kept = ceil(sum(window.load for window in loose) / capacity)
+    spare = [piece for window in fullest_first[n_kept:] for piece in window.pieces]
+    for load, pieces in fullest_first[:n_kept]:
+        while spare and load < capacity:
+            document, start, length = spare.pop()
+            taken = min(length, capacity - load)
+            load, pieces = load + taken, (*pieces, Piece(document, start, taken))
+            if taken < length:
+                spare.append(Piece(document, start + taken, length - taken))
+        yield Window(load, pieces)
 
 
 def _sequences(

@@ -40,13 +40,19 @@ def test_pieces_cover_every_document_with_bounded_padding(lengths, capacity):
     assert sorted(places) == [(doc, place) for doc, length in enumerate(lengths) for place in range(length)]
 
 
-def test_mixed_lengths_need_few_cuts_and_equal_lengths_still_pack_well():
+def test_mixed_lengths_need_few_cuts():
     chance = random.Random(5)
     lengths = [min(int(chance.lognormvariate(6, 1)) + 1, 2048) for _ in range(2000)]
     windows = fill_windows(lengths)
     assert sum(lengths) > 0.99 * 2048 * len(windows)
     assert sum(len(window.pieces) for window in windows) < 1.05 * len(lengths)
-    assert 1100 * 500 > 0.975 * 2048 * len(fill_windows([1100] * 500))
+
+
+@pytest.mark.parametrize("length", [683, 1025, 1100, 1900])
+def test_many_copies_pack_well_with_less_than_one_cut_each(length):
+    windows = fill_windows([length] * 1500)
+    assert length * 1500 > 0.99 * 2048 * len(windows)
+    assert sum(len(window.pieces) for window in windows) < 2 * 1500
 
 
 def test_odd_documents_can_be_put_together_again(spark):
