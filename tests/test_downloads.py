@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from pathlib import Path
 from statistics import mean
+from uuid import uuid4
 
 import pytest
 from pyspark import TaskContext
@@ -92,6 +93,18 @@ def test_refused_downloads_are_reported(spark, tmp_path):
     )
 
 
+def test_a_load_verifies_each_archive_once(spark, tmp_path, monkeypatch):
+    def note_verification(payload, verify=True):
+        if verify:
+            (tmp_path / f"verified-{uuid4()}").touch()
+        return archive_members(payload, verify)
+
+    monkeypatch.setattr("forecourt.sources.archives.archive_members", note_verification)
+    downloads = [(no, str(no), "a.zip", NOON, zip_bytes(("a.csv", csv_bytes(line())))) for no in range(3)]
+    assert load_downloads(frame(spark, "downloads", downloads), str(tmp_path / "t")).count() == 3
+    assert len(list(tmp_path.glob("verified-*"))) == 3
+
+
 def wanted_downloads(data_dir):
     newest = brute_force.newest_downloads(data_dir)
     wanted = [row for row in brute_force.headings(data_dir) if brute_force.is_wanted(row["title"])]
@@ -171,7 +184,7 @@ def test_a_restart_saves_only_the_missing_files(spark, portal, tmp_path, monkeyp
     root = str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr("forecourt.jobs.saving.save_new_file", stop_at_second_name)
-        acquire(*portal, root)
+        acquire(portal[0], portal[1].coalesce(1), root)
     first_file = (tmp_path / "in/diesel_2020.csv").stat()
 
     report = acquire(*portal, root, list_landing_files(spark, root))
