@@ -1,11 +1,10 @@
 """Finding passages of benchmark items in training documents, by Wu-Manber search over words.
 
-The documents are searched where they lie. The benchmark is measured and broadcast in parts of bounded size, and each
-part costs one scan of the documents.
+The documents are scanned once, where they lie. The benchmark is measured first: a small one is broadcast with its
+tables, and of a larger one only tables of bounded size are, while its windows stay distributed.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,29 +15,17 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import bounded_batches, lists_of, ranges, share
 from forecourt.llm.documents import ROW_KEY, ids_and_texts, text_key, text_or_empty, without
+from forecourt.llm.window_join import search_by_join
 from forecourt.llm.words import ASCII_NON_ALPHANUMERIC, SPANS_TYPE, Words
 from forecourt.llm.wu_manber import WuManber
-from forecourt.operators.joins import join_on
-from forecourt.operators.sequences import running_total
-from forecourt.workspace import materialize, materialize_measuring
+from forecourt.workspace import materialize_measuring
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-# A broadcast part holds this much benchmark text, plus at most one more item.
-PART_BYTES = 8 << 20
+# A benchmark with more text than this is not broadcast.
+BROADCAST_BYTES = 8 << 20
 
 _FINDINGS = f"doc_id bigint, text_key bigint, n_words bigint, spans {SPANS_TYPE}, item_ids array<string>"
-_ALL_SPANS_MERGED = f"""
-    aggregate(
-        array_sort(concat(spans, coalesce(more_spans, array()))),
-        CAST(array() AS {SPANS_TYPE}),
-        (done, span) -> IF(
-            span.start <= try_element_at(done, -1).end,
-            array_append(
-                slice(done, 1, size(done) - 1),
-                struct(element_at(done, -1).start AS start, greatest(element_at(done, -1).end, span.end) AS end)),
-            array_append(done, span)))
-"""
 
 
 def find_contamination(
@@ -46,7 +33,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     contaminated_percent: int = CONTAMINATED_PERCENT,
-    part_bytes: int = PART_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Find every occurrence of ``window`` consecutive words of a ``benchmark`` item (``item_id``, ``text``).
 
@@ -62,10 +49,12 @@ def find_contamination(
     if window < 1:
         raise ValueError("A window needs at least one word.")
     texts = ids_and_texts(docs, text_key())
-    searches = (_search(texts, items, window) for items in _parts(benchmark, part_bytes))
-    findings = next(searches)
-    if further := [materialize(found.where("size(spans) > 0")) for found in searches]:
-        findings = _merge(findings, reduce(DataFrame.unionByName, further))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_or_empty().alias("text")).distinct()
+    items, item_bytes = materialize_measuring(items, F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1))
+    if item_bytes <= broadcast_bytes:
+        findings = _search(texts, items.toArrow(), window)
+    else:
+        findings = search_by_join(texts, items, item_bytes, window, _words)
     counted = findings.withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start)"))
     over_limit = 100 * F.col("n_hit") >= contaminated_percent * F.col("n_words")
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & over_limit)
@@ -78,19 +67,6 @@ def drop_contaminated(
     return without(docs, find_contamination(docs, benchmark, window, contaminated_percent).where("contaminated"))
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, one part at a time. There is always a first part, even if it is empty."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_or_empty().alias("text")).distinct()
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
-    measured = running_total(items, [], ["item_id", "text"], size, "bytes_so_far")
-    numbered = measured.withColumn("part", F.floor((F.col("bytes_so_far") - size) / part_bytes))
-    numbered, last_part = materialize_measuring(numbered, F.max("part"))
-    for part in range(last_part + 1):
-        rows = numbered.where(F.col("part") == part).select("item_id", "text").toArrow()
-        if part == 0 or len(rows):
-            yield rows
-
-
 def _search(texts: DataFrame, items: pa.Table, window: int) -> DataFrame:
     shared = share(texts.sparkSession, _ItemIndex(items, window))
 
@@ -101,16 +77,6 @@ def _search(texts: DataFrame, items: pa.Table, window: int) -> DataFrame:
     return texts.mapInArrow(search, _FINDINGS)
 
 
-def _merge(findings: DataFrame, further: DataFrame) -> DataFrame:
-    """Add what the later parts found. Sets are collected, so a row that repeats adds nothing to its group."""
-    by_document = further.groupBy(*ROW_KEY).agg(
-        F.flatten(F.collect_set("spans")).alias("more_spans"), F.flatten(F.collect_set("item_ids")).alias("more_ids")
-    )
-    all_ids = F.expr("array_sort(array_union(item_ids, coalesce(more_ids, array())))")
-    joined = join_on(findings, by_document, ROW_KEY, "left")
-    return joined.withColumns({"spans": F.expr(_ALL_SPANS_MERGED), "item_ids": all_ids}).select(*findings.columns)
-
-
 def _words(texts: pa.Array) -> Words:
     return Words.of(texts, ASCII_NON_ALPHANUMERIC, lower=True)
 
@@ -121,7 +87,7 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 
 
 class _ItemIndex:
-    """The windows of some benchmark items. Each length has tables of its own, so short items shorten no other shift."""
+    """The windows of the benchmark items. Each length has tables of its own, so short items shorten no other shift."""
 
     def __init__(self, items: pa.Table, window: int):
         words = _words(items["text"])
@@ -131,10 +97,7 @@ class _ItemIndex:
         id_of_item = pc.index_in(items["item_id"].cast(pa.string()), self._item_ids).to_numpy()
 
         self._searches = []
-        lengths = np.minimum(words.counts, window)
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            starts = words.window_starts(length)
-            starts = starts[lengths[words.text_of(starts)] == length]
+        for length, starts in words.windows_up_to(window):
             windows = sliding_window_view(encoded.indices.to_numpy(), length)[starts]
             patterns, pattern_of_window = np.unique(windows, axis=0, return_inverse=True)
             owned, owners = _distinct_pairs(pattern_of_window.ravel(), id_of_item[words.text_of(starts)])

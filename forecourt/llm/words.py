@@ -1,5 +1,6 @@
 """The words of a batch of texts as flat arrays, their rolling hashes, and spans of words."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +50,12 @@ class Words:
         """The positions from which ``length`` words lie in one text."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - length + 1, 0))
 
+    def windows_up_to(self, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The starts of all windows of ``longest`` words, and of the texts with fewer but not none, by their length."""
+        lengths = np.minimum(self.counts, longest)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            yield length, ranges(self.offsets[:-1], np.where(lengths == length, self.counts - length + 1, 0))
+
     def hashes(self) -> np.ndarray:
         """Two independent 64-bit hashes of every word, as two rows."""
         encoded = self.values.dictionary_encode()

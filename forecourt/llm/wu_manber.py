@@ -4,6 +4,8 @@ The symbols are integers, here the numbers of words. To suit array code, the tex
 all lanes move together.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -15,22 +17,64 @@ LANE_LENGTH = 128
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class BlockHash:
+    """How the blocks of patterns with ``length`` symbols find their slots in a table of ``2 ** slot_bits``."""
+
+    length: int
+    slot_bits: int
+
+    @property
+    def block(self) -> int:
+        """The number of symbols in a block."""
+        return min(MAX_BLOCK_LENGTH, (self.length + 1) // 2)
+
+    @property
+    def longest_shift(self) -> int:
+        """The shift for a block that is in no pattern."""
+        return self.length - self.block + 1
+
+    def enter(self, patterns: np.ndarray, shifts: np.ndarray) -> None:
+        """Lower each block's shift to how far it lies from the end of the pattern in which it comes latest."""
+        for end in range(self.block, self.length + 1):
+            slots = self._slots(patterns[:, end - self.block : end])
+            shifts[slots] = np.minimum(shifts[slots], np.int64(self.length - end))
+
+    def stops(self, windows: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        """The windows that the shift table cannot skip, because their last block may end a pattern."""
+        cursors = np.arange(0, len(windows), LANE_LENGTH)
+        lane_ends = np.minimum(cursors + LANE_LENGTH, len(windows))
+        stops = []
+        while len(cursors):
+            steps = shifts[self._slots(windows[cursors, -self.block :])].astype(np.int64)
+            stops.append(cursors[steps == 0])
+            cursors = cursors + steps.clip(1, self.longest_shift)
+            in_lane = cursors < lane_ends
+            cursors, lane_ends = cursors[in_lane], lane_ends[in_lane]
+        return np.concatenate(stops)
+
+    def bucket_keys(self, windows: np.ndarray) -> np.ndarray:
+        """The suffix's bucket, followed by a hash of the prefix that narrows the bucket of a common suffix."""
+        buckets = self._slots(windows[:, -self.block :]) << (64 - self.slot_bits)
+        return buckets | (hash_rows(windows[:, : -self.block]) >> self.slot_bits)
+
+    def _slots(self, blocks: np.ndarray) -> np.ndarray:
+        return hash_rows(blocks) >> (64 - self.slot_bits)
+
+
 class WuManber:
     """The tables for finding the rows of ``patterns``, which all have the same length."""
 
     def __init__(self, patterns: np.ndarray):
         self.length = patterns.shape[1]
         self._patterns = patterns
-        self._block = min(MAX_BLOCK_LENGTH, (self.length + 1) // 2)
-        self._slot_bits = max(len(patterns).bit_length() + 4, 16)
+        self._hash = BlockHash(self.length, max(len(patterns).bit_length() + 4, 16))
 
-        # A block's shift is how far it lies from the end of the pattern in which it comes latest.
-        longest = self.length - self._block + 1
-        self._shifts = np.full(1 << self._slot_bits, longest, np.min_scalar_type(longest))
-        for end in range(self._block, self.length + 1):
-            self._shifts[self._slots(patterns[:, end - self._block : end])] = self.length - end
+        longest = self._hash.longest_shift
+        self._shifts = np.full(1 << self._hash.slot_bits, longest, np.min_scalar_type(longest))
+        self._hash.enter(patterns, self._shifts)
 
-        keys = self._bucket_keys(patterns)
+        keys = self._hash.bucket_keys(patterns)
         self._order = np.argsort(keys)
         self._keys = keys[self._order]
 
@@ -39,37 +83,17 @@ class WuManber:
         if len(symbols) < self.length:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         windows = sliding_window_view(symbols, self.length)
-        stops = self._stops(windows)
-        keys = self._bucket_keys(windows[stops])
+        stops = self._hash.stops(windows, self._shifts)
+        keys = self._hash.bucket_keys(windows[stops])
         first = np.searchsorted(self._keys, keys)
         n_tests = np.searchsorted(self._keys, keys, side="right") - first
         starts, tested = np.repeat(stops, n_tests), self._order[ranges(first, n_tests)]
         confirmed = (windows[starts] == self._patterns[tested]).all(axis=1)
         return starts[confirmed], tested[confirmed]
 
-    def _stops(self, windows: np.ndarray) -> np.ndarray:
-        """The windows that the shift table cannot skip, because their last block may end a pattern."""
-        cursors = np.arange(0, len(windows), LANE_LENGTH)
-        lane_ends = np.minimum(cursors + LANE_LENGTH, len(windows))
-        stops = []
-        while len(cursors):
-            shifts = self._shifts[self._slots(windows[cursors, -self._block :])]
-            stops.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
-            in_lane = cursors < lane_ends
-            cursors, lane_ends = cursors[in_lane], lane_ends[in_lane]
-        return np.concatenate(stops)
-
-    def _slots(self, blocks: np.ndarray) -> np.ndarray:
-        return _hash_rows(blocks) >> (64 - self._slot_bits)
-
-    def _bucket_keys(self, windows: np.ndarray) -> np.ndarray:
-        """The suffix's bucket, followed by a hash of the prefix that narrows the bucket of a common suffix."""
-        buckets = self._slots(windows[:, -self._block :]) << (64 - self._slot_bits)
-        return buckets | (_hash_rows(windows[:, : -self._block]) >> self._slot_bits)
-
 
-def _hash_rows(rows: np.ndarray) -> np.ndarray:
+def hash_rows(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of symbols. Its high bits are the best mixed."""
     hashes = np.zeros(len(rows), np.uint64)
     for column in rows.T:
         hashes = (hashes + column.astype(np.uint64)) * _HASH_FACTOR

@@ -5,10 +5,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from forecourt.llm.decontamination import PART_BYTES, drop_contaminated, find_contamination
+from forecourt.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_contamination
 from forecourt.llm.wu_manber import WuManber
-from tests.llm.support import as_sorted, documents, odd_documents, runs_of, words_of
+from tests.llm.support import as_sorted, documents, odd_documents, prose, runs_of, words_of
+
+both_routes = pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
 
 
 def split(text):
@@ -48,8 +51,8 @@ def test_every_occurrence_of_every_pattern_is_found(length, n_symbols):
     assert not len(tables.find(symbols[: length - 1])[0])
 
 
-@pytest.mark.parametrize("part_bytes", [PART_BYTES, 600], ids=["one part", "several parts"])
-def test_odd_documents_and_items(spark, part_bytes):
+@both_routes
+def test_odd_documents_and_items(spark, broadcast_bytes):
     rows, chance = odd_documents(), random.Random(4)
     items = [(1, None), (2, "?!"), (3, "ONE"), (10, "w1, w2"), (None, "no id"), (3, "é\xa0x"), (5, "again " * 14)]
     for _, text in [row for row in rows if len(split(row[1])) > 95]:
@@ -57,10 +60,29 @@ def test_odd_documents_and_items(spark, part_bytes):
         items += [(chance.randrange(12), "-".join(split(text)[start + skip : start + skip + 15])) for skip in (0, 9)]
     items += items[-3:]
 
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), part_bytes=part_bytes)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), broadcast_bytes=broadcast_bytes)
     assert as_sorted(found.drop("text_key")) == as_sorted(list(brute_force(rows, items)))
 
 
+@pytest.mark.parametrize(("window", "slot_bits"), [(13, 1), (4, 23), (200, 23)])
+def test_a_large_benchmark_costs_one_scan_even_with_full_tables(spark, as_on_a_cluster, monkeypatch, window, slot_bits):
+    monkeypatch.setattr("forecourt.llm.window_join.MAX_SLOT_BITS", slot_bits)
+    chance = random.Random(window)
+    rows = [(number, prose(chance, chance.randrange(400))) for number in range(60)]
+    items = [(number, " ".join(text.split()[5 : 5 + number**2 // 9])) for number, text in rows]
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        n_read.add(1)
+        return text
+
+    docs = documents(spark, rows).withColumn("text", counted.asNondeterministic()("text"))
+    found = find_contamination(docs, benchmark(spark, items), window, broadcast_bytes=600)
+    assert as_sorted(found.drop("text_key")) == as_sorted(list(brute_force(rows, items, window)))
+    assert n_read.value == len(rows)
+
+
 def test_five_percent_contaminate_and_no_match_spans_two_documents(spark, as_on_a_cluster):
     rows = [(1, "a b" + " x" * 38), (1, "a b" + " x" * 39), (None, "a b"), (None, "b a"), (None, "b a"), (4, None)]
     docs = documents(spark, rows, partitions=1)
@@ -70,6 +92,7 @@ def test_five_percent_contaminate_and_no_match_spans_two_documents(spark, as_on_
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a")]), ([(1, "a"), (2, None)], []), ([(1, "")], [(None, "a")])])
-def test_empty_tables(spark, rows, items):
-    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+@both_routes
+def test_empty_tables(spark, rows, items, broadcast_bytes):
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), broadcast_bytes=broadcast_bytes)
     assert as_sorted(found.drop("text_key")) == as_sorted(list(brute_force(rows, items)))
