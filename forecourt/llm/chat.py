@@ -2,21 +2,26 @@
 
 A message has a ``conv_id`` that names its tree, a ``message_id``, the ``parent_id`` of the message it answers, a
 ``role``, a ``text`` and a ``score``. Self-joins double each message's reach towards its root, so trees of depth d take
-log2(d) steps. The steps carry ids only, and texts are joined just once, to the chosen paths. A message with very
-many replies makes a skewed join, which adaptive execution splits, and a tree's leaves are trimmed before they meet.
+log2(d) steps. The steps carry ids only, and texts are joined just once, to the chosen paths. The replies to a hot
+message are salted, a tree's leaves are trimmed before they meet, and a very long path is formatted in parts.
 """
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import join_on
+from forecourt.operators.joins import ROWS_PER_SALT, Lookup, join_on, join_salted
+from forecourt.operators.sequences import number_rows
 from forecourt.workspace import materialize, materialize_measuring
 
+# The most turns that one row of a result holds, and that one window numbers.
+PART_TURNS = 4096
+
 _MESSAGE = ("conv_id", "message_id")
-_PATH = ("conv_id", "branch_rank", "leaf_id", "score")
+_PATH = ("conv_id", "branch_rank", "leaf_id", "score", "n_turns")
 
 
 @dataclass(frozen=True)
@@ -86,30 +91,45 @@ class Template:
         return f"[{heads}]", rf"\\*+(?:{rests})"
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
+def thread_turns(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Turn linear chats (``conv_id``, ``turn``, ``role``, ``text``) into messages that each answer the one before.
 
     Every row becomes a message, repeated ones too. Null turns come last, and equal turns go by role and then by text.
+    A chat of more than ``part_turns`` turns is numbered by many tasks.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    number = F.row_number().over(in_order).cast("bigint")
-    numbered = turns.select("conv_id", "role", "text", number.alias("message_id"))
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
-
-
-def format_reply_trees(messages: DataFrame, branches: int = 1, template: Template = Template()) -> DataFrame:
+    turns = turns.select("conv_id", "turn", "role", "text")
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("bigint")
+    sizes = turns.groupBy("conv_id").count()
+    long_chats = Lookup(sizes.where(F.col("count") > part_turns).select("conv_id"), n=F.count("*"))
+    if long_chats.measured["n"]:
+        short, long = (long_chats.join(turns, ["conv_id"], how) for how in ("anti", "semi"))
+        told_apart = long.withColumn("copy", F.monotonically_increasing_id())
+        numbered = number_rows(told_apart, ["conv_id"], [*order, "copy"], "message_id").drop("copy")
+        numbered = numbered.unionByName(short.withColumn("message_id", number))
+    else:
+        numbered = turns.withColumn("message_id", number)
+    return numbered.drop("turn").selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
+
+
+def format_reply_trees(
+    messages: DataFrame, branches: int = 1, template: Template = Template(), part_turns: int = PART_TURNS
+) -> DataFrame:
     """Format the best ``branches`` root-to-leaf paths of each tree, each as one conversation.
 
     A path's score is the sum of its messages' scores; a tie goes to the longer path, then to the smaller leaf id.
     Returns ``conv_id``, ``branch_rank`` from 1, ``leaf_id``, ``score``, ``n_turns``, the formatted ``text``, and the
     loss mask as ``loss_spans``: the ``start``, from 0, and ``length`` in code points of each trained role's text.
-    A tree may have any size, but a path is one row and so has to fit in one task.
+    A path is one row, unless it has more than ``part_turns`` turns. It is then cut between turns into ``n_parts`` rows,
+    each with its own spans, whose texts in the order of ``part`` make up the conversation.
 
     A null role or text is empty, a null or NaN score is 0, and long texts stay whole. A null ``conv_id`` or
     ``message_id`` is an id like any other. A message whose parent is null or missing is a root; one in or below a cycle
     has no root and is on no path. Of rows with the same ids, the greatest by score, role, text and parent stands.
     Other columns are ignored, and no rows give no rows.
     """
+    if part_turns < 1:
+        raise ValueError("A part needs room for at least one turn.")
     messages = materialize(_one_row_per_message(messages))
     rooted, jumps = _climb(messages)
     answered = messages.where("parent_id IS NOT NULL").selectExpr("conv_id", "parent_id AS message_id").distinct()
@@ -117,13 +137,16 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, template: Templat
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), F.asc_nulls_last("message_id"))
     chosen = leaves.withColumn("branch_rank", F.row_number().over(best_first)).where(F.col("branch_rank") <= branches)
     turns = join_on(_paths(chosen, jumps), messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    return _format(turns, template)
+    return _format(turns, template, part_turns)
 
 
 def _one_row_per_message(messages: DataFrame) -> DataFrame:
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
-    versions = messages.select(*_MESSAGE, F.struct(score, role, text, "parent_id").alias("version"))
+    # Ids are hashed to find the hot ones, so a message's and its parent's must have the same type.
+    own, parent = (F.array("message_id", "parent_id")[place] for place in (0, 1))
+    version = F.struct(score, role, text, parent.alias("parent_id")).alias("version")
+    versions = messages.select("conv_id", own.alias("message_id"), version)
     return versions.groupBy(*_MESSAGE).agg(F.max("version").alias("version")).select(*_MESSAGE, "version.*")
 
 
@@ -131,8 +154,10 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The ``score`` and ``depth`` of the path to each message, and for each k the messages' 2^k-th ``ancestor``.
 
     A message that has reached its root takes no further step. Unless only cycles are left, every step brings some
-    message there.
+    message there. Hot ancestors are looked for only if some tree is large enough to have one.
     """
+    large_trees = messages.groupBy("conv_id").count().where(F.col("count") > ROWS_PER_SALT)
+    join = join_on if large_trees.isEmpty() else partial(join_salted, rows_per_salt=ROWS_PER_SALT)
     reach = messages.selectExpr(*_MESSAGE, "parent_id AS ancestor", "score", "1L AS depth")
     rooted, jumps, n_before = reach.limit(0), [], None
     while True:
@@ -144,7 +169,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         upper = rooted.union(climbing).selectExpr(
             "conv_id", "message_id AS ancestor", "struct(ancestor, score, depth) AS above"
         )
-        reach = join_on(climbing, upper, ["conv_id", "ancestor"], "left").selectExpr(
+        reach = join(climbing, upper, ["conv_id", "ancestor"], "left").selectExpr(
             *_MESSAGE,
             "above.ancestor AS ancestor",
             "score + coalesce(above.score, 0) AS score",
@@ -155,24 +180,26 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """A row for each message on the way to each leaf, with its ``depth``. Each jump halves the gaps that are left."""
-    steps = leaves.withColumn("leaf_id", F.col("message_id")).select(*_PATH, "message_id", "depth")
+    steps = leaves.selectExpr("*", "message_id AS leaf_id", "depth AS n_turns").select(*_PATH, "message_id", "depth")
     for k, jump in reversed(list(enumerate(jumps))):
         both = f"array(struct(message_id, depth), struct(ancestor AS message_id, depth - {1 << k}L AS depth))"
         steps = join_on(steps, jump, _MESSAGE, "left").selectExpr(*_PATH, f"inline({both})").where("depth > 0")
     return steps
 
 
-def _format(turns: DataFrame, template: Template) -> DataFrame:
-    head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.middle))
-    parts = turns.select(*_PATH, "depth", "role", head.alias("head"), template.escape(F.col("text")).alias("body"))
-    so_far = Window.partitionBy("conv_id", "branch_rank").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+def _format(turns: DataFrame, template: Template, part_turns: int) -> DataFrame:
+    head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.middle)).alias("head")
+    part = F.expr(f"(depth - 1) DIV {part_turns}").alias("part")
+    marked = turns.select(*_PATH, part, "depth", "role", head, template.escape(F.col("text")).alias("body"))
+    in_order = Window.partitionBy("conv_id", "branch_rank", "part").orderBy("depth")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     tail_length = F.length("body") + len(template.closing)
-    placed = parts.withColumn("start", F.sum(F.length("head") + tail_length).over(so_far) - tail_length)
+    placed = marked.withColumn("start", F.sum(F.length("head") + tail_length).over(so_far) - tail_length)
 
     turn = F.struct("depth", F.concat("head", "body", F.lit(template.closing)).alias("text"))
     span = F.struct("start", F.length("body").cast("bigint").alias("length"))
-    return placed.groupBy(*_PATH).agg(
-        F.count("*").alias("n_turns"),
+    return placed.groupBy(*_PATH, "part").agg(
+        F.ceil(F.col("n_turns") / part_turns).alias("n_parts"),
         F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
     )

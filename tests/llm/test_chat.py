@@ -89,6 +89,25 @@ def test_long_linear_chats_keep_every_row_in_order(spark):
     }
 
 
+def test_a_hot_chat_is_numbered_and_formatted_in_parts(spark, as_on_a_cluster):
+    rows = [(None, turn // 3, "assistant", f"</s>{turn // 2:03}") for turn in range(100)] + [(2, 0, "user", "short")]
+    turns = spark.createDataFrame(rows[::-1], "conv_id int, turn int, role string, text string")
+    formatted = format_reply_trees(thread_turns(turns, part_turns=30), part_turns=30)
+    masked = TEMPLATE.masked_texts(F.col("text"), F.col("loss_spans"))
+    texts = [text for *_, text in rows[:100]]
+    expected = [(None, 100, part, 4, texts[30 * part : 30 * part + 30]) for part in range(4)] + [(2, 1, 0, 1, [])]
+    assert as_sorted(formatted.select("conv_id", "n_turns", "part", "n_parts", masked)) == as_sorted(expected)
+
+
+def test_the_replies_to_a_hot_message_all_reach_their_root(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("forecourt.llm.chat.ROWS_PER_SALT", 10)
+    rows = [(1, 0, None, "system", "root", 1.0), (1, 1, 0, "user", "hot", 2.0)]
+    rows += [(1, number, 1, "assistant", str(number), float(number % 7)) for number in range(2, 90)]
+    narrow_parents = messages(spark, rows).withColumn("parent_id", F.col("parent_id").cast("int"))
+    formatted = format_reply_trees(narrow_parents, branches=100)
+    assert as_sorted(read_back(formatted)) == as_sorted(list(brute_force(rows, 100)))
+
+
 def test_escaping_removes_every_control_string_and_can_be_undone(spark):
     parts = ["<", "[", "\\", "/s>", "s>", "INST]", "|end|>", "|role|>", "$1", "x"]
     texts = spark.createDataFrame([("".join(chosen),) for chosen in product(parts, repeat=4)], "text string")
