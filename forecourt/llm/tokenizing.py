@@ -39,14 +39,16 @@ class Encoder:
     """Encodes whole texts without adding special tokens, and appends ``end_id`` to each.
 
     The file is read where the encoder is made, so executors need no copy of it. Bytes that are not UTF-8 are read as
-    U+FFFD, and a special token that is spelled out in a text gets its special id, as it does from the library.
+    U+FFFD. A special token that is spelled out in a text gets its special id, as it does from the library, unless
+    ``special_as_text`` has it encoded like any other characters.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
+        self._special_as_text = special_as_text
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self._forget()
         self._cuts_texts = True
@@ -88,6 +90,8 @@ class Encoder:
 
     def _tokenize(self, fragments: pa.BinaryArray) -> pa.ListArray:
         words = [fragment.decode(errors="replace") for fragment in fragments.to_numpy(zero_copy_only=False)]
+        # A tokenizer loses this setting on its way to a task.
+        self._tokenizer.encode_special_tokens = self._special_as_text
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return lists_of(np.array(encoding.ids, np.uint32), np.searchsorted(encoding.word_ids, range(len(words) + 1)))
 

@@ -1,5 +1,6 @@
 """Encoding against the tokenizers library on whole texts, and the round trip through the Arrow files."""
 
+import pickle
 import zlib
 from functools import cache
 from itertools import accumulate
@@ -40,6 +41,15 @@ def test_no_character_before_a_cut_changes_the_ids(path, monkeypatch):
     assert encode(encoder_for(path, 7), texts) == [ids_of(path, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE], ids=["bytes", "words"])
+def test_special_tokens_can_be_encoded_as_text_in_a_task(path):
+    tokenizer, text = Tokenizer.from_file(path), "One<|endoftext|>two, <|endoftext|> three"
+    tokenizer.encode_special_tokens = True
+    (ids,) = encode(pickle.loads(pickle.dumps(Encoder(path, 7, special_as_text=True))), [text])
+    assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+    assert tokenizer.token_to_id("<|endoftext|>") not in ids
+
+
 def test_a_tokenizer_that_cannot_take_fragments_gets_whole_texts(tmp_path):
     tokenizer, path = Tokenizer.from_file(BYTE_BPE), str(tmp_path / "prefixing.json")
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
