@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.operators.joins import Lookup, join_on
+from forecourt.operators.joins import Lookup
 from forecourt.operators.ranking import first_rows
+from forecourt.operators.spreading import first_rows_by_part, part_sizes
 from forecourt.sinks.partitions import Partitions
 from forecourt.sinks.writers import replace_result
 from forecourt.sources.tables import read_stored
@@ -49,14 +50,22 @@ class KeyedTable:
     """A table with one row for each combination of ``keys``, in which null equals null.
 
     A change rewrites its partitions, so this suits changes that cluster in a few of them, as recent dates do.
+    Rows that agree in the keys named in ``together`` are shuffled and stored side by side, where they compress.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], partitioning: Partitioning
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partitioning: Partitioning,
+        together: Sequence[str] = (),
     ):
         self._partitions = Partitions(spark, path, schema, partitioning.column)
         self._keys = keys
         self._partitioning = partitioning
+        self._together = together or keys
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -83,12 +92,23 @@ class KeyedTable:
 
     def insert_unseen(self, rows: DataFrame) -> None:
         """Add one row for each key that the table does not have yet. No stored file is rewritten."""
-        delivered = self._placed(rows.dropDuplicates(list(self._keys)))
-        if self._partitions.stored():
-            delivered = materialize(delivered)
-            seen = self._partitions.read(self._partitions.touched_by(delivered))
-            delivered = join_on(delivered, seen.select(*self._keys), self._keys, "left_anti")
-        self._partitions.append(delivered)
+        _, standing = self._merged(rows, [F.desc("_is_stored")])
+        self._partitions.append(standing.where("NOT _is_stored"), shuffle=False)
+
+    def _merged(self, rows: DataFrame, order: Sequence[Column]) -> tuple[set[int], DataFrame]:
+        """The stored partitions that ``rows`` fall into, and each key's first row, with whether it ``_is_stored``.
+
+        ``rows`` are read twice and shuffled once. That leaves them gathered by partition, ready to be written.
+        """
+        part = self._partitioning.column
+        stored = self._partitions.stored()
+        candidates = self._placed(rows).withColumn("_is_stored", F.lit(False))
+        sizes = part_sizes(candidates, part)
+        if known := sizes.keys() & stored:
+            earlier = self._partitions.read(known).withColumn("_is_stored", F.lit(True))
+            sizes += part_sizes(earlier, part)
+            candidates = earlier.unionByName(candidates.select(*earlier.columns))
+        return known, first_rows_by_part(candidates, self._keys, order, part, sizes, self._together)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._partitioning.column, F.expr(self._partitioning.value))

@@ -74,6 +74,7 @@ def keep_distinct_observations(records: DataFrame, table: str, run: Run) -> Data
     batch is compared with the months it touches. That also makes a repeated batch add nothing.
     """
     observations = with_date(clean(records)).select(*OBSERVATION)
-    stored = KeyedTable(records.sparkSession, table, observations.schema, OBSERVATION, by_month("collected_date"))
+    months, outlet = by_month("collected_date"), ["tax_id", "station", "city"]
+    stored = KeyedTable(records.sparkSession, table, observations.schema, OBSERVATION, months, together=outlet)
     run.for_each_batch(observations, lambda batch, _batch_no: stored.insert_unseen(batch))
     return stored.read()
