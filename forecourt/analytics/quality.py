@@ -9,7 +9,7 @@ from forecourt.functions import exact
 from forecourt.functions.calendar import month_start
 from forecourt.functions.text import is_padded, slug
 from forecourt.layout import FIELDS, NAME_COLUMNS
-from forecourt.operators.joins import join_lookup
+from forecourt.operators.joins import Lookup, join_lookup
 from forecourt.operators.quantiles import QUARTILES, describe, price_histogram
 from forecourt.sources.prices import empty_to_null, with_both_readings
 from forecourt.sources.tables import literal_table
@@ -44,11 +44,8 @@ def profile_columns(records: DataFrame) -> DataFrame:
 
 def spelling_variants(records: DataFrame) -> DataFrame:
     """Map the spellings of a name that differ only in case, accents, spacing or punctuation to the most frequent."""
-    return _variants(_value_counts(records, NAME_COLUMNS).withColumnRenamed("value", "spelling"))
-
-
-def _variants(counts: DataFrame) -> DataFrame:
     name = ["column_name", "slug"]
+    counts = _value_counts(records, NAME_COLUMNS).withColumnRenamed("value", "spelling")
     spellings = materialize(counts.withColumn("slug", slug(F.col("spelling")))).where("slug <> ''")
     usual = (
         spellings.groupBy(*name)
@@ -61,21 +58,35 @@ def _variants(counts: DataFrame) -> DataFrame:
 def with_usual_spellings(rows: DataFrame, records: DataFrame) -> DataFrame:
     """Give every name in ``rows`` the spelling that is usual for it among the raw ``records``.
 
-    The names are respelled in their distinct combinations, which are few beside the rows, so the rows are joined once.
+    Most columns have few unusual spellings, which are broadcast. For all other columns, the rows are joined once.
     """
-    combinations = materialize(empty_to_null(records).groupBy(*NAME_COLUMNS).agg(F.count("*").alias("n_rows")))
-    cells = combinations.withColumn("names", F.struct(*NAME_COLUMNS)).unpivot(
-        ["names", "n_rows"], list(NAME_COLUMNS), "column_name", "spelling"
-    )
-    counts = cells.groupBy("column_name", "spelling").agg(F.sum("n_rows").alias("n_rows"))
-    unusual = _variants(counts).where("spelling <> usual_spelling").drop("slug", "n_rows")
-    usual = [f"max(usual_spelling) FILTER (WHERE column_name = '{name}') AS usual_{name}" for name in NAME_COLUMNS]
-    changes = join_lookup(cells, unusual, ["column_name", "spelling"]).groupBy("names").agg(*map(F.expr, usual))
-
-    joined = join_lookup(rows, changes.select("*", "names.*").drop("names"), NAME_COLUMNS, "left")
+    unusual = Lookup(spelling_variants(records).where("spelling <> usual_spelling").drop("slug", "n_rows"))
+    by_column = {
+        name: Lookup(
+            unusual.rows.where(f"column_name = '{name}'").selectExpr(
+                f"spelling AS {name}", f"usual_spelling AS usual_{name}"
+            )
+        )
+        for name in NAME_COLUMNS
+    }
+    joined = rows
+    if varied := [name for name, lookup in by_column.items() if not lookup.fits_broadcast]:
+        joined = join_lookup(rows, _respelled_combinations(records, varied, unusual), varied, "left")
+    for name, lookup in by_column.items():
+        if name not in varied:
+            joined = lookup.join(joined, [name], "left")
     return joined.withColumns({name: F.coalesce(f"usual_{name}", name) for name in NAME_COLUMNS}).select(*rows.columns)
 
 
+def _respelled_combinations(records: DataFrame, names: list[str], unusual: Lookup) -> DataFrame:
+    """The combinations of ``names`` with an ``unusual`` spelling, each of which has its ``usual_<name>`` beside it."""
+    combinations = materialize(empty_to_null(records).select(*names).distinct())
+    cells = combinations.withColumn("names", F.struct(*names)).unpivot(["names"], names, "column_name", "spelling")
+    usual = [f"max(usual_spelling) FILTER (WHERE column_name = '{name}') AS usual_{name}" for name in names]
+    changes = unusual.join(cells, ["column_name", "spelling"]).groupBy("names").agg(*map(F.expr, usual))
+    return changes.select("*", "names.*").drop("names")
+
+
 def compare_price_readings(records: DataFrame) -> DataFrame:
     """For every file and product, how many prices each of the two readings accepts, and the mean that each gives."""
     return (

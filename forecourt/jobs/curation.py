@@ -5,13 +5,14 @@ and a mistyped price wins the maxima. This table can be passed to the same analy
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.analytics.quality import flag_outliers, with_usual_spellings
 from forecourt.functions.ordering import by_name
 from forecourt.jobs.corrections import KEY, correction_order
 from forecourt.operators.quantiles import QUARTILES
-from forecourt.operators.ranking import first_rows
-from forecourt.sinks.tables import overwrite_table
+from forecourt.operators.spreading import first_rows_by_part, part_sizes
+from forecourt.sinks.tables import by_month, overwrite_table
 from forecourt.sources.prices import clean, dated
 from forecourt.workspace import materialize
 
@@ -25,5 +26,10 @@ def store_curated_prices(records: DataFrame, table: str) -> DataFrame:
     probably mistyped stays, with ``is_outlier`` set. Rows without an outlet, a product, a date or a price are left out.
     """
     prices = dated(clean(records)).dropna(subset=KEY).select(*KEY, *_NAMES, "price", "source_file", "loaded_at")
-    standing = first_rows(with_usual_spellings(prices, records), KEY, [*correction_order(), *by_name(*_NAMES)])
-    return overwrite_table(flag_outliers(materialize(standing.drop("loaded_at"))).drop(*QUARTILES), table)
+    month = by_month("collected_date")
+    sizes = part_sizes(dated(records).withColumn(month.column, F.expr(month.value)), month.column)
+    respelled = with_usual_spellings(prices, records).withColumn(month.column, F.expr(month.value))
+    order = [*correction_order(), *by_name(*_NAMES)]
+    standing = first_rows_by_part(respelled, KEY, order, month.column, sizes, together=["tax_id"])
+    flagged = flag_outliers(materialize(standing.drop("loaded_at", month.column)))
+    return overwrite_table(flagged.drop(*QUARTILES), table)

@@ -6,11 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.analytics.quality import with_usual_spellings
+from forecourt.jobs import curation
 from forecourt.operators.spreading import part_sizes, spread
 from forecourt.plans import sql
 from forecourt.plans.registry import QUERIES
 from forecourt.sinks import partitions, writers
-from tests.support import assert_same_rows, deliver, plan_of, run_sql, stored_rows
+from forecourt.workspace import materialize
+from tests.support import assert_same_rows, deliver, frame, plan_of, record, run_sql, settings, stored_rows
 
 
 @pytest.fixture
@@ -60,3 +63,24 @@ def test_unseen_observations_take_one_shuffle(spark, odd_dir, tmp_path, small_ta
     assert_same_rows(table, run_sql(odd_dir, sql.statement(name)))
     assert list(map(n_shuffles, written_plans)) == [1, 1]
     assert not any(map(holds_scanned_rows, written_plans))
+
+
+@pytest.mark.parametrize(("n_misspelled", "n_joins"), [(1, 0), (100, 1)])
+def test_only_columns_with_many_misspellings_shuffle_the_rows(spark, as_on_a_cluster, n_misspelled, n_joins):
+    names = [(f"POSTO {number}", state) for number in range(100) for state in ("SP", "SP", "sp")]
+    names += [(f"posto {number}", "SP") for number in range(n_misspelled)]
+    records = frame(spark, "price_rows", [record(station=station, state=state) for station, state in names])
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1k"}):
+        respelled = with_usual_spellings(records, records)
+        joins = re.findall("SortMergeJoin", plan_of(respelled))
+        assert len(joins) == n_joins and "struct(state" not in plan_of(respelled)
+        assert_same_rows(respelled.select("station", "state"), [(station.upper(), "SP") for station, _ in names])
+
+
+def test_curated_prices_are_sorted_only_after_their_shuffle(spark, odd_dir, monkeypatch, small_tasks):
+    plans = []
+    monkeypatch.setattr(curation, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    table = QUERIES["curate_prices"](spark, odd_dir)
+
+    assert table.count() == table.select(*curation.KEY).distinct().count() > 0
+    assert list(map(n_shuffles, plans)) == [1] and not holds_scanned_rows(plans[0])
