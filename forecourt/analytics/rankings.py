@@ -7,8 +7,8 @@ from forecourt.analytics.questions import TOP_K
 from forecourt.functions import exact
 from forecourt.functions.display import money, or_label
 from forecourt.functions.ordering import by_name, name_fields
-from forecourt.operators.joins import join_on
-from forecourt.operators.ranking import both_ends, dearest, first_rows, price_totals
+from forecourt.operators.joins import join_lookup, join_on
+from forecourt.operators.ranking import both_ends, dearest, price_totals
 from forecourt.operators.sequences import number_rows
 from forecourt.sources.prices import with_both_readings
 
@@ -66,14 +66,16 @@ def top_neighborhoods_by_city(prices: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def brand_peaks_by_state(prices: DataFrame) -> DataFrame:
-    """Each brand's highest price in every state, how often it was seen, and one row that shows it."""
+    """Each brand's highest price in every state, how often it was seen, and one row that shows it.
+
+    Spark has to sort rows to choose among their names. A first pass finds the peaks, so that it sorts only those.
+    """
+    peak = ["state", "brand", "max_price"]
+    branded = prices.where("brand IS NOT NULL")
+    highest = branded.groupBy("state", "brand").agg(F.max("price").alias("max_price"))
+    offers = branded.selectExpr("state", "brand", "price AS max_price", "product", "city", "station")
     witness = F.min(F.struct(*name_fields("product", "city", "station"))).alias("witness")
-    levels = (
-        prices.where("brand IS NOT NULL")
-        .groupBy(F.col("price").alias("max_price"), "brand", "state")
-        .agg(F.count("*").alias("n_at_max"), witness)
-    )
-    peaks = first_rows(levels, ["state", "brand"], [F.desc("max_price")])
+    peaks = join_lookup(offers, highest, peak).groupBy(*peak).agg(F.count("*").alias("n_at_max"), witness)
     return peaks.select("state", "brand", "max_price", "n_at_max", "witness.product", "witness.city", "witness.station")
 
 

@@ -84,3 +84,9 @@ def test_curated_prices_are_sorted_only_after_their_shuffle(spark, odd_dir, monk
 
     assert table.count() == table.select(*curation.KEY).distinct().count() > 0
     assert list(map(n_shuffles, plans)) == [1] and not holds_scanned_rows(plans[0])
+
+
+def test_only_the_rows_at_a_peak_are_sorted(spark, odd_dir):
+    peaks = QUERIES["brand_peaks_by_state"](spark, odd_dir)
+    assert "BroadcastHashJoin" in plan_of(peaks).rpartition("Sort ")[2]
+    assert_same_rows(peaks, run_sql(odd_dir, sql.statement("brand_peaks_by_state")))
