@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import exact
@@ -11,6 +11,7 @@ from forecourt.functions.text import is_padded, slug
 from forecourt.layout import FIELDS, NAME_COLUMNS
 from forecourt.operators.joins import Lookup, join_lookup
 from forecourt.operators.quantiles import QUARTILES, describe, price_histogram
+from forecourt.operators.spreading import task_count
 from forecourt.sources.prices import empty_to_null, with_both_readings
 from forecourt.sources.tables import literal_table
 from forecourt.workspace import materialize
@@ -130,22 +131,25 @@ def overlapping_files(records: DataFrame) -> DataFrame:
     """Find the files that repeat part of earlier ones, as a half-year file does with its monthly files.
 
     ``n_shared`` of a file's ``n_rows`` hold a record that ``earlier_file`` brought first. A record is traced only to
-    the first file that brought it, so one that is in very many files gives no pairs of them.
+    the first file that brought it, so one that is in very many files gives no pairs of them. The records' hashes are
+    shuffled once; their repeats within a file are counted as they arrive, so only one row for each file is sorted.
     """
     hashes = _record_hashes()
-    holdings = materialize(
+    sizes = Lookup(records.groupBy("source_file").agg(F.count("*").alias("n_rows")), n_rows=F.sum("n_rows"))
+    holdings = (
         records.withColumns(hashes)
+        .repartition(task_count(records.sparkSession, sizes.measured["n_rows"]), *hashes)
         .groupBy(*hashes, "source_file")
         .agg(F.count("*").alias("n_rows"), F.min("loaded_at").alias("loaded_at"))
     )
+    so_far = Window.partitionBy(*hashes).orderBy("loaded_at", "source_file").rowsBetween(Window.unboundedPreceding, 0)
     overlaps = (
-        join_lookup(holdings, _first_of_several_files(holdings, [*hashes]), [*hashes])
-        .where("first_file <> source_file")
-        .groupBy("source_file", F.col("first_file").alias("earlier_file"))
+        holdings.withColumn("earlier_file", F.first("source_file").over(so_far))
+        .where("earlier_file <> source_file")
+        .groupBy("source_file", "earlier_file")
         .agg(F.sum("n_rows").alias("n_shared"))
     )
-    sizes = records.groupBy("source_file").agg(F.count("*").alias("n_rows"))
-    return join_lookup(overlaps, sizes, ["source_file"])
+    return sizes.join(materialize(overlaps), ["source_file"])
 
 
 def _record_hashes() -> dict[str, Column]:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.analytics.quality import with_usual_spellings
+from forecourt.analytics import quality
 from forecourt.jobs import curation
 from forecourt.operators.spreading import part_sizes, spread
 from forecourt.plans import sql
@@ -71,7 +71,7 @@ def test_only_columns_with_many_misspellings_shuffle_the_rows(spark, as_on_a_clu
     names += [(f"posto {number}", "SP") for number in range(n_misspelled)]
     records = frame(spark, "price_rows", [record(station=station, state=state) for station, state in names])
     with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1k"}):
-        respelled = with_usual_spellings(records, records)
+        respelled = quality.with_usual_spellings(records, records)
         joins = re.findall("SortMergeJoin", plan_of(respelled))
         assert len(joins) == n_joins and "struct(state" not in plan_of(respelled)
         assert_same_rows(respelled.select("station", "state"), [(station.upper(), "SP") for station, _ in names])
@@ -90,3 +90,13 @@ def test_only_the_rows_at_a_peak_are_sorted(spark, odd_dir):
     peaks = QUERIES["brand_peaks_by_state"](spark, odd_dir)
     assert "BroadcastHashJoin" in plan_of(peaks).rpartition("Sort ")[2]
     assert_same_rows(peaks, run_sql(odd_dir, sql.statement("brand_peaks_by_state")))
+
+
+def test_overlaps_are_found_in_one_shuffle_of_the_records(spark, odd_dir, monkeypatch, small_tasks, as_on_a_cluster):
+    plans = []
+    monkeypatch.setattr(quality, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    overlaps = QUERIES["find_overlapping_files"](spark, odd_dir)
+
+    assert "".join(plans).count("hashpartitioning(hash_1") == 1 and "hash_1" not in plan_of(overlaps)
+    assert not any(map(holds_scanned_rows, plans))
+    assert_same_rows(overlaps, run_sql(odd_dir, sql.statement("find_overlapping_files")))
