@@ -9,6 +9,7 @@ from forecourt.functions.calendar import week_start
 from forecourt.functions.ordering import by_name
 from forecourt.operators.quantiles import price_histogram
 from forecourt.operators.ranking import dearest, price_totals
+from forecourt.operators.spreading import task_count
 from forecourt.sinks.tables import KeyedTable, LayeredTable, by_month, by_year
 from forecourt.sources.prices import clean, dated, with_date
 from forecourt.streaming.runner import Run
@@ -61,9 +62,17 @@ def keep_latest_station_prices(records: DataFrame, table: str, run: Run) -> Data
     keys = ["tax_id", "product"]
     columns = [*keys, "collected_date", "price", "station", "brand", "loaded_at"]
     precedence = [F.desc("collected_date"), F.desc("loaded_at"), F.desc("price"), *by_name("station", "brand")]
-    rows = dated(clean(records)).dropna(subset=keys).select(*columns)
-    stored = LayeredTable(records.sparkSession, table, rows.schema, keys, precedence)
-    run.for_each_batch(rows, lambda batch, _batch_no: stored.upsert(batch))
+
+    def prices_of(batch: DataFrame) -> DataFrame:
+        return dated(clean(batch)).dropna(subset=keys).select(*columns)
+
+    def upsert(batch: DataFrame, _batch_no: int) -> None:
+        # Each task sorts its rows to trim them. Dealing them out bounds that sort, and the month splits a hot outlet.
+        n_tasks = task_count(batch.sparkSession, batch.count())
+        stored.upsert(prices_of(batch).repartition(n_tasks, "tax_id", F.trunc("collected_date", "month")))
+
+    stored = LayeredTable(records.sparkSession, table, prices_of(records).schema, keys, precedence)
+    run.for_each_batch(records.select(*keys, "collected_on", "sale_price", "station", "brand", "loaded_at"), upsert)
     return stored.read()
 
 

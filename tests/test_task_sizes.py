@@ -100,3 +100,12 @@ def test_overlaps_are_found_in_one_shuffle_of_the_records(spark, odd_dir, monkey
     assert "".join(plans).count("hashpartitioning(hash_1") == 1 and "hash_1" not in plan_of(overlaps)
     assert not any(map(holds_scanned_rows, plans))
     assert_same_rows(overlaps, run_sql(odd_dir, sql.statement("find_overlapping_files")))
+
+
+def test_latest_prices_are_trimmed_in_tasks_of_bounded_size(spark, odd_dir, small_tasks, written_plans):
+    name = "stream_latest_station_prices"
+    assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(odd_dir, sql.statement(name)))
+
+    (plan,) = written_plans
+    assert not holds_scanned_rows(plan)
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= len(stored_rows(odd_dir, "price_rows")) / 100
