@@ -61,4 +61,5 @@ def _daily_prices(records: DataFrame) -> DataFrame:
 
 
 def _open(records: DataFrame, table: str) -> KeyedTable:
-    return KeyedTable(records.sparkSession, table, _daily_prices(records).schema, KEY, by_month("collected_date"))
+    schema = _daily_prices(records).schema
+    return KeyedTable(records.sparkSession, table, schema, KEY, by_month("collected_date"), together=["tax_id"])

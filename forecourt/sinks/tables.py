@@ -77,18 +77,11 @@ class KeyedTable:
         Of all its rows, stored or delivered, a key keeps the first in the order ``precedence``. A delivered row wins
         a tie, so without an order it simply replaces the stored one.
         """
-        delivered = self._placed(first_rows(rows, self._keys, precedence) if precedence else rows)
-        stored = self._partitions.stored()
-        if not stored:
-            self._partitions.append(delivered)
-            return
-
-        delivered = materialize(delivered.withColumn("_is_stored", F.lit(False)))
-        if known := self._partitions.touched_by(delivered) & stored:
-            candidates = self._partitions.read(known).withColumn("_is_stored", F.lit(True)).unionByName(delivered)
-            self._partitions.rewrite(known, first_rows(candidates, self._keys, [*precedence, F.col("_is_stored")]))
+        known, standing = self._merged(rows, [*precedence, F.col("_is_stored")])
+        if known:
+            self._partitions.rewrite(known, standing, shuffle=False)
         else:
-            self._partitions.append(delivered)
+            self._partitions.append(standing, shuffle=False)
 
     def insert_unseen(self, rows: DataFrame) -> None:
         """Add one row for each key that the table does not have yet. No stored file is rewritten."""

@@ -109,3 +109,10 @@ def test_latest_prices_are_trimmed_in_tasks_of_bounded_size(spark, odd_dir, smal
     (plan,) = written_plans
     assert not holds_scanned_rows(plan)
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= len(stored_rows(odd_dir, "price_rows")) / 100
+
+
+def test_each_delivery_of_corrections_takes_one_shuffle(spark, odd_dir, small_tasks, written_plans):
+    name = "upsert_corrections"
+    assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(odd_dir, sql.statement(name)))
+    assert list(map(n_shuffles, written_plans)) == [1, 1]
+    assert not any(map(holds_scanned_rows, written_plans))
